@@ -1,0 +1,86 @@
+"""Cutting a sort order into ranges of about equal size.
+
+`repartitionByRange` samples new bounds in every plan, so two plans over the same rows disagree on
+which row lies in which partition. Here the bounds are sampled once and become a constant. A row's
+range is then a plain function of the row, the same in every plan and after every task retry.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from lakeferry.functions.columns import SortKey, column, evaluated_once, sort_orders
+from lakeferry.functions.json_forms import JSON_OPTIONS, named_object
+from lakeferry.storage import materialize
+
+RANGE = "_range"
+
+_SERIAL = "_serial"
+_SAMPLES_PER_RANGE = 32
+
+
+def assign_ranges(
+    rows: DataFrame, order: Sequence[SortKey], n_rows: int, n_ranges: int
+) -> DataFrame:
+    """Add `RANGE`, a number below about `n_ranges` that never falls along `order`.
+
+    `n_rows` must be at least the number of rows, which bounds the size of the sample.
+    """
+    if n_ranges <= 1:
+        return rows.withColumn(RANGE, F.lit(0))
+    bounds = _sample_bounds(rows, order, n_rows, n_ranges)
+    if len(set(bounds)) < len(bounds):
+        # More rows tie than a range should hold. Only a stored serial number can tell them apart.
+        rows = materialize(rows.withColumn(_SERIAL, F.monotonically_increasing_id()), "ties")
+        order = [*order, SortKey(_SERIAL)]
+        bounds = _sample_bounds(rows, order, n_rows, n_ranges)
+    bound_type = rows.select(*map(column, _names(order))).schema
+    constant = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(bound_type), JSON_OPTIONS)
+    position = _count_bounds_before(order, constant, len(bounds))
+    return rows.withColumn(RANGE, evaluated_once(position)).drop(_SERIAL)
+
+
+def _sample_bounds(
+    rows: DataFrame, order: Sequence[SortKey], n_rows: int, n_ranges: int
+) -> list[str]:
+    """The sort values at which about `n_ranges` ranges end, in order, as JSON objects."""
+    n_samples = min(n_rows, n_ranges * _SAMPLES_PER_RANGE)
+    stride = max(1, n_samples // n_ranges)
+    bounds = (
+        rows.select(*map(column, _names(order)))
+        .sample(n_samples / n_rows, seed=0)
+        .repartition(1)
+        .sortWithinPartitions(*sort_orders(order))
+        .where((F.monotonically_increasing_id() + 1) % stride == 0)
+        .select(named_object(_names(order)))
+    )
+    return [bound for (bound,) in bounds.collect()]
+
+
+def _count_bounds_before(order: Sequence[SortKey], bounds: Column, n_bounds: int) -> Column:
+    """Binary search: how many of the sorted `bounds` come before the current row."""
+
+    def advance(found: Column, step: Column) -> Column:
+        passed = (found + step <= n_bounds) & _follows(order, F.get(bounds, found + step - 1))
+        return F.when(passed, found + step).otherwise(found)
+
+    steps = [1 << bit for bit in reversed(range(max(1, n_bounds.bit_length())))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _follows(order: Sequence[SortKey], bound: Column) -> Column:
+    """Whether the current row sorts after `bound`. The first key that differs decides."""
+    verdict = F.when(F.lit(False), False)
+    for key in order:
+        own, other = column(key.name), bound[key.name]
+        high, low = (other, own) if key.descending else (own, other)
+        verdict = verdict.when(~high.eqNullSafe(low), F.coalesce(high > low, low.isNull()))
+    return verdict.otherwise(False)
+
+
+def _names(order: Sequence[SortKey]) -> list[str]:
+    return list(dict.fromkeys(key.name for key in order))
