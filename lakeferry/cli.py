@@ -1,0 +1,252 @@
+"""The command line: one subcommand per job.
+
+The exit status is 0 on success, 1 if a payload stays undelivered, and 2 for a wrong setting.
+"""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeferry.operators.batching import BATCH_SIZE
+from lakeferry.plans import scheduled
+from lakeferry.plans.answers import run_answer_export, run_answers
+from lakeferry.plans.export import run_export
+from lakeferry.plans.resume import MAX_RUNS, ResumableExport
+from lakeferry.plans.trusted import run_trusted_answers
+from lakeferry.queries.catalog import all_queries
+from lakeferry.session import build_session
+from lakeferry.sinks.endpoints import Endpoint, HttpEndpoint, ScriptedEndpoint
+from lakeferry.sinks.posting import Delivery, DeliveryError, Destination
+from lakeferry.sinks.transport import RetryPolicy
+from lakeferry.sources import dataset, queue
+from lakeferry.sources.lake import LakeTable, follow_table, open_table
+from lakeferry.storage import write_table
+from lakeferry.streaming import serving
+from lakeferry.streaming.activation import serve_tenant_feed
+from lakeferry.streaming.service import ServiceHome
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _Job:
+    """The library's objects that the options describe."""
+
+    spark: SparkSession
+    options: argparse.Namespace
+
+    def table(self, reader: Callable[..., LakeTable] = open_table) -> LakeTable:
+        return reader(
+            self.spark,
+            self.options.table,
+            catalog=self.options.catalog,
+            path=self.options.table_path,
+            table_format=self.options.table_format,
+            tenant=self.options.tenant_column,
+            record_id=self.options.order_column,
+            updated_at=self.options.updated_column,
+            loaded_at=self.options.loaded_column,
+        )
+
+    def requests(self) -> DataFrame:
+        return queue.read_requests(self.spark, self.options.requests, self.options.requests_format)
+
+    def request_stream(self) -> DataFrame:
+        given = self.options
+        return queue.follow_requests(self.spark, given.requests, given.requests_format, given.portion)
+
+    def read(self, path: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path)
+
+    def endpoint(self) -> Endpoint:
+        if self.options.replies:
+            return ScriptedEndpoint(self.read(self.options.replies, dataset.REPLY_SCHEMA))
+        return HttpEndpoint(self.options.endpoint, connections=self.options.connections)
+
+    def destination(self) -> Destination:
+        given = self.options
+        retry = RetryPolicy(given.max_attempts, given.base_wait_ms, not given.fail_fast)
+        return Destination(self.endpoint(), given.batch_size, retry)
+
+    def home(self) -> ServiceHome:
+        trigger_ms = None if self.options.catch_up else self.options.trigger_ms
+        return ServiceHome(self.spark, self.options.output, self.options.progress, trigger_ms)
+
+
+def _export(job: _Job) -> Delivery:
+    """Post all rows of each looked-up tenant in JSON batches."""
+    return run_export(job.requests(), job.table(), job.destination(), job.options.output)
+
+
+def _resume(job: _Job) -> Delivery:
+    """Like export, but store the payloads first, and post only those still undelivered."""
+    export = ResumableExport(job.spark, job.destination(), job.options.output)
+    if not export.is_prepared():
+        export.prepare(job.requests(), job.table())
+    return export.deliver(job.options.max_runs)
+
+
+def _answer(job: _Job) -> None:
+    """Answer each request with its own items, order and limit, into a table."""
+    run = run_trusted_answers if job.options.trusted else run_answers
+    answers = run(job.requests(), job.table(), job.options.output, job.options.now)
+    write_table(answers.rows, f"{job.options.output}/answers")
+
+
+def _answer_export(job: _Job) -> Delivery:
+    """Post just the rows and columns that each request asks for."""
+    output, now = job.options.output, job.options.now
+    return run_answer_export(job.requests(), job.table(), job.destination(), output, now)
+
+
+def _push_recent(job: _Job) -> Delivery:
+    """Post the last days' changes to every active tenant."""
+    given = job.options
+    activations = job.read(given.activations, dataset.ACTIVATION_SCHEMA)
+    return scheduled.push_recent_changes(
+        job.table(), activations, job.destination(), given.output, given.days, given.now
+    )
+
+
+def _push_table(job: _Job) -> Delivery:
+    """Post the whole table in single-tenant batches."""
+    return scheduled.push_table(job.table(), job.destination(), job.options.output)
+
+
+def _redrive(job: _Job) -> None:
+    """Rebuild the logged payloads that were never accepted."""
+    log = job.read(job.options.log, dataset.DELIVERY_LOG_SCHEMA)
+    contents = job.read(job.options.contents, dataset.PAYLOAD_ROW_SCHEMA)
+    scheduled.prepare_resend(log, contents, job.table(), job.options.output)
+
+
+def _serve_export(job: _Job) -> Delivery | None:
+    """Run export as a service on a stream of requests."""
+    table, home = job.table if job.options.refresh else job.table(), job.home()
+    serving.serve_exports(job.request_stream(), table, job.destination(), home).awaitTermination()
+    return serving.delivery_so_far(home) if home.appended(serving.RECEIPTS).batch_ids() else None
+
+
+def _serve_answers(job: _Job) -> None:
+    """Run answer as a service on a stream of requests."""
+    table = job.table if job.options.refresh else job.table()
+    service = serving.serve_answers(job.request_stream(), table, job.home(), job.options.now)
+    service.awaitTermination()
+
+
+def _serve_feed(job: _Job) -> None:
+    """Let a lookup subscribe its tenant, and post each later row on its own."""
+    table = job.table(follow_table)
+    serve_tenant_feed(table, job.request_stream(), job.endpoint(), job.home()).awaitTermination()
+
+
+def _query(job: _Job) -> None:
+    """Run a ready-made query, as a dry run, on a folder of the service's tables."""
+    result = all_queries()[job.options.name].run(job.spark, job.options.folder)
+    if job.options.output:
+        result.write.parquet(job.options.output)
+    else:
+        result.show(truncate=60)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    try:
+        if delivery := options.run(_Job(build_session(), options)):
+            delivery.raise_if_incomplete()
+    except DeliveryError as failure:
+        _log.error("%s", failure)
+        return 1
+    except (ValueError, FileExistsError) as mistake:
+        _log.error("%s", mistake)
+        return 2
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lakeferry", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable, *option_groups: Callable) -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    command(_export, _table, _requests, _batches)
+    resume = command(_resume, _table, _requests, _batches)
+    resume.add_argument("--max-runs", type=int, default=MAX_RUNS)
+    answer = command(_answer, _table, _requests, _clock)
+    answer.add_argument("--trusted", action="store_true", help="also execute the senders' own SQL")
+    command(_answer_export, _table, _requests, _batches, _clock)
+    recent = command(_push_recent, _table, _batches, _clock)
+    recent.add_argument("--activations", required=True, help="Parquet table of activations")
+    recent.add_argument("--days", type=int, default=7)
+    command(_push_table, _table, _batches)
+    redrive = command(_redrive, _table)
+    redrive.add_argument("--log", required=True, help="Parquet table of logged attempts")
+    redrive.add_argument("--contents", required=True, help="Parquet table of payloads' records")
+    for run, *more in ((_serve_export, _batches), (_serve_answers, _clock)):
+        service = command(run, _table, _requests, _service, *more)
+        service.add_argument("--refresh", action="store_true", help="a new snapshot per micro-batch")
+    command(_serve_feed, _table, _requests, _service, _endpoint)
+
+    query = command(_query)
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {known.summary}" for name, known in all_queries().items())
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
+    query.add_argument("folder", help="holds the tables, each as <name>.parquet")
+    query.add_argument("--output", help="a new folder for the result; without it, show some rows")
+    return parser
+
+
+def _table(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--table", required=True, help="database.table, as requests spell it")
+    parser.add_argument("--catalog", help="the Spark catalog that knows the table")
+    parser.add_argument("--table-path", help="read the table's files here, and ask no catalog")
+    parser.add_argument("--table-format", default="parquet")
+    parser.add_argument("--tenant-column", default=LakeTable.tenant)
+    parser.add_argument("--order-column", default=LakeTable.record_id)
+    parser.add_argument("--updated-column", default=LakeTable.updated_at)
+    parser.add_argument("--loaded-column", default=LakeTable.loaded_at)
+    parser.add_argument("--output", required=True, help="the folder of the job's own tables")
+
+
+def _requests(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--requests", required=True, help="where the requests are landed")
+    parser.add_argument("--requests-format", default="parquet", help="parquet, json, ...")
+
+
+def _endpoint(parser: argparse.ArgumentParser) -> None:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--endpoint", help="the URL to post to")
+    target.add_argument("--replies", help="dry run: a Parquet table of scripted replies")
+    parser.add_argument("--connections", type=int, default=HttpEndpoint.connections, help="per task")
+
+
+def _batches(parser: argparse.ArgumentParser) -> None:
+    _endpoint(parser)
+    parser.add_argument("--batch-size", type=int, default=BATCH_SIZE)
+    parser.add_argument("--max-attempts", type=int, default=RetryPolicy.max_attempts)
+    parser.add_argument("--base-wait-ms", type=int, default=RetryPolicy.base_wait_ms)
+    parser.add_argument("--fail-fast", action="store_true", help="don't retry after a 400 or such")
+
+
+def _clock(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--now", type=datetime.fromisoformat, help="the current time, in UTC")
+
+
+def _service(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--progress", help="the place for saved progress, if not under --output")
+    parser.add_argument("--portion", type=int, default=queue.FILES_PER_PORTION, help="in files")
+    parser.add_argument("--trigger-ms", type=int, default=ServiceHome.trigger_ms)
+    parser.add_argument("--catch-up", action="store_true", help="stop when no input is left")

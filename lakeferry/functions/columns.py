@@ -9,10 +9,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as an SQL identifier, even if the name holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The top-level column of exactly this name, even if the name holds dots or backticks."""
-    escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    """The top-level column of exactly this name."""
+    return F.expr(quoted(name))
 
 
 def evaluated_once(value: Column) -> Column:
@@ -23,10 +27,10 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def ordered_list(item: Column, position: Column) -> Column:
+def ordered_list(item: str, position: str) -> Column:
     """Aggregate: a group's items as an array in order of position. The group must be bounded."""
-    entries = F.collect_list(F.struct(position.alias("position"), item.alias("item")))
-    return F.sort_array(entries)["item"]
+    entry = f"struct({quoted(position)} AS position, {quoted(item)} AS item)"
+    return F.expr(f"sort_array(collect_list({entry})).item")
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,7 @@ class SortKey:
     descending: bool = False
 
     def sort_order(self) -> Column:
-        return column(self.name).desc() if self.descending else column(self.name).asc()
+        return column(self.name).desc() if self.descending else column(self.name)
 
 
 Order = Sequence[SortKey | str]

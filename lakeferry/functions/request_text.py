@@ -31,9 +31,13 @@ REFUSED = "refused"
 _PADDING = "".join(map(chr, range(0x21)))
 
 
-def query_text(body: Column) -> Column:
-    """The trimmed string in the member `query` of a strict JSON object, otherwise null."""
-    query = F.try_variant_get(F.try_parse_json(body), "$.query", "variant")
+def query_member(body: Column) -> Column:
+    """The member `query` of a strict JSON object, as a variant of whatever type it has."""
+    return F.try_variant_get(F.try_parse_json(body), "$.query", "variant")
+
+
+def query_text(query: Column) -> Column:
+    """The trimmed text of a `query_member` that is a string, otherwise null."""
     text = F.btrim(query.cast("string"), F.lit(_PADDING))
     return F.when(F.schema_of_variant(query) == "STRING", text)
 
@@ -46,14 +50,14 @@ def envelope_problem(body: Column) -> Column:
 
 def select_items(items: Column) -> Column:
     """The text of a select list as an array of lower-case items."""
-    return F.split(_ascii_lower(items), r"\s*+,\s*+")
+    return F.split(F.regexp_replace(_ascii_lower(items), r"\s++", ""), ",")
 
 
 def order_keys(keys: Column) -> Column:
     """The text after ORDER BY as an array such as `["country asc", "employees desc"]`."""
-    spaced = F.regexp_replace(_ascii_lower(keys), r"\s++", " ")
-    directed = F.regexp_replace(spaced, r"(?<! asc| desc| )(?= ?,|\z)", " asc")
-    return F.when(keys == "", F.array().cast("array<string>")).otherwise(F.split(directed, " ?, ?"))
+    tidy = F.regexp_replace(F.regexp_replace(_ascii_lower(keys), r"\s++", " "), " ?, ?", ",")
+    directed = F.regexp_replace(tidy, r"(?=,|\z)(?<! asc| desc)", " asc")
+    return F.when(keys != "", F.split(directed, ",")).otherwise(F.array())
 
 
 @dataclass(frozen=True)

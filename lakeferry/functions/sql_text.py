@@ -7,14 +7,11 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from lakeferry.functions.arithmetic import in_utc
+from lakeferry.functions.columns import quoted
 
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 
 
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def bind(statement: str, table_name: str, alias: str, now: datetime) -> str:
     """`statement` with the table's name and CURRENT_TIMESTAMP replaced, except inside quotes."""
     pattern = (

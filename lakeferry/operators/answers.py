@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime, timezone
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +25,15 @@ from lakeferry.functions.json_forms import member, object_of, value_text
 from lakeferry.operators import intake
 from lakeferry.operators.batching import BATCH_SIZE, as_payloads, collect_batches
 from lakeferry.operators.filters import changed_within, narrow_to_tenants
-from lakeferry.operators.groups import GROUP_SIZE, POSITION, Groups, number_rows, per_group
-from lakeferry.operators.joins import join_summary
-from lakeferry.operators.lookup import tenant_summary
+from lakeferry.operators.groups import (
+    POSITION,
+    SHORT_LIMIT,
+    Groups,
+    first_rows,
+    number_rows,
+    per_group,
+)
+from lakeferry.operators.lookup import join_tenant_summary, tenant_summary
 from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, hand_out, limit_or_all, views_of
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
@@ -35,7 +41,7 @@ from lakeferry.storage import reusable
 ANSWER_SCHEMA = "request_id long, row_no long, row_json string"
 
 _ALL_TENANTS = "*"
-_SHORT_LIMIT = 1_000
+_IN_INTERVAL = "_age <= _days"
 
 
 class QueryMode:
@@ -117,11 +123,14 @@ class QueryMode:
 
         What is collected is bounded by the table's schema, not by the number of requests.
         """
-        place = F.when(F.col("pos") < F.size("_keys"), F.col("pos")).alias("place")
         usage = (
-            self._asks.select("_keys", "_days", F.posexplode(F.concat("_keys", "_items")))
-            .groupBy(place, F.col("col").alias("word"))
-            .agg(F.max("_days").alias("days"), F.bool_or(F.isnull("_days")).alias("in_lookup"))
+            self._asks.selectExpr("*", "posexplode(concat(_keys, _items)) AS (index, word)")
+            .groupBy(F.expr("if(index < size(_keys), index, NULL) AS place"), "word")
+            .agg(
+                F.expr("max(_days) AS days"),
+                F.expr("bool_or(_days IS NULL) AS in_lookup"),
+                F.expr(f"max(if({LIMIT} <= {SHORT_LIMIT}, {LIMIT}, 0)) AS short_limit"),
+            )
             .collect()
         )
         in_rows = [use for use in usage if use.word == "*" or use.word in self._words.columns]
@@ -129,6 +138,7 @@ class QueryMode:
         self._placed_keys = sorted((use.place, use.word) for use in usage if use.place is not None)
         self._has_lookups = any(use.in_lookup for use in in_rows)
         self._max_days = max((use.days for use in in_rows if use.days is not None), default=None)
+        self._longest_short_limit = max((use.short_limit for use in in_rows), default=0)
 
     def _in_use(self, meanings: Mapping) -> dict:
         return {word: meaning for word, meaning in meanings.items() if word in self._items}
@@ -148,7 +158,7 @@ class QueryMode:
     def _number_lookups(self, asks: DataFrame) -> DataFrame:
         table = narrow_to_tenants(self._table, asks)
         views = table.keyed(views_of(asks, ["tenant_id", "_keys"]))
-        sort_values, order = self._sorting()
+        sort_values, order = self._sorting
 
         def number(groups: Groups) -> DataFrame:
             rows = groups.join(views).withColumns(sort_values)
@@ -157,35 +167,29 @@ class QueryMode:
         return per_group(table.owned_rows(), [table.tenant], number)
 
     def _number_recent(self, asks: DataFrame) -> DataFrame:
-        """Order the recent views in two steps, so that rows are not copied for every interval.
-
-        Views that differ only in their days share a *sweep*, which keeps the first rows of each day
-        of age. A view's first rows are among those of its days. Long answers get sweeps of their
-        own, or they would keep the short ones from discarding anything.
+        scope = F.coalesce(_tenant_scope(column("tenant_id")), F.lit(_ALL_TENANTS))
+        views = views_of(asks.withColumn("_scope", scope), ["_scope", "_days", "_keys"])
+        rows = self._recent_rows_by_scope()
+        # A long answer is about as large as the rows that it is chosen from.
+        for_long = rows.join(views.where(f"{LIMIT} > {SHORT_LIMIT}"), "_scope").where(_IN_INTERVAL)
+        for_short = self._daily_firsts(rows, views.where(f"{LIMIT} <= {SHORT_LIMIT}"))
+        candidates = reusable(for_short.drop(POSITION).unionByName(for_long), "candidates")
+        sort_values, order = self._sorting
+        return number_rows(candidates.withColumns(sort_values), [VIEW], order, column(LIMIT))
+
+    def _daily_firsts(self, rows: DataFrame, views: DataFrame) -> DataFrame:
+        """Candidates for views with a short limit, without copying every row for every interval.
+
+        Views that differ only in their days share one pass, which keeps the first rows of each day
+        of age. A view's first rows are among those of its days.
         """
-        scope = F.coalesce(_tenant_scope(F.col("tenant_id")), F.lit(_ALL_TENANTS))
-        is_short = F.col(LIMIT) <= _SHORT_LIMIT
-        views = views_of(asks, ["tenant_id", "_days", "_keys"]).withColumns(
-            {"_scope": scope, "_sweep": F.concat_ws("|", scope, is_short, "_keys")}
-        )
-        sweeps = views.groupBy("_sweep", "_scope", "_keys").agg(
-            F.max("_days").alias("_days"), F.max(LIMIT).alias(LIMIT)
-        )
-        sort_values, order = self._sorting()
-        in_interval = F.col("_age") <= F.col("_days")
-
-        def keep_daily_firsts(groups: Groups) -> DataFrame:
-            rows = groups.join(sweeps).where(in_interval).withColumns(sort_values)
-            return groups.regroup(rows, ["_scope", "_sweep", "_age"]).numbered(order, F.col(LIMIT))
-
-        firsts = per_group(self._recent_rows_by_scope(), ["_scope"], keep_daily_firsts)
-        candidates = (
-            firsts.drop("_scope", "_keys", "_days", LIMIT, GROUP_SIZE)
-            .join(views.select("_sweep", "_days", VIEW, LIMIT, TIERS), "_sweep")
-            .where(in_interval & (F.col(POSITION) < F.col(LIMIT)))
-            .drop("_sweep", "_days", "_age", POSITION)
-        )
-        return number_rows(reusable(candidates, "candidates"), [VIEW], order, F.col(LIMIT))
+        shared = ["_scope", "_keys"]
+        sweeps = views.groupBy(*shared).agg(F.max("_days").alias("_days"))
+        sort_values, order = self._sorting
+        swept = rows.join(sweeps, "_scope").where(_IN_INTERVAL).withColumns(sort_values)
+        firsts = first_rows(swept, ["_age", *shared], order, self._longest_short_limit)
+        wanted = firsts.drop("_days", *sort_values).join(views, shared)
+        return wanted.where(f"{_IN_INTERVAL} AND {POSITION} < {LIMIT}")
 
     def _recent_rows_by_scope(self) -> DataFrame:
         """Each row of the widest interval, with its age in days, for its tenant and for all."""
@@ -200,6 +204,7 @@ class QueryMode:
             .where(F.col("_scope").isNotNull())
         )
 
+    @cached_property
     def _sorting(self) -> tuple[dict[str, Column], list[SortKey]]:
         """One fixed order that sorts every view by its own keys, and the columns it needs.
 
@@ -248,15 +253,12 @@ class QueryMode:
     def _aggregate_answers(self) -> DataFrame:
         asks = self._asks.where(F.col("_kind") == intake.AGGREGATE)
         aggregates = self._in_use(self._words.aggregates)
-        summary = tenant_summary(
-            narrow_to_tenants(self._table, asks),
-            *(aggregate.expression().alias(word) for word, aggregate in aggregates.items()),
-        )
+        values = (aggregate.expression().alias(word) for word, aggregate in aggregates.items())
         members = {
             word: member(word, aggregate.or_empty(column(word)))
             for word, aggregate in aggregates.items()
         }
-        answered = join_summary(asks, summary, ["tenant_id"], "left")
+        answered = join_tenant_summary(asks, tenant_summary(self._table, *values), "left")
         answered = answered.withColumn(ROW_NO, F.lit(1).cast("long"))
         return _by_request(answered, _items_json(members).alias("row_json"))
 
@@ -280,7 +282,5 @@ def _pick(word: Column, choices: Mapping[str, Column]) -> Column:
     """The choice that `word` names, or null. Only that choice is evaluated."""
     if not choices:
         return F.lit(None).cast("string")
-    picked = F.when(F.lit(False), None)
-    for name, value in choices.items():
-        picked = picked.when(word == name, value)
-    return picked
+    cases = (part for name, value in choices.items() for part in (F.lit(name), value))
+    return F.call_function("decode", word, *cases)

@@ -54,7 +54,7 @@ def collect_batches(numbered: DataFrame, keys: Sequence[str], item: Column, size
         .groupBy(*map(column, keys), "batch_no")
         .agg(
             F.count(F.lit(1)).cast("int").alias("n_rows"),
-            ordered_list(F.col("_item"), position).alias("items"),
+            ordered_list("_item", POSITION).alias("items"),
         )
     )
 
@@ -115,7 +115,7 @@ def tenant_record_lists(table: LakeTable) -> DataFrame:
         pages = collect_batches(numbered, groups.keys, column(table.record_id), _INDEX_PAGE_ROWS)
         return pages.groupBy(column(table.tenant)).agg(
             F.sum("n_rows").alias("n_rows"),
-            F.flatten(ordered_list(F.col("items"), F.col("batch_no"))).alias("record_ids"),
+            F.flatten(ordered_list("items", "batch_no")).alias("record_ids"),
         )
 
     lists = per_group(table.owned_rows(), [table.tenant], gather)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.arithmetic import quotient
 from lakeferry.functions.columns import column, ordered_list
 from lakeferry.operators.groups import GROUP_SIZE, POSITION
 
@@ -31,18 +30,17 @@ def overlapping_blocks(
     """
     if overlap > block_rows:
         raise ValueError(f"An overlap of {overlap} does not fit blocks of {block_rows} rows.")
-    position, group_size, start = F.col(POSITION), F.col(GROUP_SIZE), F.col(BLOCK_START)
-    last_start = F.greatest(quotient(group_size, block_rows) - 1, F.lit(0)) * block_rows
-    own = F.least(quotient(position, block_rows) * block_rows, last_start)
-    previous = F.when(own == 0, last_start).otherwise(own - block_rows)
-    is_shared = (last_start > 0) & (position - own < overlap)
-    starts = F.when(is_shared, F.array(own, previous)).otherwise(F.array(own))
-    size = F.when(start == last_start, group_size - start).otherwise(block_rows)
+    last_start = f"greatest({GROUP_SIZE} div {block_rows} - 1, 0) * {block_rows}"
+    own = f"least({POSITION} div {block_rows} * {block_rows}, {last_start})"
+    previous = f"if({own} = 0, {last_start}, {own} - {block_rows})"
+    is_shared = f"{last_start} > 0 AND {POSITION} - {own} < {overlap}"
+    starts = f"if({is_shared}, array({own}, {previous}), array({own}))"
+    size = f"if({BLOCK_START} = {last_start}, {GROUP_SIZE} - {BLOCK_START}, {block_rows})"
     return (
-        numbered.select(*map(column, keys), position, group_size, item.alias("_item"))
-        .withColumn(BLOCK_START, F.explode(starts))
-        .withColumn("_offset", F.pmod(position - start, group_size))
-        .groupBy(*map(column, keys), group_size, start)
-        .agg(ordered_list(F.col("_item"), F.col("_offset")).alias(BLOCK_ITEMS))
-        .withColumn(BLOCK_SIZE, size)
+        numbered.select(*map(column, keys), POSITION, GROUP_SIZE, item.alias("_item"))
+        .withColumn(BLOCK_START, F.explode(F.expr(starts)))
+        .withColumn("_offset", F.expr(f"pmod({POSITION} - {BLOCK_START}, {GROUP_SIZE})"))
+        .groupBy(*map(column, keys), GROUP_SIZE, BLOCK_START)
+        .agg(ordered_list("_item", "_offset").alias(BLOCK_ITEMS))
+        .withColumn(BLOCK_SIZE, F.expr(size))
     )

@@ -8,11 +8,10 @@ slice that starts at b * size modulo n. The k-fold volume arises in the last sta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry import tuning
-from lakeferry.functions.arithmetic import ceiling_quotient, quotient
 from lakeferry.functions.columns import column
 from lakeferry.functions.json_forms import array_of
 from lakeferry.operators.batching import BATCH_SIZE, check_batch_size
@@ -49,41 +48,33 @@ def export_payloads(lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE
 
 def _spread_laps(blocks: DataFrame, tenant: str, size: int) -> DataFrame:
     """Deal each block's laps into stints of similar output, and these evenly over the tasks."""
-    per_stint = F.greatest(quotient(F.lit(size * _BATCHES_PER_STINT), F.col(BLOCK_SIZE)), F.lit(1))
-    first_laps = F.sequence(F.lit(0).cast("long"), F.col("_laps") - 1, per_stint)
+    per_stint = f"greatest({size * _BATCHES_PER_STINT} div {BLOCK_SIZE}, 1)"
     return (
-        blocks.withColumn("_first_lap", F.explode(first_laps))
-        .withColumn("_end_lap", F.least(F.col("_first_lap") + per_stint, "_laps"))
+        blocks.withColumn("_first_lap", F.expr(f"explode(sequence(0L, _laps - 1, {per_stint}))"))
+        .withColumn("_last_lap", F.expr(f"least(_first_lap + {per_stint}, _laps) - 1"))
         .repartition(tuning.task_count(blocks), column(tenant), BLOCK_START, "_first_lap")
     )
 
 
 def _cut_batches(stints: DataFrame, size: int) -> DataFrame:
     """Cut out every batch that starts within a block on one of the stint's laps."""
-    n, items = F.col(GROUP_SIZE), F.col(BLOCK_ITEMS)
     # A block that is a whole tenant has no overlap yet. It follows itself as often as it takes.
-    repeats = F.least(ceiling_quotient(n + size - 1, n), "_laps").cast("int")
-    repeats = F.when(F.col(BLOCK_SIZE) == n, repeats).otherwise(1)
-
-    def ring(values: Column) -> Column:
-        return F.flatten(F.array_repeat(values, repeats))
-
-    start = F.col("_lap") * n + F.col(BLOCK_START)
-    first_batch = ceiling_quotient(start, size)
-    last_batch = quotient(start + F.col(BLOCK_SIZE) - 1, size)
-    batch_numbers = F.when(first_batch <= last_batch, F.sequence(first_batch, last_batch))
-    sent_before = F.col("batch_no") * size
-    n_rows = F.least(n * F.col("_laps") - sent_before, F.lit(size)).cast("int")
-    offset = (sent_before - start + 1).cast("int")
+    needed = f"1 + ceil({size - 1} / {GROUP_SIZE})"
+    repeats = f"int(if({BLOCK_SIZE} = {GROUP_SIZE}, least({needed}, _laps), 1))"
+    ring = {
+        "_ids": F.expr(f"flatten(array_repeat({BLOCK_ITEMS}.id, {repeats}))"),
+        "_objects": F.expr(f"flatten(array_repeat({BLOCK_ITEMS}.json, {repeats}))"),
+    }
+    start = f"(_lap * {GROUP_SIZE} + {BLOCK_START})"
+    first, last = f"({start} + {size - 1}) div {size}", f"({start} + {BLOCK_SIZE} - 1) div {size}"
+    batch_numbers = f"if({first} <= {last}, sequence({first}, {last}), NULL)"
+    n_rows = f"int(least({GROUP_SIZE} * _laps - batch_no * {size}, {size}))"
+    offset = f"int(batch_no * {size} - {start} + 1)"
     return (
-        stints.withColumns({"_ids": ring(items["id"]), "_objects": ring(items["json"])})
-        .withColumn("_lap", F.explode(F.sequence("_first_lap", F.col("_end_lap") - 1)))
-        .withColumn("batch_no", F.explode(batch_numbers))
-        .withColumns(
-            {
-                "n_rows": n_rows,
-                "record_ids": F.slice("_ids", offset, n_rows),
-                "payload": array_of(F.slice("_objects", offset, n_rows)),
-            }
-        )
+        stints.withColumns(ring)
+        .withColumn("_lap", F.explode(F.sequence("_first_lap", "_last_lap")))
+        .withColumn("batch_no", F.explode(F.expr(batch_numbers)))
+        .withColumns({"n_rows": F.expr(n_rows), "_offset": F.expr(offset)})
+        .withColumn("record_ids", F.slice("_ids", "_offset", "n_rows"))
+        .withColumn("payload", array_of(F.slice("_objects", "_offset", "n_rows")))
     )

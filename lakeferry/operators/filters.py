@@ -9,13 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry import tuning
 from lakeferry.functions.arithmetic import time_literal
 from lakeferry.functions.columns import column
+from lakeferry.operators.joins import narrow
 from lakeferry.sources.lake import LakeTable, TableError
 
-_MAX_PUSHED_TENANTS = 1_000
-
 
 def rows_of_tenant(table: LakeTable, tenant_id: str) -> DataFrame:
     """The rows whose tenant is written exactly as `tenant_id`."""
@@ -35,22 +33,14 @@ def project(table: LakeTable, items: Sequence[str | Column]) -> DataFrame:
     Raises:
         TableError: Before any row is read, if an item does not fit the table.
     """
+    expressions = [F.expr(item) if isinstance(item, str) else item for item in items]
     try:
-        return table.rows.select(*(F.expr(item) if isinstance(item, str) else item for item in items))
+        return table.rows.select(expressions)
     except AnalysisException as error:
         raise TableError(f"Cannot select from {table.name}: {error.getMessage()}") from error
 
 
 def narrow_to_tenants(table: LakeTable, requests: DataFrame) -> LakeTable:
-    """The table with at least the rows of every `tenant_id` in `requests`.
-
-    A micro-batch names few tenants. As constants they let the scan skip the files and row groups
-    of all others. With many tenants the table is left whole, and the later join does the work.
-    """
-    if tuning.is_small(table.rows) or not tuning.is_small(requests):
-        return table
-    named = table.keyed(requests.select("tenant_id")).dropna().distinct()
-    keys = [key for (key,) in named.take(_MAX_PUSHED_TENANTS + 1)]
-    if len(keys) > _MAX_PUSHED_TENANTS:
-        return table
-    return table.with_rows(table.rows.where(column(table.tenant).isin(keys)))
+    """The table with at least the rows of every `tenant_id` in `requests`."""
+    named = table.keyed(requests.select("tenant_id"))
+    return table.with_rows(narrow(table.rows, named, table.tenant))

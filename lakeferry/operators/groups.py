@@ -29,6 +29,9 @@ GROUP_SIZE = "_group_size"
 RUNNING = "_running"
 TOTAL = "_total"
 
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+SHORT_LIMIT = 1_000
+
 _PART = "_part"
 _BEFORE = "_before"
 _RANGES_PER_TASK = 4
@@ -187,6 +190,16 @@ def number_rows(
     return per_group(rows, keys, lambda groups: groups.numbered(order, limit))
 
 
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """Each group's first rows with their `POSITION`, for a `limit` of at most `SHORT_LIMIT`.
+
+    Spark applies so short a limit to every input partition before the shuffle. A hot group then
+    needs no care, and `rows` is read only once.
+    """
+    ranked = rows.withColumn(POSITION, F.row_number().over(_window(keys, order)))
+    return ranked.where(f"{POSITION} <= {limit}").withColumn(POSITION, F.expr(f"{POSITION} - 1L"))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count the groups, at once and from the key columns alone, unless `rows` is small."""
     if tuning.is_small(rows):

@@ -1,14 +1,17 @@
 """From raw requests to typed ones.
 
-Every function takes a table or a stream with a `body` column and adds columns to it, without a
-shuffle. No body, however broken, makes any of them fail.
+Every function takes a table or a stream with a `body` column and adds columns to it, row by row.
+No body, however broken, makes any of them fail.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry import tuning
 from lakeferry.functions import request_text
 from lakeferry.functions.columns import evaluated_once
 from lakeferry.functions.request_text import REFUSED, TENANT_LOOKUP, UNSUPPORTED
@@ -26,8 +29,13 @@ def decode(requests: DataFrame) -> DataFrame:
     """Add `query_text` or, where there is none, the `problem`: `malformed` or `no_query`."""
     body = F.col("body")
     problem = F.when(F.col("query_text").isNull(), request_text.envelope_problem(body))
-    decoded = requests.withColumn("query_text", evaluated_once(request_text.query_text(body)))
-    return decoded.withColumn("problem", problem)
+    return (
+        tuning.spread(requests)
+        .withColumn("_query", request_text.query_member(body))
+        .withColumn("query_text", evaluated_once(request_text.query_text(F.col("_query"))))
+        .withColumn("problem", problem)
+        .drop("_query")
+    )
 
 
 def classify(requests: DataFrame, forms: request_text.RequestForms) -> DataFrame:
@@ -102,21 +110,22 @@ def _export_reason(is_lookup: Column) -> Column:
 def _kind(vocabulary: Vocabulary, is_lookup: Column) -> Column:
     items, keys = F.col("select_items"), F.col("sort_keys")
 
-    def are_different_ones_of(allowed) -> Column:
+    def are_different_ones_of(allowed: Iterable[str]) -> Column:
         return F.size(F.array_intersect(items, _texts(allowed))) == F.size(items)
 
     selects_columns = are_different_ones_of(["*"]) | are_different_ones_of(vocabulary.columns)
+    is_unordered = F.size(keys) == 0
     keys_are_columns = F.size(F.array_except(keys, _texts(vocabulary.sort_keys))) == 0
-    unordered_lookup = is_lookup & (F.size(keys) == 0)
+    unordered_lookup = is_lookup & is_unordered
     one_distinct = (F.size(items) == 1) & are_different_ones_of(vocabulary.distincts)
     return (
-        F.when(selects_columns & keys_are_columns, ROW)
+        F.when(selects_columns & (is_unordered | keys_are_columns), ROW)
         .when(unordered_lookup & are_different_ones_of(vocabulary.aggregates), AGGREGATE)
         .when(unordered_lookup & one_distinct, DISTINCT)
     )
 
 
-def _texts(words) -> Column:
+def _texts(words: Iterable[str]) -> Column:
     """A constant array of the words that can stand in a comma-separated list."""
     listed = ",".join(word for word in words if "," not in word)
     return F.array_remove(F.split(F.lit(listed), ","), "")

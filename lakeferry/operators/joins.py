@@ -11,9 +11,25 @@ from lakeferry import tuning
 from lakeferry.functions.arithmetic import ceiling_quotient
 from lakeferry.functions.columns import column
 
+_MAX_PUSHED_KEYS = 1_000
 _MAX_BUSY_KEYS = 10_000
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Before a join with a small `wanted`, drop the large side's rows that cannot match.
+
+    A micro-batch names few keys. As constants they let the scan skip the files and row groups of
+    all others. If `wanted` is not small, `rows` is left whole and the join does the work.
+    """
+    if tuning.is_small(rows) or not tuning.is_small(wanted):
+        return rows
+    keys = wanted.select(column(key).alias("_wanted")).dropna().distinct()
+    values = [value for (value,) in keys.take(_MAX_PUSHED_KEYS + 1)]
+    if len(values) <= _MAX_PUSHED_KEYS:
+        return rows.where(column(key).isin(values))
+    return rows.join(F.broadcast(keys), column(key) == column("_wanted"), "left_semi")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -24,7 +40,7 @@ def join_summary(
     the join keys does not. So the summary, the small side, is shuffled once more.
     """
     if not (tuning.is_small(rows) and tuning.is_small(summary)):
-        summary = summary.hint("rebalance", F.xxhash64(*map(column, keys)))
+        summary = summary.repartition(F.xxhash64(*map(column, keys)))
     return rows.join(summary, list(keys), how)
 
 

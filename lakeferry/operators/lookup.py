@@ -13,7 +13,7 @@ from lakeferry.functions.columns import column
 from lakeferry.functions.vocabulary import exact_sum
 from lakeferry.operators import intake
 from lakeferry.operators.filters import narrow_to_tenants
-from lakeferry.operators.joins import fan_out, join_summary
+from lakeferry.operators.joins import fan_out, join_summary, narrow
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
@@ -39,19 +39,23 @@ def tenant_sizes(table: LakeTable) -> DataFrame:
     return tenant_summary(table, F.count(F.lit(1)).alias("n_rows"))
 
 
+def join_tenant_summary(lookups: DataFrame, summary: DataFrame, how: str) -> DataFrame:
+    return join_summary(lookups, narrow(summary, lookups, "tenant_id"), ["tenant_id"], how)
+
+
 def with_row_counts(lookups: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add `n_rows` from `tenant_sizes`. It is 0 for an unknown or null tenant."""
-    return join_summary(lookups, sizes, ["tenant_id"], "left").fillna({"n_rows": 0})
+    return join_tenant_summary(lookups, sizes, "left").fillna({"n_rows": 0})
 
 
 def matched(lookups: DataFrame, table: LakeTable) -> DataFrame:
     """The lookups whose tenant has rows, with their number, `n_rows`."""
-    return join_summary(lookups, tenant_sizes(table), ["tenant_id"])
+    return join_tenant_summary(lookups, tenant_sizes(table), "inner")
 
 
 def unmatched(lookups: DataFrame, table: LakeTable) -> DataFrame:
     """The lookups whose tenant has no rows."""
-    return join_summary(lookups, tenant_sizes(table), ["tenant_id"], "left_anti")
+    return join_tenant_summary(lookups, tenant_sizes(table), "left_anti")
 
 
 def with_amount_summary(lookups: DataFrame, table: LakeTable, amount: str) -> DataFrame:
@@ -67,8 +71,8 @@ def with_amount_summary(lookups: DataFrame, table: LakeTable, amount: str) -> Da
         F.try_divide(exact_sum(cents).cast("double"), F.count(cents)).alias("avg_cents"),
         F.max(column(table.updated_at)).alias("last_updated_at"),
     )
-    joined = join_summary(lookups, summary, ["tenant_id"], "left")
-    return joined.fillna({"n_rows": 0, "n_amounts": 0}).select(*lookups.columns, *summary.columns[1:])
+    joined = join_tenant_summary(lookups, summary, "left").fillna({"n_rows": 0, "n_amounts": 0})
+    return joined.select(*lookups.columns, *summary.columns[1:])
 
 
 def export_outcomes(requests: DataFrame, table: LakeTable, sizes: DataFrame) -> DataFrame:

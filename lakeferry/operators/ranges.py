@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lakeferry.functions.columns import SortKey, column, evaluated_once, sort_orders
+from lakeferry.functions.columns import SortKey, column, evaluated_once, quoted, sort_orders
 from lakeferry.functions.json_forms import JSON_OPTIONS, named_object
 from lakeferry.storage import materialize
 
@@ -38,10 +38,7 @@ def assign_ranges(
         rows = materialize(rows.withColumn(_SERIAL, F.monotonically_increasing_id()), "ties")
         order = [*order, SortKey(_SERIAL)]
         bounds = _sample_bounds(rows, order, n_rows, n_ranges)
-    bound_type = rows.select(*map(column, _names(order))).schema
-    constant = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(bound_type), JSON_OPTIONS)
-    position = _count_bounds_before(order, constant, len(bounds))
-    return rows.withColumn(RANGE, evaluated_once(position)).drop(_SERIAL)
+    return _search(rows, order, bounds).drop(_SERIAL)
 
 
 def _sample_bounds(
@@ -61,25 +58,30 @@ def _sample_bounds(
     return [bound for (bound,) in bounds.collect()]
 
 
-def _count_bounds_before(order: Sequence[SortKey], bounds: Column, n_bounds: int) -> Column:
-    """Binary search: how many of the sorted `bounds` come before the current row."""
-
-    def advance(found: Column, step: Column) -> Column:
-        passed = (found + step <= n_bounds) & _follows(order, F.get(bounds, found + step - 1))
-        return F.when(passed, found + step).otherwise(found)
-
-    steps = [1 << bit for bit in reversed(range(max(1, n_bounds.bit_length())))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+def _search(rows: DataFrame, order: Sequence[SortKey], bounds: list[str]) -> DataFrame:
+    """Count the bounds before each row, by a binary search with one projection per step.
 
-
-def _follows(order: Sequence[SortKey], bound: Column) -> Column:
-    """Whether the current row sorts after `bound`. The first key that differs decides."""
-    verdict = F.when(F.lit(False), False)
+    A higher-order function could loop over the steps, but Spark would not compile it.
+    """
+    bound_type = rows.select(*map(column, _names(order))).schema
+    constant = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(bound_type), JSON_OPTIONS)
+    rows = rows.withColumn("_passed", F.lit(0))
+    for bit in reversed(range(len(bounds).bit_length())):
+        step = 1 << bit
+        passes = f"_bound IS NOT NULL AND {_follows_bound(order)}"
+        rows = rows.withColumn("_bound", F.get(constant, F.expr(f"_passed + {step - 1}")))
+        rows = rows.withColumn("_passed", F.expr(f"_passed + if({passes}, {step}, 0)"))
+    return rows.withColumn(RANGE, evaluated_once(F.col("_passed"))).drop("_passed", "_bound")
+
+
+def _follows_bound(order: Sequence[SortKey]) -> str:
+    """Whether the row sorts after `_bound`. The first key that differs decides."""
+    cases = []
     for key in order:
-        own, other = column(key.name), bound[key.name]
+        own, other = quoted(key.name), f"_bound.{quoted(key.name)}"
         high, low = (other, own) if key.descending else (own, other)
-        verdict = verdict.when(~high.eqNullSafe(low), F.coalesce(high > low, low.isNull()))
-    return verdict.otherwise(False)
+        cases.append(f"WHEN NOT {high} <=> {low} THEN coalesce({high} > {low}, {low} IS NULL)")
+    return f"CASE {' '.join(cases)} ELSE false END"
 
 
 def _names(order: Sequence[SortKey]) -> list[str]:

@@ -31,7 +31,7 @@ def rebuild_failed_payloads(log: DataFrame, contents: DataFrame, table: LakeTabl
     )
     positions = join_summary(contents, failed, ["payload_id"]).distinct()
     record = ["tenant_id", "record_id"]
-    kept = F.array_compact(ordered_list(F.col("row_json"), F.col("row_no")))
+    kept = F.array_compact(ordered_list("row_json", "row_no"))
     rebuilt = (
         join_summary(positions, _encoded_records(table, positions), record, "left")
         .groupBy("payload_id")

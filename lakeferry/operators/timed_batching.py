@@ -43,7 +43,7 @@ def timed_batches(
     blocks = reusable(_arrival_blocks(table, size * batches_per_block, size - 1), "arrivals")
     blocks = blocks.join(_entry_points(blocks, rule), ["tenant_id", "start"], "left")
     blocks = blocks.fillna({"entry": 0, "batches_before": 0})
-    find_cuts = F.arrow_udf(rule.cuts, "array<int>", F.ArrowUDFType.SCALAR)
+    find_cuts = F.arrow_udf(rule.cuts, "array<int>")
 
     def batch(first: Column, index: Column) -> Column:
         end = F.col("cuts")[index + 1]
@@ -99,7 +99,7 @@ def _arrival_blocks(table: LakeTable, block_rows: int, overlap: int) -> DataFram
 
 def _entry_points(blocks: DataFrame, rule: FlushRule) -> DataFrame:
     """`entry` and `batches_before` for every block but a tenant's first."""
-    hand_over = F.arrow_udf(rule.handovers, "array<array<int>>", F.ArrowUDFType.SCALAR)
+    hand_over = F.arrow_udf(rule.handovers, "array<array<int>>")
     return (
         blocks.where("has_next")
         .select(

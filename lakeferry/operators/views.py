@@ -41,17 +41,17 @@ def hand_out(numbered: DataFrame, asks: DataFrame) -> DataFrame:
     """
     offered = (
         numbered.withColumn("_tier", F.explode(TIERS))
-        .where(F.col(POSITION) < F.col("_tier"))
+        .where(f"{POSITION} < _tier")
         .drop(TIERS, LIMIT)
     )
     return (
         fan_out(offered, asks.withColumn("_tier", _tier()), [VIEW, "_tier"])
-        .where(F.col(POSITION) < F.col(LIMIT))
+        .where(f"{POSITION} < {LIMIT}")
         .withColumn(ROW_NO, F.col(POSITION) + 1)
     )
 
 
 def _tier() -> Column:
     """The least power of four that reaches the limit."""
-    bits = F.length(F.bin(F.greatest(F.col(LIMIT) - 1, F.lit(1))))
-    return F.call_function("shiftleft", F.lit(1).cast("long"), bits + bits % 2)
+    bits = f"length(bin(greatest({LIMIT} - 1, 1)))"
+    return F.expr(f"shiftleft(1L, {bits} + {bits} % 2)")

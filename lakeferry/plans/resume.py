@@ -35,10 +35,13 @@ class ResumableExport:
             self._output.child("receipts"), lambda rows: latest_per_key(rows, _PAYLOAD, ["runs"])
         )
 
+    def is_prepared(self) -> bool:
+        return self._payloads.is_committed()
+
     def prepare(self, requests: DataFrame, table: LakeTable) -> None:
-        """Store the payloads, unless an earlier process has."""
-        if self._payloads.is_committed():
-            return
+        """Store the payloads. They cannot be replaced, since receipts may already point to them."""
+        if self.is_prepared():
+            raise FileExistsError(f"{self._output.path} already holds an export.")
         outcomes_path = self._output.child("outcomes").path
         outcomes = write_table(request_outcomes(requests, table), outcomes_path)
         payloads = payloads_for(outcomes, table, self._destination.batch_size)
@@ -48,7 +51,7 @@ class ResumableExport:
         """Post the undelivered payloads, again and again while there are any, up to `max_runs`."""
         if max_runs < 1:
             raise ValueError(f"Need at least one run, not {max_runs}.")
-        if not self._payloads.is_committed():
+        if not self.is_prepared():
             raise FileNotFoundError(f"No payloads have been prepared in {self._output.path}.")
         payloads = self._output.spark.read.parquet(self._payloads.path)
         last_run = self._receipts.last_batch_id() or 0

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions import sql_text
-from lakeferry.functions.columns import SortKey, evaluated_once
+from lakeferry.functions.columns import SortKey, evaluated_once, quoted
 from lakeferry.functions.json_forms import named_object, struct_object
 from lakeferry.functions.request_text import REFUSED
 from lakeferry.operators import intake
@@ -153,7 +153,7 @@ class _TemplateRunner:
             if error.getCondition() != "MISSING_GROUP_BY":
                 raise
             # The items aggregate. Spark turns the lateral join into one grouping of all tenants.
-            tenant = sql_text.quoted(table.tenant)
+            tenant = quoted(table.tenant)
             result = self._sql(
                 f"SELECT _views.*, _row, 0L AS {POSITION} FROM _views, LATERAL ("
                 f"SELECT {row} AS _row FROM _rows AS {self._alias} "
@@ -166,7 +166,7 @@ class _TemplateRunner:
     def _ordered_rows(
         self, template: Row, row: str, table: LakeTable, views: DataFrame
     ) -> DataFrame:
-        keys = [*sql_text.sort_terms(template["keys"]), (sql_text.quoted(table.record_id), False)]
+        keys = [*sql_text.sort_terms(template["keys"]), (quoted(table.record_id), False)]
         sort_values = ", ".join(f"{text} AS _sort_{n}" for n, (text, _) in enumerate(keys))
         rows = self._sql(
             f"SELECT {VIEW}, {LIMIT}, {TIERS}, {sort_values}, {row} AS _row "
@@ -178,7 +178,7 @@ class _TemplateRunner:
 
     @property
     def _alias(self) -> str:
-        return sql_text.quoted(self.table.name.rpartition(".")[2])
+        return quoted(self.table.name.rpartition(".")[2])
 
     def _sql(self, statement: str, **frames: DataFrame) -> DataFrame:
         """Run `statement` on the job's snapshot and clock. `frames` are known by their names."""

@@ -20,6 +20,7 @@ from lakeferry.queries.shared_sql import (
 from lakeferry.sinks.payload_files import read_payload_files, write_payload_files
 from lakeferry.sources.dataset import Dataset
 from lakeferry.storage import scratch_folder
+from lakeferry.tuning import spread
 
 _log = logging.getLogger(__name__)
 
@@ -36,7 +37,7 @@ def _sparse_rows_sql(member_names: list[str]) -> str:
 def json_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each row as a JSON object keyed by column name, with its nulls."""
     table = Dataset(spark, folder).table()
-    return table.rows.select("record_id", table.row_json().alias("row_json"))
+    return spread(table.rows).select("record_id", table.row_json().alias("row_json"))
 
 
 JSON_ROWS_SQL = f"SELECT record_id, {ROW_JSON} AS row_json FROM businesses b"
@@ -44,7 +45,7 @@ JSON_ROWS_SQL = f"SELECT record_id, {ROW_JSON} AS row_json FROM businesses b"
 
 def json_rows_sparse(spark: SparkSession, folder: str) -> DataFrame:
     """Each row as a JSON object keyed by column name, without its nulls."""
-    rows = Dataset(spark, folder).table().rows
+    rows = spread(Dataset(spark, folder).table().rows)
     return rows.select("record_id", json_forms.sparse_object(rows.columns).alias("row_json"))
 
 
@@ -53,7 +54,7 @@ JSON_ROWS_SPARSE_SQL = _sparse_rows_sql(BUSINESS_COLUMNS)
 
 def json_rows_positional(spark: SparkSession, folder: str) -> DataFrame:
     """Each row as a JSON object keyed by column position, without its nulls."""
-    rows = Dataset(spark, folder).table().rows
+    rows = spread(Dataset(spark, folder).table().rows)
     return rows.select("record_id", json_forms.positional_object(rows.columns).alias("row_json"))
 
 
@@ -62,7 +63,7 @@ JSON_ROWS_POSITIONAL_SQL = _sparse_rows_sql([f"col{n}" for n in range(len(BUSINE
 
 def json_rows_stringified(spark: SparkSession, folder: str) -> DataFrame:
     """Each row in the form of single-row posts: numbers bare, and everything else quoted."""
-    rows = Dataset(spark, folder).table().rows
+    rows = spread(Dataset(spark, folder).table().rows)
     return rows.select("record_id", json_forms.stringified_object(rows.schema).alias("row_json"))
 
 

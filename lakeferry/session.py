@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column expression makes building a plan much slower.
+_START_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the next step then needs a shuffle of its own.
@@ -21,8 +24,9 @@ _SQL_DEFAULTS = {
 def build_session(
     app_name: str = "lakeferry", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. `settings` and `spark-submit` options win over the defaults."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. `settings` and `spark-submit` options win over the SQL defaults."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_START_DEFAULTS, **(settings or {})}).getOrCreate()
     for key, value in _SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -78,11 +78,7 @@ def post_payloads(
     stops nothing. Payloads go to Python as Arrow batches, and only the receipts come back.
     """
     courier = endpoint.courier(policy)
-    deliver = F.arrow_udf(
-        lambda batches: courier.deliver_all(batches),
-        from_arrow_type(RECEIPT_TYPE),
-        F.ArrowUDFType.SCALAR_ITER,
-    ).asNondeterministic()
+    deliver = F.arrow_udf(courier.deliver_all, from_arrow_type(RECEIPT_TYPE)).asNondeterministic()
     key = F.col("payload_key") if "payload_key" in payloads.columns else F.lit(None).cast("string")
     earlier = F.lit(0) if earlier_attempts is None else earlier_attempts
     receipt = deliver(F.col("payload").cast("binary"), key, EARLIER_ATTEMPTS, CONTEXT)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,8 @@ _PAYLOAD_TABLE_OPTIONS = {
     "parquet.enable.dictionary#payload": "false",
 }
 
+_scoped_folders: ContextVar[list[Folder]] = ContextVar("scoped_folders")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -52,14 +57,33 @@ class Folder:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that all executors can reach and that lasts as long as the application."""
+    """Make a new folder that all executors can reach.
+
+    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
+    """
     folder = Folder(spark, f"{_shared_root(spark)}/lakeferry-{purpose}-{uuid.uuid4().hex}")
     file_system, location = folder._resolve()
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scoped_folders.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that were made within it."""
+    made: list[Folder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            file_system, location = folder._resolve()
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Store `frame` as the whole content of the table at `path`, and return the stored rows."""
     options = _PAYLOAD_TABLE_OPTIONS if "payload" in frame.columns else {}

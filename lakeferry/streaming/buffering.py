@@ -21,7 +21,7 @@ from lakeferry.operators.batching import BATCH_SIZE, collect_batches
 from lakeferry.operators.groups import Groups, per_group
 from lakeferry.operators.timed_batching import FLUSH_INTERVAL_MS
 from lakeferry.sources.lake import LakeTable
-from lakeferry.streaming.service import ServiceHome
+from lakeferry.streaming.service import ServiceHome, cached
 
 _BATCHES = "batches"
 _SCHEMA = (
@@ -46,12 +46,11 @@ def serve_batches(
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         now_ms = int(clock() * 1_000)
-        pending = batch.dropna().withColumn("arrived_ms", F.lit(now_ms).cast("long"))
-        if batches.batch_ids():
-            pending = pending.unionByName(buffered_rows(home))
-            if pending.isEmpty():
-                return
-        batches.append(_cut(pending, size, now_ms - flush_interval_ms, batch_id), batch_id)
+        arrived = batch.dropna().withColumn("arrived_ms", F.lit(now_ms).cast("long"))
+        is_first = not batches.batch_ids()
+        with cached(arrived if is_first else buffered_rows(home).unionByName(arrived)) as pending:
+            if is_first or not pending.isEmpty():
+                batches.append(_cut(pending, size, now_ms - flush_interval_ms, batch_id), batch_id)
 
     return home.start(rows.unionByName(beats), flush)
 

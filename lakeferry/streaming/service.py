@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeferry.sinks.batch_tables import AppendedTable, MergedTable
-from lakeferry.storage import Folder
+from lakeferry.storage import Folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,12 @@ class ServiceHome:
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
     ) -> StreamingQuery:
         """Pass each micro-batch and its number to `handle`, and only then count it as done."""
-        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(handle))
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                handle(batch, batch_id)
+
+        return self._launch(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy))
 
     def start_copy(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append every row of `stream`, exactly once, to the Parquet table `name`."""

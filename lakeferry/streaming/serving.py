@@ -1,8 +1,9 @@
-"""Export mode and query mode as services: a stream of requests against one table snapshot."""
+"""Export mode and query mode as services, which serve a stream of requests."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,11 +23,14 @@ OUTCOMES = "outcomes"
 RECEIPTS = "receipts"
 ANSWERS = "answers"
 
+# One snapshot for the life of the service, or a function that opens one for each micro-batch.
+Snapshots = LakeTable | Callable[[], LakeTable]
+
 _log = logging.getLogger(__name__)
 
 
 def serve_exports(
-    requests: DataFrame, table: LakeTable, destination: Destination, home: ServiceHome
+    requests: DataFrame, table: Snapshots, destination: Destination, home: ServiceHome
 ) -> StreamingQuery:
     """Post each lookup's rows, and append to `OUTCOMES` and `RECEIPTS` as `run_export` writes them.
 
@@ -34,11 +38,12 @@ def serve_exports(
     off earlier posts again, under the same idempotency keys. Undelivered payloads do not stop the
     service: they stay in their receipts, and `delivery_so_far` reports them.
     """
-    sizes = reusable(tenant_sizes(table), "tenant-sizes")
+    sizes = None if callable(table) else reusable(tenant_sizes(table), "tenant-sizes")
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        outcomes = home.appended(OUTCOMES).append(request_outcomes(batch, table, sizes), batch_id)
-        payloads = payloads_for(outcomes, table, destination.batch_size)
+        current = _snapshot(table)
+        outcomes = home.appended(OUTCOMES).append(request_outcomes(batch, current, sizes), batch_id)
+        payloads = payloads_for(outcomes, current, destination.batch_size)
         posts = destination.post(payloads, scope=f"{home.output}#{batch_id}")
         delivery = Delivery(home.appended(RECEIPTS).append(posts, batch_id))
         if n_undelivered := delivery.undelivered().count():
@@ -52,23 +57,28 @@ def delivery_so_far(home: ServiceHome) -> Delivery:
 
 
 def serve_answers(
-    requests: DataFrame, table: LakeTable, home: ServiceHome, now: datetime | None = None
+    requests: DataFrame, table: Snapshots, home: ServiceHome, now: datetime | None = None
 ) -> StreamingQuery:
-    """Append the answer rows to `ANSWERS`, and every request's `outcome` and `n_rows` to `OUTCOMES`.
+    """Append answer rows to `ANSWERS`, and every request's `outcome` and `n_rows` to `OUTCOMES`.
 
     Without `now`, CURRENT_TIMESTAMP is the time at which a request's micro-batch runs.
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        validated = intake.validate(batch.select("request_id", "body"), table)
+        current = _snapshot(table)
+        validated = intake.validate(batch.select("request_id", "body"), current)
         with cached(validated.drop("body", "query_text")) as validated:
-            answers = QueryMode(validated, table, now).answers()
+            answers = QueryMode(validated, current, now).answers()
             stored = home.appended(ANSWERS).append(answers, batch_id)
             home.appended(OUTCOMES).append(_answer_outcomes(validated, stored), batch_id)
 
     return home.start(requests, answer)
 
 
+def _snapshot(table: Snapshots) -> LakeTable:
+    return table() if callable(table) else table
+
+
 def _answer_outcomes(validated: DataFrame, answers: DataFrame) -> DataFrame:
     is_answered = F.col("query_reason").isNull()
     return validated.join(answers.groupBy("request_id").count(), "request_id", "left").select(

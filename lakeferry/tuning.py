@@ -30,16 +30,27 @@ REQUESTS_PER_LANE = Threshold("spark.lakeferry.requestsPerLane", 256)
 
 # A merged table below this size is rewritten whole, which leaves nothing to merge on reading.
 REWRITE_BYTES = Threshold("spark.lakeferry.rewriteBytes", 16 * 1024 * 1024)
+# A row group is read by one task, so an input with less than this per core may leave cores idle.
+_BYTES_PER_CORE = 16 * 1024 * 1024
+
+# Below this, one task is quick enough.
+_TRIVIAL_BYTES = 256 * 1024
 
 
 def is_small(frame: DataFrame) -> bool:
     """Whether every source of `frame` is known to be small. This runs no job."""
-    limit = SMALL_INPUT_BYTES.get(frame.sparkSession)
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return all(
-        int(str(sources.apply(index).stats().sizeInBytes())) <= limit
-        for index in range(sources.size())
-    )
+    return _largest_source_bytes(frame) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Prepare `frame` for costly work per row: shuffle it only if its scan leaves cores idle."""
+    if frame.isStreaming:
+        return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = _largest_source_bytes(frame)
+    if _TRIVIAL_BYTES < size < cores * _BYTES_PER_CORE:
+        return frame.repartition(min(cores, 2 * size // _TRIVIAL_BYTES))
+    return frame
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -52,3 +63,10 @@ def task_count(frame: DataFrame) -> int:
     if is_small(frame):
         return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     return shuffle_partitions(spark)
+
+
+def _largest_source_bytes(frame: DataFrame) -> int:
+    """By Spark's statistics, in which a source of unknown size is as large as can be."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return max(int(str(size)) for size in sizes)
