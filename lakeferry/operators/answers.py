@@ -264,9 +264,8 @@ class QueryMode:
 
 
 def _by_request(answers: DataFrame, *values: Column | str) -> DataFrame:
-    return answers.select(
-        F.col("_request").alias("request_id"), F.col(ROW_NO).alias("row_no"), *values
-    )
+    selected = answers.select("_request", ROW_NO, *values)
+    return selected.withColumnsRenamed({"_request": "request_id", ROW_NO: "row_no"})
 
 
 def _tenant_scope(tenant_id: Column) -> Column:

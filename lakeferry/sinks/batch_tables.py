@@ -24,12 +24,14 @@ class AppendedTable:
 
     folder: Folder
 
+    def has(self, batch_id: int) -> bool:
+        return self._batch(batch_id).is_committed()
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch unless it is there, in which case `rows` is not computed. Returns it."""
-        target = self.folder.child(f"batch-{batch_id:010d}")
-        if target.is_committed():
-            return _read(self.folder, [target], rows.schema)
-        return write_table(rows, target.path)
+        if self.has(batch_id):
+            return self.read(rows.schema, [batch_id])
+        return write_table(rows, self._batch(batch_id).path)
 
     def batch_ids(self) -> list[int]:
         names = [name for name in self.folder.child_names() if re.fullmatch(r"batch-\d+", name)]
@@ -42,7 +44,10 @@ class AppendedTable:
     ) -> DataFrame:
         """The rows of `batch_ids`, or of all batches. Giving `schema` saves discovering it."""
         ids = self.batch_ids() if batch_ids is None else batch_ids
-        return _read(self.folder, [self.folder.child(f"batch-{n:010d}") for n in ids], schema)
+        return _read(self.folder, [self._batch(batch_id) for batch_id in ids], schema)
+
+    def _batch(self, batch_id: int) -> Folder:
+        return self.folder.child(f"batch-{batch_id:010d}")
 
 
 @dataclass(frozen=True)
@@ -68,6 +73,9 @@ class MergedTable:
     folder: Folder
     fold: Callable[[DataFrame], DataFrame]
 
+    def has(self, batch_id: int) -> bool:
+        return any(segment.last_batch >= batch_id for segment in self._live_segments())
+
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Merge the batch in, unless it or a later one already is."""
         live = self._live_segments()

@@ -5,7 +5,8 @@ from __future__ import annotations
 import http.client
 import json
 import re
-import select
+import selectors
+import socket
 import sys
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -125,13 +126,19 @@ class HttpConnection:
 
     def _ensure_open(self) -> None:
         # An idle connection that is readable has been closed by the other side.
-        if self._client.sock and select.select([self._client.sock], [], [], 0)[0]:
+        if self._client.sock and _is_readable(self._client.sock):
             self.close()
         if not self._client.sock:
             self._client.connect()
             self._client.sock.settimeout(self._read_timeout)
 
 
+def _is_readable(connection: socket.socket) -> bool:
+    with selectors.DefaultSelector() as selector:
+        selector.register(connection, selectors.EVENT_READ)
+        return bool(selector.select(timeout=0))
+
+
 class ScriptedConnection:
     """Answers from the post's context, a JSON object of replies by attempt, and never waits."""
 

@@ -26,7 +26,8 @@ def serve_raw_requests(requests: DataFrame, home: ServiceHome) -> StreamingQuery
 
 def serve_first_deliveries(requests: DataFrame, home: ServiceHome) -> StreamingQuery:
     """Append each message's first delivery to `FIRST_DELIVERIES`, and drop all later ones."""
-    return home.start(first_deliveries(requests), home.appended(FIRST_DELIVERIES).append, "update")
+    kept = home.appended(FIRST_DELIVERIES)
+    return home.start_stateful(first_deliveries(requests), kept.append, kept.has, "update")
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:

@@ -70,4 +70,5 @@ def serve_endpoint_health(
         *((kind == name).cast("long").alias(f"n_{name}") for name in STATUS_CLASSES),
         F.col("latency_ms").alias("max_latency_ms"),
     )
-    return home.start(figures, endpoint_health_table(home).merge)
+    health = endpoint_health_table(home)
+    return home.start_stateful(figures, health.merge, health.has)

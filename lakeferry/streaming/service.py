@@ -49,6 +49,26 @@ class ServiceHome:
 
         return self._launch(stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy))
 
+    def start_stateful(
+        self,
+        stream: DataFrame,
+        store: Callable[[DataFrame, int], object],
+        is_stored: Callable[[int], bool],
+        mode: str = "append",
+    ) -> StreamingQuery:
+        """`start` for a stream with state, which advances only if each micro-batch is computed.
+
+        A micro-batch that was stored just before a crash is so computed again, but not stored.
+        """
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if is_stored(batch_id):
+                batch.write.format("noop").mode("append").save()
+            else:
+                store(batch, batch_id)
+
+        return self.start(stream, handle, mode)
+
     def start_copy(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append every row of `stream`, exactly once, to the Parquet table `name`."""
         return self._launch(stream.writeStream.format("parquet").option("path", self.path(name)))

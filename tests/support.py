@@ -66,7 +66,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def plan_of(result: DataFrame, mode: str = "simple") -> str:
