@@ -58,8 +58,9 @@ class _Job:
         return queue.read_requests(self.spark, self.options.requests, self.options.requests_format)
 
     def request_stream(self) -> DataFrame:
-        given = self.options
-        return queue.follow_requests(self.spark, given.requests, given.requests_format, given.portion)
+        return queue.follow_requests(
+            self.spark, self.options.requests, self.options.requests_format, self.options.portion
+        )
 
     def read(self, path: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
@@ -197,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     redrive.add_argument("--contents", required=True, help="Parquet table of payloads' records")
     for run, *more in ((_serve_export, _batches), (_serve_answers, _clock)):
         service = command(run, _table, _requests, _service, *more)
-        service.add_argument("--refresh", action="store_true", help="a new snapshot per micro-batch")
+        service.add_argument("--refresh", action="store_true", help="a snapshot per micro-batch")
     command(_serve_feed, _table, _requests, _service, _endpoint)
 
     query = command(_query)
@@ -230,7 +231,9 @@ def _endpoint(parser: argparse.ArgumentParser) -> None:
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--endpoint", help="the URL to post to")
     target.add_argument("--replies", help="dry run: a Parquet table of scripted replies")
-    parser.add_argument("--connections", type=int, default=HttpEndpoint.connections, help="per task")
+    parser.add_argument(
+        "--connections", type=int, default=HttpEndpoint.connections, help="posts in flight per task"
+    )
 
 
 def _batches(parser: argparse.ArgumentParser) -> None:

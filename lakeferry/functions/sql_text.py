@@ -43,7 +43,10 @@ def named_struct(items: str, columns: Sequence[str]) -> str:
     """A select list as one struct expression whose fields are named by the lower-cased items."""
     pairs = []
     for item in split_list(items):
-        pairs += [(quoted(name), name) for name in columns] if item == "*" else [(item, item.lower())]
+        if item == "*":
+            pairs += [(quoted(name), name) for name in columns]
+        else:
+            pairs.append((item, item.lower()))
     names = unique_names([name for _, name in pairs])
     fields = (f"{value} AS {quoted(name)}" for (value, _), name in zip(pairs, names))
     return f"struct({', '.join(fields)})"

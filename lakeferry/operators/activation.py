@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import epoch_micros
 from lakeferry.functions.columns import column
-from lakeferry.operators.joins import join_summary
+from lakeferry.operators.joins import join_summary, narrow
 from lakeferry.sources.lake import LakeTable
 
 
@@ -29,6 +29,7 @@ def rows_of_active(table: LakeTable, active: DataFrame) -> DataFrame:
 
 def rows_since_activation(table: LakeTable, active: DataFrame) -> DataFrame:
     """The rows loaded at or after their tenant's `active_since`, with that time added."""
-    joined = join_summary(table.rows, table.keyed(active), [table.tenant])
+    concerned = narrow(table.keyed(active), table.rows, table.tenant)
+    joined = join_summary(table.rows, concerned, [table.tenant])
     in_time = epoch_micros(joined, table.loaded_at) >= epoch_micros(joined, "active_since")
     return joined.where(in_time).select(*map(column, table.columns), "active_since")

@@ -33,6 +33,7 @@ from lakeferry.operators.groups import (
     number_rows,
     per_group,
 )
+from lakeferry.operators.joins import fan_out
 from lakeferry.operators.lookup import join_tenant_summary, tenant_summary
 from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, hand_out, limit_or_all, views_of
 from lakeferry.sources.lake import LakeTable
@@ -58,17 +59,17 @@ class QueryMode:
         self._words = table.vocabulary
         self._now = now or datetime.now(timezone.utc)
         self._asks = (
-            requests.where(F.col("kind").isNotNull())
-            .select(
-                F.col("request_id").alias("_request"),
-                F.col("kind").alias("_kind"),
+            requests.withColumn(LIMIT, limit_or_all(column("row_limit")))
+            .where(f"kind IS NOT NULL AND {LIMIT} > 0")
+            .selectExpr(
+                "request_id AS _request",
+                "kind AS _kind",
                 "tenant_id",
-                F.col("days").alias("_days"),
-                F.col("select_items").alias("_items"),
-                F.array_distinct("sort_keys").alias("_keys"),
-                limit_or_all(F.col("row_limit")),
+                "days AS _days",
+                "select_items AS _items",
+                "array_distinct(sort_keys) AS _keys",
+                LIMIT,
             )
-            .where(F.col(LIMIT) > 0)
         )
         self._note_words_in_use()
 
@@ -87,7 +88,7 @@ class QueryMode:
 
     def rows(self, *values: Column | str) -> DataFrame:
         """The rows that the row requests select: `request_id`, `row_no`, and `values` of each."""
-        return _by_request(self._selected_rows(), *values)
+        return _by_request(self._selected_rows(self._row_asks()), *values)
 
     def distinct_values(self) -> DataFrame:
         """The distinct requests' answers: `request_id`, `row_no`, `column_name`, `value_text`."""
@@ -109,14 +110,22 @@ class QueryMode:
         Returns `request_id`, `tenant_id`, `batch_no` from 0, `n_rows` and `payload`. A selected
         row without a tenant counts toward its request's limit, but has no one to be sent to.
         """
-        answers = self.rows(self._table.tenant_text(), self._row_json().alias("row_json"))
-        owned = reusable(answers.where(F.col("tenant_id").isNotNull()), "answers")
+        # Requests with the same question get the same payloads, which are made only once.
+        question = F.unhex(F.sha2(F.concat_ws(" ", VIEW, LIMIT, "_items"), 256))
+        asks = self._row_asks().withColumn("_question", question)
+        answers = self._selected_rows(asks.drop("_request").distinct()).select(
+            "_question", ROW_NO, self._table.tenant_text(), self._row_json().alias("row_json")
+        )
+        owned = reusable(answers.where("tenant_id IS NOT NULL"), "answers")
 
         def cut(groups: Groups) -> DataFrame:
-            numbered = groups.numbered(["row_no"])
-            return collect_batches(numbered, groups.keys, F.col("row_json"), size)
+            return collect_batches(groups.numbered([ROW_NO]), groups.keys, column("row_json"), size)
 
-        return as_payloads(per_group(owned, ["request_id", "tenant_id"], cut))
+        payloads = as_payloads(per_group(owned, ["_question", "tenant_id"], cut))
+        askers = asks.selectExpr("_question", "_request AS request_id")
+        return fan_out(payloads, askers, ["_question"]).select(
+            "request_id", "tenant_id", "batch_no", "n_rows", "payload"
+        )
 
     def _note_words_in_use(self) -> None:
         """Find the items and sort keys that occur, so that the plan reads and sorts nothing else.
@@ -143,17 +152,22 @@ class QueryMode:
     def _in_use(self, meanings: Mapping) -> dict:
         return {word: meaning for word, meaning in meanings.items() if word in self._items}
 
-    def _selected_rows(self) -> DataFrame:
+    def _of_kind(self, kind: str) -> DataFrame:
+        return self._asks.where(f"_kind = '{kind}'").drop("_kind")
+
+    def _row_asks(self) -> DataFrame:
         view = F.concat_ws("|", F.coalesce("tenant_id", F.lit(_ALL_TENANTS)), "_days", "_keys")
-        asks = self._asks.where(F.col("_kind") == intake.ROW).withColumn(VIEW, view)
+        return self._of_kind(intake.ROW).withColumn(VIEW, view)
+
+    def _selected_rows(self, asks: DataFrame) -> DataFrame:
         parts = []
         if self._max_days is not None:
-            parts.append(self._number_recent(asks.where(F.col("_days").isNotNull())))
+            parts.append(self._number_recent(asks.where("_days IS NOT NULL")))
         if self._has_lookups or not parts:
-            parts.append(self._number_lookups(asks.where(F.col("_days").isNull())))
+            parts.append(self._number_lookups(asks.where("_days IS NULL")))
         kept = [*map(column, self._table.columns), VIEW, TIERS, POSITION]
         numbered = reduce(DataFrame.unionByName, (part.select(kept) for part in parts))
-        return hand_out(numbered, asks.select("_request", "_items", VIEW, LIMIT))
+        return hand_out(numbered, asks.drop("tenant_id", "_days", "_keys"))
 
     def _number_lookups(self, asks: DataFrame) -> DataFrame:
         table = narrow_to_tenants(self._table, asks)
@@ -173,7 +187,7 @@ class QueryMode:
         # A long answer is about as large as the rows that it is chosen from.
         for_long = rows.join(views.where(f"{LIMIT} > {SHORT_LIMIT}"), "_scope").where(_IN_INTERVAL)
         for_short = self._daily_firsts(rows, views.where(f"{LIMIT} <= {SHORT_LIMIT}"))
-        candidates = reusable(for_short.drop(POSITION).unionByName(for_long), "candidates")
+        candidates = reusable(for_short.unionByName(for_long), "candidates")
         sort_values, order = self._sorting
         return number_rows(candidates.withColumns(sort_values), [VIEW], order, column(LIMIT))
 
@@ -183,13 +197,13 @@ class QueryMode:
         Views that differ only in their days share one pass, which keeps the first rows of each day
         of age. A view's first rows are among those of its days.
         """
-        shared = ["_scope", "_keys"]
-        sweeps = views.groupBy(*shared).agg(F.max("_days").alias("_days"))
+        views = views.withColumn("_sweep", F.concat_ws("|", "_scope", "_keys"))
+        sweeps = views.groupBy("_sweep", "_scope", "_keys").agg(F.expr("max(_days) AS _days"))
         sort_values, order = self._sorting
         swept = rows.join(sweeps, "_scope").where(_IN_INTERVAL).withColumns(sort_values)
-        firsts = first_rows(swept, ["_age", *shared], order, self._longest_short_limit)
-        wanted = firsts.drop("_days", *sort_values).join(views, shared)
-        return wanted.where(f"{_IN_INTERVAL} AND {POSITION} < {LIMIT}")
+        firsts = first_rows(swept, ["_age", "_sweep"], order, self._longest_short_limit)
+        wanted = firsts.drop("_scope", "_keys", "_days", *sort_values).join(views, "_sweep")
+        return wanted.where(f"{_IN_INTERVAL} AND {POSITION} < {LIMIT}").drop("_sweep", POSITION)
 
     def _recent_rows_by_scope(self) -> DataFrame:
         """Each row of the widest interval, with its age in days, for its tenant and for all."""
@@ -225,7 +239,7 @@ class QueryMode:
     def _distinct_rows(self) -> DataFrame:
         """Each distinct request's values, in the request's own column; the others are null."""
         view = F.concat_ws("|", "tenant_id", "_items")
-        asks = self._asks.where(F.col("_kind") == intake.DISTINCT).withColumn(VIEW, view)
+        asks = self._of_kind(intake.DISTINCT).withColumn(VIEW, view)
         table = narrow_to_tenants(self._table, asks)
         views = table.keyed(views_of(asks, ["tenant_id", "_items"]))
         names = self._in_use(self._words.distincts)
@@ -251,7 +265,7 @@ class QueryMode:
         return _by_request(self._distinct_rows(), _items_json(members).alias("row_json"))
 
     def _aggregate_answers(self) -> DataFrame:
-        asks = self._asks.where(F.col("_kind") == intake.AGGREGATE)
+        asks = self._of_kind(intake.AGGREGATE)
         aggregates = self._in_use(self._words.aggregates)
         values = (aggregate.expression().alias(word) for word, aggregate in aggregates.items())
         members = {

@@ -45,7 +45,7 @@ def heavy_tenants(table: LakeTable, share: float = 0.001) -> DataFrame:
 
 
 def requested_tenants(lookups: DataFrame) -> DataFrame:
-    """Per `request_date`: `n_lookups`, and the different tenants that day and that trailing week."""
+    """Per `request_date`: `n_lookups`, and the different tenants of the day and trailing week."""
     days = lookups.groupBy(F.col("received_at").cast("date").alias("day")).agg(
         F.count(F.lit(1)).alias("n_lookups"),
         F.hll_sketch_agg("tenant_id", _REGISTER_BITS).alias("tenants"),

@@ -22,6 +22,7 @@ from lakeferry.sources.lake import LakeTable
 
 _BATCHES_PER_BLOCK = 5
 _BATCHES_PER_STINT = 20
+_STINTS_PER_TASK = 16
 
 
 def export_payloads(lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE) -> DataFrame:
@@ -48,11 +49,14 @@ def export_payloads(lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE
 
 def _spread_laps(blocks: DataFrame, tenant: str, size: int) -> DataFrame:
     """Deal each block's laps into stints of similar output, and these evenly over the tasks."""
-    per_stint = f"greatest({size * _BATCHES_PER_STINT} div {BLOCK_SIZE}, 1)"
+    n_tasks = tuning.task_count(blocks)
+    # Every stint costs a copy of the block, so there are no more than it takes to even the tasks.
+    longest = f"_laps div {n_tasks * _STINTS_PER_TASK}"
+    per_stint = f"greatest({size * _BATCHES_PER_STINT} div {BLOCK_SIZE}, {longest}, 1)"
     return (
         blocks.withColumn("_first_lap", F.expr(f"explode(sequence(0L, _laps - 1, {per_stint}))"))
         .withColumn("_last_lap", F.expr(f"least(_first_lap + {per_stint}, _laps) - 1"))
-        .repartition(tuning.task_count(blocks), column(tenant), BLOCK_START, "_first_lap")
+        .repartition(n_tasks, column(tenant), BLOCK_START, "_first_lap")
     )
 
 

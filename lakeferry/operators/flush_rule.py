@@ -6,6 +6,7 @@ import sys
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,7 +25,7 @@ class FlushRule:
     def cuts(self, times: pa.Array, sizes: pa.Array, entries: pa.Array) -> pa.Array:
         """For each block, the offsets at which its batches open, and the end of the last."""
         blocks = []
-        for block, size, entry in zip(times.to_pylist(), sizes.to_pylist(), entries.to_pylist()):
+        for block, size, entry in zip(_lists(times), sizes.to_pylist(), entries.to_pylist()):
             cuts = [entry]
             while cuts[-1] < size:
                 cuts.append(self._batch_end(block, cuts[-1]))
@@ -34,8 +35,7 @@ class FlushRule:
     def handovers(self, times: pa.Array, sizes: pa.Array) -> pa.Array:
         """For each block and entry point, the next block's entry point and the batches opened."""
         blocks = []
-        for values, size in zip(times, sizes.to_pylist()):
-            block = values.as_py()
+        for block, size in zip(_lists(times), sizes.to_pylist()):
             outcomes = [(offset - size, 0) for offset in range(len(block) + 1)]
             for first in reversed(range(size)):
                 entry, n_batches = outcomes[self._batch_end(block, first)]
@@ -48,6 +48,12 @@ class FlushRule:
         return bisect_left(times, deadline, first + 1, min(first + self.size, len(times)))
 
 
+def _lists(times: pa.Array) -> Iterator[list[int]]:
+    """One block at a time as a Python list, so that a whole Arrow batch is never unpacked."""
+    values, offsets = times.values.to_numpy(), times.offsets.to_numpy()
+    return (values[start:end].tolist() for start, end in pairwise(offsets))
+
+
 def chain_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Follow the handovers of blocks that arrive sorted by tenant and position."""
     current, entry, opened = None, 0, 0

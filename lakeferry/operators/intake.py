@@ -22,6 +22,8 @@ ROW = "row"
 AGGREGATE = "aggregate"
 DISTINCT = "distinct"
 
+CLAUSES = ("kind", "tenant_id", "days", "select_items", "sort_keys", "row_limit")
+
 _MAX_LIMIT_DIGITS = 9
 
 
@@ -64,9 +66,8 @@ def lookups(requests: DataFrame, forms: request_text.RequestForms) -> DataFrame:
 def validate(requests: DataFrame, table: LakeTable) -> DataFrame:
     """Classify, and check each request's clauses against the table's schema.
 
-    Adds `kind`, which is `row`, `aggregate` or `distinct` for a request that query mode answers,
-    and for those `tenant_id`, `days`, `select_items`, `sort_keys` and `row_limit`.
-    `export_reason` and `query_reason` tell why either mode rejects a request, if it does.
+    Adds `CLAUSES`. They are complete where `kind` is `row`, `aggregate` or `distinct`, the kinds
+    that query mode answers. `export_reason` and `query_reason` tell why a mode rejects a request.
     """
     clauses = table.forms.clauses(F.col("query_text"), F.col("request_type"))
     tenant, days, limit, keys, items = (F.col("_clauses")[index] for index in range(5))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry import tuning
-from lakeferry.functions.arithmetic import ceiling_quotient
 from lakeferry.functions.columns import column
 
 _MAX_PUSHED_KEYS = 1_000
 _MAX_BUSY_KEYS = 10_000
+_LANES_PER_PARTITION = 16
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -48,29 +48,41 @@ def fan_out(rows: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFr
     """Give every request every row with its keys.
 
     A key with many requests multiplies its rows inside one task, and no shuffle statistic shows
-    that. Such a key's requests are dealt into lanes, and its rows are copied to each lane. Then a
-    partition's output is in proportion to its size, which Spark balances as in any other join.
+    that. Such a key's requests are dealt into lanes, and its rows are copied to each lane. The
+    copies then have to reach different tasks, so the kind of join is not left to Spark.
     """
     keys = list(keys)
-    if tuning.is_small(requests):
+    are_few = tuning.is_small(requests)
+    if are_few and tuning.is_small(rows):
         return rows.join(requests, keys)
-    spark = rows.sparkSession
+    busy = F.broadcast(_busy_keys(requests, keys))
+    lanes = F.expr("coalesce(_lanes, 1)")
+    dealt = F.pmod(F.hash(*map(column, requests.columns)), lanes)
+    every = F.explode(F.sequence(F.lit(0), lanes - 1))
+    requests = requests.join(busy, keys, "left").withColumn("_lane", dealt).drop("_lanes")
+    rows = rows.join(busy, keys, "left").withColumn("_lane", every).drop("_lanes")
+    if are_few:
+        rows = rows.repartition(tuning.shuffle_partitions(rows.sparkSession))
+        return rows.join(F.broadcast(requests), [*keys, "_lane"]).drop("_lane")
+    # A partition's output is now in proportion to its size, by which Spark splits the large ones.
+    return rows.join(requests.hint("merge"), [*keys, "_lane"]).drop("_lane")
+
+
+def _busy_keys(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need more than one lane, with their `_lanes`.
+
+    Keys beyond the busiest get a single lane, and hold too small a share of the requests to matter.
+    The order is total, so that every use of this table sees the same keys.
+    """
+    spark = requests.sparkSession
     per_lane = tuning.REQUESTS_PER_LANE.get(spark)
-    wanted = ceiling_quotient(F.col("_requests"), per_lane)
-    # Keys beyond the busiest have a single lane, and hold too small a share of the requests to
-    # matter. The total order makes both uses of this table agree.
-    busy = F.broadcast(
+    most = _LANES_PER_PARTITION * tuning.shuffle_partitions(spark)
+    return (
         requests.groupBy(*map(column, keys))
-        .agg(F.count(F.lit(1)).alias("_requests"))
-        .where(F.col("_requests") > per_lane)
+        .agg(F.expr("count(*) AS _requests"))
+        .where(f"_requests > {per_lane}")
         .orderBy(F.desc("_requests"), *map(column, keys))
         .limit(_MAX_BUSY_KEYS)
-        .withColumn("_lanes", F.least(wanted, F.lit(tuning.shuffle_partitions(spark))).cast("int"))
+        .withColumn("_lanes", F.expr(f"int(least(ceil(_requests / {per_lane}), {most}))"))
         .drop("_requests")
     )
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = F.pmod(F.hash(*map(column, requests.columns)), lanes)
-    every = F.explode(F.sequence(F.lit(0), lanes - 1))
-    requests = requests.join(busy, keys, "left").withColumn("_lane", dealt).drop("_lanes")
-    rows = rows.join(busy, keys, "left").withColumn("_lane", every).drop("_lanes")
-    return rows.join(requests, [*keys, "_lane"]).drop("_lane")

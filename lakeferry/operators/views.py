@@ -23,7 +23,7 @@ _UNLIMITED = 1 << 62
 
 
 def limit_or_all(row_limit: Column) -> Column:
-    return F.least(row_limit.cast("long"), F.lit(_UNLIMITED)).alias(LIMIT)
+    return F.least(row_limit.cast("long"), F.lit(_UNLIMITED))
 
 
 def views_of(asks: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -67,10 +67,11 @@ def store_requests(validated: DataFrame, output: str) -> DataFrame:
     """Write validated requests to `requests` under `output`. Only rejected ones keep their text."""
 
     def if_rejected(name: str) -> Column:
-        return F.when(F.col("query_reason").isNotNull(), F.col(name))
+        return F.expr(f"if(query_reason IS NULL, NULL, {name}) AS {name}")
 
-    lean = validated.withColumns({name: if_rejected(name) for name in ("body", "query_text")})
-    return write_table(lean.drop("export_reason"), f"{output}/requests")
+    texts = map(if_rejected, ("body", "query_text"))
+    lean = validated.select("request_id", "request_type", *intake.CLAUSES, "query_reason", *texts)
+    return write_table(lean, f"{output}/requests")
 
 
 def rejects_of(stored: DataFrame) -> DataFrame:

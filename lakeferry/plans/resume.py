@@ -7,13 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry import tuning
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.plans.export import payloads_for, request_outcomes
 from lakeferry.sinks.batch_tables import MergedTable
 from lakeferry.sinks.posting import Delivery, Destination, post_payloads, with_payload_key
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import Folder, write_table
+from lakeferry.storage import Folder, reusable, write_table
 
 MAX_RUNS = 4
 
@@ -43,9 +42,9 @@ class ResumableExport:
         if self.is_prepared():
             raise FileExistsError(f"{self._output.path} already holds an export.")
         outcomes_path = self._output.child("outcomes").path
-        outcomes = write_table(request_outcomes(requests, table), outcomes_path)
+        outcomes = write_table(request_outcomes(requests, table), outcomes_path, replace=True)
         payloads = payloads_for(outcomes, table, self._destination.batch_size)
-        write_table(with_payload_key(payloads, uuid.uuid4().hex), self._payloads.path)
+        write_table(with_payload_key(payloads, uuid.uuid4().hex), self._payloads.path, replace=True)
 
     def deliver(self, max_runs: int = MAX_RUNS) -> Delivery:
         """Post the undelivered payloads, again and again while there are any, up to `max_runs`."""
@@ -75,5 +74,5 @@ def _pending(payloads: DataFrame, delivery: Delivery | None) -> DataFrame:
     if delivery is None:
         return payloads.withColumn("tried", F.lit(0))
     failed = delivery.undelivered().select(*_PAYLOAD, F.col("attempts").alias("tried"))
-    # Failures cluster by tenant, and so in a few of the stored files.
-    return payloads.join(failed, _PAYLOAD).repartition(tuning.task_count(failed), *_PAYLOAD)
+    # Stored, the failures show Spark how few they are, which spares the payloads a shuffle.
+    return payloads.join(reusable(failed, "failed"), _PAYLOAD)

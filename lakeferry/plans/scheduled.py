@@ -1,4 +1,8 @@
-"""Jobs that run on a schedule and need no lookups."""
+"""Jobs that run on a schedule and need no lookups.
+
+A job that posts refuses an `output` that holds earlier receipts. A job that only writes a table
+replaces it, so a rerun adds no copies.
+"""
 
 from __future__ import annotations
 
@@ -54,12 +58,12 @@ def push_recent_changes(
 
 def dump_payloads(table: LakeTable, output: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Store the whole table as single-tenant JSON arrays in `payloads` under `output`."""
-    return write_table(tenant_payloads(table, batch_size), f"{output}/payloads")
+    return write_table(tenant_payloads(table, batch_size), f"{output}/payloads", replace=True)
 
 
 def quarantine_requests(requests: DataFrame, table: LakeTable, output: str) -> DataFrame:
     """Store the requests that either mode rejects in `dead_letters` under `output`."""
-    return write_table(intake.dead_letters(requests, table), f"{output}/dead_letters")
+    return write_table(intake.dead_letters(requests, table), f"{output}/dead_letters", replace=True)
 
 
 def prepare_resend(log: DataFrame, contents: DataFrame, table: LakeTable, output: str) -> DataFrame:
@@ -68,5 +72,5 @@ def prepare_resend(log: DataFrame, contents: DataFrame, table: LakeTable, output
     Returns every failed payload, also those of which nothing is left to send.
     """
     rebuilt = materialize(rebuild_failed_payloads(log, contents, table), "rebuilt")
-    write_table(rebuilt.where(F.col("payload").isNotNull()), f"{output}/resend")
+    write_table(rebuilt.where(F.col("payload").isNotNull()), f"{output}/resend", replace=True)
     return rebuilt

@@ -4,44 +4,32 @@ That text runs as Spark SQL with the session's rights: it can read any table and
 Use `plans.answers` for every sender who should not be able to.
 
 Requests of the three ordinary kinds are still answered without executing text. The others are
-grouped into *templates*. Requests that differ only in their tenant and limit share one, and one
-Spark job answers them all. Any other statement is a template of its own, run once however many
-requests repeat it.
+grouped into *templates*, and one Spark job answers all requests of a template.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import islice
+from itertools import batched
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakeferry.functions import sql_text
-from lakeferry.functions.columns import SortKey, evaluated_once, quoted
-from lakeferry.functions.json_forms import named_object, struct_object
 from lakeferry.functions.request_text import REFUSED
-from lakeferry.operators import intake
+from lakeferry.operators import intake, templates
 from lakeferry.operators.answers import QueryMode
-from lakeferry.operators.filters import narrow_to_tenants
-from lakeferry.operators.groups import POSITION, number_rows
-from lakeferry.operators.joins import join_summary
-from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, hand_out, limit_or_all, views_of
+from lakeferry.operators.views import LIMIT, ROW_NO, VIEW, hand_out, views_of
 from lakeferry.plans.answers import Answers, rejects_of, store_requests
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import materialize, scratch_folder, write_table
 
-_TEMPLATE = ["statement", "items", "condition", "keys"]
-_RESULT_SCHEMA = f"{VIEW} string, {TIERS} array<long>, {POSITION} long, row_json string, error string"
 _PARALLEL_TEMPLATES = 8
-
-# Windows, DISTINCT and sort keys given by number mean something else once tenants are combined.
-_SEES_OTHER_ROWS = r"(?i)\A(?:DISTINCT|ALL)\b|\bOVER\b"
-_SORTS_BY_NUMBER = r"(?i)(?:\A|,)\s*+(?:\d++|ALL)(?:[\s,]|\z)"
+_TEMPLATES_IN_MEMORY = 256
 
 # SQLSTATE classes that blame a statement or its data, and not the cluster.
 _REQUEST_ERRORS = ("0A", "21", "22", "23", "42", "P0")
@@ -55,157 +43,78 @@ def run_trusted_answers(
     Writes `requests` and `rejects` under `output`. A request that fails, whether in analysis or on
     its tenant's data, is rejected with Spark's name for the error and affects no other request.
     """
-    spark = requests.sparkSession
     now = now or datetime.now(timezone.utc)
     stored = store_requests(intake.validate(requests, table), output)
-    asks = materialize(_with_templates(stored.where(F.col("query_reason") == REFUSED), table), "asks")
-
-    runner = _TemplateRunner(table, now, asks, scratch_folder(spark, "results"))
-    templates = asks.select("template_id", *_TEMPLATE).distinct().toLocalIterator()
-    with ThreadPoolExecutor(_PARALLEL_TEMPLATES) as pool:
-        while chunk := list(islice(templates, 16 * _PARALLEL_TEMPLATES)):
-            list(pool.map(runner.run, chunk))
-    results = spark.read.schema(_RESULT_SCHEMA).parquet(runner.folder, recursiveFileLookup=True)
+    unusual = stored.where(F.col("query_reason") == REFUSED)
+    asks = materialize(templates.assign_templates(unusual, table), "asks")
+    results = _Runner(asks, table, now, scratch_folder(asks.sparkSession, "results")).run_all()
 
-    failures = results.where(F.col("error").isNotNull()).select(VIEW, F.col("error").alias("reason"))
+    failures = results.where("reason IS NOT NULL").join(asks, VIEW)
     rejects = rejects_of(stored).where(F.col("reason") != REFUSED)
-    rejects = rejects.unionByName(asks.join(failures, VIEW).select(rejects.columns))
-    numbered = _close_gaps(results.where(F.col("error").isNull()))
+    numbered = templates.close_gaps(results.where("reason IS NULL"))
     answers = hand_out(numbered, asks.select("request_id", VIEW, LIMIT))
-    answers = answers.select("request_id", F.col(ROW_NO).alias("row_no"), "row_json")
+    answers = answers.selectExpr("request_id", f"{ROW_NO} AS row_no", "row_json")
     return Answers(
         rows=QueryMode(stored, table, now).answers().unionByName(answers),
-        rejects=write_table(rejects, f"{output}/rejects"),
-    )
-
-
-def _with_templates(requests: DataFrame, table: LakeTable) -> DataFrame:
-    """Each request with its template: either a whole `statement`, or the clauses of many."""
-    clauses = table.forms.single_tenant_clauses(F.col("query_text"), F.col("request_type"))
-    tenant, condition, limit, keys, items = (F.col("clauses")[index] for index in range(5))
-    stands_alone = (
-        F.col("clauses").isNull()
-        | F.concat_ws(" ", items, keys).rlike(_SEES_OTHER_ROWS)
-        | keys.rlike(_SORTS_BY_NUMBER)
-    )
-    shared = {"tenant_id": tenant, "items": items, "condition": condition, "keys": keys}
-    return (
-        requests.withColumn("clauses", evaluated_once(clauses))
-        .select(
-            "request_id",
-            "body",
-            F.when(stands_alone, F.col("query_text")).alias("statement"),
-            *(F.when(~stands_alone, text).alias(name) for name, text in shared.items()),
-            limit_or_all(F.when(~stands_alone, limit.try_cast("long"))),
-        )
-        .withColumn("template_id", F.sha2(F.to_json(F.struct(*_TEMPLATE)), 256))
-        .withColumn(VIEW, F.concat_ws("|", "tenant_id", "template_id"))
+        rejects=write_table(rejects.union(failures.select(rejects.columns)), f"{output}/rejects"),
     )
 
 
 @dataclass(frozen=True)
-class _TemplateRunner:
-    """Stores the rows, or else the error, of each of a template's views in `folder`."""
+class _Runner:
+    """Stores each view's rows, or else the `reason` for which it has none, in `folder`."""
 
+    asks: DataFrame
     table: LakeTable
     now: datetime
-    asks: DataFrame
     folder: str
 
-    def run(self, template: Row) -> None:
-        asks = self.asks.where(F.col("template_id") == template.template_id)
-        self._run_for(template, views_of(asks, ["tenant_id"]))
+    def run_all(self) -> DataFrame:
+        listed = self.asks.select("template_id", *templates.TEMPLATE).distinct().toLocalIterator()
+        with ThreadPoolExecutor(_PARALLEL_TEMPLATES) as pool:
+            for some in batched(listed, _TEMPLATES_IN_MEMORY):
+                invalid = defaultdict(list)
+                for template, reason in zip(some, pool.map(self._run, some)):
+                    if reason:
+                        invalid[reason].append(template.template_id)
+                for reason, template_ids in invalid.items():
+                    self._store_failure(self._views(template_ids), reason)
+        reader = self.asks.sparkSession.read.schema(f"{templates.RESULT_SCHEMA}, reason string")
+        return reader.parquet(self.folder, recursiveFileLookup=True)
+
+    def _run(self, template: Row) -> str | None:
+        """Store the template's results, or return why Spark cannot run it for anyone."""
+        try:
+            self._run_for(template, self._views([template.template_id]))
+        except AnalysisException as error:
+            return _reason(error)
+        return None
 
     def _run_for(self, template: Row, views: DataFrame, depth: int = 0) -> None:
-        compute = self._whole_statement if template.statement else self._per_tenant
         try:
-            self._store(compute(template, views))
+            self._store(templates.evaluate(template, views, self.table, self.now))
+        except AnalysisException:
+            raise
         except PySparkException as error:
-            is_static = isinstance(error, AnalysisException)
-            if not is_static and not (error.getSqlState() or "").startswith(_REQUEST_ERRORS):
+            if not (error.getSqlState() or "").startswith(_REQUEST_ERRORS):
                 raise
-            if is_static or views.count() <= 1:
-                reason = F.lit(error.getCondition() or type(error).__name__)
-                self._store(views.select(VIEW, reason.alias("error")))
+            if views.count() <= 1:
+                self._store_failure(views, _reason(error))
                 return
             # Some tenants' data broke an expression. Halve the tenants until those stand alone.
             for half in (0, 1):
                 in_half = F.pmod(F.xxhash64(VIEW, F.lit(depth)), 2) == half
                 self._run_for(template, views.where(in_half), depth + 1)
 
-    def _whole_statement(self, template: Row, views: DataFrame) -> DataFrame:
-        result = self._sql(template.statement)
-        result = result.toDF(*sql_text.unique_names(result.columns))
-        view = views.first()
-        return result.select(
-            F.lit(view[VIEW]).alias(VIEW),
-            F.lit(view[TIERS]).cast("array<long>").alias(TIERS),
-            F.monotonically_increasing_id().alias(POSITION),
-            named_object(result.columns).alias("row_json"),
-        )
-
-    def _per_tenant(self, template: Row, views: DataFrame) -> DataFrame:
-        table = narrow_to_tenants(self.table, views)
-        row = sql_text.named_struct(template["items"], table.columns)
-        try:
-            result = self._ordered_rows(template, row, table, table.keyed(views))
-        except AnalysisException as error:
-            if error.getCondition() != "MISSING_GROUP_BY":
-                raise
-            # The items aggregate. Spark turns the lateral join into one grouping of all tenants.
-            tenant = quoted(table.tenant)
-            result = self._sql(
-                f"SELECT _views.*, _row, 0L AS {POSITION} FROM _views, LATERAL ("
-                f"SELECT {row} AS _row FROM _rows AS {self._alias} "
-                f"WHERE {tenant} = _views.{tenant} AND {template.condition})",
-                _views=table.keyed(views),
-                _rows=table.rows,
-            )
-        return result.select(VIEW, TIERS, POSITION, struct_object(F.col("_row")).alias("row_json"))
-
-    def _ordered_rows(
-        self, template: Row, row: str, table: LakeTable, views: DataFrame
-    ) -> DataFrame:
-        keys = [*sql_text.sort_terms(template["keys"]), (quoted(table.record_id), False)]
-        sort_values = ", ".join(f"{text} AS _sort_{n}" for n, (text, _) in enumerate(keys))
-        rows = self._sql(
-            f"SELECT {VIEW}, {LIMIT}, {TIERS}, {sort_values}, {row} AS _row "
-            f"FROM _rows AS {self._alias} WHERE {template.condition}",
-            _rows=join_summary(table.rows, views, [table.tenant]),
-        )
-        order = [SortKey(f"_sort_{n}", descending) for n, (_, descending) in enumerate(keys)]
-        return number_rows(rows, [VIEW], order, F.col(LIMIT))
-
-    @property
-    def _alias(self) -> str:
-        return quoted(self.table.name.rpartition(".")[2])
-
-    def _sql(self, statement: str, **frames: DataFrame) -> DataFrame:
-        """Run `statement` on the job's snapshot and clock. `frames` are known by their names."""
-        bound = sql_text.bind(statement, self.table.name, self._alias, self.now)
-        names = {self._alias: "_table", **{name: name for name in frames}}
-        tables = ", ".join(f"{name} AS (SELECT * FROM {{{key}}})" for name, key in names.items())
-        text = f"WITH {tables} " + bound.replace("{", "{{").replace("}", "}}")
-        # Spark names a temporary view after each frame, so threads must not share the objects.
-        return self.asks.sparkSession.sql(text, _table=self.table.rows.select("*"), **frames)
+    def _views(self, template_ids: list[str]) -> DataFrame:
+        return views_of(self.asks.where(F.col("template_id").isin(template_ids)), ["tenant_id"])
+
+    def _store_failure(self, views: DataFrame, reason: str) -> None:
+        self._store(views.select(VIEW, F.lit(reason).alias("reason")))
 
     def _store(self, result: DataFrame) -> None:
         result.write.parquet(f"{self.folder}/{uuid.uuid4().hex}")
 
 
-def _close_gaps(results: DataFrame) -> DataFrame:
-    """Make positions dense that came from `monotonically_increasing_id`.
-
-    Such an id holds the partition in its upper bits, and the row's place in it in the lower 33.
-    """
-    placed = results.withColumn("_origin", F.shiftleft(F.shiftright(POSITION, 33), 33))
-    before = F.sum("count").over(Window.partitionBy(VIEW).orderBy("_origin")) - F.col("count")
-    gaps = (
-        placed.groupBy(VIEW, "_origin")
-        .count()
-        .select(VIEW, "_origin", (F.col("_origin") - before).alias("_gap"))
-        .where(F.col("_gap") > 0)
-    )
-    position = F.col(POSITION) - F.coalesce("_gap", F.lit(0))
-    joined = placed.join(gaps, [VIEW, "_origin"], "left")
-    return joined.select(VIEW, TIERS, position.alias(POSITION), "row_json")
+def _reason(error: PySparkException) -> str:
+    return error.getCondition() or type(error).__name__

@@ -79,7 +79,7 @@ ANSWER_REQUESTS_SQL = f"WITH {ANSWER_ROWS} SELECT * FROM answers"
 
 
 def answer_expression_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """`answer_requests` for trusted senders: expressions, subqueries and further SQL are run too."""
+    """`answer_requests` for trusted senders: expressions, subqueries and further SQL run too."""
     data = Dataset(spark, folder)
     output = scratch_folder(spark, "answers")
     return run_trusted_answers(data.requests(), data.table(), output, NOW).rows

@@ -61,7 +61,7 @@ GROUP BY tenant_id, batch_no"""
 
 
 def unordered_batches(spark: SparkSession, folder: str, size: int = BATCH_SIZE) -> DataFrame:
-    """Each row with a nearly full single-tenant batch, for exports in which order doesn't matter."""
+    """Each row with a nearly full single-tenant batch, for exports where order doesn't matter."""
     assigned = batching.assign_unordered_batches(Dataset(spark, folder).table(), size)
     return assigned.select("record_id", "tenant_id", "batch_id", "n_rows")
 

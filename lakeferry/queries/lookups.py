@@ -17,7 +17,8 @@ def tenant_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TENANT_LOOKUP_JOIN_SQL = f"""
-WITH {LOOKUPS} SELECT request_id, b.* FROM lookups l JOIN businesses b ON b.tenant_id = l.tenant_id"""
+WITH {LOOKUPS}
+SELECT request_id, b.* FROM lookups l JOIN businesses b ON b.tenant_id = l.tenant_id"""
 
 
 def unmatched_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -95,7 +95,7 @@ FROM not_owned"""
 
 
 def hot_tenants_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The tenants with a thousandth of the rows or more, which are large enough to slow an export."""
+    """The tenants with a thousandth of the rows or more, large enough to slow an export."""
     return estimates.heavy_tenants(Dataset(spark, folder).table())
 
 

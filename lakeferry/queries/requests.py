@@ -43,9 +43,7 @@ def request_clauses(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that query mode can answer, with their clauses as typed columns."""
     data = Dataset(spark, folder)
     valid = intake.validate(data.requests(), data.table()).where(F.col("kind").isNotNull())
-    return valid.select(
-        "request_id", "kind", "tenant_id", "days", "select_items", "sort_keys", "row_limit"
-    )
+    return valid.select("request_id", *intake.CLAUSES)
 
 
 REQUEST_CLAUSES_SQL = f"""

@@ -44,7 +44,7 @@ def incremental_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The rows with a tenant, followed as they are added to the lake table."""
     replay, table = _replay_table(Dataset(spark, folder))
     home = replay.run(lambda home: ingest.serve_owned_rows(table, home))
-    return spark.read.parquet(home.path(ingest.OWNED_ROWS))
+    return spark.read.parquet(home.folder(ingest.OWNED_ROWS).path)
 
 
 INCREMENTAL_SCAN_SQL = "SELECT * FROM businesses WHERE tenant_id IS NOT NULL"
@@ -56,7 +56,7 @@ def request_stream(
     """The raw request table, after taking in the queue in bounded portions."""
     replay, requests = _replay_requests(Dataset(spark, folder), files_per_portion)
     home = replay.run(lambda home: ingest.serve_raw_requests(requests, home))
-    return spark.read.parquet(home.path(ingest.RAW_REQUESTS))
+    return spark.read.parquet(home.folder(ingest.RAW_REQUESTS).path)
 
 
 REQUEST_STREAM_SQL = "SELECT * FROM export_requests"
@@ -75,7 +75,7 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, request
 
 
 def stream_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Each streamed row with the array in which it left its tenant's buffer, by size or by timer."""
+    """Each streamed row with the array in which it left its tenant's buffer, by size or timer."""
     replay, table = _replay_table(Dataset(spark, folder))
     home = replay.run(lambda home: buffering.serve_batches(table, home))
     while not buffering.buffered_rows(home).isEmpty():

@@ -224,7 +224,7 @@ answers AS (
     FROM distinct_values
     UNION ALL
     SELECT request_id, 1,
-        '{{' || string_agg('"' || item || '":' || coalesce(json, 'null'), ',' ORDER BY place) || '}}'
+        '{{' || string_agg('"' || item || '":' || ifnull(json, 'null'), ',' ORDER BY place) || '}}'
     FROM aggregate_values GROUP BY request_id
 )"""
 
@@ -242,7 +242,9 @@ tries AS (
             min(attempt) FILTER (reply BETWEEN 200 AND 299) OVER (PARTITION BY tenant_id),
             {max_attempts}
         ) AS attempts
-    FROM (SELECT DISTINCT tenant_id, unnest(range(1, {max_attempts + 1})) AS attempt FROM businesses)
+    FROM (
+        SELECT DISTINCT tenant_id, unnest(range(1, {max_attempts + 1})) AS attempt FROM businesses
+    )
     LEFT JOIN endpoint_replies r USING (tenant_id, attempt)
 ),
 outcomes AS (

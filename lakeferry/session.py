@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every column expression makes building a plan much slower.
-_START_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_START_DEFAULTS = {
+    # Recording the Python call site of every column expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch has more generated classes than the default keeps, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,3 +36,19 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -31,7 +31,7 @@ class AppendedTable:
         """Store the batch unless it is there, in which case `rows` is not computed. Returns it."""
         if self.has(batch_id):
             return self.read(rows.schema, [batch_id])
-        return write_table(rows, self._batch(batch_id).path)
+        return write_table(rows, self._batch(batch_id).path, replace=True)
 
     def batch_ids(self) -> list[int]:
         names = [name for name in self.folder.child_names() if re.fullmatch(r"batch-\d+", name)]
@@ -87,7 +87,7 @@ class MergedTable:
             stored = _read(self.folder, [segment.folder for segment in absorbed], changes.schema)
             changes = changes.unionByName(stored)
         target = self.folder.child(f"segment-{first_batch:010d}-{batch_id:010d}")
-        write_table(self.fold(changes), target.path)
+        write_table(self.fold(changes), target.path, replace=True)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as of its last batch. Giving `schema` saves discovering it."""
@@ -130,6 +130,22 @@ class MergedTable:
         return live[:depth]
 
 
+@dataclass(frozen=True)
+class CompactedTable(MergedTable):
+    """A `MergedTable` that keeps all rows: `fold` only arranges those of one segment.
+
+    Batches are simply added until there are so many segments that reading them would be slow.
+    """
+
+    max_segments: int = 16
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        return _read(self.folder, [segment.folder for segment in self._live_segments()], schema)
+
+    def _worth_rewriting(self, live: list[_Segment]) -> list[_Segment]:
+        return super()._worth_rewriting(live) if len(live) >= self.max_segments else []
+
+
 def _read(table: Folder, parts: list[Folder], schema: StructType | str | None) -> DataFrame:
     if not parts:
         raise FileNotFoundError(f"No batch has been stored in {table.path} yet.")

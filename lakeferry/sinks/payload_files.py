@@ -26,7 +26,7 @@ class PayloadFiles:
 
 
 def write_payload_files(payloads: DataFrame, path: str) -> None:
-    payloads.select("payload").write.mode("overwrite").text(path)
+    payloads.select("payload").write.text(path)
 
 
 def read_payload_files(spark: SparkSession, path: str, schema: StructType) -> PayloadFiles:

@@ -58,7 +58,7 @@ class Delivery:
 def with_payload_key(payloads: DataFrame, scope: str) -> DataFrame:
     """Add `payload_key`, which names a payload by its content and its place within `scope`.
 
-    `scope` tells apart exports that may send the same content on purpose, such as two micro-batches.
+    `scope` tells apart exports that send the same content on purpose, such as two micro-batches.
     """
     place = F.to_json(F.struct(*(column(name) for name in payloads.columns if name != "payload")))
     identity = F.concat_ws("\n", F.lit(scope), place, F.xxhash64("payload"))

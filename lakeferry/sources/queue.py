@@ -19,7 +19,7 @@ REQUEST_SCHEMA = (
     "request_id long, message_id string, sent_at timestamp_ntz, received_at timestamp_ntz, "
     "body string"
 )
-FILES_PER_PORTION = 10
+FILES_PER_PORTION = 1_000
 
 _KAFKA_PARTITION_BITS = 16
 
@@ -47,16 +47,23 @@ def land_requests(requests: DataFrame, location: str) -> None:
     requests.write.mode("append").options(**JSON_OPTIONS).json(_required(location))
 
 
+def _as_text(value: Column) -> Column:
+    return value.cast("string")
+
+
 def follow_topic(
-    spark: SparkSession, options: Mapping[str, str], messages_per_portion: int = 100_000
+    spark: SparkSession,
+    options: Mapping[str, str],
+    messages_per_portion: int = 100_000,
+    decode: Callable[[Column], Column] = _as_text,
 ) -> DataFrame:
     """A Kafka topic as a stream of requests. Needs Spark's Kafka connector and its `options`."""
     reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", messages_per_portion)
-    return requests_from_records(reader.options(**options).load())
+    return requests_from_records(reader.options(**options).load(), decode)
 
 
 def requests_from_records(
-    records: DataFrame, decode: Callable[[Column], Column] = lambda value: value.cast("string")
+    records: DataFrame, decode: Callable[[Column], Column] = _as_text
 ) -> DataFrame:
     """Kafka records as requests. `decode` turns a record's bytes into the body."""
     request_id = F.shiftleft("offset", _KAFKA_PARTITION_BITS) + F.col("partition")

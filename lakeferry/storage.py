@@ -45,7 +45,11 @@ class Folder:
         if not self.exists():
             return []
         file_system, location = self._resolve()
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+        # Joined on the JVM's side, since fetching each entry would be a call of its own.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size_in_bytes(self) -> int:
         file_system, location = self._resolve()
@@ -84,10 +88,16 @@ def scratch_scope() -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Store `frame` as the whole content of the table at `path`, and return the stored rows."""
+def write_table(frame: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Store `frame` as the table at `path`, and return the stored rows.
+
+    Raises:
+        FileExistsError: Before anything is computed, if `path` exists and may not be replaced.
+    """
+    if not replace and Folder(frame.sparkSession, path).exists():
+        raise FileExistsError(f"{path} exists already.")
     options = _PAYLOAD_TABLE_OPTIONS if "payload" in frame.columns else {}
-    frame.write.mode("overwrite").options(**options).parquet(path)
+    frame.write.options(**options).parquet(path, mode="overwrite" if replace else "error")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

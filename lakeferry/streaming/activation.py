@@ -6,8 +6,6 @@ would instead send all rows of a tenant through the one task that holds its key.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,8 +37,12 @@ def serve_active_rows(
     table: LakeTable, activations: DataFrame, home: ServiceHome
 ) -> StreamingQuery:
     """Append to `ACTIVE_ROWS` the rows that land once their tenant is active, and drop the rest."""
-    since = _since(activations, "activated_at")
-    return _start_filter(table, since, home, ACTIVE_ROWS, lambda passed: passed.rows)
+
+    def keep(landed: LakeTable, activated: DataFrame, batch_id: int) -> None:
+        passed = _activate_and_filter(landed, _since(activated, "activated_at"), home, batch_id)
+        home.appended(ACTIVE_ROWS).append(passed.rows, batch_id)
+
+    return start_together(table, activations, home, keep)
 
 
 def serve_tenant_feed(
@@ -50,26 +52,24 @@ def serve_tenant_feed(
 
     Every post is recorded in `POSTS`, as `post_rows` returns it. None is retried.
     """
-    since = _since(intake.lookups(requests, table.forms), "received_at")
-    return _start_filter(table, since, home, POSTS, lambda passed: post_rows(passed, endpoint))
+
+    def post(landed: LakeTable, arrived: DataFrame, batch_id: int) -> None:
+        since = _since(intake.lookups(arrived, table.forms), "received_at")
+        passed = _activate_and_filter(landed, since, home, batch_id)
+        home.appended(POSTS).append(post_rows(passed, endpoint), batch_id)
+
+    return start_together(table, requests.select("received_at", "body"), home, post)
 
 
 def _since(activations: DataFrame, time: str) -> DataFrame:
     return activations.select("tenant_id", F.col(time).alias("active_since"))
 
 
-def _start_filter(
-    table: LakeTable,
-    activations: DataFrame,
-    home: ServiceHome,
-    output: str,
-    finish: Callable[[LakeTable], DataFrame],
-) -> StreamingQuery:
+def _activate_and_filter(
+    landed: LakeTable, activated: DataFrame, home: ServiceHome, batch_id: int
+) -> LakeTable:
+    """Store a micro-batch's activations, and only then judge its rows."""
     active = active_tenants_table(home)
-
-    def filter_rows(landed: LakeTable, activated: DataFrame, batch_id: int) -> None:
-        active.merge(activated, batch_id)
-        passed = rows_since_activation(landed, active.read(activated.schema)).drop("active_since")
-        home.appended(output).append(finish(landed.with_rows(passed)), batch_id)
-
-    return start_together(table, activations, home, filter_rows)
+    active.merge(activated, batch_id)
+    passed = rows_since_activation(landed, active.read(activated.schema))
+    return landed.with_rows(passed.drop("active_since"))

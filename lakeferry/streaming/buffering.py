@@ -20,6 +20,7 @@ from lakeferry.functions.json_forms import array_of
 from lakeferry.operators.batching import BATCH_SIZE, collect_batches
 from lakeferry.operators.groups import Groups, per_group
 from lakeferry.operators.timed_batching import FLUSH_INTERVAL_MS
+from lakeferry.sinks.batch_tables import AppendedTable
 from lakeferry.sources.lake import LakeTable
 from lakeferry.streaming.service import ServiceHome, cached
 
@@ -46,10 +47,12 @@ def serve_batches(
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         now_ms = int(clock() * 1_000)
-        arrived = batch.dropna().withColumn("arrived_ms", F.lit(now_ms).cast("long"))
-        is_first = not batches.batch_ids()
-        with cached(arrived if is_first else buffered_rows(home).unionByName(arrived)) as pending:
-            if is_first or not pending.isEmpty():
+        pending = batch.dropna().withColumn("arrived_ms", F.lit(now_ms).cast("long"))
+        if batches.has(batch_id - 1):
+            pending = _waiting_after(batches, batch_id - 1).unionByName(pending)
+        with cached(pending):
+            # An idle service writes nothing, except for the first batch, which creates the table.
+            if batch_id == 0 or not pending.isEmpty():
                 batches.append(_cut(pending, size, now_ms - flush_interval_ms, batch_id), batch_id)
 
     return home.start(rows.unionByName(beats), flush)
@@ -63,7 +66,11 @@ def emitted_batches(home: ServiceHome) -> DataFrame:
 def buffered_rows(home: ServiceHome) -> DataFrame:
     """The rows that are waiting: `tenant_id`, `arrived_ms` and `json`."""
     batches = home.appended(_BATCHES)
-    return batches.read(_SCHEMA, batches.batch_ids()[-1:]).select("tenant_id", F.inline("waiting"))
+    return _waiting_after(batches, batches.batch_ids()[-1])
+
+
+def _waiting_after(batches: AppendedTable, batch_id: int) -> DataFrame:
+    return batches.read(_SCHEMA, [batch_id]).select("tenant_id", F.inline("waiting"))
 
 
 def _cut(pending: DataFrame, size: int, due_ms: int, batch_id: int) -> DataFrame:

@@ -13,14 +13,13 @@ from lakeferry.functions.columns import column
 from lakeferry.operators import intake
 from lakeferry.operators.filters import rows_of_tenant
 from lakeferry.operators.lookup import lookup_join, tenant_summary
+from lakeferry.sinks.batch_tables import CompactedTable
 from lakeferry.sources.lake import LakeTable
 from lakeferry.streaming.service import ServiceHome
 from lakeferry.streaming.two_inputs import start_together
 
 LOOKUP_ANSWERS = "lookup_answers"
 
-_INDEX = "tenant_index"
-
 
 @dataclass(frozen=True)
 class TenantIndex:
@@ -33,18 +32,15 @@ class TenantIndex:
     table: LakeTable
     home: ServiceHome
 
+    @property
+    def stored(self) -> CompactedTable:
+        return CompactedTable(self.home.folder("tenant_index"), self._cluster)
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        order = [column(self.table.tenant), column(self.table.record_id), F.col("_split")]
-        clustered = (
-            rows.withColumn("_split", F.spark_partition_id())
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .drop("_split")
-        )
-        self.home.appended(_INDEX).append(clustered, batch_id)
+        self.stored.merge(rows, batch_id)
 
     def snapshot(self) -> LakeTable:
-        return self.table.with_rows(self.home.appended(_INDEX).read(self.table.rows.schema))
+        return self.table.with_rows(self.stored.read(self.table.rows.schema))
 
     def fetch(self, tenant_id: str) -> DataFrame:
         return rows_of_tenant(self.snapshot(), tenant_id)
@@ -60,6 +56,12 @@ class TenantIndex:
             F.max(loaded_at).alias("last_loaded_at"),
         )
 
+    def _cluster(self, rows: DataFrame) -> DataFrame:
+        order = [column(self.table.tenant), column(self.table.record_id)]
+        # The input partition lets even the copies of one record span files.
+        cut = rows.withColumn("_from", F.spark_partition_id()).repartitionByRange(*order, "_from")
+        return cut.drop("_from").sortWithinPartitions(*order)
+
 
 def serve_tenant_index(table: LakeTable, home: ServiceHome) -> StreamingQuery:
     """Add each new row that has a tenant to the `TenantIndex`."""
@@ -72,13 +74,12 @@ def serve_lookups(table: LakeTable, requests: DataFrame, home: ServiceHome) -> S
     Only requests cause output: a row that lands later is not added to an earlier answer.
     """
     index = TenantIndex(table, home)
-    lookups = intake.lookups(requests, table.forms)
-    asked = epoch_micros(lookups, "received_at").alias("_asked")
+    asked = epoch_micros(requests, "received_at").alias("_asked")
 
     def answer(landed: LakeTable, arrived: DataFrame, batch_id: int) -> None:
         index.add(landed.rows, batch_id)
-        pairs = lookup_join(arrived, index.snapshot())
+        pairs = lookup_join(intake.lookups(arrived, table.forms), index.snapshot())
         in_time = pairs.where(epoch_micros(pairs, table.loaded_at) <= F.col("_asked"))
         home.appended(LOOKUP_ANSWERS).append(in_time.drop("_asked"), batch_id)
 
-    return start_together(table, lookups.select("request_id", "tenant_id", asked), home, answer)
+    return start_together(table, requests.select("request_id", "body", asked), home, answer)

@@ -34,12 +34,12 @@ def serve_hourly_outcomes(
 ) -> StreamingQuery:
     """Count `answered`, `unmatched` and `rejected` requests into `hourly_outcomes_table`."""
     sizes = reusable(tenant_sizes(table), "tenant-sizes")
-    outcome = F.col("outcome")
+    is_lookup = F.col("outcome").isin(ANSWERED, UNMATCHED)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         figures = export_outcomes(batch, table, sizes).select(
             F.window("sent_at", "1 hour")["start"].alias("hour_start"),
-            F.when(outcome.isin(ANSWERED, UNMATCHED), outcome).otherwise("rejected").alias("outcome"),
+            F.when(is_lookup, F.col("outcome")).otherwise("rejected").alias("outcome"),
             F.lit(1).cast("long").alias("n_requests"),
             F.col("n_rows").alias("rows_out"),
         )

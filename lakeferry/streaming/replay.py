@@ -1,4 +1,4 @@
-"""Playing stored tables through a service as the streams they once were, to backfill or rehearse."""
+"""Playing stored tables through a service as the streams that they once were, to rehearse it."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeferry import tuning
 from lakeferry.functions.arithmetic import epoch, epoch_micros, plus_micros
 from lakeferry.functions.columns import column
 from lakeferry.sources.lake import LakeTable
@@ -39,12 +40,11 @@ class Replay:
         fractions = [period / periods for period in range(periods)]
         starts = pace.select(F.percentile_approx(epoch_micros(pace, time), fractions, 100)).first()
         self._cuts = sorted(set(starts[0] or []))[1:]
-        self.home = ServiceHome(self._spark, scratch_folder(self._spark, "replay"), trigger_ms=None)
 
     def stream(self, rows: DataFrame, time: str) -> DataFrame:
         """`rows` as a stream in which each arrives in the period of its column `time`."""
         inbox = scratch_folder(self._spark, "inbox")
-        self._feeds.append(_Feed(rows, time, lambda piece: piece.write.parquet(inbox, "append")))
+        self._feeds.append(_Feed(rows, time, lambda part: part.write.parquet(inbox, "append")))
         return self._spark.readStream.schema(rows.schema).parquet(inbox)
 
     def table(self, table: LakeTable) -> LakeTable:
@@ -54,16 +54,19 @@ class Replay:
     def requests(self, requests: DataFrame, files_per_portion: int | None = None) -> DataFrame:
         """Requests as a queue consumer lands them, in the order in which they were received."""
         inbox = scratch_folder(self._spark, "inbox")
-        self._feeds.append(_Feed(requests, "received_at", lambda piece: land_requests(piece, inbox)))
+        self._feeds.append(_Feed(requests, "received_at", lambda part: land_requests(part, inbox)))
         return follow_requests(self._spark, inbox, files_per_portion=files_per_portion)
 
     def run(self, start: Callable[[ServiceHome], StreamingQuery]) -> ServiceHome:
         """Play all periods through the service that `start` starts. Returns its home."""
+        partitions = max(tuning.task_count(feed.rows) for feed in self._feeds)
+        output = scratch_folder(self._spark, "replay")
+        home = ServiceHome(self._spark, output, trigger_ms=None, partitions=partitions)
         for since, until in zip([None, *self._cuts], [*self._cuts, None]):
             for feed in self._feeds:
                 feed.land(feed.rows.where(_within(feed, since, until)))
-            start(self.home).awaitTermination()
-        return self.home
+            start(home).awaitTermination()
+        return home
 
 
 def _within(feed: _Feed, since: int | None, until: int | None) -> Column:

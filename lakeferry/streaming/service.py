@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeferry.session import configured
 from lakeferry.sinks.batch_tables import AppendedTable, MergedTable
 from lakeferry.storage import Folder, scratch_scope
 
@@ -22,21 +23,23 @@ class ServiceHome:
         progress: The folder of its offsets and state, if not `progress` under `output`.
         trigger_ms: The time between micro-batches. With None, the service works off the input that
             is there when it starts, and then stops.
+        partitions: Its shuffle partitions, if not the session's. State keeps those it started with.
     """
 
     spark: SparkSession
     output: str
     progress: str | None = None
     trigger_ms: int | None = 1_000
+    partitions: int | None = None
 
-    def path(self, name: str) -> str:
-        return f"{self.output}/{name}"
+    def folder(self, name: str) -> Folder:
+        return Folder(self.spark, self.output).child(name)
 
     def appended(self, name: str) -> AppendedTable:
-        return AppendedTable(Folder(self.spark, self.path(name)))
+        return AppendedTable(self.folder(name))
 
     def merged(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        return MergedTable(Folder(self.spark, self.path(name)), fold)
+        return MergedTable(self.folder(name), fold)
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], mode: str = "append"
@@ -71,10 +74,11 @@ class ServiceHome:
 
     def start_copy(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append every row of `stream`, exactly once, to the Parquet table `name`."""
-        return self._launch(stream.writeStream.format("parquet").option("path", self.path(name)))
+        writer = stream.writeStream.format("parquet").option("path", self.folder(name).path)
+        return self._launch(writer)
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        progress = Folder(self.spark, self.progress or self.path("progress"))
+        progress = Folder(self.spark, self.progress) if self.progress else self.folder("progress")
         if not progress.child_names() and Folder(self.spark, self.output).child_names():
             # Batch numbers would start again, and new batches would be taken for replays.
             raise FileExistsError(f"{self.output} is in use, but {progress.path} has no progress.")
@@ -82,7 +86,10 @@ class ServiceHome:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_ms} milliseconds")
-        return writer.option("checkpointLocation", progress.path).start()
+        # A query copies the session's settings as it starts.
+        own = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
+        with configured(self.spark, own):
+            return writer.option("checkpointLocation", progress.path).start()
 
 
 @contextmanager

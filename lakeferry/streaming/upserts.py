@@ -21,7 +21,7 @@ QUARANTINE = "quarantine"
 
 
 def current_rows_table(table: LakeTable, entity: str, home: ServiceHome) -> MergedTable:
-    """The latest row for each tenant and value of the column `entity`, by change time and record."""
+    """For each tenant and value of the column `entity`, the last row by change time and record."""
     keys, version = [table.tenant, entity], [table.updated_at, table.record_id]
     return home.merged("current_rows", lambda rows: latest_per_key(rows, keys, version))
 
@@ -70,4 +70,5 @@ def _fold_receipts(receipts: DataFrame) -> DataFrame:
         F.bool_or(F.col("outcome") == "delivered").alias("was_accepted"),
     )
     outcome = F.when(F.col("was_accepted"), "delivered").otherwise(F.col("outcome"))
-    return folded.select("last.*", "was_accepted").withColumn("outcome", outcome).drop("was_accepted")
+    latest = folded.select("last.*", "was_accepted")
+    return latest.withColumn("outcome", outcome).drop("was_accepted")

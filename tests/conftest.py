@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakeferry import tuning
-from lakeferry.session import build_session
+from lakeferry.session import build_session, configured
 from tests.odd_tables import write_odd_tables
-from tests.support import configured
 
 
 @pytest.fixture(scope="session")

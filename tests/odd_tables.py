@@ -26,9 +26,10 @@ TEXTS = [None, "", "null", "a", "B", "a ", "12", 'q"\\', "l\r\n\t", "é", "é",
 STATUSES = [None, 200, 204, 299, 301, 400, 429, 429, 500, 503]
 TIME = pa.timestamp("us")
 
+_REQUESTED = [LARGEST_TENANT, "a-1", "A-1", "b", "b", "b", "c", "null", "gone", "a_1"]
 _MOMENTS = [datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 1, 59, 59), NOW - timedelta(days=7)]
 _OFFSETS = [0, 0, 1, -1, 999_999, 1_000_000, 60_000_000, 120_000_001, 3_600_000_000]
-_BROKEN_BODIES = [None, "", "{", "[]", "null", "{}", '{"query": 5}', '{"Query": "x"}', '{"query": ""}']
+_BAD_BODIES = [None, "", "{", "[]", "null", "{}", '{"query": 5}', '{"Query": "x"}', '{"query": ""}']
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> None:
@@ -113,7 +114,7 @@ def _query(random: Random) -> str:
         return [random.choice([name, name.upper()]) for name in chosen]
 
     comma = random.choice([",", ", ", " ,\n"])
-    tenant = random.choice([LARGEST_TENANT, "a-1", "A-1", "b", "b", "b", "c", "null", "gone", "a_1"])
+    tenant = random.choice(_REQUESTED)
     keys = [name + random.choice(["", " asc", "\tDESC"]) for name in some_columns(3) * 2]
     order = random.choice(["", f" ORDER BY {comma.join(keys[: random.randint(1, 4)])}"])
     limit = random.choice(["", "", *(f" LIMIT {n}" for n in (0, 1, 4, 5, "017", 2000, 10**9))])
@@ -149,7 +150,7 @@ def _requests(random: Random) -> tuple[dict, list]:
         "received_at": TIME,
         "body": pa.string(),
     }
-    bodies = [json.dumps({"query": _query(random)}) for _ in range(200)] + _BROKEN_BODIES
+    bodies = [json.dumps({"query": _query(random)}) for _ in range(200)] + _BAD_BODIES
     bodies += [json.dumps({"query": "SELECT * FROM lake.businesses WHERE tenant_id='c'"})] * 60
     random.shuffle(bodies)
     messages = ["m", "M", ""] * 30 + [f"m{n}" for n in range(180)]
@@ -161,7 +162,8 @@ def _requests(random: Random) -> tuple[dict, list]:
 
 def _activations(random: Random) -> tuple[dict, list]:
     tenants = [LARGEST_TENANT, "a-1", "a-1", "", "null", None, "gone"]
-    rows = [(tenant, _time(random)) for tenant in tenants] + [("d", NOW + timedelta(microseconds=1))]
+    rows = [(tenant, _time(random)) for tenant in tenants]
+    rows.append(("d", NOW + timedelta(microseconds=1)))
     return {"tenant_id": pa.string(), "activated_at": TIME}, rows + rows[:2]
 
 

@@ -1,4 +1,4 @@
-"""An endpoint that writes down every post it gets, and can lose a task in the middle of its work."""
+"""An endpoint that writes down every post it gets, and can lose a task halfway through."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass
-class _RecordingConnection(ScriptedConnection):
+class _Recorder(ScriptedConnection):
     folder: Path
     refused_tenant: str | None
     task_failures: int
@@ -41,7 +41,7 @@ class RecordingEndpoint(Endpoint):
 
     def courier(self, policy: RetryPolicy) -> Courier:
         self.folder.mkdir(exist_ok=True)
-        connect = partial(_RecordingConnection, self.folder, self.refused_tenant, self.task_failures)
+        connect = partial(_Recorder, self.folder, self.refused_tenant, self.task_failures)
         return Courier(connect, policy, headers={}, connections=2)
 
     def posts(self) -> list[tuple[str | None, str]]:

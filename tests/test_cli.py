@@ -38,7 +38,7 @@ def run(spark, odd_folder, tmp_path):
     ],
     ids=lambda value: str(value).split(" ")[0],
 )
-def test_the_exit_status_tells_whether_all_was_delivered(spark, run, tmp_path, line, status, written):
+def test_the_exit_status_tells_whether_all_arrived(spark, run, tmp_path, line, status, written):
     assert run(line) == status
     assert not spark.read.parquet(f"{tmp_path}/out/{written}").isEmpty()
 

@@ -10,7 +10,8 @@ from lakeferry.functions.columns import SortKey, sort_orders
 from lakeferry.operators import groups
 from lakeferry.operators.groups import GROUP_SIZE, POSITION, RUNNING, TOTAL, Groups
 from lakeferry.operators.ranges import RANGE, assign_ranges
-from tests.support import bag, configured, plan_of, tuples
+from lakeferry.session import configured
+from tests.support import bag, plan_of, tuples
 
 N_ROWS = 6_000
 MIXED_ORDER = [SortKey("text", descending=True), SortKey("score"), SortKey("id", descending=True)]
@@ -23,7 +24,7 @@ def skewed(spark, large_scale):
         "id",
         "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 200) END AS key",
         "elt(int(pmod(hash(id), 5)) + 1, NULL, '', 'a', 'é', '🥝') AS text",
-        "array(NULL, double('nan'), -0.0d, 0.0d, double('-inf'), 1.5d)[pmod(hash(-id), 6)] AS score",
+        "array(NULL, double('nan'), -0.0d, 0.0d, double('-inf'), 1.5d)[pmod(hash(-id), 6)] score",
     )
 
 

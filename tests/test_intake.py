@@ -20,8 +20,9 @@ def by_request(result, *columns):
 
 
 def test_decoding_tells_broken_bodies_from_those_without_a_query(spark):
-    malformed = [None, "", " ", "not json", '{"query": "cut', "[]", "null", '"text"', "{'query':'a'}"]
-    malformed += ['{"query": "a",}', '{"query": "a", "n": NaN}', '{"query": "raw\ttab"}']
+    malformed = [None, "", " ", "not json", '{"query": "cut', "[]", "null", '"text"']
+    malformed += ["{'query':'a'}", '{"query": "a",}', '{"query": "a", "n": NaN}']
+    malformed += ['{"query": "raw\ttab"}']
     no_query = ["{}", '{"query": null}', '{"query": 5}', '{"query": ["a"]}', '{"Query": "a"}']
     no_query += ['{"inner": {"query": "a"}}', '{"query": {"a": 1}}', '{"query": true}']
     texts = {
@@ -142,6 +143,6 @@ def test_query_mode_refuses_whatever_the_schema_does_not_offer(spark):
         body(f"SELECT * {RECENT} '10000' DAY ) ;"),
         body(f"SELECT * {RECENT} '7' DAY ) UNION ALL SELECT * FROM other;"),
     ]
-    table = items_table(spark, [], "record_id long, tenant_id string, price int, labels map<int,int>")
-    validated = intake.validate(requests_of(spark, bodies), table)
+    schema = "record_id long, tenant_id string, price int, labels map<int,int>"
+    validated = intake.validate(requests_of(spark, bodies), items_table(spark, [], schema))
     assert by_request(validated, "kind", "query_reason") == [(None, "refused")] * len(bodies)

@@ -23,7 +23,8 @@ def table(spark):
 
 
 def test_an_export_records_every_request_and_posts_each_payload_once(spark, table, tmp_path):
-    bodies = [lookup("a"), lookup("a", "price", "LIMIT 1"), lookup("b"), lookup("c"), "{}", body("x")]
+    bodies = [lookup("a"), lookup("a", "price", "LIMIT 1"), lookup("b"), lookup("c")]
+    bodies += ["{}", body("x")]
     endpoint = RecordingEndpoint(tmp_path / "posts", refused_tenant="b")
     output = str(tmp_path / "out")
     delivery = run_export(requests_of(spark, bodies), table, Destination(endpoint, 4), output)
@@ -46,6 +47,8 @@ def test_an_export_records_every_request_and_posts_each_payload_once(spark, tabl
     assert len(endpoint.posts()) == 5
     assert set(endpoint.posts()) == set(tuples(delivery.receipts, "payload_key", "payload"))
     assert len({key for key, _ in endpoint.posts()}) == 3
+    with pytest.raises(FileExistsError):
+        run_export(requests_of(spark, bodies), table, Destination(endpoint), output)
 
 
 def test_a_lost_task_posts_again_under_the_same_keys(spark, large_scale, tmp_path):

@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from lakeferry import tuning
 from lakeferry.operators.joins import fan_out, join_summary, narrow
+from lakeferry.session import configured
 from lakeferry.storage import write_table
-from tests.support import bag, configured, plan_of, tuples
+from tests.support import bag, plan_of, tuples
 
 
 def test_a_busy_key_is_joined_in_many_tasks_with_the_same_result(spark, large_scale):
@@ -35,7 +36,7 @@ def test_spark_can_split_a_hot_key_that_is_joined_with_an_aggregate(spark, large
 def test_a_small_side_narrows_the_scan_of_a_large_one(spark, tmp_path):
     large = write_table(spark.range(200_000), str(tmp_path / "large"))
     with configured(spark, {tuning.SMALL_INPUT_BYTES.key: 100_000}):
-        by_few, by_many = narrow(large, spark.range(3), "id"), narrow(large, spark.range(5_000), "id")
+        by_few, by_many = (narrow(large, spark.range(n_keys), "id") for n_keys in (3, 5_000))
         assert narrow(large, large, "id") is large
         assert narrow(large, spark.range(0), "id").isEmpty()
     assert "PushedFilters: [In(id" in plan_of(by_few)

@@ -78,7 +78,8 @@ def test_the_export_survives_failures_before_and_after_its_receipts(spark, home,
     endpoint = RecordingEndpoint(tmp_path / "posts", refused_tenant="b")
 
     def start(home, endpoint=endpoint):
-        return serving.serve_exports(follow_requests(spark, queue), table, Destination(endpoint), home)
+        requests = follow_requests(spark, queue)
+        return serving.serve_exports(requests, table, Destination(endpoint), home)
 
     land_requests(requests_of(spark, [lookup("a"), "not json"]), queue)
     with pytest.raises(StreamingQueryException, match="task lost on purpose"):
@@ -89,7 +90,8 @@ def test_the_export_survives_failures_before_and_after_its_receipts(spark, home,
     land_requests(requests_of(spark, [lookup("a"), lookup("b"), lookup("c")], 2), queue)
     start(home).awaitTermination()
     outcomes = sorted(tuples(home.appended(serving.OUTCOMES).read(), "request_id", "outcome"))
-    assert outcomes == list(enumerate(["answered", "malformed", "answered", "answered", "unmatched"]))
+    expected = ["answered", "malformed", "answered", "answered", "unmatched"]
+    assert outcomes == list(enumerate(expected))
     delivery = serving.delivery_so_far(home)
     assert sorted(tuples(delivery.receipts, "tenant_id")) == [("a",), ("a",), ("b",)]
     assert len({key for key, _ in endpoint.posts()}) == 3

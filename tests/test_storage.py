@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lakeferry.sinks.batch_tables import AppendedTable, MergedTable
+from lakeferry.sinks.batch_tables import AppendedTable, CompactedTable, MergedTable
 from lakeferry.storage import Folder, scratch_folder, scratch_scope
 from tests.support import bag, tuples
 
@@ -46,7 +46,7 @@ def test_a_cluster_without_shared_storage_gets_no_local_folder():
 def test_an_appended_table_takes_each_batch_once(spark, tmp_path):
     table = AppendedTable(Folder(spark, str(tmp_path)))
     table.append(spark.range(2), 0)
-    never_computed = spark.range(1).select(F.raise_error(F.lit("replayed")).cast("long").alias("id"))
+    never_computed = spark.range(1).selectExpr("bigint(raise_error('replayed')) AS id")
     assert bag(table.append(never_computed, 0)) == bag([(0,), (1,)])
     cut_off_write(tmp_path / "batch-0000000001")
     assert table.read().count() == 2
@@ -74,3 +74,13 @@ def test_a_large_merged_table_is_not_rewritten_for_small_batches(spark, large_sc
     segments = {Path(file).parent.name for file in table.read().inputFiles()}
     assert "segment-0000000000-0000000000" in segments and len(segments) <= 4
     assert sorted(tuples(table.read().groupBy("n").count())) == [(1, 49_997), (8, 3)]
+
+
+def test_a_compacted_table_keeps_all_rows_in_few_segments(spark, tmp_path):
+    table = CompactedTable(Folder(spark, str(tmp_path)), lambda rows: rows, max_segments=3)
+    counts = []
+    for batch_id in range(5):
+        table.merge(ones(spark, 0, 2), batch_id)
+        counts.append(len({Path(file).parent for file in table.read().inputFiles()}))
+    assert counts == [1, 2, 3, 1, 2]
+    assert bag(table.read()) == bag([(0, 1), (1, 1)] * 5)

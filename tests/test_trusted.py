@@ -7,7 +7,8 @@ from collections import defaultdict
 
 from lakeferry.functions import sql_text
 from lakeferry.plans.trusted import run_trusted_answers
-from tests.support import at, body, configured, items_table, lookup, requests_of, tuples
+from lakeferry.session import configured
+from tests.support import at, body, items_table, lookup, requests_of, tuples
 
 SCHEMA = "record_id long, tenant_id string, price int, updated_at timestamp_ntz"
 RECENT = "FROM shop.items WHERE (updated_at >= CURRENT_TIMESTAMP - INTERVAL '1' DAY"
