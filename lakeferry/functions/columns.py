@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,10 +28,16 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def ordered_list(item: str, position: str) -> Column:
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dicts as a single literal, however many elements they have."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def ordered_list(item: Column | str, position: str) -> Column:
     """Aggregate: a group's items as an array in order of position. The group must be bounded."""
-    entry = f"struct({quoted(position)} AS position, {quoted(item)} AS item)"
-    return F.expr(f"sort_array(collect_list({entry})).item")
+    item = column(item) if isinstance(item, str) else item
+    entry = F.struct(column(position).alias("position"), item.alias("item"))
+    return F.sort_array(F.collect_list(entry))["item"]
 
 
 @dataclass(frozen=True)
@@ -52,5 +59,23 @@ def sort_keys(order: Order) -> list[SortKey]:
     return [SortKey(key) if isinstance(key, str) else key for key in order]
 
 
+def sort_columns(order: Order) -> list[str]:
+    """The names of the columns that `order` sorts by, each once."""
+    return list(dict.fromkeys(key.name for key in sort_keys(order)))
+
+
 def sort_orders(order: Order) -> list[Column]:
     return [key.sort_order() for key in sort_keys(order)]
+
+
+def first_difference(order: Order, other: str) -> str:
+    """CASE branches in which the first key that differs tells if the row sorts after `other`.
+
+    `other` is a struct with the same columns. No branch applies if the two sort alike.
+    """
+    cases = []
+    for key in sort_keys(order):
+        mine, theirs = quoted(key.name), f"{other}.{quoted(key.name)}"
+        high, low = (theirs, mine) if key.descending else (mine, theirs)
+        cases.append(f"WHEN NOT {high} <=> {low} THEN coalesce({high} > {low}, {low} IS NULL)")
+    return " ".join(cases)

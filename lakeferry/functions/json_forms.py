@@ -58,14 +58,14 @@ def stringified_object(schema: T.StructType) -> Column:
 
 
 def member(name: str, value: Column) -> Column:
-    """The text `"name":value`, for objects whose members differ from row to row."""
-    wrapped = _to_json(F.struct(value.alias(name)))
-    return F.substring(wrapped, 2, F.length(wrapped) - 2)
+    """An object with one member, for `object_of`."""
+    return _to_json(F.struct(value.alias(name)))
 
 
 def object_of(members: Column) -> Column:
-    """The object made of an array of `member` texts."""
-    return F.concat(F.lit("{"), F.concat_ws(",", members), F.lit("}"))
+    """The object made of an array of `member` objects, which may differ from row to row."""
+    # Compact JSON never holds a raw line break, so it marks the seams safely.
+    return F.replace(F.concat_ws("\n", members), F.lit("}\n{"), F.lit(","))
 
 
 def array_of(objects: Column) -> Column:

@@ -6,7 +6,6 @@ many shapes they have: the row that is being sorted or encoded picks its columns
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from datetime import datetime, timezone
 from functools import cached_property, reduce
@@ -14,35 +13,22 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.arithmetic import (
-    MICROS_PER_DAY,
-    ceiling_quotient,
-    micros_between,
-    time_literal,
-)
-from lakeferry.functions.columns import SortKey, column
+from lakeferry.functions.columns import column, ordered_list
 from lakeferry.functions.json_forms import member, object_of, value_text
-from lakeferry.operators import intake
-from lakeferry.operators.batching import BATCH_SIZE, as_payloads, collect_batches
-from lakeferry.operators.filters import changed_within, narrow_to_tenants
-from lakeferry.operators.groups import (
-    POSITION,
-    SHORT_LIMIT,
-    Groups,
-    first_rows,
-    number_rows,
-    per_group,
-)
-from lakeferry.operators.joins import fan_out
+from lakeferry.operators import batching, intake
+from lakeferry.operators.asks import DAYS, ITEMS, KEYS, KIND, REQUEST, Usage, asks_of, pick
+from lakeferry.operators.filters import narrow_to_tenants
+from lakeferry.operators.groups import number_rows
+from lakeferry.operators.joins import LANE, broadcast_if_it_fits, deal_into_lanes
 from lakeferry.operators.lookup import join_tenant_summary, tenant_summary
-from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, hand_out, limit_or_all, views_of
+from lakeferry.operators.selection import RowSelection, with_view
+from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, hand_out, views_of
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
 ANSWER_SCHEMA = "request_id long, row_no long, row_json string"
 
-_ALL_TENANTS = "*"
-_IN_INTERVAL = "_age <= _days"
+_QUESTION = "_question"
 
 
 class QueryMode:
@@ -57,30 +43,18 @@ class QueryMode:
     def __init__(self, requests: DataFrame, table: LakeTable, now: datetime | None = None) -> None:
         self._table = table
         self._words = table.vocabulary
-        self._now = now or datetime.now(timezone.utc)
-        self._asks = (
-            requests.withColumn(LIMIT, limit_or_all(column("row_limit")))
-            .where(f"kind IS NOT NULL AND {LIMIT} > 0")
-            .selectExpr(
-                "request_id AS _request",
-                "kind AS _kind",
-                "tenant_id",
-                "days AS _days",
-                "select_items AS _items",
-                "array_distinct(sort_keys) AS _keys",
-                LIMIT,
-            )
-        )
-        self._note_words_in_use()
+        self._asks = asks_of(requests)
+        self._usage = Usage.of(self._asks)
+        self._selection = RowSelection(table, self._usage, now or datetime.now(timezone.utc))
 
     def answers(self) -> DataFrame:
         """One row per answer row: `request_id`, `row_no` from 1, and its items as `row_json`."""
         parts = []
-        if self._has_lookups or self._max_days is not None:
-            parts.append(self.rows(self._row_json().alias("row_json")))
-        if self._in_use(self._words.distincts):
+        if self._usage.has_row_lookups or self._usage.intervals:
+            parts.append(self.rows(self._row_json.alias("row_json")))
+        if self._usage.among(self._words.distincts):
             parts.append(self._distinct_answers())
-        if self._in_use(self._words.aggregates):
+        if self._usage.among(self._words.aggregates):
             parts.append(self._aggregate_answers())
         if not parts:
             return self._asks.sparkSession.createDataFrame([], ANSWER_SCHEMA).limit(0)
@@ -88,11 +62,16 @@ class QueryMode:
 
     def rows(self, *values: Column | str) -> DataFrame:
         """The rows that the row requests select: `request_id`, `row_no`, and `values` of each."""
-        return _by_request(self._selected_rows(self._row_asks()), *values)
+        asks, parts = with_view(self._of_kind(intake.ROW)), []
+        if self._usage.intervals:
+            parts.append(self._selection.of_recent_requests(asks))
+        if self._usage.has_row_lookups or not parts:
+            parts.append(self._selection.of_lookups(asks))
+        return _by_request(_hand_out(reduce(DataFrame.unionByName, parts), asks), *values)
 
     def distinct_values(self) -> DataFrame:
         """The distinct requests' answers: `request_id`, `row_no`, `column_name`, `value_text`."""
-        item, names = F.col("_items")[0], self._in_use(self._words.distincts)
+        item, names = F.col(ITEMS)[0], self._usage.among(self._words.distincts)
         labels = {word: F.lit(name.lower()) for word, name in names.items()}
         texts = {
             word: value_text(column(name), self._table.type_of(name))
@@ -100,173 +79,81 @@ class QueryMode:
         }
         return _by_request(
             self._distinct_rows(),
-            _pick(item, labels).alias("column_name"),
-            _pick(item, texts).alias("value_text"),
+            pick(item, labels).alias("column_name"),
+            pick(item, texts).alias("value_text"),
         )
 
-    def payloads(self, size: int = BATCH_SIZE) -> DataFrame:
+    def payloads(self, size: int = batching.BATCH_SIZE) -> DataFrame:
         """The row requests' answers in batches of one request and one tenant.
 
         Returns `request_id`, `tenant_id`, `batch_no` from 0, `n_rows` and `payload`. A selected
         row without a tenant counts toward its request's limit, but has no one to be sent to.
         """
-        # Requests with the same question get the same payloads, which are made only once.
-        question = F.unhex(F.sha2(F.concat_ws(" ", VIEW, LIMIT, "_items"), 256))
-        asks = self._row_asks().withColumn("_question", question)
-        answers = self._selected_rows(asks.drop("_request").distinct()).select(
-            "_question", ROW_NO, self._table.tenant_text(), self._row_json().alias("row_json")
-        )
-        owned = reusable(answers.where("tenant_id IS NOT NULL"), "answers")
-
-        def cut(groups: Groups) -> DataFrame:
-            return collect_batches(groups.numbered([ROW_NO]), groups.keys, column("row_json"), size)
-
-        payloads = as_payloads(per_group(owned, ["_question", "tenant_id"], cut))
-        askers = asks.selectExpr("_question", "_request AS request_id")
-        return fan_out(payloads, askers, ["_question"]).select(
-            "request_id", "tenant_id", "batch_no", "n_rows", "payload"
-        )
-
-    def _note_words_in_use(self) -> None:
-        """Find the items and sort keys that occur, so that the plan reads and sorts nothing else.
-
-        What is collected is bounded by the table's schema, not by the number of requests.
-        """
-        usage = (
-            self._asks.selectExpr("*", "posexplode(concat(_keys, _items)) AS (index, word)")
-            .groupBy(F.expr("if(index < size(_keys), index, NULL) AS place"), "word")
-            .agg(
-                F.expr("max(_days) AS days"),
-                F.expr("bool_or(_days IS NULL) AS in_lookup"),
-                F.expr(f"max(if({LIMIT} <= {SHORT_LIMIT}, {LIMIT}, 0)) AS short_limit"),
-            )
-            .collect()
-        )
-        in_rows = [use for use in usage if use.word == "*" or use.word in self._words.columns]
-        self._items = {use.word for use in usage if use.place is None}
-        self._placed_keys = sorted((use.place, use.word) for use in usage if use.place is not None)
-        self._has_lookups = any(use.in_lookup for use in in_rows)
-        self._max_days = max((use.days for use in in_rows if use.days is not None), default=None)
-        self._longest_short_limit = max((use.short_limit for use in in_rows), default=0)
-
-    def _in_use(self, meanings: Mapping) -> dict:
-        return {word: meaning for word, meaning in meanings.items() if word in self._items}
+        batching.check_batch_size(size)
+        asks = reusable(_with_question(with_view(self._of_kind(intake.ROW))), "asks")
+        questions = asks.drop(REQUEST).distinct()
+        batches = self._lookup_batches(questions, size)
+        if self._usage.intervals:
+            batches = batches.unionByName(self._recent_batches(questions, size))
+        askers = broadcast_if_it_fits(asks.selectExpr(_QUESTION, f"{REQUEST} AS request_id"))
+        payloads = batching.as_payloads(batches).join(askers, _QUESTION)
+        return payloads.select("request_id", "tenant_id", "batch_no", "n_rows", "payload")
 
     def _of_kind(self, kind: str) -> DataFrame:
-        return self._asks.where(f"_kind = '{kind}'").drop("_kind")
-
-    def _row_asks(self) -> DataFrame:
-        view = F.concat_ws("|", F.coalesce("tenant_id", F.lit(_ALL_TENANTS)), "_days", "_keys")
-        return self._of_kind(intake.ROW).withColumn(VIEW, view)
+        return self._asks.where(f"{KIND} = '{kind}'").drop(KIND)
 
-    def _selected_rows(self, asks: DataFrame) -> DataFrame:
-        parts = []
-        if self._max_days is not None:
-            parts.append(self._number_recent(asks.where("_days IS NOT NULL")))
-        if self._has_lookups or not parts:
-            parts.append(self._number_lookups(asks.where("_days IS NULL")))
-        kept = [*map(column, self._table.columns), VIEW, TIERS, POSITION]
-        numbered = reduce(DataFrame.unionByName, (part.select(kept) for part in parts))
-        return hand_out(numbered, asks.drop("tenant_id", "_days", "_keys"))
-
-    def _number_lookups(self, asks: DataFrame) -> DataFrame:
-        table = narrow_to_tenants(self._table, asks)
-        views = table.keyed(views_of(asks, ["tenant_id", "_keys"]))
-        sort_values, order = self._sorting
-
-        def number(groups: Groups) -> DataFrame:
-            rows = groups.join(views).withColumns(sort_values)
-            return groups.regroup(rows, [table.tenant, VIEW]).numbered(order, F.col(LIMIT))
-
-        return per_group(table.owned_rows(), [table.tenant], number)
-
-    def _number_recent(self, asks: DataFrame) -> DataFrame:
-        scope = F.coalesce(_tenant_scope(column("tenant_id")), F.lit(_ALL_TENANTS))
-        views = views_of(asks.withColumn("_scope", scope), ["_scope", "_days", "_keys"])
-        rows = self._recent_rows_by_scope()
-        # A long answer is about as large as the rows that it is chosen from.
-        for_long = rows.join(views.where(f"{LIMIT} > {SHORT_LIMIT}"), "_scope").where(_IN_INTERVAL)
-        for_short = self._daily_firsts(rows, views.where(f"{LIMIT} <= {SHORT_LIMIT}"))
-        candidates = reusable(for_short.unionByName(for_long), "candidates")
-        sort_values, order = self._sorting
-        return number_rows(candidates.withColumns(sort_values), [VIEW], order, column(LIMIT))
-
-    def _daily_firsts(self, rows: DataFrame, views: DataFrame) -> DataFrame:
-        """Candidates for views with a short limit, without copying every row for every interval.
-
-        Views that differ only in their days share one pass, which keeps the first rows of each day
-        of age. A view's first rows are among those of its days.
-        """
-        views = views.withColumn("_sweep", F.concat_ws("|", "_scope", "_keys"))
-        sweeps = views.groupBy("_sweep", "_scope", "_keys").agg(F.expr("max(_days) AS _days"))
-        sort_values, order = self._sorting
-        swept = rows.join(sweeps, "_scope").where(_IN_INTERVAL).withColumns(sort_values)
-        firsts = first_rows(swept, ["_age", "_sweep"], order, self._longest_short_limit)
-        wanted = firsts.drop("_scope", "_keys", "_days", *sort_values).join(views, "_sweep")
-        return wanted.where(f"{_IN_INTERVAL} AND {POSITION} < {LIMIT}").drop("_sweep", POSITION)
-
-    def _recent_rows_by_scope(self) -> DataFrame:
-        """Each row of the widest interval, with its age in days, for its tenant and for all."""
-        table = self._table
-        now = time_literal(self._now, table.type_of(table.updated_at))
-        elapsed = F.greatest(micros_between(column(table.updated_at), now), F.lit(0))
-        scopes = F.array(_tenant_scope(table.tenant_text()), F.lit(_ALL_TENANTS))
+    def _lookup_batches(self, questions: DataFrame, size: int) -> DataFrame:
+        """A lookup's answer has one tenant, so a row's number already tells its batch."""
         return (
-            changed_within(table, self._max_days, self._now)
-            .withColumn("_age", ceiling_quotient(elapsed, MICROS_PER_DAY))
-            .withColumn("_scope", F.explode(scopes))
-            .where(F.col("_scope").isNotNull())
+            self._encoded(self._selection.of_lookups(questions), questions)
+            .groupBy(_QUESTION, "tenant_id", F.expr(f"({ROW_NO} - 1) div {size} AS batch_no"))
+            .agg(F.expr("int(count(*)) AS n_rows"), ordered_list("row_json", ROW_NO).alias("items"))
         )
 
-    @cached_property
-    def _sorting(self) -> tuple[dict[str, Column], list[SortKey]]:
-        """One fixed order that sorts every view by its own keys, and the columns it needs.
+    def _recent_batches(self, questions: DataFrame, size: int) -> DataFrame:
+        questions = questions.where(f"{DAYS} IS NOT NULL")
+        answers = self._encoded(self._selection.of_recent_requests(questions), questions)
+        owned = reusable(answers.where("tenant_id IS NOT NULL"), "answers")
+        parts = batching.cut_for_batches(owned, [_QUESTION, "tenant_id"], [ROW_NO], size)
+        return batching.cut_batches(parts, size, batching.batch_items(column("row_json")))
 
-        There is a sort column for each place in the key list, direction and type in use. A view
-        fills one of them per place. The others are null throughout the view and have no effect.
-        """
-        choices = defaultdict(dict)
-        for place, word in self._placed_keys:
-            key = self._words.sort_keys[word]
-            choices[place, key.descending, self._table.type_of(key.name)][word] = column(key.name)
-        values, order = {}, []
-        for (place, descending, _), columns in choices.items():
-            name = f"_sort_{len(values)}"
-            values[name] = _pick(F.get("_keys", place), columns)
-            order.append(SortKey(name, descending))
-        return values, [*order, SortKey(self._table.record_id)]
+    def _encoded(self, numbered: DataFrame, questions: DataFrame) -> DataFrame:
+        return _hand_out(numbered, questions).select(
+            _QUESTION, ROW_NO, self._table.tenant_text(), self._row_json.alias("row_json")
+        )
 
     def _distinct_rows(self) -> DataFrame:
         """Each distinct request's values, in the request's own column; the others are null."""
-        view = F.concat_ws("|", "tenant_id", "_items")
+        view = F.concat_ws("|", "tenant_id", ITEMS)
         asks = self._of_kind(intake.DISTINCT).withColumn(VIEW, view)
         table = narrow_to_tenants(self._table, asks)
-        views = table.keyed(views_of(asks, ["tenant_id", "_items"]))
-        names = self._in_use(self._words.distincts)
+        views = broadcast_if_it_fits(table.keyed(views_of(asks, ["tenant_id", ITEMS])))
+        names = self._usage.among(self._words.distincts)
         values = [
-            F.when(F.col("_items")[0] == word, column(name)).alias(name)
+            F.when(F.col(ITEMS)[0] == word, column(name)).alias(name)
             for word, name in names.items()
         ]
         different = table.rows.join(views, table.tenant).select(VIEW, LIMIT, TIERS, *values)
         different = reusable(different.distinct(), "values")
         numbered = number_rows(different, [VIEW], [*names.values()] or [VIEW], F.col(LIMIT))
-        return hand_out(numbered, asks.select("_request", "_items", VIEW, LIMIT))
+        return _hand_out(numbered, asks)
 
+    @cached_property
     def _row_json(self) -> Column:
-        names = self._in_use(self._words.columns)
+        names = self._usage.among(self._words.columns)
         chosen = _items_json({word: member(word, column(name)) for word, name in names.items()})
-        if "*" not in self._items:
+        if "*" not in self._usage.items:
             return chosen
-        return F.when(F.col("_items")[0] == "*", self._table.row_json()).otherwise(chosen)
+        return F.when(F.col(ITEMS)[0] == "*", self._table.row_json()).otherwise(chosen)
 
     def _distinct_answers(self) -> DataFrame:
-        names = self._in_use(self._words.distincts)
+        names = self._usage.among(self._words.distincts)
         members = {word: member(name.lower(), column(name)) for word, name in names.items()}
         return _by_request(self._distinct_rows(), _items_json(members).alias("row_json"))
 
     def _aggregate_answers(self) -> DataFrame:
         asks = self._of_kind(intake.AGGREGATE)
-        aggregates = self._in_use(self._words.aggregates)
+        aggregates = self._usage.among(self._words.aggregates)
         values = (aggregate.expression().alias(word) for word, aggregate in aggregates.items())
         members = {
             word: member(word, aggregate.or_empty(column(word)))
@@ -277,23 +164,25 @@ class QueryMode:
         return _by_request(answered, _items_json(members).alias("row_json"))
 
 
-def _by_request(answers: DataFrame, *values: Column | str) -> DataFrame:
-    selected = answers.select("_request", ROW_NO, *values)
-    return selected.withColumnsRenamed({"_request": "request_id", ROW_NO: "row_no"})
+def _with_question(asks: DataFrame) -> DataFrame:
+    """Name what each request asks. The payloads for one question are made only once.
 
+    A question that very many ask is named once per lane, so that its posts spread over tasks.
+    """
+    asked = asks.withColumn(_QUESTION, F.concat_ws(" ", VIEW, LIMIT, ITEMS))
+    dealt, _ = deal_into_lanes(asked, [_QUESTION])
+    digest = F.unhex(F.sha2(F.concat_ws(" ", _QUESTION, LANE), 256))
+    return dealt.withColumn(_QUESTION, digest).drop(LANE)
 
-def _tenant_scope(tenant_id: Column) -> Column:
-    """A name for one tenant's rows that no tenant id can confuse with the name for all rows."""
-    return F.concat(tenant_id, F.lit("."))
 
+def _hand_out(numbered: DataFrame, asks: DataFrame) -> DataFrame:
+    return hand_out(numbered, asks.drop("tenant_id", DAYS, KEYS))
 
-def _items_json(members: Mapping[str, Column]) -> Column:
-    return object_of(F.transform("_items", lambda item: _pick(item, members)))
+
+def _by_request(answers: DataFrame, *values: Column | str) -> DataFrame:
+    selected = answers.select(REQUEST, ROW_NO, *values)
+    return selected.withColumnsRenamed({REQUEST: "request_id", ROW_NO: "row_no"})
 
 
-def _pick(word: Column, choices: Mapping[str, Column]) -> Column:
-    """The choice that `word` names, or null. Only that choice is evaluated."""
-    if not choices:
-        return F.lit(None).cast("string")
-    cases = (part for name, value in choices.items() for part in (F.lit(name), value))
-    return F.call_function("decode", word, *cases)
+def _items_json(members: Mapping[str, Column]) -> Column:
+    return object_of(F.transform(ITEMS, lambda item: pick(item, members)))

@@ -17,20 +17,23 @@ from lakeferry.functions.columns import Order, column, ordered_list
 from lakeferry.functions.json_forms import array_bytes, array_of
 from lakeferry.operators.groups import (
     GROUP_SIZE,
+    PART,
+    PART_END,
+    PART_START,
     POSITION,
-    Groups,
-    find_hot_keys,
+    Parts,
+    cut_into_parts,
+    label_parts,
     number_rows,
-    per_group,
 )
+from lakeferry.operators.skew import find_skew
 from lakeferry.sources.lake import LakeTable
 
 BATCH_SIZE = 100
 
-_INDEX_PAGE_ROWS = 10_000
-
-# A lane ends in at most one partial batch, so with this many batches per lane they are 90% full.
-_MIN_BATCHES_PER_LANE = 10
+# A lane ends in at most one partial batch, so ten batches per lane are 90% full. The rest is a
+# margin for the error of the tenant's estimated size.
+_MIN_BATCHES_PER_LANE = 20
 
 
 def check_batch_size(size: int) -> None:
@@ -44,21 +47,35 @@ def order_within_tenants(table: LakeTable, order: Order) -> DataFrame:
     return numbered.select(*map(column, table.columns), (F.col(POSITION) + 1).alias("row_no"))
 
 
-def collect_batches(numbered: DataFrame, keys: Sequence[str], item: Column, size: int) -> DataFrame:
-    """From rows with a `POSITION` to `keys`, `batch_no`, `n_rows` and the ordered `items`."""
+def cut_for_batches(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> Parts:
+    """Parts that overlap so far that every batch lies whole within the part in which it starts."""
     check_batch_size(size)
-    position = F.col(POSITION)
-    batch_no = quotient(position, size).alias("batch_no")
+    return cut_into_parts(rows, keys, order, overlap=size - 1)
+
+
+def cut_batches(parts: Parts, size: int, *aggregates: Column) -> DataFrame:
+    """Each group's consecutive batches of `size` rows, of which only the last may be smaller.
+
+    `parts` are whole groups, or come from `cut_for_batches`. Returns the groups' keys, `batch_no`
+    from 0, `n_rows` and the `aggregates` of the batch's rows.
+    """
+    check_batch_size(size)
+    batch_no = f"{POSITION} div {size}"
+    start = f"{batch_no} * {size}"
     return (
-        numbered.select(*map(column, keys), batch_no, position, item.alias("_item"))
-        .groupBy(*map(column, keys), "batch_no")
-        .agg(
-            F.count(F.lit(1)).cast("int").alias("n_rows"),
-            ordered_list("_item", POSITION).alias("items"),
-        )
+        parts.numbered()
+        .where(f"{PART_END} IS NULL OR {start} >= {PART_START} AND {start} < {PART_END}")
+        .groupBy(*map(column, parts.keys), F.expr(batch_no).alias("batch_no"))
+        .agg(F.expr("int(count(*)) AS n_rows"), *aggregates)
+        .drop(PART)
     )
 
 
+def batch_items(item: Column) -> Column:
+    """For `cut_batches`: `items`, the array of the batch's items in order."""
+    return ordered_list(item, POSITION).alias("items")
+
+
 def tenant_batches(
     table: LakeTable, item: Column, size: int = BATCH_SIZE, order: Order = ()
 ) -> DataFrame:
@@ -66,11 +83,8 @@ def tenant_batches(
 
     Rows are taken by `order`, then by record id. Only a tenant's last batch may be smaller.
     """
-
-    def cut(groups: Groups) -> DataFrame:
-        return collect_batches(groups.numbered([*order, table.record_id]), groups.keys, item, size)
-
-    batches = per_group(table.owned_rows(), [table.tenant], cut)
+    parts = cut_for_batches(table.owned_rows(), [table.tenant], [*order, table.record_id], size)
+    batches = cut_batches(parts, size, batch_items(item))
     return batches.select(table.tenant_text(), "batch_no", "n_rows", "items")
 
 
@@ -91,16 +105,8 @@ def payload_sizes(table: LakeTable, size: int = BATCH_SIZE) -> DataFrame:
         column(table.record_id).alias("record_id"),
         F.octet_length(table.row_json()).alias("n_bytes"),
     )
-
-    def measure(groups: Groups) -> DataFrame:
-        n_rows = F.count(F.lit(1))
-        return (
-            groups.numbered(["record_id"])
-            .groupBy("tenant_id", quotient(F.col(POSITION), size).alias("batch_no"))
-            .agg(n_rows.alias("n_rows"), array_bytes(F.sum("n_bytes"), n_rows).alias("n_bytes"))
-        )
-
-    return per_group(lengths, ["tenant_id"], measure)
+    n_bytes = array_bytes(F.sum("n_bytes"), F.count(F.lit(1))).alias("n_bytes")
+    return cut_batches(cut_for_batches(lengths, ["tenant_id"], ["record_id"], size), size, n_bytes)
 
 
 def tenant_record_lists(table: LakeTable) -> DataFrame:
@@ -109,21 +115,18 @@ def tenant_record_lists(table: LakeTable) -> DataFrame:
     Sorting and packing are spread over tasks, but a tenant's finished list is one value and must
     fit in memory. Where it doesn't, `tenant_batches` holds the same list in pages.
     """
-
-    def gather(groups: Groups) -> DataFrame:
-        numbered = groups.numbered([table.record_id])
-        pages = collect_batches(numbered, groups.keys, column(table.record_id), _INDEX_PAGE_ROWS)
-        return pages.groupBy(column(table.tenant)).agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.flatten(ordered_list("items", "batch_no")).alias("record_ids"),
-        )
-
-    lists = per_group(table.owned_rows(), [table.tenant], gather)
-    return lists.select(table.tenant_text(), "n_rows", "record_ids")
+    parts, skew = label_parts(table.owned_rows(), [table.tenant], [table.record_id])
+    ids = F.sort_array(F.collect_list(column(table.record_id))).alias("record_ids")
+    lists = parts.rows.groupBy(*map(column, parts.keys)).agg(ids)
+    if skew.groups:
+        joined = F.flatten(ordered_list("record_ids", PART)).alias("record_ids")
+        lists = lists.groupBy(column(table.tenant)).agg(joined)
+    n_rows = F.size("record_ids").cast("long").alias("n_rows")
+    return lists.select(table.tenant_text(), n_rows, "record_ids")
 
 
 def assign_unordered_batches(table: LakeTable, size: int = BATCH_SIZE) -> DataFrame:
-    """The rows with a `batch_id` and that batch's `n_rows`, in one scan and one shuffle.
+    """The rows with a `batch_id` and that batch's `n_rows`, without counting any tenant first.
 
     Hot tenants are dealt into lanes that fill their batches independently. That gives up the order
     across batches, and a tenant needs no more of them than if each were 90% full.
@@ -131,15 +134,16 @@ def assign_unordered_batches(table: LakeTable, size: int = BATCH_SIZE) -> DataFr
     check_batch_size(size)
     rows = table.owned_rows()
     lane = F.lit(0)
-    if hot := find_hot_keys(rows, [table.tenant]):
-        affordable = min(hot.sizes) // (size * _MIN_BATCHES_PER_LANE)
+    skew = find_skew(rows, [table.tenant])
+    if skew.groups:
+        affordable = min(map(skew.estimated_rows, skew.groups)) // (size * _MIN_BATCHES_PER_LANE)
         n_lanes = max(1, min(affordable, 4 * tuning.shuffle_partitions(rows.sparkSession)))
         # The input partition spreads copies of one record, and is the same after a task retry.
         dealt = F.pmod(F.hash(column(table.record_id), F.spark_partition_id()), n_lanes)
-        lane = F.when(hot.selects, dealt).otherwise(0)
-    lanes = Groups(rows.withColumn("_lane", lane), [table.tenant, "_lane"])
+        lane = F.when(skew.is_hot, dealt).otherwise(0)
+    lanes = Parts(rows.withColumn("_lane", lane), [table.tenant, "_lane"], [table.record_id])
     batch_no = quotient(F.col(POSITION), size)
-    return lanes.numbered([table.record_id]).select(
+    return lanes.numbered().select(
         *map(column, table.columns),
         F.concat_ws("/", table.tenant_text(), "_lane", batch_no).alias("batch_id"),
         F.least(F.col(GROUP_SIZE) - batch_no * size, F.lit(size)).cast("int").alias("n_rows"),

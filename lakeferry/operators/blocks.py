@@ -6,41 +6,47 @@ be cut from that block alone, in whichever task has it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import column, ordered_list
-from lakeferry.operators.groups import GROUP_SIZE, POSITION
+from lakeferry.operators.groups import GROUP_SIZE, PART_END, PART_START, POSITION, Parts
 
 BLOCK_START = "_block_start"
 BLOCK_SIZE = "_block_size"
 BLOCK_ITEMS = "_block_items"
 
 
-def overlapping_blocks(
-    numbered: DataFrame, keys: Sequence[str], item: Column, block_rows: int, overlap: int
-) -> DataFrame:
-    """One row per block of `block_rows` consecutive rows of a group.
+def overlapping_blocks(parts: Parts, item: Column, block_rows: int, overlap: int) -> DataFrame:
+    """One row per block of `block_rows` consecutive rows, from parts with at least this `overlap`.
 
-    A group's last block takes the remainder too, so it has fewer than twice `block_rows`. Returns
-    `keys`, `GROUP_SIZE`, the block's first position, its size and its items. Unless a block is its
-    whole group, the items go on for `overlap` more rows, from the group's end back to its start.
+    A part's last block takes the remainder too, so it has fewer than twice `block_rows`. Returns
+    the parts' keys, `GROUP_SIZE`, the block's first position, its size and its items. Unless a
+    block is its whole group, the items go on for `overlap` more rows. If the parts form a ring,
+    they also go on from the group's end back to its start.
     """
     if overlap > block_rows:
         raise ValueError(f"An overlap of {overlap} does not fit blocks of {block_rows} rows.")
-    last_start = f"greatest({GROUP_SIZE} div {block_rows} - 1, 0) * {block_rows}"
-    own = f"least({POSITION} div {block_rows} * {block_rows}, {last_start})"
-    previous = f"if({own} = 0, {last_start}, {own} - {block_rows})"
-    is_shared = f"{last_start} > 0 AND {POSITION} - {own} < {overlap}"
-    starts = f"if({is_shared}, array({own}, {previous}), array({own}))"
-    size = f"if({BLOCK_START} = {last_start}, {GROUP_SIZE} - {BLOCK_START}, {block_rows})"
+    end = f"coalesce({PART_END}, {GROUP_SIZE})"
+    last = f"{PART_START} + greatest(({end} - {PART_START}) div {block_rows} - 1, 0) * {block_rows}"
+    own = f"least({POSITION} - ({POSITION} - {PART_START}) % {block_rows}, _last)"
+    # The first rows of a whole group close its ring. A cut part's predecessor has its own copies.
+    previous = (
+        f"CASE WHEN {POSITION} - _own >= {overlap} THEN NULL "
+        f"WHEN _own > {PART_START} THEN _own - {block_rows} "
+        f"WHEN {PART_END} IS NULL AND _last > 0 THEN _last END"
+    )
+    starts = "if(_previous IS NULL, array(_own), array(_own, _previous))"
+    size = f"if({BLOCK_START} = _last, {end} - _last, {block_rows})"
+    offset = f"{POSITION} - {BLOCK_START} + if({POSITION} < {BLOCK_START}, {GROUP_SIZE}, 0)"
     return (
-        numbered.select(*map(column, keys), POSITION, GROUP_SIZE, item.alias("_item"))
+        parts.numbered()
+        .where(f"{PART_START} < {end} AND {POSITION} < {end} + {overlap}")
+        .withColumns({"_item": item, "_last": F.expr(last)})
+        .withColumn("_own", F.expr(own))
+        .withColumn("_previous", F.expr(previous))
         .withColumn(BLOCK_START, F.explode(F.expr(starts)))
-        .withColumn("_offset", F.expr(f"pmod({POSITION} - {BLOCK_START}, {GROUP_SIZE})"))
-        .groupBy(*map(column, keys), GROUP_SIZE, BLOCK_START)
+        .withColumns({BLOCK_SIZE: F.expr(size), "_offset": F.expr(offset)})
+        .groupBy(*map(column, parts.keys), GROUP_SIZE, BLOCK_START, BLOCK_SIZE)
         .agg(ordered_list("_item", "_offset").alias(BLOCK_ITEMS))
-        .withColumn(BLOCK_SIZE, F.expr(size))
     )

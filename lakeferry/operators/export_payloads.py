@@ -2,8 +2,10 @@
 
 A tenant with n rows and k lookups is sent its row list k times over, cut into batches. Joining
 lookups with rows would sort, shuffle and encode all k * n of them. Here the lookups are only
-counted, and each row is sorted and encoded once. The rows are then read as a ring: batch b is the
-slice that starts at b * size modulo n. The k-fold volume arises in the last stage, unshuffled.
+counted, and the rows are read as a ring, one lap per lookup: batch b is the slice that starts at
+b * size modulo n. The k-fold volume so arises after the only shuffle.
+
+A tenant with many lookups is copied to several lanes, which share its laps among them.
 """
 
 from __future__ import annotations
@@ -14,54 +16,67 @@ from pyspark.sql import functions as F
 from lakeferry import tuning
 from lakeferry.functions.columns import column
 from lakeferry.functions.json_forms import array_of
+from lakeferry.operators import joins
 from lakeferry.operators.batching import BATCH_SIZE, check_batch_size
 from lakeferry.operators.blocks import BLOCK_ITEMS, BLOCK_SIZE, BLOCK_START, overlapping_blocks
 from lakeferry.operators.filters import narrow_to_tenants
-from lakeferry.operators.groups import GROUP_SIZE, Groups, per_group
+from lakeferry.operators.groups import GROUP_SIZE, Parts, cut_into_parts
+from lakeferry.operators.joins import LANE, LANES
 from lakeferry.sources.lake import LakeTable
+from lakeferry.storage import reusable
 
 _BATCHES_PER_BLOCK = 5
-_BATCHES_PER_STINT = 20
-_STINTS_PER_TASK = 16
 
 
-def export_payloads(lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE) -> DataFrame:
+def ring_parts(table: LakeTable, size: int = BATCH_SIZE) -> Parts:
+    """The table's tenants, cut for `export_payloads`. This does not depend on any lookup."""
+    check_batch_size(size)
+    rows = table.owned_rows()
+    return cut_into_parts(rows, [table.tenant], [table.record_id], overlap=size - 1, ring=True)
+
+
+def export_payloads(
+    lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE, parts: Parts | None = None
+) -> DataFrame:
     """One row per batch: `tenant_id`, `batch_no` from 0, `n_rows`, `record_ids` and `payload`.
 
     Each lookup's rows are in order of record id. A batch may span lookups but never tenants, and
     only a tenant's last batch may have fewer than `size` rows.
+
+    A service passes the `ring_parts` of its snapshot, and so cuts it only once.
     """
-    check_batch_size(size)
-    laps = table.keyed(lookups.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("_laps")))
+    named = table.keyed(lookups.select("tenant_id"))
+    if parts is None:
+        parts = ring_parts(narrow_to_tenants(table, lookups), size)
+    else:
+        parts = parts.with_rows(joins.push_keys(parts.rows, named, table.tenant))
+    lanes = _with_laps(parts, named, table.tenant)
     item = F.struct(column(table.record_id).alias("id"), table.row_json().alias("json"))
-
-    def pack(groups: Groups) -> DataFrame:
-        numbered = groups.join_summary(laps).numbered([table.record_id])
-        keys = [table.tenant, "_laps"]
-        return overlapping_blocks(numbered, keys, item, size * _BATCHES_PER_BLOCK, size - 1)
-
-    blocks = per_group(narrow_to_tenants(table, lookups).owned_rows(), [table.tenant], pack)
-    stints = _spread_laps(blocks, table.tenant, size)
-    return _cut_batches(stints, size).select(
+    blocks = overlapping_blocks(lanes, item, size * _BATCHES_PER_BLOCK, size - 1)
+    return _cut_batches(blocks, size).select(
         table.tenant_text(), "batch_no", "n_rows", "record_ids", "payload"
     )
 
 
-def _spread_laps(blocks: DataFrame, tenant: str, size: int) -> DataFrame:
-    """Deal each block's laps into stints of similar output, and these evenly over the tasks."""
-    n_tasks = tuning.task_count(blocks)
-    # Every stint costs a copy of the block, so there are no more than it takes to even the tasks.
-    longest = f"_laps div {n_tasks * _STINTS_PER_TASK}"
-    per_stint = f"greatest({size * _BATCHES_PER_STINT} div {BLOCK_SIZE}, {longest}, 1)"
-    return (
-        blocks.withColumn("_first_lap", F.expr(f"explode(sequence(0L, _laps - 1, {per_stint}))"))
-        .withColumn("_last_lap", F.expr(f"least(_first_lap + {per_stint}, _laps) - 1"))
-        .repartition(n_tasks, column(tenant), BLOCK_START, "_first_lap")
-    )
+def _with_laps(parts: Parts, lookups: DataFrame, tenant: str) -> Parts:
+    """The parts of the tenants that are looked up, in lanes, with their number of `_laps`."""
+    counts = reusable(joins.count_requests(lookups, [tenant]), "laps")
+    busy = joins.busy_keys(counts, [tenant], tuning.LOOKUPS_PER_LANE.get(lookups.sparkSession))
+    laps = joins.in_every_lane(counts.withColumnRenamed(joins.N_REQUESTS, "_laps"), busy, [tenant])
+    lane = [*parts.keys, LANE]
+    if tuning.fits_broadcast(counts):
+        rows = parts.rows.join(F.broadcast(laps), tenant)
+    else:
+        # Joined lane by lane, the rows already lie where the next step wants them.
+        rows = joins.in_every_lane(parts.rows, busy, [tenant]).drop(LANES)
+        rows = rows.join(parts.for_each_part(laps), lane)
+    # Spark would merge these partitions by their size, which says little about their output.
+    rows = rows.repartition(tuning.task_count(rows), *map(column, lane))
+    return parts.with_rows(rows, LANE, LANES, "_laps")
 
 
-def _cut_batches(stints: DataFrame, size: int) -> DataFrame:
-    """Cut out every batch that starts within a block on one of the stint's laps."""
+def _cut_batches(blocks: DataFrame, size: int) -> DataFrame:
+    """Cut out every batch that starts within a block on one of its lane's laps."""
     # A block that is a whole tenant has no overlap yet. It follows itself as often as it takes.
     needed = f"1 + ceil({size - 1} / {GROUP_SIZE})"
     repeats = f"int(if({BLOCK_SIZE} = {GROUP_SIZE}, least({needed}, _laps), 1))"
@@ -69,14 +84,15 @@ def _cut_batches(stints: DataFrame, size: int) -> DataFrame:
         "_ids": F.expr(f"flatten(array_repeat({BLOCK_ITEMS}.id, {repeats}))"),
         "_objects": F.expr(f"flatten(array_repeat({BLOCK_ITEMS}.json, {repeats}))"),
     }
+    own_laps = f"sequence(_laps * {LANE} div {LANES}, _laps * ({LANE} + 1) div {LANES} - 1)"
     start = f"(_lap * {GROUP_SIZE} + {BLOCK_START})"
     first, last = f"({start} + {size - 1}) div {size}", f"({start} + {BLOCK_SIZE} - 1) div {size}"
     batch_numbers = f"if({first} <= {last}, sequence({first}, {last}), NULL)"
     n_rows = f"int(least({GROUP_SIZE} * _laps - batch_no * {size}, {size}))"
     offset = f"int(batch_no * {size} - {start} + 1)"
     return (
-        stints.withColumns(ring)
-        .withColumn("_lap", F.explode(F.sequence("_first_lap", "_last_lap")))
+        blocks.withColumns(ring)
+        .withColumn("_lap", F.explode(F.expr(own_laps)))
         .withColumn("batch_no", F.explode(F.expr(batch_numbers)))
         .withColumns({"n_rows": F.expr(n_rows), "_offset": F.expr(offset)})
         .withColumn("record_ids", F.slice("_ids", "_offset", "n_rows"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import time_literal
 from lakeferry.functions.columns import column
-from lakeferry.operators.joins import narrow
+from lakeferry.operators.joins import push_keys
 from lakeferry.sources.lake import LakeTable, TableError
 
 
@@ -43,4 +43,4 @@ def project(table: LakeTable, items: Sequence[str | Column]) -> DataFrame:
 def narrow_to_tenants(table: LakeTable, requests: DataFrame) -> LakeTable:
     """The table with at least the rows of every `tenant_id` in `requests`."""
     named = table.keyed(requests.select("tenant_id"))
-    return table.with_rows(narrow(table.rows, named, table.tenant))
+    return table.with_rows(push_keys(table.rows, named, table.tenant))

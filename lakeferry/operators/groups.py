@@ -1,218 +1,242 @@
 """Ordered work within groups, however large a group is.
 
-A window partitioned by tenant sorts a whole tenant in one task. `per_group` therefore separates
-the few *hot* groups, each with more than one shuffle partition's share of the rows, from the rest:
+A window partitioned by tenant sorts a whole tenant in one task. So the few hot groups are cut into
+*parts*, which are consecutive in their sort order, and the window is partitioned by part. An
+ordinary group is a single part. Each part is told what the parts before it hold, which a pass over
+just the key and sort columns finds out. The rows themselves are read once and shuffled once.
 
-* Ordinary groups get a plain window, and whatever follows can reuse its partitioning.
-* Hot groups are cut into ranges of their sort order. Each range is sorted in a task of its own and
-  is told what the ranges before it hold, through a table of one row per range.
-
-Both give exactly the same results. Where the ranges are cut affects only the balance of the tasks.
+Because of those passes, `rows` must be deterministic, and should be cheap to compute.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import count, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeferry import tuning
-from lakeferry.functions.columns import Order, column, sort_keys, sort_orders
-from lakeferry.operators.ranges import RANGE, assign_ranges
+from lakeferry.functions.columns import Order, column, constant, evaluated_once, sort_orders
+from lakeferry.operators.skew import Range, Skew, find_skew
 from lakeferry.storage import materialize
 
 POSITION = "_position"
 GROUP_SIZE = "_group_size"
+PART = "_part"
+PART_START = "_part_start"
+PART_END = "_part_end"
 RUNNING = "_running"
 TOTAL = "_total"
 
-# The default of spark.sql.optimizer.windowGroupLimitThreshold.
-SHORT_LIMIT = 1_000
-
-_PART = "_part"
+_RANGE = "_range"
+_LAP = "_ring_lap"
+_SERIAL = "_serial"
 _BEFORE = "_before"
-_RANGES_PER_TASK = 4
-_MAX_RANGES = 20_000
 
+_PARTS_BY_GROUP = "map<string, array<int>>"
+_HOMES_BY_RANGE = f"array<array<struct<{PART}: int, {_LAP}: int>>>"
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hot groups of some rows. There are always fewer than there are shuffle partitions.
 
-    Attributes:
-        selects: True for their rows, and for any other row with the same key columns and values.
-        sizes: Their row counts.
-    """
+class _Span(NamedTuple):
+    """The positions of a part in its group. Part 0 stands for every group that is not cut."""
 
-    selects: Column
-    sizes: list[int]
+    start: int = 0
+    end: int | None = None
+    group_size: int | None = None
 
 
 @dataclass(frozen=True)
-class Groups:
-    """Rows grouped by `keys`, where every group fits one task."""
+class Parts:
+    """Rows in parts that each fit one task. `keys` name a part, which is sorted by `order`.
+
+    Built directly, every group is one part. `cut_into_parts` also cuts the hot ones.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    order: Order
 
-    def regroup(self, rows: DataFrame, keys: Sequence[str]) -> Groups:
-        """Groups of `rows`, which were derived from these groups and may be as large."""
-        return type(self)(rows, keys)
-
-    def join_summary(self, summary: DataFrame) -> Groups:
-        """The groups that have a row in `summary`, with its columns. It has one row per key."""
-        return Groups(self.join(summary), self.keys)
-
-    def join(self, other: DataFrame) -> DataFrame:
-        """The rows joined with `other`, which has a few rows per key."""
-        return self.rows.join(other, list(self.keys))
+    def numbered(self, limit: Column | None = None) -> DataFrame:
+        """The rows with their `POSITION` in the group, from 0, and its `GROUP_SIZE`.
 
-    def numbered(self, order: Order, limit: Column | None = None) -> DataFrame:
-        """The rows with `POSITION`, from 0 within the group, and `GROUP_SIZE`.
-
-        `limit` keeps only that many rows of each group. It must be constant within a group.
+        `PART_START` and `PART_END` tell which positions are the part's own. `PART_END` is null if
+        the part is a whole group. `limit` keeps only that many rows of each group, and must be
+        constant within a group.
         """
-        window = _window(self.keys, order)
-        rows = self.rows.withColumns(
+        start, end, group_size = self._span()
+        window = _window(self.keys, self.order)
+        rows = self.rows if limit is None else self.rows.where(start < limit)
+        rows = rows.withColumns(
             {
-                POSITION: F.row_number().over(window).cast("long") - 1,
-                GROUP_SIZE: F.count(F.lit(1)).over(_whole(window)),
+                POSITION: start + F.row_number().over(window) - 1,
+                GROUP_SIZE: F.coalesce(group_size, F.count(F.lit(1)).over(_whole(window))),
             }
-        )
+        ).withColumns({PART_START: start, PART_END: end})
         return rows if limit is None else rows.where(F.col(POSITION) < limit)
 
-    def running_sum(self, order: Order, value: Column) -> DataFrame:
-        """The rows with the sum of a non-null `value` so far, `RUNNING`, and in all, `TOTAL`."""
-        window = _window(self.keys, order)
-        return self.rows.withColumns(
-            {RUNNING: F.sum(value).over(_so_far(window)), TOTAL: F.sum(value).over(_whole(window))}
-        )
-
-    def running_min(self, order: Order, value: Column) -> DataFrame:
-        """The rows with the least non-null `value` so far, `RUNNING`."""
-        return self.rows.withColumn(RUNNING, F.min(value).over(_so_far(_window(self.keys, order))))
+    def for_each_part(self, summary: DataFrame) -> DataFrame:
+        """A table by group with a copy of each row for every part, so that it joins on `keys`."""
+        return summary
 
+    def with_rows(self, rows: DataFrame, *more_keys: str) -> Parts:
+        """The same parts with more columns, and with a whole copy for each of `more_keys`."""
+        return replace(self, rows=rows, keys=[*self.keys, *more_keys])
 
-@dataclass(frozen=True)
-class HotGroups(Groups):
-    """Groups that may be too large for one task. `found` is unknown once they are regrouped."""
-
-    found: HotKeys | None = None
-
-    def join_summary(self, summary: DataFrame) -> Groups:
-        if self.found:
-            summary = F.broadcast(summary.where(self.found.selects))
-        return HotGroups(self.rows.join(summary, list(self.keys)), self.keys, self.found)
-
-    def join(self, other: DataFrame) -> DataFrame:
-        if self.found:
-            # Once stored, its true size is known, and Spark broadcasts it only if that is small.
-            other = materialize(other.where(self.found.selects), "hot-partners")
-        return self.rows.join(other, list(self.keys))
-
-    def numbered(self, order: Order, limit: Column | None = None) -> DataFrame:
-        rows, window = self._in_parts(order, F.lit(1), F.sum)
-        before = F.coalesce(_BEFORE, F.lit(0))
-        if limit is not None:
-            # Parts that start beyond the limit are dropped before they are shuffled.
-            rows = rows.where(before < limit)
-        rows = rows.withColumn(POSITION, before + F.row_number().over(window) - 1)
-        rows = rows.withColumnRenamed(TOTAL, GROUP_SIZE).drop(RANGE, _PART, _BEFORE)
-        return rows if limit is None else rows.where(F.col(POSITION) < limit)
-
-    def running_sum(self, order: Order, value: Column) -> DataFrame:
-        rows, window = self._in_parts(order, value, F.sum)
-        running = F.coalesce(_BEFORE, F.lit(0)) + F.sum(value).over(_so_far(window))
-        return rows.withColumn(RUNNING, running).drop(RANGE, _PART, _BEFORE)
+    def _span(self) -> list[Column]:
+        return [F.lit(value).cast("long") for value in _Span()]
 
-    def running_min(self, order: Order, value: Column) -> DataFrame:
-        rows, window = self._in_parts(order, value, F.min)
-        running = F.least(F.col(_BEFORE), F.min(value).over(_so_far(window)))
-        return rows.withColumn(RUNNING, running).drop(RANGE, _PART, _BEFORE, TOTAL)
 
-    def _in_parts(
-        self, order: Order, value: Column, fold: Callable[[Column], Column]
-    ) -> tuple[DataFrame, WindowSpec]:
-        """Cut the groups into parts, one for each range that a group reaches into.
-
-        Returns the rows, with `fold(value)` over their group's earlier parts and over all its
-        parts, and the window over one part.
-        """
-        spark = self.rows.sparkSession
-        n_rows = sum(self.found.sizes) if self.found else self.rows.count()
-        worthwhile = n_rows / max(1, tuning.HOT_GROUP_MIN_ROWS.get(spark))
-        n_tasks = min(tuning.shuffle_partitions(spark), worthwhile)
-        n_ranges = min(math.ceil(n_tasks * _RANGES_PER_TASK), _MAX_RANGES)
-        rows = assign_ranges(self.rows, sort_keys([*self.keys, *order]), n_rows, n_ranges)
-        group = F.struct(*map(column, self.keys)).alias("group")
-        rows = rows.withColumn(_PART, F.struct(group, RANGE))
-
-        across = Window.partitionBy(f"{_PART}.group").orderBy(f"{_PART}.{RANGE}")
-        earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-        parts = (
-            rows.groupBy(_PART)
-            .agg(fold(value).alias("_value"))
-            .select(
-                _PART,
-                fold(F.col("_value")).over(earlier).alias(_BEFORE),
-                fold(F.col("_value")).over(_whole(across)).alias(TOTAL),
-            )
-        )
-        # There are no more parts than ranges and groups together. After regrouping the groups are
-        # uncounted, so Spark decides on the broadcast by the stored size.
-        parts = F.broadcast(parts) if self.found else materialize(parts, "parts")
-        return rows.join(parts, _PART), _window([RANGE, _PART], order)
-
-
-def per_group(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[Groups], DataFrame]
-) -> DataFrame:
-    """Apply `work` to the ordinary and to the hot groups of `rows`, and unite the results.
-
-    Hot groups are read several times, mostly by their key and order columns alone. So `rows` must
-    be deterministic, and should be a table scan or otherwise cheap to compute.
+@dataclass(frozen=True)
+class _CutParts(Parts):
+    skew: Skew
+    ranges: Sequence[Range]
+    spans: Sequence[_Span]
+
+    def for_each_part(self, summary: DataFrame) -> DataFrame:
+        parts = defaultdict(lambda: {0})
+        for hot_range in self.ranges:
+            parts[self.skew.groups[hot_range.group].fingerprint].add(hot_range.part)
+        by_group = constant({key: sorted(own) for key, own in parts.items()}, _PARTS_BY_GROUP)
+        own = F.when(self.skew.is_hot, by_group[self.skew.fingerprint.cast("string")])
+        return summary.withColumn(PART, F.explode(own.otherwise(F.lit([0]))))
+
+    def _span(self) -> list[Column]:
+        return [F.get(constant(values, "array<long>"), PART) for values in zip(*self.spans)]
+
+
+def cut_into_parts(
+    rows: DataFrame, keys: Sequence[str], order: Order, overlap: int = 0, ring: bool = False
+) -> Parts:
+    """The groups of `rows` as parts.
+
+    With an `overlap`, each part of a hot group also gets at least that many of the rows after it,
+    as far as there are any. In a `ring`, a group's first rows come again after its last.
+    """
+    rows, skew = _find_cuts(rows, keys, order)
+    if not skew.groups:
+        return Parts(rows, keys, order)
+    ranges = skew.ranges(head_rows=overlap)
+    located = rows.withColumn(_RANGE, F.coalesce(skew.locate(ranges), F.lit(len(ranges))))
+    counts = located.where(skew.is_hot).groupBy(_RANGE).count().collect()
+    sizes = defaultdict(int, counts)
+
+    homes = [[{PART: part, _LAP: 0}] for part in [*(own.part for own in ranges), 0]]
+    for index, part, lap in _overlaps(ranges, sizes, overlap, ring):
+        homes[index].append({PART: part, _LAP: lap})
+    placed = located.select("*", F.inline(F.get(constant(homes, _HOMES_BY_RANGE), _RANGE)))
+    order = [_LAP, *skew.order] if ring else skew.order
+    return _CutParts(placed, [*keys, PART], order, skew, ranges, _spans(ranges, sizes))
+
+
+def label_parts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[Parts, Skew]:
+    """Cut like `cut_into_parts`, but count nothing: positions start anew in every part.
+
+    `PART` rises along a hot group, and exists only if there is one.
     """
-    found = find_hot_keys(rows, keys)
-    if not found:
-        return work(Groups(rows, keys))
-    ordinary = Groups(rows.where(~found.selects), keys)
-    hot = HotGroups(rows.where(found.selects), keys, found)
-    return work(ordinary).unionByName(work(hot))
+    rows, skew = _find_cuts(rows, keys, order)
+    if not skew.groups:
+        return Parts(rows, keys, order), skew
+    ranges = skew.ranges()
+    part = evaluated_once(F.coalesce(F.col(_RANGE) + 1, F.lit(0)))
+    labeled = rows.withColumn(_RANGE, skew.locate(ranges)).withColumn(PART, part)
+    return Parts(labeled.drop(_RANGE), [*keys, PART], skew.order), skew
 
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: Column | None = None
 ) -> DataFrame:
-    """`Groups.numbered` for groups of any size."""
-    return per_group(rows, keys, lambda groups: groups.numbered(order, limit))
+    """The rows with `POSITION` and `GROUP_SIZE`, as in `Parts.numbered`."""
+    numbered = cut_into_parts(rows, keys, order).numbered(limit)
+    return numbered.select(*map(column, rows.columns), POSITION, GROUP_SIZE)
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
-    """Each group's first rows with their `POSITION`, for a `limit` of at most `SHORT_LIMIT`.
+def running_sum(parts: Parts, value: Column) -> DataFrame:
+    """The rows with their group's sum of a non-null `value` so far, `RUNNING`, and in all, `TOTAL`.
 
-    Spark applies so short a limit to every input partition before the shuffle. A hot group then
-    needs no care, and `rows` is read only once.
+    `parts` comes from `label_parts`.
     """
-    ranked = rows.withColumn(POSITION, F.row_number().over(_window(keys, order)))
-    return ranked.where(f"{POSITION} <= {limit}").withColumn(POSITION, F.expr(f"{POSITION} - 1L"))
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count the groups, at once and from the key columns alone, unless `rows` is small."""
-    if tuning.is_small(rows):
-        return None
-    spark = rows.sparkSession
-    # A fingerprint stands for keys of any number and type, nulls included. A collision only makes
-    # an ordinary group take the way of the hot ones.
-    fingerprint = F.xxhash64(*map(column, keys))
-    sizes = rows.groupBy(fingerprint).count()
-    fair_share = sizes.agg(F.sum("count") / tuning.shuffle_partitions(spark)).scalar()
-    threshold = F.greatest(fair_share, F.lit(tuning.HOT_GROUP_MIN_ROWS.get(spark)))
-    hot = dict(sizes.where(F.col("count") > threshold).collect())
-    return HotKeys(fingerprint.isin(list(hot)), list(hot.values())) if hot else None
+    window = _window(parts.keys, parts.order)
+    return _with_other_parts(parts, value, F.sum).withColumns(
+        {
+            RUNNING: F.coalesce(_BEFORE, F.lit(0)) + F.sum(value).over(_so_far(window)),
+            TOTAL: F.coalesce(TOTAL, F.sum(value).over(_whole(window))),
+        }
+    )
+
+
+def running_min(parts: Parts, value: Column) -> DataFrame:
+    """The rows with their group's least non-null `value` so far, `RUNNING`.
+
+    `parts` comes from `label_parts`.
+    """
+    own = F.min(value).over(_so_far(_window(parts.keys, parts.order)))
+    return _with_other_parts(parts, value, F.min).withColumn(RUNNING, F.least(F.col(_BEFORE), own))
+
+
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, Skew]:
+    skew = find_skew(rows, keys, order)
+    if tied := skew.groups_with_long_ties():
+        # Only a stored serial number tells copies apart in the same way in every plan.
+        is_tied = skew.selects(tied)
+        serial = F.monotonically_increasing_id()
+        stored = materialize(rows.where(is_tied).withColumn(_SERIAL, serial), "ties")
+        rows = rows.where(~is_tied).unionByName(stored, allowMissingColumns=True)
+        skew = find_skew(rows, keys, [*order, _SERIAL])
+    return rows, skew
+
+
+def _by_group(ranges: Sequence[Range]) -> Iterator[list[int]]:
+    for _, indexes in groupby(range(len(ranges)), lambda index: ranges[index].group):
+        yield list(indexes)
+
+
+def _spans(ranges: Sequence[Range], sizes: Mapping[int, int]) -> list[_Span]:
+    """The span of every part, by its number."""
+    spans = [_Span()]
+    for indexes in _by_group(ranges):
+        start, group_size = 0, sum(sizes[index] for index in indexes)
+        for _, own in groupby(indexes, lambda index: ranges[index].part):
+            spans.append(_Span(start, start + sum(sizes[index] for index in own), group_size))
+            start = spans[-1].end
+    return spans
+
+
+def _overlaps(
+    ranges: Sequence[Range], sizes: Mapping[int, int], overlap: int, ring: bool
+) -> Iterator[tuple[int, int, int]]:
+    """Each range that a part needs beyond its own, with that part and the lap around the ring."""
+    for indexes in _by_group(ranges):
+        ends = {ranges[index].part: place + 1 for place, index in enumerate(indexes)}
+        for part, end in ends.items():
+            missing = overlap
+            for lap, place in (divmod(step, len(indexes)) for step in count(end)):
+                if missing <= 0 or lap > (overlap if ring else 0):
+                    break
+                missing -= sizes[indexes[place]]
+                yield indexes[place], part, lap
+
+
+def _with_other_parts(parts: Parts, value: Column, fold: Callable[[Column], Column]) -> DataFrame:
+    """Add `fold(value)` over a hot group's earlier parts, `_BEFORE`, and over all, `TOTAL`."""
+    if PART not in parts.keys:
+        return parts.rows.withColumns({_BEFORE: F.lit(None), TOTAL: F.lit(None)})
+    across = _window([key for key in parts.keys if key != PART], [PART])
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    figures = (
+        parts.rows.where(F.col(PART) > 0)
+        .groupBy(*map(column, parts.keys))
+        .agg(fold(value).alias("_value"))
+        .select(
+            PART,
+            fold(F.col("_value")).over(earlier).alias(_BEFORE),
+            fold(F.col("_value")).over(_whole(across)).alias(TOTAL),
+        )
+    )
+    # One row per part, and the size of the sample bounds the number of parts.
+    return parts.rows.join(F.broadcast(figures), PART, "left")
 
 
 def _window(keys: Sequence[str], order: Order) -> WindowSpec:

@@ -26,7 +26,7 @@ def lookup_join(lookups: DataFrame, table: LakeTable) -> DataFrame:
     lookups = reusable(lookups, "lookups")
     rows = narrow_to_tenants(table, lookups).rows
     own = [name for name in lookups.columns if name != "tenant_id"]
-    joined = fan_out(rows, table.keyed(lookups), [table.tenant])
+    joined = fan_out(rows, table.keyed(lookups), [table.tenant], table.record_id)
     return joined.select(*map(column, own + table.columns))
 
 

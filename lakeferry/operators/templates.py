@@ -21,6 +21,7 @@ from lakeferry.operators.groups import POSITION, number_rows
 from lakeferry.operators.joins import join_summary
 from lakeferry.operators.views import LIMIT, TIERS, VIEW, limit_or_all
 from lakeferry.sources.lake import LakeTable
+from lakeferry.storage import reusable
 
 TEMPLATE = ("statement", "items", "condition", "keys")
 RESULT_SCHEMA = f"{VIEW} string, {TIERS} array<long>, {POSITION} long, row_json string"
@@ -57,6 +58,14 @@ def assign_templates(requests: DataFrame, table: LakeTable) -> DataFrame:
     )
 
 
+def mark_repeats(asks: DataFrame) -> DataFrame:
+    """Add `same_as`: the least request with the same whole statement, if that is another one."""
+    whole = asks.where("statement IS NOT NULL")
+    firsts = whole.groupBy(VIEW).agg(F.min("request_id").alias("same_as"))
+    marked = join_summary(asks, firsts, [VIEW], "left")
+    return marked.withColumn("same_as", F.nullif("same_as", "request_id"))
+
+
 def evaluate(template: Row, views: DataFrame, table: LakeTable, now: datetime) -> DataFrame:
     """The rows of a template's `views`, in `RESULT_SCHEMA`. Positions rise, but may leave gaps."""
     statements = _Statements(table, now)
@@ -85,7 +94,8 @@ def close_gaps(results: DataFrame) -> DataFrame:
         .select(VIEW, "_origin", (column("_origin") - before).alias("_gap"))
         .where("_gap > 0")
     )
-    joined = placed.join(gaps, [VIEW, "_origin"], "left")
+    # Stored, the gaps show Spark how few they are, which spares the results a shuffle.
+    joined = placed.join(reusable(gaps, "gaps"), [VIEW, "_origin"], "left")
     return joined.selectExpr(VIEW, TIERS, f"{POSITION} - nvl(_gap, 0) AS {POSITION}", "row_json")
 
 

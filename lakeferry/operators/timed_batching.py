@@ -19,7 +19,7 @@ from lakeferry.functions.columns import column
 from lakeferry.operators.batching import BATCH_SIZE, check_batch_size
 from lakeferry.operators.blocks import BLOCK_ITEMS, BLOCK_SIZE, BLOCK_START, overlapping_blocks
 from lakeferry.operators.flush_rule import FlushRule, chain_blocks
-from lakeferry.operators.groups import GROUP_SIZE, Groups, per_group
+from lakeferry.operators.groups import GROUP_SIZE, cut_into_parts
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
@@ -78,16 +78,13 @@ def _arrival_blocks(table: LakeTable, block_rows: int, overlap: int) -> DataFram
         epoch_micros(table.rows, table.loaded_at).alias("time"),
         column(table.record_id).alias("id"),
     )
-
-    def pack(groups: Groups) -> DataFrame:
-        numbered = groups.numbered(["time", "id"])
-        item = F.struct("time", "id")
-        return overlapping_blocks(numbered, groups.keys, item, block_rows, overlap)
+    parts = cut_into_parts(arrivals, ["tenant_id"], ["time", "id"], overlap)
+    blocks = overlapping_blocks(parts, F.struct("time", "id"), block_rows, overlap)
 
     # The last block's overlap comes from the tenant's start and is of no use here.
     rows_left = F.col(GROUP_SIZE) - F.col(BLOCK_START)
     items = F.slice(BLOCK_ITEMS, 1, F.least(F.size(BLOCK_ITEMS), rows_left).cast("int"))
-    return per_group(arrivals, ["tenant_id"], pack).select(
+    return blocks.select(
         "tenant_id",
         F.col(BLOCK_START).alias("start"),
         F.col(BLOCK_SIZE).alias("size"),

@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import MICROS_PER_SECOND, epoch_micros, micros_between
-from lakeferry.functions.columns import SortKey
-from lakeferry.operators.batching import BATCH_SIZE, as_payloads, collect_batches
-from lakeferry.operators.groups import RUNNING, TOTAL, Groups, per_group
+from lakeferry.functions.columns import SortKey, column
+from lakeferry.operators.batching import (
+    BATCH_SIZE,
+    as_payloads,
+    batch_items,
+    cut_batches,
+    cut_for_batches,
+)
+from lakeferry.operators.groups import RUNNING, TOTAL, Parts, label_parts, running_min, running_sum
 from lakeferry.operators.lookup import tenant_sizes, with_row_counts
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import reusable
+from lakeferry.storage import materialize, reusable
 
 
 def coverage_at_arrival(lookups: DataFrame, table: LakeTable) -> DataFrame:
@@ -28,10 +34,9 @@ def coverage_at_arrival(lookups: DataFrame, table: LakeTable) -> DataFrame:
     )
     timeline = landings.unionByName(_arrivals(lookups), allowMissingColumns=True)
     is_row = F.col("_request").isNull()
-
-    def sweep(groups: Groups) -> DataFrame:
-        # A null sorts first, so a row is seen by the lookups of its own microsecond.
-        return groups.running_sum(["_time", "_request"], is_row.cast("int")).where(~is_row)
+    # A null sorts first, so a row is seen by the lookups of its own microsecond.
+    parts, _ = label_parts(timeline, ["tenant_id"], ["_time", "_request"])
+    swept = running_sum(parts, is_row.cast("int")).where(~is_row)
 
     seen, missed = F.col(RUNNING), F.col(TOTAL) - F.col(RUNNING)
     coverage = (
@@ -40,7 +45,7 @@ def coverage_at_arrival(lookups: DataFrame, table: LakeTable) -> DataFrame:
         .when(missed == 0, "complete")
         .otherwise("partial")
     )
-    return per_group(timeline, ["tenant_id"], sweep).select(
+    return swept.select(
         F.col("_request").alias("request_id"),
         "tenant_id",
         seen.alias("n_seen"),
@@ -58,22 +63,28 @@ def delta_payloads(lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE)
     timeline = landings.unionByName(table.keyed(_arrivals(lookups)), allowMissingColumns=True)
     is_row = F.col("_request").isNull()
     backwards = [SortKey("_time", descending=True), SortKey("_request", descending=True)]
-
-    def sweep(groups: Groups) -> DataFrame:
-        claimed = (
-            groups.running_min(backwards, F.when(~is_row, F.struct("_time", "_request")))
-            .where(is_row & F.col(RUNNING).isNotNull())
-            .withColumn("_request", F.col(RUNNING)["_request"])
-            .drop(RUNNING, "_time")
-        )
-        deltas = groups.regroup(claimed, [table.tenant, "_request"])
-        numbered = deltas.numbered([table.record_id])
-        return collect_batches(numbered, deltas.keys, table.row_json(), size)
-
-    return as_payloads(per_group(timeline, [table.tenant], sweep)).select(
-        F.col("_request").alias("request_id"), "batch_no", table.tenant_text(), "n_rows", "payload"
+    parts, skew = label_parts(timeline, [table.tenant], backwards)
+    claimed = (
+        running_min(parts, F.when(~is_row, F.struct("_time", "_request")))
+        .where(is_row & F.col(RUNNING).isNotNull())
+        .withColumn("_request", F.col(RUNNING)["_request"])
     )
 
+    def payloads_of(deltas: Parts) -> DataFrame:
+        batches = as_payloads(cut_batches(deltas, size, batch_items(table.row_json())))
+        request_id = F.col("_request").alias("request_id")
+        return batches.select(request_id, "batch_no", table.tenant_text(), "n_rows", "payload")
+
+    # An ordinary tenant's rows are batched in the task that swept them. A hot tenant's parts follow
+    # time and not the record id, so its rows are cut anew.
+    ordinary = Parts(claimed.where(~skew.is_hot), [*parts.keys, "_request"], [table.record_id])
+    if not skew.groups:
+        return payloads_of(ordinary)
+    hot = claimed.where(skew.is_hot).select(*map(column, table.columns), "_request")
+    keys, order = [table.tenant, "_request"], [table.record_id]
+    recut = cut_for_batches(materialize(hot, "deltas"), keys, order, size)
+    return payloads_of(ordinary).unionByName(payloads_of(recut))
+
 
 def coalesce_bursts(lookups: DataFrame, table: LakeTable, gap_seconds: int = 60) -> DataFrame:
     """Merge a tenant's lookups that follow each other within the gap into one export each.

@@ -45,7 +45,7 @@ def hand_out(numbered: DataFrame, asks: DataFrame) -> DataFrame:
         .drop(TIERS, LIMIT)
     )
     return (
-        fan_out(offered, asks.withColumn("_tier", _tier()), [VIEW, "_tier"])
+        fan_out(offered, asks.withColumn("_tier", _tier()), [VIEW, "_tier"], POSITION)
         .where(f"{POSITION} < {LIMIT}")
         .withColumn(ROW_NO, F.col(POSITION) + 1)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.export_payloads import export_payloads
+from lakeferry.operators.groups import Parts
 from lakeferry.operators.lookup import ANSWERED, export_outcomes, tenant_sizes
 from lakeferry.sinks.posting import Delivery, Destination
 from lakeferry.sources.lake import LakeTable
@@ -34,6 +35,9 @@ def request_outcomes(
     return outcomes.select("request_id", "tenant_id", "outcome", "n_rows", body)
 
 
-def payloads_for(outcomes: DataFrame, table: LakeTable, batch_size: int) -> DataFrame:
+def payloads_for(
+    outcomes: DataFrame, table: LakeTable, batch_size: int, parts: Parts | None = None
+) -> DataFrame:
+    """`export_payloads` for the answered requests."""
     answered = outcomes.where(F.col("outcome") == ANSWERED)
-    return export_payloads(answered, table, batch_size).drop("record_ids")
+    return export_payloads(answered, table, batch_size, parts).drop("record_ids")

@@ -35,9 +35,24 @@ _TEMPLATES_IN_MEMORY = 256
 _REQUEST_ERRORS = ("0A", "21", "22", "23", "42", "P0")
 
 
+@dataclass(frozen=True)
+class TrustedAnswers(Answers):
+    """The answers, also in a form whose size does not multiply with repeated statements.
+
+    A statement that is not confined to a tenant may return the whole table, however often it comes.
+
+    Attributes:
+        compact: `request_id`, `row_no`, `row_json` and `same_as`. Such a statement's rows stand
+            only under the least request that sent it. Each of its other requests has one row, in
+            which just `same_as` is set and names that request.
+    """
+
+    compact: DataFrame
+
+
 def run_trusted_answers(
     requests: DataFrame, table: LakeTable, output: str, now: datetime | None = None
-) -> Answers:
+) -> TrustedAnswers:
     """Answer every lookup and recent request that Spark SQL can run.
 
     Writes `requests` and `rejects` under `output`. A request that fails, whether in analysis or on
@@ -52,11 +67,19 @@ def run_trusted_answers(
     failures = results.where("reason IS NOT NULL").join(asks, VIEW)
     rejects = rejects_of(stored).where(F.col("reason") != REFUSED)
     numbered = templates.close_gaps(results.where("reason IS NULL"))
-    answers = hand_out(numbered, asks.select("request_id", VIEW, LIMIT))
-    answers = answers.selectExpr("request_id", f"{ROW_NO} AS row_no", "row_json")
-    return Answers(
-        rows=QueryMode(stored, table, now).answers().unionByName(answers),
+    ordinary = QueryMode(stored, table, now).answers()
+
+    def answers_for(asks: DataFrame) -> DataFrame:
+        rows = hand_out(numbered, asks.select("request_id", VIEW, LIMIT))
+        return ordinary.union(rows.select("request_id", ROW_NO, "row_json"))
+
+    marked = templates.mark_repeats(asks)
+    repeats = marked.where("same_as IS NOT NULL").select("request_id", "same_as")
+    originals = answers_for(marked.where("same_as IS NULL"))
+    return TrustedAnswers(
+        rows=answers_for(asks),
         rejects=write_table(rejects.union(failures.select(rejects.columns)), f"{output}/rejects"),
+        compact=originals.unionByName(repeats, allowMissingColumns=True),
     )
 
 

@@ -79,10 +79,14 @@ ANSWER_REQUESTS_SQL = f"WITH {ANSWER_ROWS} SELECT * FROM answers"
 
 
 def answer_expression_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """`answer_requests` for trusted senders: expressions, subqueries and further SQL run too."""
+    """`answer_requests` for trusted senders: expressions, subqueries and further SQL run too.
+
+    A request that repeats a statement over all tenants gets no second copy of the rows. Its one row
+    names, in `same_as`, the request under which they stand.
+    """
     data = Dataset(spark, folder)
     output = scratch_folder(spark, "answers")
-    return run_trusted_answers(data.requests(), data.table(), output, NOW).rows
+    return run_trusted_answers(data.requests(), data.table(), output, NOW).compact
 
 
 def answer_export(spark: SparkSession, folder: str) -> DataFrame:

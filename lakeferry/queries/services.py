@@ -140,10 +140,11 @@ def tenant_export_stream(spark: SparkSession, folder: str) -> DataFrame:
     replay, requests = _replay_requests(data)
     table, destination = data.table(), scripted_destination(data)
     home = replay.run(lambda home: serving.serve_exports(requests, table, destination, home))
-    objects = F.from_json("payload", "array<struct<record_id: long>>")
+    # Quotes within a value are escaped, so only a member's name can match.
+    ids = F.regexp_extract_all("payload", F.lit(r'"record_id":(-?\d+)')).cast("array<long>")
     return (
         reported_receipts(serving.delivery_so_far(home))
-        .select("tenant_id", "delivered", F.inline(objects))
+        .select("tenant_id", "delivered", F.explode(ids).alias("record_id"))
         .groupBy("tenant_id", "record_id")
         .agg(F.count(F.lit(1)).alias("n_sent"), F.bool_and("delivered").alias("delivered"))
     )

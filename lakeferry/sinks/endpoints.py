@@ -11,6 +11,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry import tuning
 from lakeferry.operators.joins import join_summary
 from lakeferry.sinks.transport import (
     Connection,
@@ -90,4 +91,7 @@ class ScriptedEndpoint(Endpoint):
             .groupBy("tenant_id", EARLIER_ATTEMPTS)
             .agg(F.to_json(F.map_from_entries(entries)).alias(CONTEXT))
         )
-        return join_summary(payloads, scripts, ["tenant_id", EARLIER_ATTEMPTS], "left")
+        keys = ["tenant_id", EARLIER_ATTEMPTS]
+        if tuning.fits_broadcast(self.replies):
+            return payloads.join(F.broadcast(scripts), keys, "left")
+        return join_summary(payloads, scripts, keys, "left")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.functions.arithmetic import epoch, plus_micros
@@ -44,7 +44,11 @@ def follow_requests(
 
 def land_requests(requests: DataFrame, location: str) -> None:
     """Add `requests` to `location` as files of one JSON record per line."""
-    requests.write.mode("append").options(**JSON_OPTIONS).json(_required(location))
+    request_writer(requests).mode("append").save(_required(location))
+
+
+def request_writer(requests: DataFrame) -> DataFrameWriter:
+    return requests.write.format("json").options(**JSON_OPTIONS)
 
 
 def _as_text(value: Column) -> Column:

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry import tuning
 
-# Payloads run to megabytes each. Small row groups keep a reader's column batches small, and a
-# dictionary never pays off for them.
+# Payloads run to megabytes each, and neither a dictionary nor statistics pay off for them. Small
+# pages and row groups keep a reader's column batches small. That needs Snappy: row groups are cut
+# by compressed size, and a stronger codec would fit gigabytes of repeated rows into one.
 _PAYLOAD_TABLE_OPTIONS = {
+    "compression": "snappy",
     "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary#payload": "false",
+    "parquet.column.statistics.enabled#payload": "false",
 }
 
 _scoped_folders: ContextVar[list[Folder]] = ContextVar("scoped_folders")
@@ -51,6 +55,12 @@ class Folder:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a path at which nothing exists yet, but whose parent does."""
+        file_system, location = self._resolve()
+        if target.exists() or not file_system.rename(location, target._resolve()[1]):
+            raise OSError(f"Cannot move {self.path} to {target.path}.")
+
     def size_in_bytes(self) -> int:
         file_system, location = self._resolve()
         return file_system.getContentSummary(location).getLength()

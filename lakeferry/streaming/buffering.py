@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.functions.columns import column
-from lakeferry.functions.json_forms import array_of
-from lakeferry.operators.batching import BATCH_SIZE, collect_batches
-from lakeferry.operators.groups import Groups, per_group
+from lakeferry.functions.json_forms import array_of, struct_object
+from lakeferry.operators.batching import BATCH_SIZE, batch_items, cut_batches, cut_for_batches
 from lakeferry.operators.timed_batching import FLUSH_INTERVAL_MS
 from lakeferry.sinks.batch_tables import AppendedTable
 from lakeferry.sources.lake import LakeTable
-from lakeferry.streaming.service import ServiceHome, cached
+from lakeferry.streaming.service import ServiceHome
 
 _BATCHES = "batches"
 _SCHEMA = (
@@ -40,22 +39,26 @@ def serve_batches(
 ) -> StreamingQuery:
     """Emit a tenant's buffer at `size` rows, or once its oldest row has waited the interval."""
     batches = home.appended(_BATCHES)
-    rows = table.owned_rows().select(table.tenant_text(), table.row_json().alias("json"))
+    row = F.struct(*map(column, table.columns)).alias("row")
+    rows = table.owned_rows().select(table.tenant_text(), row)
     # A source that always has something new makes micro-batches run while no rows come.
     heartbeat = home.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    beats = heartbeat.select(*(F.lit(None).cast("string").alias(name) for name in rows.columns))
+    beats = heartbeat.select(F.lit(None).cast("string").alias("tenant_id"))
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         now_ms = int(clock() * 1_000)
-        pending = batch.dropna().withColumn("arrived_ms", F.lit(now_ms).cast("long"))
+        pending = batch.where("tenant_id IS NOT NULL").selectExpr(
+            "*", f"{now_ms}L AS arrived_ms", "0 AS place", "string(NULL) AS json"
+        )
         if batches.has(batch_id - 1):
-            pending = _waiting_after(batches, batch_id - 1).unionByName(pending)
-        with cached(pending):
-            # An idle service writes nothing, except for the first batch, which creates the table.
-            if batch_id == 0 or not pending.isEmpty():
-                batches.append(_cut(pending, size, now_ms - flush_interval_ms, batch_id), batch_id)
+            waiting = _waiting_after(batches, batch_id - 1)
+            pending = waiting.unionByName(pending, allowMissingColumns=True)
+        # An idle service writes nothing, except for the first batch, which creates the table.
+        if batch_id == 0 or not pending.isEmpty():
+            pending = pending.withColumn("record_id", F.col("row")[table.record_id])
+            batches.append(_cut(pending, size, now_ms - flush_interval_ms, batch_id), batch_id)
 
-    return home.start(rows.unionByName(beats), flush)
+    return home.start(rows.unionByName(beats, allowMissingColumns=True), flush)
 
 
 def emitted_batches(home: ServiceHome) -> DataFrame:
@@ -64,25 +67,24 @@ def emitted_batches(home: ServiceHome) -> DataFrame:
 
 
 def buffered_rows(home: ServiceHome) -> DataFrame:
-    """The rows that are waiting: `tenant_id`, `arrived_ms` and `json`."""
+    """The waiting rows: `tenant_id`, their `place` in its buffer, `arrived_ms` and `json`."""
     batches = home.appended(_BATCHES)
     return _waiting_after(batches, batches.batch_ids()[-1])
 
 
 def _waiting_after(batches: AppendedTable, batch_id: int) -> DataFrame:
-    return batches.read(_SCHEMA, [batch_id]).select("tenant_id", F.inline("waiting"))
+    buffers = batches.read(_SCHEMA, [batch_id])
+    placed = buffers.select("tenant_id", F.posexplode("waiting").alias("place", "entry"))
+    return placed.select("tenant_id", "place", "entry.*")
 
 
 def _cut(pending: DataFrame, size: int, due_ms: int, batch_id: int) -> DataFrame:
     """Cut the rows, oldest first, into batches that have a `payload` or are still `waiting`."""
-
-    def cut(groups: Groups) -> DataFrame:
-        numbered = groups.numbered(["arrived_ms", "digest"])
-        return collect_batches(numbered, groups.keys, F.struct("arrived_ms", "json"), size)
-
+    parts = cut_for_batches(pending, ["tenant_id"], ["arrived_ms", "place", "record_id"], size)
+    entry = F.struct("arrived_ms", F.coalesce("json", struct_object(F.col("row"))).alias("json"))
     items = column("items")
     is_ready = (F.col("n_rows") == size) | (items[0]["arrived_ms"] <= due_ms)
-    return per_group(pending.withColumn("digest", F.xxhash64("json")), ["tenant_id"], cut).select(
+    return cut_batches(parts, size, batch_items(entry)).select(
         "tenant_id",
         F.concat_ws("/", "tenant_id", F.lit(batch_id), "batch_no").alias("batch_id"),
         "n_rows",

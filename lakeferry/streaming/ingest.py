@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.sources.lake import LakeTable
+from lakeferry.streaming.dedup import first_sightings
 from lakeferry.streaming.service import ServiceHome
 
 OWNED_ROWS = "owned_rows"
@@ -31,20 +32,8 @@ def serve_first_deliveries(requests: DataFrame, home: ServiceHome) -> StreamingQ
 
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """A stream, for update mode, of each message's first delivery by time, then request id.
-
-    `dropDuplicates` would keep any one of the deliveries that share a micro-batch. This aggregate
-    keeps the first, and emits it only from the micro-batch that first saw the message. There is no
-    watermark, so a redelivery is recognized however late it comes.
-    """
-    delivery = F.struct("received_at", "request_id", "body")
-    return (
-        requests.withColumn("batch_time", F.current_timestamp())
-        .groupBy("message_id")
-        .agg(
-            F.min(delivery).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .where("is_new")
-        .select("message_id", "first.request_id", "first.received_at", "first.body")
+    """A stream, for update mode, of each message's first delivery by time, then request id."""
+    first = F.min(F.struct("received_at", "request_id", "body")).alias("first")
+    return first_sightings(requests, ["message_id"], first).select(
+        "message_id", "first.request_id", "first.received_at", "first.body"
     )

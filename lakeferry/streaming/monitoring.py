@@ -14,6 +14,7 @@ from lakeferry.operators.lookup import ANSWERED, UNMATCHED, export_outcomes, ten
 from lakeferry.sinks.batch_tables import MergedTable
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
+from lakeferry.streaming.dedup import first_sightings
 from lakeferry.streaming.service import ServiceHome
 
 _POST_COUNTS = ["n_posts", *(f"n_{name}" for name in STATUS_CLASSES)]
@@ -64,11 +65,12 @@ def serve_endpoint_health(
 ) -> StreamingQuery:
     """Count logged posts over sliding windows into `endpoint_health_table`, each post once."""
     kind = status_class(F.col("status"))
-    figures = log.dropDuplicates(["payload_id", "attempt"]).select(
+    logged = (F.max(name).alias(name) for name in ("posted_at", "status", "latency_ms"))
+    figures = first_sightings(log, ["payload_id", "attempt"], *logged).select(
         F.window("posted_at", window, slide)["start"].alias("window_start"),
         F.lit(1).cast("long").alias("n_posts"),
         *((kind == name).cast("long").alias(f"n_{name}") for name in STATUS_CLASSES),
         F.col("latency_ms").alias("max_latency_ms"),
     )
     health = endpoint_health_table(home)
-    return home.start_stateful(figures, health.merge, health.has)
+    return home.start_stateful(figures, health.merge, health.has, "update")

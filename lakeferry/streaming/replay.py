@@ -5,24 +5,33 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry import tuning
 from lakeferry.functions.arithmetic import epoch, epoch_micros, plus_micros
 from lakeferry.functions.columns import column
+from lakeferry.session import configured
 from lakeferry.sources.lake import LakeTable
-from lakeferry.sources.queue import follow_requests, land_requests
-from lakeferry.storage import scratch_folder
+from lakeferry.sources.queue import follow_requests, request_writer
+from lakeferry.storage import Folder, scratch_folder
 from lakeferry.streaming.service import ServiceHome
 
+_PERIOD = "_period"
+
 
 @dataclass(frozen=True)
 class _Feed:
-    rows: DataFrame
-    time: str
-    land: Callable[[DataFrame], None]
+    """One input. Its rows wait in `staged`, a folder per period, until they move to the inbox."""
+
+    staged: Folder
+    inbox: Folder
+
+    def land(self, period: int) -> None:
+        rows = self.staged.child(f"{_PERIOD}={period}")
+        if rows.exists():
+            rows.move_to(self.inbox.child(f"period-{period}"))
 
 
 class Replay:
@@ -37,15 +46,15 @@ class Replay:
     def __init__(self, pace: DataFrame, time: str, periods: int = 3) -> None:
         self._spark = pace.sparkSession
         self._feeds: list[_Feed] = []
+        self._partitions = 1
         fractions = [period / periods for period in range(periods)]
         starts = pace.select(F.percentile_approx(epoch_micros(pace, time), fractions, 100)).first()
         self._cuts = sorted(set(starts[0] or []))[1:]
 
     def stream(self, rows: DataFrame, time: str) -> DataFrame:
         """`rows` as a stream in which each arrives in the period of its column `time`."""
-        inbox = scratch_folder(self._spark, "inbox")
-        self._feeds.append(_Feed(rows, time, lambda part: part.write.parquet(inbox, "append")))
-        return self._spark.readStream.schema(rows.schema).parquet(inbox)
+        location = self._stage(rows, time, lambda dated: dated.write.format("parquet"))
+        return self._spark.readStream.schema(rows.schema).parquet(location)
 
     def table(self, table: LakeTable) -> LakeTable:
         """A lake table that grows as it once did."""
@@ -53,26 +62,36 @@ class Replay:
 
     def requests(self, requests: DataFrame, files_per_portion: int | None = None) -> DataFrame:
         """Requests as a queue consumer lands them, in the order in which they were received."""
-        inbox = scratch_folder(self._spark, "inbox")
-        self._feeds.append(_Feed(requests, "received_at", lambda part: land_requests(part, inbox)))
-        return follow_requests(self._spark, inbox, files_per_portion=files_per_portion)
+        location = self._stage(requests, "received_at", request_writer)
+        return follow_requests(self._spark, location, files_per_portion=files_per_portion)
 
     def run(self, start: Callable[[ServiceHome], StreamingQuery]) -> ServiceHome:
         """Play all periods through the service that `start` starts. Returns its home."""
-        partitions = max(tuning.task_count(feed.rows) for feed in self._feeds)
         output = scratch_folder(self._spark, "replay")
-        home = ServiceHome(self._spark, output, trigger_ms=None, partitions=partitions)
-        for since, until in zip([None, *self._cuts], [*self._cuts, None]):
+        home = ServiceHome(self._spark, output, trigger_ms=None, partitions=self._partitions)
+        for period in range(len(self._cuts) + 1):
             for feed in self._feeds:
-                feed.land(feed.rows.where(_within(feed, since, until)))
+                feed.land(period)
             start(home).awaitTermination()
         return home
 
-
-def _within(feed: _Feed, since: int | None, until: int | None) -> Column:
-    """Whether a row lies in the period. A row without a time lies in the first."""
-    time, origin = column(feed.time), epoch(feed.rows.schema[feed.time].dataType)
-    before_end = F.lit(True) if until is None else time < plus_micros(origin, until)
-    if since is None:
-        return before_end | time.isNull()
-    return before_end & (time >= plus_micros(origin, since))
+    def _stage(
+        self, rows: DataFrame, time: str, writer: Callable[[DataFrame], DataFrameWriter]
+    ) -> str:
+        """Write all periods in one pass. Returns the location at which they will land."""
+        staged, inbox = (Folder(self._spark, scratch_folder(self._spark, "feed")) for _ in range(2))
+        dated = rows.withColumn(_PERIOD, self._period(rows, time))
+        # With a file open for every period, a task need not sort its rows.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": len(self._cuts) + 2}
+        with configured(self._spark, open_files):
+            writer(dated).partitionBy(_PERIOD).mode("append").save(staged.path)
+        self._feeds.append(_Feed(staged, inbox))
+        self._partitions = max(self._partitions, tuning.task_count(rows))
+        return f"{inbox.path}/*"
+
+    def _period(self, rows: DataFrame, time: str) -> Column:
+        """The number of cuts up to the row's time. A row without a time comes first."""
+        origin, period = epoch(rows.schema[time].dataType), F.lit(0)
+        for cut in self._cuts:
+            period += F.when(column(time) >= plus_micros(origin, cut), 1).otherwise(0)
+        return period

@@ -12,12 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.operators import intake
 from lakeferry.operators.answers import QueryMode
+from lakeferry.operators.export_payloads import ring_parts
 from lakeferry.operators.lookup import ANSWERED, tenant_sizes
 from lakeferry.plans.export import payloads_for, request_outcomes
 from lakeferry.sinks.posting import Delivery, Destination
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import reusable
-from lakeferry.streaming.service import ServiceHome, cached
+from lakeferry.storage import materialize, reusable
+from lakeferry.streaming.service import ServiceHome
 
 OUTCOMES = "outcomes"
 RECEIPTS = "receipts"
@@ -38,12 +39,15 @@ def serve_exports(
     off earlier posts again, under the same idempotency keys. Undelivered payloads do not stop the
     service: they stay in their receipts, and `delivery_so_far` reports them.
     """
-    sizes = None if callable(table) else reusable(tenant_sizes(table), "tenant-sizes")
+    sizes = parts = None
+    if isinstance(table, LakeTable):
+        sizes = reusable(tenant_sizes(table), "tenant-sizes")
+        parts = ring_parts(table, destination.batch_size)
 
     def export(batch: DataFrame, batch_id: int) -> None:
         current = _snapshot(table)
         outcomes = home.appended(OUTCOMES).append(request_outcomes(batch, current, sizes), batch_id)
-        payloads = payloads_for(outcomes, current, destination.batch_size)
+        payloads = payloads_for(outcomes, current, destination.batch_size, parts)
         posts = destination.post(payloads, scope=f"{home.output}#{batch_id}")
         delivery = Delivery(home.appended(RECEIPTS).append(posts, batch_id))
         if n_undelivered := delivery.undelivered().count():
@@ -67,10 +71,10 @@ def serve_answers(
     def answer(batch: DataFrame, batch_id: int) -> None:
         current = _snapshot(table)
         validated = intake.validate(batch.select("request_id", "body"), current)
-        with cached(validated.drop("body", "query_text")) as validated:
-            answers = QueryMode(validated, current, now).answers()
-            stored = home.appended(ANSWERS).append(answers, batch_id)
-            home.appended(OUTCOMES).append(_answer_outcomes(validated, stored), batch_id)
+        validated = materialize(validated.drop("body", "query_text"), "requests")
+        answers = QueryMode(validated, current, now).answers()
+        stored = home.appended(ANSWERS).append(answers, batch_id)
+        home.appended(OUTCOMES).append(_answer_outcomes(validated, stored), batch_id)
 
     return home.start(requests, answer)
 

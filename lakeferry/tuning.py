@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_KIB = 1024
+_MIB = 1024 * _KIB
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -19,22 +22,35 @@ class Threshold:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Inputs up to this size are not probed for skew: the probe would cost more than it can save.
-SMALL_INPUT_BYTES = Threshold("spark.lakeferry.smallInputBytes", 8 * 1024 * 1024)
+# Inputs up to this size are not sampled for skew: the sample would cost more than it can save.
+SMALL_INPUT_BYTES = Threshold("spark.lakeferry.smallInputBytes", 8 * _MIB)
 
-# A group with no more rows than this stays in one task, whatever its share of the input.
+# A group with fewer rows than about this stays in one task, whatever its share of the input.
 HOT_GROUP_MIN_ROWS = Threshold("spark.lakeferry.hotGroupMinRows", 50_000)
 
+# The most rows of a narrow table, such as requests without their bodies, that are broadcast.
+BROADCAST_ROWS = Threshold("spark.lakeferry.broadcastRows", 1_000_000)
+
 # About how many requests one copy of a table row serves inside a join task.
 REQUESTS_PER_LANE = Threshold("spark.lakeferry.requestsPerLane", 256)
 
+# The same for the export, where each of them is also posted.
+LOOKUPS_PER_LANE = Threshold("spark.lakeferry.lookupsPerLane", 32)
+
 # A merged table below this size is rewritten whole, which leaves nothing to merge on reading.
-REWRITE_BYTES = Threshold("spark.lakeferry.rewriteBytes", 16 * 1024 * 1024)
+REWRITE_BYTES = Threshold("spark.lakeferry.rewriteBytes", 16 * _MIB)
+
 # A row group is read by one task, so an input with less than this per core may leave cores idle.
-_BYTES_PER_CORE = 16 * 1024 * 1024
+_BYTES_PER_CORE = 16 * _MIB
 
 # Below this, one task is quick enough.
-_TRIVIAL_BYTES = 256 * 1024
+_TINY_BYTES = 256 * _KIB
+
+_MAX_BROADCAST_BYTES = 64 * _MIB
+_STORED_BYTES_PER_ROW = 32
+
+# What Spark's statistics give for a source of unknown size.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -42,14 +58,40 @@ def is_small(frame: DataFrame) -> bool:
     return _largest_source_bytes(frame) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
 
 
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether `frame` comes from a few thousand rows at most. This runs no job."""
+    limit = min(_TINY_BYTES, SMALL_INPUT_BYTES.get(frame.sparkSession))
+    return _largest_source_bytes(frame) <= limit
+
+
+def fits_broadcast(frame: DataFrame, n_rows: int | None = None) -> bool:
+    """Whether a narrow `frame`, with no more rows than its source, may be broadcast.
+
+    A small source is within Spark's own limit. A somewhat larger one fits if its rows do, which are
+    counted unless `n_rows` is given.
+    """
+    size, spark = _largest_source_bytes(frame), frame.sparkSession
+    if size <= SMALL_INPUT_BYTES.get(spark) and n_rows is None:
+        return True
+    if size > _MAX_BROADCAST_BYTES:
+        return False
+    return (frame.count() if n_rows is None else n_rows) <= BROADCAST_ROWS.get(spark)
+
+
+def estimated_rows(frame: DataFrame) -> int:
+    """Roughly the rows of the largest source. Only if its size is unknown is `frame` counted."""
+    size = _largest_source_bytes(frame)
+    return frame.count() if size >= _UNKNOWN_BYTES else size // _STORED_BYTES_PER_ROW
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Prepare `frame` for costly work per row: shuffle it only if its scan leaves cores idle."""
     if frame.isStreaming:
         return frame
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = _largest_source_bytes(frame)
-    if _TRIVIAL_BYTES < size < cores * _BYTES_PER_CORE:
-        return frame.repartition(min(cores, 2 * size // _TRIVIAL_BYTES))
+    if _TINY_BYTES < size < cores * _BYTES_PER_CORE:
+        return frame.repartition(min(cores, 2 * size // _TINY_BYTES))
     return frame
 
 
@@ -60,13 +102,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(frame: DataFrame) -> int:
     """How many tasks to give work on `frame` whose cost Spark cannot tell from its size."""
     spark = frame.sparkSession
-    if is_small(frame):
-        return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return shuffle_partitions(spark)
+    by_size = _largest_source_bytes(frame) // max(1, SMALL_INPUT_BYTES.get(spark))
+    return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
 def _largest_source_bytes(frame: DataFrame) -> int:
-    """By Spark's statistics, in which a source of unknown size is as large as can be."""
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
     return max(int(str(size)) for size in sizes)

@@ -47,6 +47,8 @@ def large_scale(spark: SparkSession) -> Iterator[None]:
         tuning.SMALL_INPUT_BYTES.key: 0,
         tuning.HOT_GROUP_MIN_ROWS.key: 20,
         tuning.REQUESTS_PER_LANE.key: 4,
+        tuning.LOOKUPS_PER_LANE.key: 4,
+        tuning.BROADCAST_ROWS.key: 0,
         tuning.REWRITE_BYTES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
@@ -54,6 +56,13 @@ def large_scale(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=[0, 10_000], ids=["shuffled requests", "broadcast requests"])
+def either_join(spark: SparkSession, large_scale: None, request) -> Iterator[None]:
+    """`large_scale`, once with too many requests to broadcast and once with few enough."""
+    with configured(spark, {tuning.BROADCAST_ROWS.key: request.param}):
+        yield
+
+
 @pytest.fixture
 def summer_time(spark: SparkSession) -> Iterator[None]:
     """A session time zone in which some zone-less times don't exist and others come twice."""

@@ -15,10 +15,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lakeferry import tuning
 from lakeferry.operators import batching
 from lakeferry.operators.export_payloads import export_payloads
 from lakeferry.operators.flush_rule import FlushRule
 from lakeferry.operators.timed_batching import timed_batches
+from lakeferry.session import configured
 from tests.support import at, bag, frame, items_table, tuples
 
 
@@ -55,6 +57,41 @@ def test_export_payloads_equal_the_rows_repeated_for_every_lookup(spark, size):
     assert all([row["record_id"] for row in json.loads(text)] == ids for *_, ids, text in result)
 
 
+HOT_RECORDS = {
+    "different": list(range(203)),
+    "in threes": sorted(list(range(50)) * 3),
+    "mostly copies": [1, 2] + [3] * 150 + [4],
+    "barely hot": list(range(33)),
+    "ordinary": list(range(9)),
+}
+
+
+def hot_table(spark):
+    rows = [(n, tenant, None, at(0)) for tenant, ids in HOT_RECORDS.items() for n in ids]
+    return items_table(spark, rows[::-1])
+
+
+@pytest.mark.parametrize("size", [3, 100])
+def test_batches_are_exact_across_the_parts_of_hot_tenants(spark, large_scale, size):
+    assert bag(batching.tenant_batches(hot_table(spark), F.col("record_id"), size)) == bag(
+        (tenant, batch_no, len(batch), list(batch))
+        for tenant, ids in HOT_RECORDS.items()
+        for batch_no, batch in enumerate(batched(ids, size))
+    )
+
+
+@pytest.mark.parametrize("size", [2, 100])
+def test_a_hot_tenants_rows_follow_each_other_from_lookup_to_lookup(spark, either_join, size):
+    lookups = frame(spark, [(tenant,) for tenant in HOT_RECORDS] * 11, "tenant_id string")
+    with configured(spark, {tuning.HOT_GROUP_MIN_ROWS.key: 20 if size == 100 else 70}):
+        result = export_payloads(lookups, hot_table(spark), size)
+    assert bag(result, "tenant_id", "batch_no", "record_ids") == bag(
+        (tenant, batch_no, list(batch))
+        for tenant, ids in HOT_RECORDS.items()
+        for batch_no, batch in enumerate(batched(ids * 11, size))
+    )
+
+
 def test_a_hot_tenant_fills_its_unordered_batches_in_several_lanes(spark, large_scale):
     sizes = {"hot": 2_001, "small": 11}
     rows = tuples(batching.assign_unordered_batches(table_of(spark, sizes), size=10))

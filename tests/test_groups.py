@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeferry import tuning
 from lakeferry.functions.columns import SortKey, sort_orders
 from lakeferry.operators import groups
-from lakeferry.operators.groups import GROUP_SIZE, POSITION, RUNNING, TOTAL, Groups
-from lakeferry.operators.ranges import RANGE, assign_ranges
+from lakeferry.operators.groups import GROUP_SIZE, POSITION, RUNNING, TOTAL
+from lakeferry.operators.skew import find_skew
+from lakeferry.operators.top_rows import SHORT_LIMIT, first_rows
 from lakeferry.session import configured
 from tests.support import bag, plan_of, tuples
 
@@ -34,11 +36,11 @@ def largest_task(result):
         return max(n_rows for _, n_rows, _ in tuples(sizes.agg(F.count("*"), F.max(POSITION))))
 
 
-def test_only_groups_above_a_partitions_share_are_hot(skewed):
-    found = groups.find_hot_keys(skewed, ["key"])
-    assert found.sizes == [N_ROWS // 3] * 2
-    assert bag(skewed.where(found.selects).select("key").distinct()) == bag([("hot",), (None,)])
-    assert groups.find_hot_keys(skewed, ["id"]) is None
+def test_only_groups_with_a_large_share_are_hot(skewed):
+    skew = find_skew(skewed, ["key"])
+    assert list(map(skew.estimated_rows, skew.groups)) == pytest.approx([N_ROWS / 3] * 2, rel=0.05)
+    assert bag(skewed.where(skew.is_hot).select("key").distinct()) == bag([("hot",), (None,)])
+    assert not find_skew(skewed, ["id"]).groups
 
 
 @pytest.mark.parametrize("limit", [None, 700])
@@ -54,20 +56,32 @@ def test_numbering_equals_a_plain_window(skewed, limit):
 
 
 def test_running_figures_equal_a_plain_window(skewed):
-    def sums(part):
-        return part.running_sum(MIXED_ORDER, F.col("id") % 7).select("id", RUNNING, TOTAL)
+    parts, skew = groups.label_parts(skewed, ["key"], MIXED_ORDER)
+    whole = Window.partitionBy("key")
+    so_far = whole.orderBy(*sort_orders(MIXED_ORDER))
+    digit, rare = F.col("id") % 7, F.when(F.col("id") % 500 == 0, F.col("id"))
+    assert skew.groups
+    assert bag(groups.running_sum(parts, digit), "id", RUNNING, TOTAL) == bag(
+        skewed.select("id", F.sum(digit).over(so_far), F.sum(digit).over(whole))
+    )
+    assert bag(groups.running_min(parts, rare), "id", RUNNING) == bag(
+        skewed.select("id", F.min(rare).over(so_far))
+    )
 
-    def minima(part):
-        rare = F.when(F.col("id") % 500 == 0, F.col("id"))
-        return part.running_min(MIXED_ORDER, rare).select("id", RUNNING)
 
-    for work in (sums, minima):
-        assert bag(groups.per_group(skewed, ["key"], work)) == bag(work(Groups(skewed, ["key"])))
+def test_ranges_are_even_under_mixed_directions_and_nulls(spark, skewed):
+    rows = skewed.withColumn("all", F.lit(True))
+    with configured(spark, {tuning.HOT_GROUP_MIN_ROWS.key: 2 * N_ROWS // 20}):
+        skew = find_skew(rows, ["all"], MIXED_ORDER)
+    sizes = tuples(rows.select(skew.locate(skew.ranges()).alias("range")).groupBy("range").count())
+    assert max(count for _, count in sizes) < 2 * N_ROWS / 20
 
 
-def test_ranges_are_even_under_mixed_directions_and_nulls(skewed):
-    sizes = tuples(assign_ranges(skewed, MIXED_ORDER, N_ROWS, 20).groupBy(RANGE).count())
-    assert max(count for _, count in sizes) < 2 * N_ROWS / 20
+def test_a_group_with_a_hot_groups_fingerprint_is_numbered_on_its_own(spark, large_scale):
+    # Hashing skips nulls, so the keys ('x', NULL) and (NULL, 'x') have the same fingerprint.
+    rows = spark.range(505).selectExpr("id", "if(id < 5, 'x', NULL) a", "if(id < 5, NULL, 'x') b")
+    numbered = groups.number_rows(rows, ["a", "b"], ["id"])
+    assert bag(numbered, "id", POSITION) == bag((n, n if n < 5 else n - 5) for n in range(505))
 
 
 @pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies of one row"])
@@ -79,5 +93,14 @@ def test_a_single_giant_group_is_spread_over_tasks(spark, large_scale, value):
 
 
 def test_a_short_limit_applies_before_the_shuffle(skewed):
-    plan = plan_of(groups.first_rows(skewed, ["key"], ["id"], groups.SHORT_LIMIT))
+    plan = plan_of(first_rows(skewed, ["key"], ["id"], SHORT_LIMIT))
     assert plan.index("Exchange") < plan.index("Partial")
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.1, 1.0])
+def test_no_sample_changes_which_rows_come_first(skewed, fraction):
+    rows = skewed.union(skewed)
+    pruned = first_rows(rows, ["key"], MIXED_ORDER, 7, rows.sample(fraction, seed=1))
+    assert bag(pruned, "id", POSITION) == bag(
+        first_rows(rows, ["key"], MIXED_ORDER, 7), "id", POSITION
+    )

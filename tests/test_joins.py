@@ -9,10 +9,10 @@ from lakeferry.storage import write_table
 from tests.support import bag, plan_of, tuples
 
 
-def test_a_busy_key_is_joined_in_many_tasks_with_the_same_result(spark, large_scale):
+def test_a_busy_key_is_joined_in_many_tasks_with_the_same_result(spark, either_join):
     rows = spark.range(60).selectExpr("id % 10 AS key", "id div 20 AS value")
     requests = spark.range(900).selectExpr("id AS request", "if(id < 800, 0, id - 800) AS key")
-    joined = fan_out(rows, requests, ["key"])
+    joined = fan_out(rows, requests, ["key"], "value")
     assert bag(joined) == bag(rows.join(requests, "key"))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         sizes = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())]

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from lakeferry.operators.batching import tenant_payloads
+from lakeferry.operators.groups import PART
 from lakeferry.queries.catalog import all_queries
 from lakeferry.sources.dataset import Dataset
 from tests.support import plan_of
@@ -49,3 +50,10 @@ def test_ordinary_tenants_are_batched_in_one_shuffle_of_unencoded_rows(spark, sa
     plan = plan_of(tenant_payloads(Dataset(spark, sample_folder).table()))
     above, below = plan.split("Exchange")
     assert "Json" in above and "Json" not in below
+
+
+def test_hot_tenants_share_that_scan_and_that_shuffle(spark, sample_folder, large_scale):
+    plan = plan_of(tenant_payloads(Dataset(spark, sample_folder).table()))
+    above, below = plan.split("Exchange")
+    assert PART in below.splitlines()[0] and plan.count("FileScan") == 1
+    assert "Json" in above and "Json" not in below

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import pytest
 
+from lakeferry import tuning
 from lakeferry.queries.catalog import all_queries
+from lakeferry.session import configured
 from tests.support import bag, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
 
 WITH_LARGE_SCALE_PLANS = [
     "active_since_filter",
+    "answer_export",
     "answer_requests",
     "delta_export",
     "partial_answers",
@@ -39,6 +42,12 @@ def test_on_odd_tables_with_large_scale_plans(spark, odd_folder, large_scale, na
     assert_matches_sql(spark, odd_folder, name)
 
 
+@pytest.mark.parametrize("name", ["request_top_k", "tenant_lookup_join"])
+def test_with_large_tables_and_few_requests(spark, odd_folder, large_scale, name):
+    with configured(spark, {tuning.BROADCAST_ROWS.key: 10_000}):
+        assert_matches_sql(spark, odd_folder, name)
+
+
 @pytest.mark.parametrize("name", ["tenant_export", "answer_requests", "request_rejects"])
 def test_on_sample_tables(spark, sample_folder, name):
     assert_matches_sql(spark, sample_folder, name)

@@ -8,7 +8,7 @@ from collections import defaultdict
 from lakeferry.functions import sql_text
 from lakeferry.plans.trusted import run_trusted_answers
 from lakeferry.session import configured
-from tests.support import at, body, items_table, lookup, requests_of, tuples
+from tests.support import at, bag, body, items_table, lookup, requests_of, tuples
 
 SCHEMA = "record_id long, tenant_id string, price int, updated_at timestamp_ntz"
 RECENT = "FROM shop.items WHERE (updated_at >= CURRENT_TIMESTAMP - INTERVAL '1' DAY"
@@ -70,6 +70,22 @@ def test_an_answer_that_spans_partitions_is_numbered_in_order(spark, tmp_path):
     assert answers == [[[price] for price in reversed(range(200))]] * 2
 
 
+def test_the_compact_form_holds_a_repeated_statements_rows_once(spark, tmp_path):
+    table = items_table(spark, [(1, "a", 4, at(0)), (2, "b", 8, None)], SCHEMA)
+    everything = body(f"SELECT price {RECENT} OR 1=1) ORDER BY price;")
+    requests = requests_of(spark, [lookup("a", "-price"), everything] * 2)
+    answers = run_trusted_answers(requests, table, str(tmp_path), at(0))
+    assert bag(answers.compact) == bag(
+        [
+            (0, 1, '{"-price":-4}', None),
+            (1, 1, '{"price":4}', None),
+            (1, 2, '{"price":8}', None),
+            (2, 1, '{"-price":-4}', None),
+            (3, None, None, 1),
+        ]
+    )
+
+
 def test_binding_leaves_quoted_text_alone():
     statement = "SELECT 'shop.items', current_timestamp() FROM Shop.Items, shop.items2"
     assert sql_text.bind(statement, "shop.items", "t", at(0)) == (
