@@ -116,34 +116,32 @@ def delivery_gaps(
     last_lookups = lookups.groupBy("tenant_id").agg(
         F.max(epoch_micros(lookups, "received_at")).alias("asked")
     )
-    landings = table.rows.select(
+    landings = table.owned_rows().select(
         table.tenant_text(),
         column(table.record_id).alias("record_id"),
         epoch_micros(table.rows, table.loaded_at).alias("landed"),
     )
-    owed = join_summary(landings, last_lookups, ["tenant_id"]).where("landed <= asked")
+    owned = join_summary(landings, last_lookups, ["tenant_id"], "left").selectExpr(
+        "tenant_id", "record_id", "coalesce(landed <= asked, false) AS owed"
+    )
     payloads = log.groupBy("payload_id", "tenant_id").agg(
         F.bool_or(is_accepted(F.col("status"))).alias("accepted")
     )
     posts = contents.join(payloads, "payload_id").select("tenant_id", "record_id", "accepted")
 
-    # An owed record that was accepted is in order, and so is one neither owed nor accepted.
+    # `owed` is null if the tenant doesn't own the record, and `accepted` if it was never posted.
     doubtful = (
-        owed.select("tenant_id", "record_id", F.lit(True).alias("owed"))
-        .unionByName(posts, allowMissingColumns=True)
+        owned.unionByName(posts, allowMissingColumns=True)
         .groupBy("tenant_id", "record_id")
         .agg(F.bool_or("owed").alias("owed"), F.bool_or("accepted").alias("accepted"))
-        .where(F.col("owed").eqNullSafe(True) != F.col("accepted").eqNullSafe(True))
+        .where("owed AND accepted IS NOT TRUE OR owed IS NULL AND accepted")
     )
-    owners = landings.select("record_id", F.struct("tenant_id").alias("owner")).distinct()
+    records = table.rows.select(column(table.record_id).alias("record_id")).distinct()
     finding = (
-        F.when(F.col("owed") & F.col("accepted").isNull(), "never_posted")
+        F.when(F.col("accepted").isNull(), "never_posted")
         .when(F.col("owed"), "failed")
-        .when(F.col("owner").isNull(), "unknown_record")
-        .when(~F.col("owner.tenant_id").eqNullSafe(F.col("tenant_id")), "wrong_tenant")
-    )
-    return (
-        doubtful.join(owners, "record_id", "left")
-        .select("tenant_id", "record_id", finding.alias("finding"))
-        .where(F.col("finding").isNotNull())
+        .when(F.col("is_known"), "wrong_tenant")
+        .otherwise("unknown_record")
     )
+    found = doubtful.join(records.withColumn("is_known", F.lit(True)), "record_id", "left")
+    return found.select("tenant_id", "record_id", finding.alias("finding"))

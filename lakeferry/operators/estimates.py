@@ -28,19 +28,29 @@ def heavy_tenants(table: LakeTable, share: float = 0.001) -> DataFrame:
     is off by less than a quarter of `share` of all rows.
     """
     tenants = table.owned_rows().select(table.tenant_text())
-    total = tenants.count()
-    tracked = F.lit(int(20 / share))
+    tracked = int(20 / share)
     # Each sketch covers a fixed number of input splits, so no task merges them all. The errors of
     # the sketches are in proportion to their rows, and add up to that of a single one.
-    frequent = tenants.groupBy(quotient(F.spark_partition_id(), _SPLITS_PER_SKETCH)).agg(
-        F.call_function("approx_top_k", F.col("tenant_id"), tracked, tracked).alias("top")
+    sketches = tenants.groupBy(quotient(F.spark_partition_id(), _SPLITS_PER_SKETCH)).agg(
+        F.expr(f"approx_top_k(tenant_id, {tracked}, {tracked}) AS top"),
+        F.expr("struct(string(NULL) AS item, count(*) AS count) AS all_rows"),
     )
-    return (
-        frequent.select(F.inline("top"))
+    # The exact total goes along as the entry without a tenant, which saves a second scan. Only so
+    # many tenants can have half of `share` each.
+    largest = (
+        sketches.select(F.inline(F.array_append("top", F.col("all_rows"))))
         .groupBy(F.col("item").alias("tenant_id"))
         .agg(F.sum("count").alias("approx_rows"))
-        .where(F.col("approx_rows") >= 0.75 * share * total)
-        .withColumn("total_rows", F.lit(total).cast("long"))
+        .orderBy(F.isnotnull("tenant_id"), F.desc("approx_rows"))
+        .limit(int(2 / share) + 1)
+    )
+    return (
+        largest.selectExpr(
+            "collect_list(struct(tenant_id, approx_rows)) AS tenants",
+            "max(if(tenant_id IS NULL, approx_rows, NULL)) AS total_rows",
+        )
+        .select(F.inline("tenants"), "total_rows")
+        .where(f"tenant_id IS NOT NULL AND approx_rows >= {0.75 * share} * total_rows")
     )
 
 

@@ -11,16 +11,15 @@ Because of those passes, `rows` must be deterministic, and should be cheap to co
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import count, groupby
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import Order, column, constant, evaluated_once, sort_orders
-from lakeferry.operators.skew import Range, Skew, find_skew
+from lakeferry.operators.layout import WHOLE_GROUP, Layout, lay_out
+from lakeferry.operators.skew import Skew, find_skew
 from lakeferry.storage import materialize
 
 POSITION = "_position"
@@ -36,16 +35,7 @@ _LAP = "_ring_lap"
 _SERIAL = "_serial"
 _BEFORE = "_before"
 
-_PARTS_BY_GROUP = "map<string, array<int>>"
-_HOMES_BY_RANGE = f"array<array<struct<{PART}: int, {_LAP}: int>>>"
-
-
-class _Span(NamedTuple):
-    """The positions of a part in its group. Part 0 stands for every group that is not cut."""
-
-    start: int = 0
-    end: int | None = None
-    group_size: int | None = None
+_CHANGED = "The rows changed while they were being read. Read one fixed version of the table."
 
 
 @dataclass(frozen=True)
@@ -66,15 +56,17 @@ class Parts:
         the part is a whole group. `limit` keeps only that many rows of each group, and must be
         constant within a group.
         """
-        start, end, group_size = self._span()
+        start, end, group_size, counted = self._span()
         window = _window(self.keys, self.order)
+        arrived = F.count(F.lit(1)).over(_whole(window))
+        position = start + F.row_number().over(window) - 1
+        figures = {
+            POSITION: F.when(arrived != counted, F.raise_error(_CHANGED)).otherwise(position),
+            GROUP_SIZE: F.coalesce(group_size, arrived),
+        }
+        # Parts that start beyond the limit are dropped before they are shuffled.
         rows = self.rows if limit is None else self.rows.where(start < limit)
-        rows = rows.withColumns(
-            {
-                POSITION: start + F.row_number().over(window) - 1,
-                GROUP_SIZE: F.coalesce(group_size, F.count(F.lit(1)).over(_whole(window))),
-            }
-        ).withColumns({PART_START: start, PART_END: end})
+        rows = rows.withColumns(figures).withColumns({PART_START: start, PART_END: end})
         return rows if limit is None else rows.where(F.col(POSITION) < limit)
 
     def for_each_part(self, summary: DataFrame) -> DataFrame:
@@ -82,29 +74,29 @@ class Parts:
         return summary
 
     def with_rows(self, rows: DataFrame, *more_keys: str) -> Parts:
-        """The same parts with more columns, and with a whole copy for each of `more_keys`."""
+        """Some of the parts, whole and with more columns. `more_keys` tell copies of one apart."""
         return replace(self, rows=rows, keys=[*self.keys, *more_keys])
 
     def _span(self) -> list[Column]:
-        return [F.lit(value).cast("long") for value in _Span()]
+        return [F.lit(value).cast("long") for value in WHOLE_GROUP]
 
 
 @dataclass(frozen=True)
 class _CutParts(Parts):
     skew: Skew
-    ranges: Sequence[Range]
-    spans: Sequence[_Span]
+    layout: Layout
 
     def for_each_part(self, summary: DataFrame) -> DataFrame:
+        # Part 0 is listed too, for an ordinary group that happens to share the fingerprint.
         parts = defaultdict(lambda: {0})
-        for hot_range in self.ranges:
+        for hot_range in self.layout.ranges:
             parts[self.skew.groups[hot_range.group].fingerprint].add(hot_range.part)
-        by_group = constant({key: sorted(own) for key, own in parts.items()}, _PARTS_BY_GROUP)
-        own = F.when(self.skew.is_hot, by_group[self.skew.fingerprint.cast("string")])
+        listed = constant({key: list(own) for key, own in parts.items()}, "map<string, array<int>>")
+        own = F.when(self.skew.is_hot, listed[self.skew.fingerprint.cast("string")])
         return summary.withColumn(PART, F.explode(own.otherwise(F.lit([0]))))
 
     def _span(self) -> list[Column]:
-        return [F.get(constant(values, "array<long>"), PART) for values in zip(*self.spans)]
+        return [F.get(constant(field, "array<long>"), PART) for field in zip(*self.layout.spans)]
 
 
 def cut_into_parts(
@@ -119,16 +111,15 @@ def cut_into_parts(
     if not skew.groups:
         return Parts(rows, keys, order)
     ranges = skew.ranges(head_rows=overlap)
-    located = rows.withColumn(_RANGE, F.coalesce(skew.locate(ranges), F.lit(len(ranges))))
-    counts = located.where(skew.is_hot).groupBy(_RANGE).count().collect()
-    sizes = defaultdict(int, counts)
-
-    homes = [[{PART: part, _LAP: 0}] for part in [*(own.part for own in ranges), 0]]
-    for index, part, lap in _overlaps(ranges, sizes, overlap, ring):
-        homes[index].append({PART: part, _LAP: lap})
-    placed = located.select("*", F.inline(F.get(constant(homes, _HOMES_BY_RANGE), _RANGE)))
+    located = rows.withColumn(_RANGE, skew.locate(ranges))
+    sizes = dict(located.where(skew.is_hot).groupBy(_RANGE).count().collect())
+    layout = lay_out(ranges, [sizes.get(index, 0) for index in range(len(ranges))], overlap, ring)
+
+    listed = [[{PART: part, _LAP: lap} for part, lap in own] for own in [*layout.homes, [(0, 0)]]]
+    homes = constant(listed, f"array<array<struct<{PART}: int, {_LAP}: int>>>")
+    placed = located.select("*", F.inline(F.get(homes, F.coalesce(_RANGE, F.lit(len(ranges))))))
     order = [_LAP, *skew.order] if ring else skew.order
-    return _CutParts(placed, [*keys, PART], order, skew, ranges, _spans(ranges, sizes))
+    return _CutParts(placed, [*keys, PART], order, skew, layout)
 
 
 def label_parts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[Parts, Skew]:
@@ -188,37 +179,6 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[Data
     return rows, skew
 
 
-def _by_group(ranges: Sequence[Range]) -> Iterator[list[int]]:
-    for _, indexes in groupby(range(len(ranges)), lambda index: ranges[index].group):
-        yield list(indexes)
-
-
-def _spans(ranges: Sequence[Range], sizes: Mapping[int, int]) -> list[_Span]:
-    """The span of every part, by its number."""
-    spans = [_Span()]
-    for indexes in _by_group(ranges):
-        start, group_size = 0, sum(sizes[index] for index in indexes)
-        for _, own in groupby(indexes, lambda index: ranges[index].part):
-            spans.append(_Span(start, start + sum(sizes[index] for index in own), group_size))
-            start = spans[-1].end
-    return spans
-
-
-def _overlaps(
-    ranges: Sequence[Range], sizes: Mapping[int, int], overlap: int, ring: bool
-) -> Iterator[tuple[int, int, int]]:
-    """Each range that a part needs beyond its own, with that part and the lap around the ring."""
-    for indexes in _by_group(ranges):
-        ends = {ranges[index].part: place + 1 for place, index in enumerate(indexes)}
-        for part, end in ends.items():
-            missing = overlap
-            for lap, place in (divmod(step, len(indexes)) for step in count(end)):
-                if missing <= 0 or lap > (overlap if ring else 0):
-                    break
-                missing -= sizes[indexes[place]]
-                yield indexes[place], part, lap
-
-
 def _with_other_parts(parts: Parts, value: Column, fold: Callable[[Column], Column]) -> DataFrame:
     """Add `fold(value)` over a hot group's earlier parts, `_BEFORE`, and over all, `TOTAL`."""
     if PART not in parts.keys:

@@ -26,11 +26,12 @@ from lakeferry.functions.columns import SortKey, column, constant
 from lakeferry.operators.asks import DAYS, KEYS, Usage, pick
 from lakeferry.operators.filters import changed_within, narrow_to_tenants
 from lakeferry.operators.groups import POSITION, Parts, number_rows
+from lakeferry.operators.joins import broadcast_if_it_fits
 from lakeferry.operators.skew import find_skew
 from lakeferry.operators.top_rows import SHORT_LIMIT, first_rows
 from lakeferry.operators.views import LIMIT, TIERS, VIEW, views_of
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import materialize, reusable
+from lakeferry.storage import reusable
 
 _ALL_TENANTS = "*"
 _IN_INTERVAL = f"_age <= {DAYS}"
@@ -55,28 +56,27 @@ class RowSelection:
         """The views of the lookups among `asks`."""
         asks = asks.where(f"{DAYS} IS NULL")
         table = narrow_to_tenants(self.table, asks)
-        rows, views = table.owned_rows(), table.keyed(views_of(asks, ["tenant_id", KEYS]))
+        rows = table.owned_rows()
+        views = reusable(table.keyed(views_of(asks, ["tenant_id", KEYS])), "views")
         sort_values, order = self._sorting
         keys, limit = [table.tenant, VIEW], column(LIMIT)
 
         def by_view(rows: DataFrame, views: DataFrame) -> DataFrame:
-            return rows.join(views, table.tenant).withColumns(sort_values)
+            return rows.join(broadcast_if_it_fits(views), table.tenant).withColumns(sort_values)
 
-        if tuning.fits_broadcast(views):
-            return self._kept(number_rows(by_view(rows, F.broadcast(views)), keys, order, limit))
-        # This join shuffles. An ordinary tenant's views are sorted right where it puts them.
+        # If this join has to shuffle, an ordinary tenant's views are sorted where it puts them.
         skew = find_skew(rows, [table.tenant])
         ordinary = Parts(by_view(rows.where(~skew.is_hot), views), keys, order).numbered(limit)
         if not skew.groups:
             return self._kept(ordinary)
-        hot = by_view(rows.where(skew.is_hot), materialize(views.where(skew.is_hot), "hot-views"))
+        hot = by_view(rows.where(skew.is_hot), reusable(views.where(skew.is_hot), "hot-views"))
         return self._kept(ordinary).unionByName(self._kept(number_rows(hot, keys, order, limit)))
 
     def of_recent_requests(self, asks: DataFrame) -> DataFrame:
         """The views of the recent requests among `asks`, of which there must be some."""
         scope = F.coalesce(_tenant_scope(column("tenant_id")), F.lit(_ALL_TENANTS))
         asks = asks.where(f"{DAYS} IS NOT NULL").withColumn("_scope", scope)
-        views = views_of(asks, ["_scope", DAYS, KEYS])
+        views = reusable(views_of(asks, ["_scope", DAYS, KEYS]), "views")
         rows = changed_within(self.table, self.usage.intervals[-1], self.now)
         # A long answer is about as large as the rows that it is chosen from.
         candidates = self._in_views(rows, views.where(f"{LIMIT} > {SHORT_LIMIT}"))

@@ -60,7 +60,7 @@ def run_answer_export(
     }
     stored = store_requests(intake.validate(requests, table).withColumns(only_rows), output)
     payloads = QueryMode(stored, table, now).payloads(destination.batch_size)
-    return Delivery(write_table(destination.post(payloads), f"{output}/receipts"))
+    return destination.deliver(payloads, f"{output}/receipts")
 
 
 def store_requests(validated: DataFrame, output: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.operators import intake
 from lakeferry.operators.export_payloads import export_payloads
 from lakeferry.operators.groups import Parts
 from lakeferry.operators.lookup import ANSWERED, export_outcomes, tenant_sizes
+from lakeferry.operators.timeline import delta_payloads
 from lakeferry.sinks.posting import Delivery, Destination
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import write_table
@@ -23,7 +25,18 @@ def run_export(
     """
     outcomes = write_table(request_outcomes(requests, table), f"{output}/outcomes")
     payloads = payloads_for(outcomes, table, destination.batch_size)
-    return Delivery(write_table(destination.post(payloads), f"{output}/receipts"))
+    return destination.deliver(payloads, f"{output}/receipts")
+
+
+def run_delta_export(
+    requests: DataFrame, table: LakeTable, destination: Destination, output: str
+) -> Delivery:
+    """Post each row once, for the first of these lookups that came after it had landed.
+
+    Writes `receipts` under `output`.
+    """
+    payloads = delta_payloads(intake.lookups(requests, table.forms), table, destination.batch_size)
+    return destination.deliver(payloads, f"{output}/receipts")
 
 
 def request_outcomes(

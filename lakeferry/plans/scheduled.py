@@ -29,7 +29,7 @@ def push_table(
 ) -> Delivery:
     """Post every tenant's rows in batches, and write `receipts` under `output`."""
     payloads = tenant_payloads(table, destination.batch_size, order)
-    return Delivery(write_table(destination.post(payloads), f"{output}/receipts"))
+    return destination.deliver(payloads, f"{output}/receipts")
 
 
 def push_rows(table: LakeTable, endpoint: Endpoint, output: str) -> DataFrame:

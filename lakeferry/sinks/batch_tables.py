@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lakeferry import tuning
-from lakeferry.storage import Folder, write_table
+from lakeferry.storage import Folder, OwnFolder, write_table
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,15 @@ class MergedTable:
     Attributes:
         fold: Reduces rows to one per key, keeping their schema. Folding any parts of the rows first
             must not change the result.
+        grace_batches: For how many batches a replaced segment stays, so that readers can finish.
+            An instance removes only the segments that it has written itself.
     """
 
     folder: Folder
     fold: Callable[[DataFrame], DataFrame]
+    grace_batches: int = 600
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
+    _replaced: deque[tuple[int, OwnFolder]] = field(default_factory=deque, init=False, repr=False)
 
     def has(self, batch_id: int) -> bool:
         return any(segment.last_batch >= batch_id for segment in self._live_segments())
@@ -88,6 +94,8 @@ class MergedTable:
             changes = changes.unionByName(stored)
         target = self.folder.child(f"segment-{first_batch:010d}-{batch_id:010d}")
         write_table(self.fold(changes), target.path, replace=True)
+        self._written.add(target.path)
+        self._retire(absorbed, batch_id)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table as of its last batch. Giving `schema` saves discovering it."""
@@ -99,11 +107,18 @@ class MergedTable:
         return next((segment.last_batch for segment in self._live_segments()), None)
 
     def superseded_paths(self) -> list[str]:
-        """The segments that newer ones have replaced, for a retention job to expire."""
+        """The replaced segments that are still there, such as those of earlier runs."""
         live = self._live_segments()
         done = [old for old in self._segments() if live and old.last_batch < live[0].last_batch]
         return [segment.folder.path for segment in done if segment not in live]
 
+    def _retire(self, absorbed: list[_Segment], batch_id: int) -> None:
+        for path in self._written & {segment.folder.path for segment in absorbed}:
+            self._written.remove(path)
+            self._replaced.append((batch_id, OwnFolder(self.folder.spark, path)))
+        while self._replaced and self._replaced[0][0] + self.grace_batches <= batch_id:
+            self._replaced.popleft()[1].remove()
+
     def _segments(self) -> list[_Segment]:
         matches = (re.fullmatch(r"segment-(\d+)-(\d+)", name) for name in self.folder.child_names())
         found = [_Segment(self.folder.child(m[0]), int(m[1]), int(m[2])) for m in matches if m]

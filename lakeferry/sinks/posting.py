@@ -21,6 +21,7 @@ from lakeferry.operators.batching import BATCH_SIZE
 from lakeferry.sinks.endpoints import CONTEXT, EARLIER_ATTEMPTS, Endpoint
 from lakeferry.sinks.transport import RECEIPT_TYPE, RetryPolicy
 from lakeferry.sources.lake import LakeTable
+from lakeferry.storage import write_table
 
 
 class DeliveryError(RuntimeError):
@@ -35,6 +36,10 @@ class Destination:
     batch_size: int = BATCH_SIZE
     retry: RetryPolicy = RetryPolicy()
 
+    def deliver(self, payloads: DataFrame, receipts_path: str) -> Delivery:
+        """Post the payloads and store their receipts, at a path that must be new."""
+        return Delivery(write_table(self.post(payloads), receipts_path))
+
     def post(self, payloads: DataFrame, scope: str | None = None) -> DataFrame:
         """`post_payloads` under keys from `scope`. Without one, this export is like no other."""
         keyed = with_payload_key(payloads, scope or uuid.uuid4().hex)

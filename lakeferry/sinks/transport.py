@@ -9,10 +9,11 @@ import selectors
 import socket
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, closing
+from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from queue import SimpleQueue
 from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit, urlunsplit
@@ -35,6 +36,9 @@ RECEIPT_TYPE = pa.struct(
 
 _WHOLE_SECONDS = re.compile("[0-9]{1,9}")
 
+# Once this many payloads per connection are waiting for a retry, a task starts no further one.
+_OPEN_PAYLOADS_PER_CONNECTION = 8
+
 
 class Post(NamedTuple):
     """One attempt at one payload. `context` is what the endpoint attached to the payload."""
@@ -61,11 +65,13 @@ class RetryPolicy:
         base_wait_ms: The wait after attempt n is n times this, or twice that after a 429. A 429
             whose Retry-After header is a whole number of seconds sets the wait itself.
         retry_client_errors: If false, give up at once on a 4xx other than 408 and 429.
+        max_wait_ms: If set, give up rather than wait longer than this for the next attempt.
     """
 
     max_attempts: int = 3
     base_wait_ms: int = 1_000
     retry_client_errors: bool = True
+    max_wait_ms: int | None = None
 
     def __post_init__(self) -> None:
         if self.max_attempts < 1 or self.base_wait_ms < 0:
@@ -73,7 +79,9 @@ class RetryPolicy:
 
     def should_retry(self, attempt: int, reply: Reply) -> bool:
         is_refusal = 400 <= (reply.status or 0) < 500 and reply.status not in (408, 429)
-        return attempt < self.max_attempts and (self.retry_client_errors or not is_refusal)
+        if attempt >= self.max_attempts or (is_refusal and not self.retry_client_errors):
+            return False
+        return self.max_wait_ms is None or self.wait_ms(attempt, reply) <= self.max_wait_ms
 
     def wait_ms(self, attempt: int, reply: Reply) -> int:
         if reply.status != 429:
@@ -84,7 +92,7 @@ class RetryPolicy:
 
 
 class Connection(Protocol):
-    """A way to the endpoint. One thread uses it at a time."""
+    """A way to the endpoint. One thread sends over it at a time."""
 
     def send(self, post: Post) -> Reply:
         """Raises OSError or http.client.HTTPException if no reply comes."""
@@ -157,9 +165,33 @@ class ScriptedConnection:
         pass
 
 
+class _Pool:
+    """Connections that threads share. A payload holds none of them while it waits for a retry."""
+
+    def __init__(self, connections: Sequence[Connection]) -> None:
+        self._connections = connections
+        self._idle = SimpleQueue()
+        for connection in connections:
+            self._idle.put(connection)
+
+    def send(self, post: Post) -> Reply:
+        connection = self._idle.get()
+        try:
+            return connection.send(post)
+        finally:
+            self._idle.put(connection)
+
+    def pause(self, milliseconds: int) -> None:
+        self._connections[0].pause(milliseconds)
+
+    def close(self) -> None:
+        for connection in self._connections:
+            connection.close()
+
+
 @dataclass(frozen=True)
 class Courier:
-    """Posts a task's payloads over a fixed number of connections."""
+    """Posts a task's payloads over a fixed number of connections. Over one, they go in turn."""
 
     connect: Callable[[], Connection]
     policy: RetryPolicy
@@ -168,23 +200,14 @@ class Courier:
 
     def deliver_all(self, batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         """Turn batches of `deliver`'s last four arguments into batches of receipts."""
-        with ExitStack() as stack:
-            idle = SimpleQueue()
-            for _ in range(self.connections):
-                idle.put(stack.enter_context(closing(self.connect())))
-            threads = stack.enter_context(ThreadPoolExecutor(self.connections))
+        with (
+            closing(_Pool([self.connect() for _ in range(self.connections)])) as pool,
+            ThreadPoolExecutor(self.connections * _OPEN_PAYLOADS_PER_CONNECTION) as threads,
+        ):
             run = threads.map if self.connections > 1 else map
-
-            def deliver_when_free(*payload) -> tuple:
-                connection = idle.get()
-                try:
-                    return self.deliver(connection, *payload)
-                finally:
-                    idle.put(connection)
-
             for columns in batches:
-                receipts = run(deliver_when_free, *(values.to_pylist() for values in columns))
-                yield pa.array(list(receipts), RECEIPT_TYPE)
+                arguments = (values.to_pylist() for values in columns)
+                yield pa.array(list(run(partial(self.deliver, pool), *arguments)), RECEIPT_TYPE)
 
     def deliver(
         self,

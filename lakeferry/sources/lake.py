@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -101,6 +102,8 @@ def open_table(
     catalog: str | None = None,
     path: str | None = None,
     table_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    refresh: bool = False,
     **roles: str,
 ) -> LakeTable:
     """Read one snapshot of a table and discover its schema.
@@ -109,14 +112,19 @@ def open_table(
         name: The table's name, usually `database.table`.
         catalog: The Spark catalog that knows `name`, if not the session's current one.
         path: Read the files here, in `table_format`, and ask no catalog.
+        options: For Spark's reader. Plain files are listed once, here. A table format with versions
+            needs an option such as `versionAsOf` to stay on one while others write to it.
+        refresh: First make the catalog forget the files that it has listed for the table.
         roles: Column names for the roles of `LakeTable`, where they differ from the defaults.
 
     Raises:
         TableError: If the table or its tenant column is missing.
     """
-    qualified = f"{catalog}.{name}" if catalog else name
+    qualified, reader = _qualified(catalog, name), spark.read.options(**options or {})
     try:
-        rows = spark.read.format(table_format).load(path) if path else spark.table(qualified)
+        if refresh and not path:
+            spark.catalog.refreshTable(qualified)
+        rows = reader.format(table_format).load(path) if path else reader.table(qualified)
     except AnalysisException as error:
         raise TableError(f"Cannot open table {path or qualified}: {error.getMessage()}") from error
     return LakeTable(rows, name, **roles)
@@ -129,12 +137,19 @@ def follow_table(
     catalog: str | None = None,
     path: str | None = None,
     table_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
     **roles: str,
 ) -> LakeTable:
-    """Like `open_table`, but as a stream: the rows already there, then each later append."""
+    """Like `open_table`, but as a stream: the rows already there, then each later append.
+
+    `options` go to Spark's stream reader. `maxBytesPerTrigger` and the like bound a micro-batch.
+    """
     table = open_table(spark, name, catalog=catalog, path=path, table_format=table_format, **roles)
+    reader = spark.readStream.options(**options or {})
     if path:
-        stream = spark.readStream.schema(table.rows.schema).format(table_format).load(path)
-    else:
-        stream = spark.readStream.table(f"{catalog}.{name}" if catalog else name)
-    return table.with_rows(stream)
+        return table.with_rows(reader.schema(table.rows.schema).format(table_format).load(path))
+    return table.with_rows(reader.table(_qualified(catalog, name)))
+
+
+def _qualified(catalog: str | None, name: str) -> str:
+    return f"{catalog}.{name}" if catalog else name

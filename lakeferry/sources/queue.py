@@ -20,6 +20,7 @@ REQUEST_SCHEMA = (
     "body string"
 )
 FILES_PER_PORTION = 1_000
+MESSAGES_PER_PORTION = 100_000
 
 _KAFKA_PARTITION_BITS = 16
 
@@ -58,7 +59,7 @@ def _as_text(value: Column) -> Column:
 def follow_topic(
     spark: SparkSession,
     options: Mapping[str, str],
-    messages_per_portion: int = 100_000,
+    messages_per_portion: int = MESSAGES_PER_PORTION,
     decode: Callable[[Column], Column] = _as_text,
 ) -> DataFrame:
     """A Kafka topic as a stream of requests. Needs Spark's Kafka connector and its `options`."""

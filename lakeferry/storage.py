@@ -24,7 +24,7 @@ _PAYLOAD_TABLE_OPTIONS = {
     "parquet.column.statistics.enabled#payload": "false",
 }
 
-_scoped_folders: ContextVar[list[Folder]] = ContextVar("scoped_folders")
+_scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,22 @@ class Folder:
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
 
+@dataclass(frozen=True)
+class OwnFolder(Folder):
+    """A folder that this process has made. No other kind is ever removed."""
+
+    def remove(self) -> None:
+        file_system, location = self._resolve()
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach.
 
     It lasts until the end of the enclosing `scratch_scope`, or else of the application.
     """
-    folder = Folder(spark, f"{_shared_root(spark)}/lakeferry-{purpose}-{uuid.uuid4().hex}")
+    folder = OwnFolder(spark, f"{_shared_root(spark)}/lakeferry-{purpose}-{uuid.uuid4().hex}")
     file_system, location = folder._resolve()
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
@@ -86,16 +96,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, at the end of the block, the scratch folders that were made within it."""
-    made: list[Folder] = []
+    made: list[OwnFolder] = []
     token = _scoped_folders.set(made)
     try:
         yield
     finally:
         _scoped_folders.reset(token)
         for folder in made:
-            file_system, location = folder._resolve()
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            folder.remove()
 
 
 def write_table(frame: DataFrame, path: str, replace: bool = False) -> DataFrame:

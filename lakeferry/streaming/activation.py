@@ -37,9 +37,10 @@ def serve_active_rows(
     table: LakeTable, activations: DataFrame, home: ServiceHome
 ) -> StreamingQuery:
     """Append to `ACTIVE_ROWS` the rows that land once their tenant is active, and drop the rest."""
+    active = active_tenants_table(home)
 
     def keep(landed: LakeTable, activated: DataFrame, batch_id: int) -> None:
-        passed = _activate_and_filter(landed, _since(activated, "activated_at"), home, batch_id)
+        passed = _activate_and_filter(landed, _since(activated, "activated_at"), active, batch_id)
         home.appended(ACTIVE_ROWS).append(passed.rows, batch_id)
 
     return start_together(table, activations, home, keep)
@@ -52,10 +53,11 @@ def serve_tenant_feed(
 
     Every post is recorded in `POSTS`, as `post_rows` returns it. None is retried.
     """
+    active = active_tenants_table(home)
 
     def post(landed: LakeTable, arrived: DataFrame, batch_id: int) -> None:
         since = _since(intake.lookups(arrived, table.forms), "received_at")
-        passed = _activate_and_filter(landed, since, home, batch_id)
+        passed = _activate_and_filter(landed, since, active, batch_id)
         home.appended(POSTS).append(post_rows(passed, endpoint), batch_id)
 
     return start_together(table, requests.select("received_at", "body"), home, post)
@@ -66,10 +68,9 @@ def _since(activations: DataFrame, time: str) -> DataFrame:
 
 
 def _activate_and_filter(
-    landed: LakeTable, activated: DataFrame, home: ServiceHome, batch_id: int
+    landed: LakeTable, activated: DataFrame, active: MergedTable, batch_id: int
 ) -> LakeTable:
     """Store a micro-batch's activations, and only then judge its rows."""
-    active = active_tenants_table(home)
     active.merge(activated, batch_id)
     passed = rows_since_activation(landed, active.read(activated.schema))
     return landed.with_rows(passed.drop("active_since"))

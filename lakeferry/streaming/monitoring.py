@@ -34,6 +34,7 @@ def serve_hourly_outcomes(
     requests: DataFrame, table: LakeTable, home: ServiceHome
 ) -> StreamingQuery:
     """Count `answered`, `unmatched` and `rejected` requests into `hourly_outcomes_table`."""
+    hourly = hourly_outcomes_table(home)
     sizes = reusable(tenant_sizes(table), "tenant-sizes")
     is_lookup = F.col("outcome").isin(ANSWERED, UNMATCHED)
 
@@ -44,7 +45,7 @@ def serve_hourly_outcomes(
             F.lit(1).cast("long").alias("n_requests"),
             F.col("n_rows").alias("rows_out"),
         )
-        hourly_outcomes_table(home).merge(figures, batch_id)
+        hourly.merge(figures, batch_id)
 
     return home.start(requests, count)
 

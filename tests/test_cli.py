@@ -3,8 +3,13 @@ from __future__ import annotations
 import pytest
 
 from lakeferry.cli import main
+from lakeferry.plans import scheduled
 
 TABLE = "--table lake.businesses --table-path {data}/businesses.parquet --output {output}"
+GROWING = TABLE.replace(".parquet", ".parq*") + " --catch-up"
+SERVICE = "--output {output} --catch-up"
+ACTIVATIONS = "--activations {data}/tenant_activations.parq*"
+LOG = "--log {data}/delivery_log.parq*"
 REQUESTS = "--requests {data}/export_requests.parq*"
 REPLIES = "--replies {data}/endpoint_replies.parquet"
 
@@ -34,6 +39,23 @@ def run(spark, odd_folder, tmp_path):
             0,
             "resend",
         ),
+        (f"export-delta {TABLE} {REQUESTS} {REPLIES} --max-attempts 1", 1, "receipts"),
+        (f"push-rows {TABLE} {REPLIES}", 0, "posts"),
+        (f"dump {TABLE} --batch-size 5", 0, "payloads"),
+        (f"quarantine {TABLE} {REQUESTS}", 0, "dead_letters"),
+        (f"serve-feed {GROWING} {REQUESTS} {REPLIES}", 0, "posts/*"),
+        (f"serve-lookups {GROWING} {REQUESTS}", 0, "lookup_answers/*"),
+        (f"serve-batches {GROWING} --batch-size 5", 0, "batches/*"),
+        (f"follow-table {GROWING}", 0, "owned_rows"),
+        (f"follow-active {GROWING} {ACTIVATIONS}", 0, "active_rows/*"),
+        (f"follow-queue {SERVICE} {REQUESTS}", 0, "raw_requests"),
+        (f"follow-messages {SERVICE} {REQUESTS}", 0, "first_deliveries/*"),
+        (f"keep-index {GROWING}", 0, "tenant_index/*"),
+        (f"keep-current {GROWING} --entity-column business_id", 0, "current_rows/*"),
+        (f"keep-tenants {SERVICE} {ACTIVATIONS}", 0, "active_tenants/*"),
+        (f"keep-receipts {SERVICE} {LOG}", 0, "logged_receipts/*"),
+        (f"watch-requests {TABLE} {REQUESTS} --catch-up", 0, "hourly_outcomes/*"),
+        (f"watch-endpoint {SERVICE} {LOG}", 0, "endpoint_health/*"),
         ("query recent_changes {data} --output {output}", 0, ""),
     ],
     ids=lambda value: str(value).split(" ")[0],
@@ -43,6 +65,15 @@ def test_the_exit_status_tells_whether_all_arrived(spark, run, tmp_path, line, s
     assert not spark.read.parquet(f"{tmp_path}/out/{written}").isEmpty()
 
 
+def test_headers_can_come_from_a_file_and_so_stay_off_the_command_line(run, tmp_path, monkeypatch):
+    endpoints = []
+    monkeypatch.setattr(scheduled, "push_rows", lambda _, endpoint, __: endpoints.append(endpoint))
+    # The token is made up for the test.
+    (tmp_path / "secret").write_text("--header\nAuthorization=Bearer a=b\n")
+    assert run(f"push-rows {TABLE} --endpoint https://receiver.example @{tmp_path}/secret") == 0
+    assert endpoints[0].headers == {"Authorization": "Bearer a=b"}
+
+
 def test_there_is_no_default_endpoint(run, capsys):
     with pytest.raises(SystemExit):
         run(f"export {TABLE} {REQUESTS}")

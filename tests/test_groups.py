@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from itertools import accumulate
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,7 +17,8 @@ from lakeferry import tuning
 from lakeferry.functions.columns import SortKey, sort_orders
 from lakeferry.operators import groups
 from lakeferry.operators.groups import GROUP_SIZE, POSITION, RUNNING, TOTAL
-from lakeferry.operators.skew import find_skew
+from lakeferry.operators.layout import lay_out
+from lakeferry.operators.skew import Range, find_skew
 from lakeferry.operators.top_rows import SHORT_LIMIT, first_rows
 from lakeferry.session import configured
 from tests.support import bag, plan_of, tuples
@@ -92,6 +100,32 @@ def test_a_single_giant_group_is_spread_over_tasks(spark, large_scale, value):
     assert largest_task(numbered) < N_ROWS / 3
 
 
+def test_rows_that_change_between_the_passes_fail_the_job(spark, large_scale, tmp_path):
+    marker = tmp_path / "changed"
+    is_there = F.udf(lambda n: n != 7 or marker.exists(), "boolean")
+    rows = spark.range(200, numPartitions=2).where(is_there("id")).selectExpr("id", "id < 0 AS key")
+    numbered = groups.number_rows(rows, ["key"], ["id"])
+    marker.touch()
+    with pytest.raises(PySparkException, match="changed while they were being read"):
+        numbered.collect()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5), min_size=1, max_size=9), st.integers(0, 12), st.booleans())
+def test_every_part_gets_its_own_rows_and_then_the_overlap(sizes, overlap, ring):
+    ranges = [Range(0, index // 2 + 1, "{}", False) for index in range(len(sizes))]
+    layout, total = lay_out(ranges, sizes, overlap, ring), sum(sizes)
+    starts, received = [0, *accumulate(sizes)], defaultdict(list)
+    for index, homes in enumerate(layout.homes):
+        for part, lap in homes:
+            received[part] += range(lap * total + starts[index], lap * total + starts[index + 1])
+    spans = layout.spans[1:]
+    assert [n for span in spans for n in range(span.start, span.end)] == list(range(total))
+    for part, (start, end, _, n_rows) in enumerate(spans, start=1):
+        assert sorted(received[part]) == list(range(start, start + n_rows))
+        assert start == end or start + n_rows >= min(end + overlap, math.inf if ring else total)
+
+
 def test_a_short_limit_applies_before_the_shuffle(skewed):
     plan = plan_of(first_rows(skewed, ["key"], ["id"], SHORT_LIMIT))
     assert plan.index("Exchange") < plan.index("Partial")

@@ -100,9 +100,13 @@ def test_any_schema_export_equals_a_brute_force_join(spark, folder):
 
 def test_expression_requests_get_what_their_own_sql_gives(spark, sample_folder):
     given = defaultdict(list)
-    result = answers.answer_expression_requests(spark, sample_folder)
-    for request_id, row_no, text in tuples(result):
+    result = tuples(answers.answer_expression_requests(spark, sample_folder))
+    for request_id, row_no, text, _ in result:
         given[request_id].append((row_no, text))
+    for request_id, _, _, same_as in result:
+        if same_as is not None:
+            assert given[request_id] == [(None, None)]
+            given[request_id] = list(given[same_as])
     for request_id, row_no, text in tuples(run_sql(sample_folder, answers.ANSWER_REQUESTS_SQL)):
         given[request_id].remove((row_no, text))
 

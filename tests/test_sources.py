@@ -22,6 +22,16 @@ def test_a_table_reads_the_same_by_name_and_by_path(spark, tmp_path):
     assert follow_table(spark, "any", path=path).rows.isStreaming
 
 
+def test_a_refreshed_table_has_what_another_writer_has_added(spark, tmp_path):
+    rows, path = items_table(spark, [(1, "a", 5, at(0))]).rows, str(tmp_path / "items")
+    rows.write.parquet(path)
+    spark.sql(f"CREATE DATABASE growing_shop LOCATION '{tmp_path}/database'")
+    spark.catalog.createTable("growing_shop.items", path)
+    assert open_table(spark, "growing_shop.items").rows.count() == 1
+    rows.write.parquet(path, "append")
+    assert open_table(spark, "growing_shop.items", refresh=True).rows.count() == 2
+
+
 def test_a_missing_table_or_tenant_column_is_a_clear_error(spark, tmp_path):
     with pytest.raises(TableError, match="Cannot open table shop.nothing"):
         open_table(spark, "shop.nothing")

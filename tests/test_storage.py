@@ -66,6 +66,15 @@ def test_a_small_merged_table_is_stored_with_one_row_per_key(spark, tmp_path):
     assert table.superseded_paths() == [f"{tmp_path}/segment-0000000000-0000000000"]
 
 
+def test_a_merged_table_expires_only_replaced_segments_that_it_wrote(spark, tmp_path):
+    MergedTable(Folder(spark, str(tmp_path)), totals).merge(ones(spark, 0, 1), 0)
+    restarted = MergedTable(Folder(spark, str(tmp_path)), totals, grace_batches=1)
+    for batch_id in range(1, 5):
+        restarted.merge(ones(spark, 0, 1), batch_id)
+    assert sorted(int(path.name.split("-")[2]) for path in tmp_path.iterdir()) == [0, 3, 4]
+    assert tuples(restarted.read()) == [(0, 5)]
+
+
 def test_a_large_merged_table_is_not_rewritten_for_small_batches(spark, large_scale, tmp_path):
     table = MergedTable(Folder(spark, str(tmp_path)), totals)
     table.merge(ones(spark, 0, 50_000), 0)

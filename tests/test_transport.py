@@ -54,6 +54,29 @@ def test_retries_and_waits_follow_the_replies(replies, waits, last_status, deliv
     assert line.waits == waits
 
 
+def test_a_wait_beyond_the_longest_allowed_ends_the_attempts():
+    line, policy = Recorder([(429, "60"), (429, "61")]), RetryPolicy(max_wait_ms=60_000)
+    assert Courier(lambda: line, policy, {}, 1).deliver(line, b"[]")[:4] == (2, 429, False, 60_000)
+
+
+def test_payloads_that_wait_for_a_retry_leave_the_connections_to_others():
+    accepted = threading.Event()
+
+    class Line(transport.ScriptedConnection):
+        def send(self, post):
+            if post.body == b"[1]":
+                accepted.set()
+            return Reply(200 if accepted.is_set() else 503)
+
+        def pause(self, milliseconds):
+            assert accepted.wait(timeout=20)
+
+    bodies, nothing = pa.array([b"[0]"] * 5 + [b"[1]"]), pa.nulls(6)
+    batch = (bodies, nothing, pa.array([0] * 6), nothing)
+    [receipts] = Courier(Line, RetryPolicy(), {}, connections=2).deliver_all(iter([batch]))
+    assert all(receipts.field("delivered").to_pylist())
+
+
 def test_failing_fast_gives_up_on_a_refusal_but_not_on_throttling():
     line, policy = Recorder([429, 408, 404]), RetryPolicy(9, retry_client_errors=False)
     assert Courier(lambda: line, policy, {}, 1).deliver(line, b"[]")[:3] == (3, 404, False)
