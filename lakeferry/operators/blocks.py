@@ -28,23 +28,22 @@ def overlapping_blocks(parts: Parts, item: Column, block_rows: int, overlap: int
     if overlap > block_rows:
         raise ValueError(f"An overlap of {overlap} does not fit blocks of {block_rows} rows.")
     end = f"coalesce({PART_END}, {GROUP_SIZE})"
-    last = f"{PART_START} + greatest(({end} - {PART_START}) div {block_rows} - 1, 0) * {block_rows}"
-    own = f"least({POSITION} - ({POSITION} - {PART_START}) % {block_rows}, _last)"
+    n_blocks = f"greatest(({end} - {PART_START}) div {block_rows}, 1)"
+    last = f"({PART_START} + ({n_blocks} - 1) * {block_rows})"
+    own = f"least({POSITION} - ({POSITION} - {PART_START}) % {block_rows}, {last})"
     # The first rows of a whole group close its ring. A cut part's predecessor has its own copies.
-    previous = (
-        f"CASE WHEN {POSITION} - _own >= {overlap} THEN NULL "
-        f"WHEN _own > {PART_START} THEN _own - {block_rows} "
-        f"WHEN {PART_END} IS NULL AND _last > 0 THEN _last END"
-    )
-    starts = "if(_previous IS NULL, array(_own), array(_own, _previous))"
+    starts = f"""CASE
+        WHEN {POSITION} - _own >= {overlap} THEN array(_own)
+        WHEN _own > {PART_START} THEN array(_own, _own - {block_rows})
+        WHEN {PART_END} IS NULL AND _last > 0 THEN array(_own, _last)
+        ELSE array(_own)
+    END"""
     size = f"if({BLOCK_START} = _last, {end} - _last, {block_rows})"
     offset = f"{POSITION} - {BLOCK_START} + if({POSITION} < {BLOCK_START}, {GROUP_SIZE}, 0)"
     return (
         parts.numbered()
-        .where(f"{PART_START} < {end} AND {POSITION} < {end} + {overlap}")
-        .withColumns({"_item": item, "_last": F.expr(last)})
-        .withColumn("_own", F.expr(own))
-        .withColumn("_previous", F.expr(previous))
+        .where(f"{POSITION} < {end} + {overlap}")
+        .withColumns({"_item": item, "_last": F.expr(last), "_own": F.expr(own)})
         .withColumn(BLOCK_START, F.explode(F.expr(starts)))
         .withColumns({BLOCK_SIZE: F.expr(size), "_offset": F.expr(offset)})
         .groupBy(*map(column, parts.keys), GROUP_SIZE, BLOCK_START, BLOCK_SIZE)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import Order, column, constant, evaluated_once, sort_orders
-from lakeferry.operators.layout import WHOLE_GROUP, Layout, lay_out
+from lakeferry.operators.layout import Layout, lay_out
 from lakeferry.operators.skew import Skew, find_skew
 from lakeferry.storage import materialize
 
@@ -56,17 +56,7 @@ class Parts:
         the part is a whole group. `limit` keeps only that many rows of each group, and must be
         constant within a group.
         """
-        start, end, group_size, counted = self._span()
-        window = _window(self.keys, self.order)
-        arrived = F.count(F.lit(1)).over(_whole(window))
-        position = start + F.row_number().over(window) - 1
-        figures = {
-            POSITION: F.when(arrived != counted, F.raise_error(_CHANGED)).otherwise(position),
-            GROUP_SIZE: F.coalesce(group_size, arrived),
-        }
-        # Parts that start beyond the limit are dropped before they are shuffled.
-        rows = self.rows if limit is None else self.rows.where(start < limit)
-        rows = rows.withColumns(figures).withColumns({PART_START: start, PART_END: end})
+        rows = self.rows.withColumns(self._figures())
         return rows if limit is None else rows.where(F.col(POSITION) < limit)
 
     def for_each_part(self, summary: DataFrame) -> DataFrame:
@@ -77,8 +67,14 @@ class Parts:
         """Some of the parts, whole and with more columns. `more_keys` tell copies of one apart."""
         return replace(self, rows=rows, keys=[*self.keys, *more_keys])
 
-    def _span(self) -> list[Column]:
-        return [F.lit(value).cast("long") for value in WHOLE_GROUP]
+    def _figures(self) -> dict[str, Column]:
+        window = _window(self.keys, self.order)
+        return {
+            POSITION: F.row_number().over(window) - F.expr("1L"),
+            GROUP_SIZE: F.count(F.lit(1)).over(_whole(window)),
+            PART_START: F.expr("0L"),
+            PART_END: F.expr("bigint(NULL)"),
+        }
 
 
 @dataclass(frozen=True)
@@ -86,6 +82,13 @@ class _CutParts(Parts):
     skew: Skew
     layout: Layout
 
+    def numbered(self, limit: Column | None = None) -> DataFrame:
+        if limit is None:
+            return super().numbered()
+        # Parts that start beyond the limit are dropped before they are shuffled.
+        reached = self.with_rows(self.rows.where(self._span("start") < limit))
+        return reached.numbered().where(F.col(POSITION) < limit)
+
     def for_each_part(self, summary: DataFrame) -> DataFrame:
         # Part 0 is listed too, for an ordinary group that happens to share the fingerprint.
         parts = defaultdict(lambda: {0})
@@ -95,8 +98,20 @@ class _CutParts(Parts):
         own = F.when(self.skew.is_hot, listed[self.skew.fingerprint.cast("string")])
         return summary.withColumn(PART, F.explode(own.otherwise(F.lit([0]))))
 
-    def _span(self) -> list[Column]:
-        return [F.get(constant(field, "array<long>"), PART) for field in zip(*self.layout.spans)]
+    def _figures(self) -> dict[str, Column]:
+        within = super()._figures()
+        has_changed = within[GROUP_SIZE] != self._span("n_rows")
+        position = self._span("start") + within[POSITION]
+        return {
+            POSITION: F.when(has_changed, F.raise_error(_CHANGED)).otherwise(position),
+            GROUP_SIZE: F.coalesce(self._span("group_size"), within[GROUP_SIZE]),
+            PART_START: self._span("start"),
+            PART_END: self._span("end"),
+        }
+
+    def _span(self, field: str) -> Column:
+        values = [getattr(span, field) for span in self.layout.spans]
+        return F.get(constant(values, "array<long>"), PART)
 
 
 def cut_into_parts(

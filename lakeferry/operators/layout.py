@@ -20,7 +20,7 @@ class Span(NamedTuple):
 
 
 # Part 0 stands for every group that is not cut.
-WHOLE_GROUP = Span(0, None, None, None)
+_WHOLE_GROUP = Span(0, None, None, None)
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class Layout:
 
 def lay_out(ranges: Sequence[Range], sizes: Sequence[int], overlap: int, ring: bool) -> Layout:
     """Give each part its own ranges, and then the next ones until they cover the `overlap`."""
-    layout = Layout(ranges, [WHOLE_GROUP], [[] for _ in ranges])
+    layout = Layout(ranges, [_WHOLE_GROUP], [[] for _ in ranges])
     for _, members in groupby(range(len(ranges)), lambda index: ranges[index].group):
         indexes = list(members)
         start, group_size = 0, sum(sizes[index] for index in indexes)

@@ -120,8 +120,14 @@ def write_table(frame: DataFrame, path: str, replace: bool = False) -> DataFrame
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute `frame` once into shared storage, where it survives the loss of any executor."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession, purpose)}/rows")
+    """Compute `frame` once into shared storage, where it survives the loss of any executor.
+
+    The rows are stored plain. Later steps decide by the stored size what to broadcast and what to
+    leave in one task, and any number of compressed copies would look small.
+    """
+    path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
+    frame.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def reusable(frame: DataFrame, purpose: str) -> DataFrame:

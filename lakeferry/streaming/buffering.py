@@ -41,15 +41,14 @@ def serve_batches(
     batches = home.appended(_BATCHES)
     row = F.struct(*map(column, table.columns)).alias("row")
     rows = table.owned_rows().select(table.tenant_text(), row)
-    # A source that always has something new makes micro-batches run while no rows come.
+    # A source whose offsets always advance makes micro-batches run while no rows come.
     heartbeat = home.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    beats = heartbeat.select(F.lit(None).cast("string").alias("tenant_id"))
+    beats = heartbeat.where(F.lit(False)).select(F.lit(None).cast("string").alias("tenant_id"))
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         now_ms = int(clock() * 1_000)
-        pending = batch.where("tenant_id IS NOT NULL").selectExpr(
-            "*", f"{now_ms}L AS arrived_ms", "0 AS place", "string(NULL) AS json"
-        )
+        arrival = {"arrived_ms": f"{now_ms}L", "place": "0", "json": "string(NULL)"}
+        pending = batch.withColumns({name: F.expr(value) for name, value in arrival.items()})
         if batches.has(batch_id - 1):
             waiting = _waiting_after(batches, batch_id - 1)
             pending = waiting.unionByName(pending, allowMissingColumns=True)

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry import tuning
 from lakeferry.sinks.batch_tables import AppendedTable, CompactedTable, MergedTable
-from lakeferry.storage import Folder, scratch_folder, scratch_scope
+from lakeferry.storage import Folder, materialize, scratch_folder, scratch_scope
 from tests.support import bag, tuples
 
 
@@ -35,6 +36,11 @@ def test_scratch_folders_lie_in_shared_storage_and_end_with_their_scope(spark):
     assert lasting.path.startswith(shared)
 
 
+def test_many_stored_copies_do_not_pass_for_a_small_input(spark):
+    copies = materialize(spark.range(200_000).selectExpr("repeat('x', 50) AS text"), "copies")
+    assert not tuning.is_small(copies)
+
+
 def test_a_cluster_without_shared_storage_gets_no_local_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
