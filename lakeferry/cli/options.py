@@ -83,6 +83,7 @@ def destination(parser: ArgumentParser) -> None:
     parser.add_argument("--base-wait-ms", type=int, default=RetryPolicy.base_wait_ms)
     parser.add_argument("--max-wait-ms", type=int, help="give up rather than wait longer")
     parser.add_argument("--fail-fast", action="store_true", help="don't retry after a 400 or such")
+    parser.add_argument("--no-archive", action="store_true", help="keep only undelivered payloads")
 
 
 def runs(parser: ArgumentParser) -> None:

@@ -68,7 +68,7 @@ class Settings:
         retry = RetryPolicy(
             given.max_attempts, given.base_wait_ms, not given.fail_fast, given.max_wait_ms
         )
-        return Destination(self.endpoint(), given.batch_size, retry)
+        return Destination(self.endpoint(), given.batch_size, retry, not given.no_archive)
 
     def service(self) -> ServiceHome:
         trigger_ms = None if self.options.catch_up else self.options.trigger_ms

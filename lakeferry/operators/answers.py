@@ -19,7 +19,8 @@ from lakeferry.operators import batching, intake
 from lakeferry.operators.asks import DAYS, ITEMS, KEYS, KIND, REQUEST, Usage, asks_of, pick
 from lakeferry.operators.filters import narrow_to_tenants
 from lakeferry.operators.groups import number_rows
-from lakeferry.operators.joins import LANE, broadcast_if_it_fits, deal_into_lanes
+from lakeferry.operators.joins import broadcast_if_it_fits
+from lakeferry.operators.lanes import LANE, deal_into_lanes
 from lakeferry.operators.lookup import join_tenant_summary, tenant_summary
 from lakeferry.operators.selection import RowSelection, with_view
 from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, hand_out, views_of

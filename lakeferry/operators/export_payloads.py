@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from lakeferry import tuning
 from lakeferry.functions.columns import column
 from lakeferry.functions.json_forms import array_of
-from lakeferry.operators import joins
+from lakeferry.operators import lanes
 from lakeferry.operators.batching import BATCH_SIZE, check_batch_size
 from lakeferry.operators.blocks import BLOCK_ITEMS, BLOCK_SIZE, BLOCK_START, overlapping_blocks
 from lakeferry.operators.filters import narrow_to_tenants
 from lakeferry.operators.groups import GROUP_SIZE, Parts, cut_into_parts
-from lakeferry.operators.joins import LANE, LANES
+from lakeferry.operators.joins import push_keys
+from lakeferry.operators.lanes import LANE, LANES
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
@@ -49,10 +50,10 @@ def export_payloads(
     if parts is None:
         parts = ring_parts(narrow_to_tenants(table, lookups), size)
     else:
-        parts = parts.with_rows(joins.push_keys(parts.rows, named, table.tenant))
-    lanes = _with_laps(parts, named, table.tenant)
+        parts = parts.with_rows(push_keys(parts.rows, named, table.tenant))
+    wanted = _with_laps(parts, named, table.tenant)
     item = F.struct(column(table.record_id).alias("id"), table.row_json().alias("json"))
-    blocks = overlapping_blocks(lanes, item, size * _BATCHES_PER_BLOCK, size - 1)
+    blocks = overlapping_blocks(wanted, item, size * _BATCHES_PER_BLOCK, size - 1)
     return _cut_batches(blocks, size).select(
         table.tenant_text(), "batch_no", "n_rows", "record_ids", "payload"
     )
@@ -60,16 +61,16 @@ def export_payloads(
 
 def _with_laps(parts: Parts, lookups: DataFrame, tenant: str) -> Parts:
     """The parts of the tenants that are looked up, in lanes, with their number of `_laps`."""
-    counts = reusable(joins.count_requests(lookups, [tenant]), "laps")
-    busy = joins.busy_keys(counts, [tenant], tuning.LOOKUPS_PER_LANE.get(lookups.sparkSession))
-    laps = joins.in_every_lane(counts.withColumnRenamed(joins.N_REQUESTS, "_laps"), busy, [tenant])
-    lane = [*parts.keys, LANE]
-    if tuning.fits_broadcast(counts):
-        rows = parts.rows.join(F.broadcast(laps), tenant)
+    counts = reusable(lanes.count_requests(lookups, [tenant]), "laps")
+    busy = lanes.busy_keys(counts, [tenant], tuning.LOOKUPS_PER_LANE.get(lookups.sparkSession))
+    laps, lane = counts.withColumnRenamed(lanes.N_REQUESTS, "_laps"), [*parts.keys, LANE]
+    rows = lanes.in_every_lane(parts.rows, busy, [tenant])
+    if tuning.fits_broadcast(laps):
+        rows = rows.join(F.broadcast(laps), tenant)
     else:
         # Joined lane by lane, the rows already lie where the next step wants them.
-        rows = joins.in_every_lane(parts.rows, busy, [tenant]).drop(LANES)
-        rows = rows.join(parts.for_each_part(laps), lane)
+        laps = lanes.in_every_lane(parts.for_each_part(laps), busy, [tenant])
+        rows = rows.join(laps.drop(LANES), lane)
     # Spark would merge these partitions by their size, which says little about their output.
     rows = rows.repartition(tuning.task_count(rows), *map(column, lane))
     return parts.with_rows(rows, LANE, LANES, "_laps")

@@ -1,4 +1,4 @@
-"""Equi-joins that stay balanced when one key holds a large share of a side."""
+"""Equi-joins that move no more of a large table than they must, even with a hot key."""
 
 from __future__ import annotations
 
@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from lakeferry import tuning
 from lakeferry.functions.columns import column
 
-LANE = "_lane"
-LANES = "_lanes"
-N_REQUESTS = "_n_requests"
-
 _MAX_PUSHED_KEYS = 1_000
-_MAX_BUSY_KEYS = 10_000
-_LANES_PER_PARTITION = 16
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -57,70 +51,6 @@ def join_summary(
     return rows.join(summary, list(keys), how)
 
 
-def fan_out(rows: DataFrame, requests: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Give every request every row with its keys. The column `spread_by` varies within a key.
-
-    A key with many requests multiplies its rows inside one task, and no shuffle statistic shows
-    that. Such a key's requests are dealt into lanes, and its rows are copied to each lane. The
-    copies then have to reach different tasks, so the kind of join is not left to Spark.
-    """
-    if tuning.is_small(requests) and tuning.is_small(rows):
-        return rows.join(requests, list(keys))
-    figures = (F.expr(f"coalesce({fold}({N_REQUESTS}), 0)") for fold in ("sum", "max"))
-    n_requests, busiest = count_requests(requests, keys).agg(*figures).first()
-    are_few = tuning.fits_broadcast(requests, n_requests)
-    if are_few and busiest <= tuning.REQUESTS_PER_LANE.get(rows.sparkSession):
-        return rows.join(F.broadcast(requests), list(keys))
-    requests, busy = deal_into_lanes(requests, keys)
-    rows, lane = in_every_lane(rows, busy, keys).drop(LANES), [*keys, LANE]
-    if are_few:
-        # The input partition spreads even copies of one row, and is the same after a task retry.
-        apart = [*map(column, [*lane, spread_by]), F.spark_partition_id()]
-        rows = rows.repartition(tuning.task_count(rows), *apart)
-        return rows.join(F.broadcast(requests), lane).drop(LANE)
-    # A partition's output is now in proportion to its size, by which Spark splits the large ones.
-    return rows.join(requests.hint("merge"), lane).drop(LANE)
-
-
-def deal_into_lanes(requests: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The requests, each with one `LANE` of its key, and the `busy_keys`."""
-    per_lane = tuning.REQUESTS_PER_LANE.get(requests.sparkSession)
-    busy = busy_keys(count_requests(requests, keys), keys, per_lane)
-    dealt = F.pmod(F.hash(*map(column, requests.columns)), F.col(LANES))
-    return _with_lane_count(requests, busy, keys).withColumn(LANE, dealt).drop(LANES), busy
-
-
 def broadcast_if_it_fits(narrow_rows: DataFrame) -> DataFrame:
     """Spare the other side of a join its shuffle, if `tuning.fits_broadcast` allows it."""
     return F.broadcast(narrow_rows) if tuning.fits_broadcast(narrow_rows) else narrow_rows
-
-
-def count_requests(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with `N_REQUESTS`."""
-    return requests.groupBy(*map(column, keys)).agg(F.expr(f"count(*) AS {N_REQUESTS}"))
-
-
-def busy_keys(counts: DataFrame, keys: Sequence[str], per_lane: int) -> DataFrame:
-    """The keys of `count_requests` with more than one lane should serve, and their `LANES`.
-
-    Keys beyond the busiest get a single lane, and hold too small a share of the requests to matter.
-    The order is total, so that every use of this table sees the same keys.
-    """
-    most = _LANES_PER_PARTITION * tuning.shuffle_partitions(counts.sparkSession)
-    lanes = F.expr(f"int(least(ceil({N_REQUESTS} / {per_lane}), {most})) AS {LANES}")
-    return F.broadcast(
-        counts.where(f"{N_REQUESTS} > {per_lane}")
-        .orderBy(F.desc(N_REQUESTS), *map(column, keys))
-        .limit(_MAX_BUSY_KEYS)
-        .select(*map(column, keys), lanes)
-    )
-
-
-def in_every_lane(rows: DataFrame, busy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A copy of each row for every `LANE` of its key, and their number, `LANES`."""
-    every = F.expr(f"explode(sequence(0, {LANES} - 1))")
-    return _with_lane_count(rows, busy, keys).withColumn(LANE, every)
-
-
-def _with_lane_count(rows: DataFrame, busy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(busy, list(keys), "left").withColumn(LANES, F.expr(f"coalesce({LANES}, 1)"))

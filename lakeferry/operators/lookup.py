@@ -13,7 +13,8 @@ from lakeferry.functions.columns import column
 from lakeferry.functions.vocabulary import exact_sum
 from lakeferry.operators import intake
 from lakeferry.operators.filters import narrow_to_tenants
-from lakeferry.operators.joins import fan_out, join_summary, narrow
+from lakeferry.operators.joins import join_summary, narrow
+from lakeferry.operators.lanes import fan_out_of_scan
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
@@ -26,7 +27,7 @@ def lookup_join(lookups: DataFrame, table: LakeTable) -> DataFrame:
     lookups = reusable(lookups, "lookups")
     rows = narrow_to_tenants(table, lookups).rows
     own = [name for name in lookups.columns if name != "tenant_id"]
-    joined = fan_out(rows, table.keyed(lookups), [table.tenant], table.record_id)
+    joined = fan_out_of_scan(rows, table.keyed(lookups), table.tenant, table.record_id)
     return joined.select(*map(column, own + table.columns))
 
 

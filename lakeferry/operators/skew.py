@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
@@ -36,12 +36,15 @@ _SAMPLES_PER_PARTITION = 64
 _MIN_SAMPLES = 4_096
 _MAX_SAMPLES = 320_000
 
-# The number of rows is only estimated, so more are drawn and the sample is then cut to its size.
-_OVERSAMPLING = 4
+# The margin on a number of rows that is only estimated.
+_MARGIN = 4
 
 # With fewer samples than this between two cuts, the parts' sizes would be left to chance.
 _MIN_SAMPLES_PER_PART = 16
 
+# Parts are hashed to tasks, which evens out only if they are well below the size of a hot group.
+_PARTS_PER_HOT_GROUP = 8
+
 
 @dataclass(frozen=True)
 class HotGroup:
@@ -71,14 +74,14 @@ class Range:
 
 @dataclass(frozen=True)
 class Skew:
-    """The hot groups of some rows, of which there are fewer than one per 32 samples."""
+    """The hot groups of some rows: those with more than `hot_samples` sampled rows each."""
 
     keys: Sequence[str]
     order: Order
     sample_type: StructType
     groups: Sequence[HotGroup] = ()
     rows_per_sample: float = 1
-    samples_per_part: int = _MIN_SAMPLES_PER_PART
+    hot_samples: int = 0
 
     @property
     def fingerprint(self) -> Column:
@@ -97,18 +100,18 @@ class Skew:
 
     def groups_with_long_ties(self) -> list[HotGroup]:
         """The groups that no cut can balance, because very many of their rows sort alike."""
-        longest = 2 * self.samples_per_part
-        return [group for group in self.groups if max(Counter(group.samples).values()) > longest]
+        return [own for own in self.groups if max(Counter(own.samples).values()) > self.hot_samples]
 
     def ranges(self, head_rows: int = 0) -> list[Range]:
         """The hot groups' ranges in order. Each part is one range, or a head and the rest.
 
         A head is cut so that it very likely has at least `head_rows` rows.
         """
-        head = math.ceil(4 * head_rows / self.rows_per_sample)
+        head = math.ceil(_MARGIN * head_rows / self.rows_per_sample)
+        per_part = max(_MIN_SAMPLES_PER_PART, self.hot_samples // _PARTS_PER_HOT_GROUP)
         ranges, part = [], 0
         for index, group in enumerate(self.groups):
-            pieces = list(batched(group.samples, self.samples_per_part))
+            pieces = list(batched(group.samples, per_part))
             for place, samples in enumerate(pieces, start=1):
                 part += 1
                 if 0 < head < len(samples):
@@ -144,18 +147,30 @@ class Skew:
 
 def find_skew(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> Skew:
     """Sample the key and sort columns of `rows`, unless `rows` is small."""
-    names = sort_columns([*keys, *order])
-    sample_type = StructType([rows.schema[name] for name in names])
-    spark = rows.sparkSession
-    hot_rows = tuning.HOT_GROUP_MIN_ROWS.get(spark)
-    if tuning.is_small(rows) or (n_rows := tuning.estimated_rows(rows)) <= hot_rows:
+    sample_type = StructType([rows.schema[name] for name in sort_columns([*keys, *order])])
+    if tuning.is_small(rows):
         return Skew(keys, order, sample_type)
 
-    size = tuning.shuffle_partitions(spark) * _SAMPLES_PER_PARTITION
+    sample = _sorted_sample(rows, keys, order)
+    hot_rows = tuning.HOT_GROUP_MIN_ROWS.get(rows.sparkSession)
+    rows_per_sample = 1 / max((row.draw for row in sample), default=1)
+    hot_samples = max(2 * _MIN_SAMPLES_PER_PART, math.ceil(hot_rows / rows_per_sample))
+    groups = (
+        HotGroup(fingerprint, [row.values for row in members])
+        for (fingerprint, _), members in groupby(sample, attrgetter("fingerprint", "keys"))
+    )
+    hot = [group for group in groups if len(group.samples) > hot_samples]
+    return Skew(keys, order, sample_type, hot, rows_per_sample, hot_samples)
+
+
+def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
+    """The rows with the least random `draw`, whose greatest is so the share that was sampled."""
+    size = tuning.shuffle_partitions(rows.sparkSession) * _SAMPLES_PER_PARTITION
     size = min(max(size, _MIN_SAMPLES), _MAX_SAMPLES)
-    sample = (
+    names = sort_columns([*keys, *order])
+    return (
         rows.select(*map(column, names), F.rand(seed=0).alias("_draw"))
-        .where(F.col("_draw") < _OVERSAMPLING * size / n_rows)
+        .where(F.col("_draw") < _MARGIN * size / max(1, tuning.estimated_rows(rows)))
         .orderBy("_draw")
         .limit(size)
         .orderBy(*sort_orders([*keys, *order]))
@@ -167,14 +182,6 @@ def find_skew(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> Skew:
         )
         .collect()
     )
-    rows_per_sample = 1 / max((row.draw for row in sample), default=1)
-    per_part = max(_MIN_SAMPLES_PER_PART, math.ceil(hot_rows / 2 / rows_per_sample))
-    groups = (
-        HotGroup(fingerprint, [row.values for row in members])
-        for (fingerprint, _), members in groupby(sample, attrgetter("fingerprint", "keys"))
-    )
-    hot = [group for group in groups if len(group.samples) > 2 * per_part]
-    return Skew(keys, order, sample_type, hot, rows_per_sample, per_part)
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.groups import POSITION
-from lakeferry.operators.joins import fan_out
+from lakeferry.operators.lanes import fan_out
 
 VIEW = "_view"
 LIMIT = "_limit"

@@ -22,8 +22,8 @@ def stored_lookups(data: Dataset) -> DataFrame:
     return intake.lookups(data.requests(), data.forms())
 
 
-def scripted_destination(data: Dataset) -> Destination:
-    return Destination(ScriptedEndpoint(data.replies()))
+def scripted_destination(data: Dataset, archive: bool = True) -> Destination:
+    return Destination(ScriptedEndpoint(data.replies()), archive=archive)
 
 
 def reported_receipts(delivery: Delivery) -> DataFrame:

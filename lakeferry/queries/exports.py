@@ -74,7 +74,8 @@ def any_schema_export(
 def http_batch_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The receipts for posting the whole table in batches, with retries and back-off."""
     data = Dataset(spark, folder)
-    delivery = push_table(data.table(), scripted_destination(data), scratch_folder(spark, "push"))
+    destination = scripted_destination(data, archive=False)
+    delivery = push_table(data.table(), destination, scratch_folder(spark, "push"))
     return reported_receipts(delivery).select(
         "tenant_id", "batch_no", "n_rows", "attempts", "last_status", "delivered", "wait_ms"
     )

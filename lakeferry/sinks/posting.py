@@ -30,11 +30,16 @@ class DeliveryError(RuntimeError):
 
 @dataclass(frozen=True)
 class Destination:
-    """Where batches go, how many rows each holds at most, and how failed posts are retried."""
+    """Where batches go, how many rows each holds at most, and how failed posts are retried.
+
+    Attributes:
+        archive: Whether every receipt keeps its payload, or only those of undelivered ones.
+    """
 
     endpoint: Endpoint
     batch_size: int = BATCH_SIZE
     retry: RetryPolicy = RetryPolicy()
+    archive: bool = True
 
     def deliver(self, payloads: DataFrame, receipts_path: str) -> Delivery:
         """Post the payloads and store their receipts, at a path that must be new."""
@@ -43,7 +48,10 @@ class Destination:
     def post(self, payloads: DataFrame, scope: str | None = None) -> DataFrame:
         """`post_payloads` under keys from `scope`. Without one, this export is like no other."""
         keyed = with_payload_key(payloads, scope or uuid.uuid4().hex)
-        return post_payloads(keyed, self.endpoint, self.retry)
+        receipts = post_payloads(keyed, self.endpoint, self.retry)
+        if self.archive:
+            return receipts
+        return receipts.withColumn("payload", F.when(~F.col("delivered"), F.col("payload")))
 
 
 @dataclass(frozen=True)

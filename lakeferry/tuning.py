@@ -64,18 +64,15 @@ def is_tiny(frame: DataFrame) -> bool:
     return _largest_source_bytes(frame) <= limit
 
 
-def fits_broadcast(frame: DataFrame, n_rows: int | None = None) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a narrow `frame`, with no more rows than its source, may be broadcast.
 
-    A small source is within Spark's own limit. A somewhat larger one fits if its rows do, which are
-    counted unless `n_rows` is given.
+    A small source is within Spark's own limit. With a somewhat larger one, the rows are counted.
     """
     size, spark = _largest_source_bytes(frame), frame.sparkSession
-    if size <= SMALL_INPUT_BYTES.get(spark) and n_rows is None:
+    if size <= SMALL_INPUT_BYTES.get(spark):
         return True
-    if size > _MAX_BROADCAST_BYTES:
-        return False
-    return (frame.count() if n_rows is None else n_rows) <= BROADCAST_ROWS.get(spark)
+    return size <= _MAX_BROADCAST_BYTES and frame.count() <= BROADCAST_ROWS.get(spark)
 
 
 def estimated_rows(frame: DataFrame) -> int:

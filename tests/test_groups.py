@@ -79,9 +79,10 @@ def test_running_figures_equal_a_plain_window(skewed):
 
 def test_ranges_are_even_under_mixed_directions_and_nulls(spark, skewed):
     rows = skewed.withColumn("all", F.lit(True))
-    with configured(spark, {tuning.HOT_GROUP_MIN_ROWS.key: 2 * N_ROWS // 20}):
+    with configured(spark, {tuning.HOT_GROUP_MIN_ROWS.key: 8 * N_ROWS // 20}):
         skew = find_skew(rows, ["all"], MIXED_ORDER)
     sizes = tuples(rows.select(skew.locate(skew.ranges()).alias("range")).groupBy("range").count())
+    assert 19 <= len(sizes) <= 21
     assert max(count for _, count in sizes) < 2 * N_ROWS / 20
 
 

@@ -51,6 +51,14 @@ def test_an_export_records_every_request_and_posts_each_payload_once(spark, tabl
         run_export(requests_of(spark, bodies), table, Destination(endpoint), output)
 
 
+def test_without_an_archive_only_undelivered_payloads_are_kept(spark, table, tmp_path):
+    endpoint = RecordingEndpoint(tmp_path / "posts", refused_tenant="b")
+    delivery = scheduled.push_table(table, Destination(endpoint, archive=False), str(tmp_path))
+    kept = dict(tuples(delivery.receipts, "tenant_id", "payload"))
+    assert kept["a"] is None and json.loads(kept["b"])[0]["record_id"] == 4
+    assert len(endpoint.posts()) == 4
+
+
 def test_a_lost_task_posts_again_under_the_same_keys(spark, large_scale, tmp_path):
     table = items_table(spark, [(n, "a", n, at(n)) for n in range(60)])
     endpoint = RecordingEndpoint(tmp_path / "posts", task_failures=1)

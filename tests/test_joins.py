@@ -3,7 +3,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lakeferry import tuning
-from lakeferry.operators.joins import fan_out, join_summary, narrow
+from lakeferry.operators.joins import join_summary, narrow
+from lakeferry.operators.lanes import fan_out, fan_out_of_scan
 from lakeferry.session import configured
 from lakeferry.storage import write_table
 from tests.support import bag, plan_of, tuples
@@ -19,6 +20,18 @@ def test_a_busy_key_is_joined_in_many_tasks_with_the_same_result(spark, either_j
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_few_requests_shuffle_only_the_rows_of_their_busy_keys(spark, large_scale, tmp_path):
+    rows = write_table(spark.range(90).selectExpr("id", "id % 9 AS key"), str(tmp_path / "rows"))
+    keys = "CASE WHEN id < 40 THEN 0 WHEN id >= 80 THEN id - 80 END AS key"
+    requests = spark.range(85).selectExpr("id AS request", keys)
+    with configured(spark, {tuning.BROADCAST_ROWS.key: 100}):
+        joined = fan_out_of_scan(rows, requests, "key", "id")
+    assert bag(joined) == bag(rows.join(requests, "key"))
+    calm, spread = plan_of(joined).split("REPARTITION_BY_NUM")
+    assert "FileScan" in calm
+    assert "EqualTo(key,0)" in spread
+
+
 def test_spark_can_split_a_hot_key_that_is_joined_with_an_aggregate(spark, large_scale):
     rows = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
     summary = spark.range(3_000).groupBy((F.col("id") % 1_000).alias("key")).count()
