@@ -69,6 +69,12 @@ def push_rows(given: Settings) -> None:
     scheduled.push_rows(given.table(), given.endpoint(), given.options.output)
 
 
+def push_stored(given: Settings) -> Delivery:
+    """Post stored payloads: a dump, a resend, or the undelivered ones of earlier receipts."""
+    stored = given.spark.read.parquet(given.options.payloads)
+    return scheduled.push_stored(stored, given.destination(), given.options.output)
+
+
 def dump(given: Settings) -> None:
     """Store the whole table as single-tenant JSON arrays, and post nothing."""
     scheduled.dump_payloads(given.table(), given.options.output, given.options.batch_size)
@@ -113,6 +119,7 @@ COMMANDS = {
     ),
     push_table: (*_ON_TABLE, options.destination),
     push_rows: (*_ON_TABLE, options.endpoint),
+    push_stored: (options.payloads, options.output, options.destination),
     dump: (*_ON_TABLE, options.batch_size),
     quarantine: _ON_REQUESTS,
     redrive: (*_ON_TABLE, options.log, options.contents),

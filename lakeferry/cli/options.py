@@ -57,6 +57,10 @@ def contents(parser: ArgumentParser) -> None:
     parser.add_argument("--contents", required=True, help="Parquet table of payloads' records")
 
 
+def payloads(parser: ArgumentParser) -> None:
+    parser.add_argument("--payloads", required=True, help="Parquet table of payloads or receipts")
+
+
 def endpoint(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("endpoint")
     target = group.add_mutually_exclusive_group(required=True)

@@ -8,13 +8,14 @@ from lakeferry.sinks.posting import Delivery
 from lakeferry.sinks.transport import RetryPolicy
 from lakeferry.sources.dataset import ACTIVATION_SCHEMA, DELIVERY_LOG_SCHEMA
 from lakeferry.streaming import activation, buffering, index, ingest, monitoring, serving, upserts
+from lakeferry.streaming.service import ServiceHome
 
 
 def serve_export(given: Settings) -> Delivery | None:
     """Run export on a stream of requests."""
     requests, table, home = given.request_stream(), given.table_snapshots(), given.service()
     serving.serve_exports(requests, table, given.destination(), home).awaitTermination()
-    return serving.delivery_so_far(home) if home.appended(serving.RECEIPTS).batch_ids() else None
+    return _delivery(home)
 
 
 def serve_answers(given: Settings) -> None:
@@ -41,6 +42,13 @@ def serve_batches(given: Settings) -> None:
     buffering.serve_batches(given.table_stream(), given.service(), size, wait_ms).awaitTermination()
 
 
+def serve_push(given: Settings) -> Delivery | None:
+    """Like serve-batches, but also post each array, with retries."""
+    table, home, wait_ms = given.table_stream(), given.service(), given.options.flush_ms
+    buffering.serve_pushes(table, given.destination(), home, wait_ms).awaitTermination()
+    return _delivery(home)
+
+
 def follow_table(given: Settings) -> None:
     """Copy each new row that has a tenant."""
     ingest.serve_owned_rows(given.table_stream(), given.service()).awaitTermination()
@@ -98,6 +106,10 @@ def watch_endpoint(given: Settings) -> None:
     monitoring.serve_endpoint_health(log, given.service()).awaitTermination()
 
 
+def _delivery(home: ServiceHome) -> Delivery | None:
+    return serving.delivery_so_far(home) if home.appended(serving.RECEIPTS).batch_ids() else None
+
+
 _ON_TABLE = (options.service, options.table)
 _ON_QUEUE = (options.service, options.request_stream)
 _ON_BOTH = (*_ON_QUEUE, options.table)
@@ -108,6 +120,7 @@ COMMANDS = {
     serve_feed: (*_ON_BOTH, options.endpoint),
     serve_lookups: _ON_BOTH,
     serve_batches: (*_ON_TABLE, options.batch_size, options.flush),
+    serve_push: (*_ON_TABLE, options.destination, options.flush),
     follow_table: _ON_TABLE,
     follow_active: (*_ON_TABLE, options.activations),
     follow_queue: _ON_QUEUE,

@@ -126,7 +126,7 @@ class QueryMode:
     def _distinct_rows(self) -> DataFrame:
         """Each distinct request's values, in the request's own column; the others are null."""
         view = F.concat_ws("|", "tenant_id", ITEMS)
-        asks = self._of_kind(intake.DISTINCT).withColumn(VIEW, view)
+        asks = reusable(self._of_kind(intake.DISTINCT), "asks").withColumn(VIEW, view)
         table = narrow_to_tenants(self._table, asks)
         views = broadcast_if_it_fits(table.keyed(views_of(asks, ["tenant_id", ITEMS])))
         names = self._usage.among(self._words.distincts)
@@ -153,7 +153,7 @@ class QueryMode:
         return _by_request(self._distinct_rows(), _items_json(members).alias("row_json"))
 
     def _aggregate_answers(self) -> DataFrame:
-        asks = self._of_kind(intake.AGGREGATE)
+        asks = reusable(self._of_kind(intake.AGGREGATE), "asks")
         aggregates = self._usage.among(self._words.aggregates)
         values = (aggregate.expression().alias(word) for word, aggregate in aggregates.items())
         members = {

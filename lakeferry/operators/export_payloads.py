@@ -68,9 +68,10 @@ def _with_laps(parts: Parts, lookups: DataFrame, tenant: str) -> Parts:
     if tuning.fits_broadcast(laps):
         rows = rows.join(F.broadcast(laps), tenant)
     else:
-        # Joined lane by lane, the rows already lie where the next step wants them.
+        # Joined lane by lane, the rows already lie where the next step sorts them. A partition's
+        # laps are one short row per lane, so hashing them spares the rows a sort for the join.
         laps = lanes.in_every_lane(parts.for_each_part(laps), busy, [tenant])
-        rows = rows.join(laps.drop(LANES), lane)
+        rows = rows.join(laps.drop(LANES).hint("shuffle_hash"), lane)
     # Spark would merge these partitions by their size, which says little about their output.
     rows = rows.repartition(tuning.task_count(rows), *map(column, lane))
     return parts.with_rows(rows, LANE, LANES, "_laps")

@@ -201,7 +201,7 @@ def _with_other_parts(parts: Parts, value: Column, fold: Callable[[Column], Colu
     across = _window([key for key in parts.keys if key != PART], [PART])
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     figures = (
-        parts.rows.where(F.col(PART) > 0)
+        parts.rows.where((F.col(PART) > 0) & value.isNotNull())
         .groupBy(*map(column, parts.keys))
         .agg(fold(value).alias("_value"))
         .select(

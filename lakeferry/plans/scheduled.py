@@ -20,6 +20,7 @@ from lakeferry.operators.filters import changed_within
 from lakeferry.operators.redrive import rebuild_failed_payloads
 from lakeferry.sinks.endpoints import Endpoint
 from lakeferry.sinks.posting import Delivery, Destination, post_rows
+from lakeferry.sinks.transport import RECEIPT_TYPE
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import materialize, reusable, write_table
 
@@ -56,6 +57,16 @@ def push_recent_changes(
     return push_table(table.with_rows(due), destination, output, [table.updated_at])
 
 
+def push_stored(stored: DataFrame, destination: Destination, output: str) -> Delivery:
+    """Post a table of payloads, such as a dump or a resend, and write `receipts` under `output`.
+
+    Of a table of earlier receipts, only the undelivered payloads are posted, under their old keys.
+    """
+    if "delivered" in stored.columns:
+        stored = Delivery(stored).undelivered().drop(*(field.name for field in RECEIPT_TYPE))
+    return destination.deliver(stored.where(F.col("payload").isNotNull()), f"{output}/receipts")
+
+
 def dump_payloads(table: LakeTable, output: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Store the whole table as single-tenant JSON arrays in `payloads` under `output`."""
     return write_table(tenant_payloads(table, batch_size), f"{output}/payloads", replace=True)

@@ -10,7 +10,13 @@ from lakeferry.operators.export_payloads import export_payloads
 from lakeferry.operators.timeline import coalesce_bursts, delta_payloads
 from lakeferry.plans.export import run_export
 from lakeferry.plans.resume import ResumableExport
-from lakeferry.plans.scheduled import prepare_resend, push_recent_changes, push_rows, push_table
+from lakeferry.plans.scheduled import (
+    prepare_resend,
+    push_recent_changes,
+    push_rows,
+    push_stored,
+    push_table,
+)
 from lakeferry.queries.dry_run import NOW, reported_receipts, scripted_destination, stored_lookups
 from lakeferry.queries.shared_sql import (
     LOOKUPS,
@@ -180,3 +186,19 @@ FROM failed
 LEFT JOIN (SELECT DISTINCT * FROM payload_rows) USING (payload_id)
 LEFT JOIN records USING (tenant_id, record_id)
 GROUP BY payload_id, tenant_id"""
+
+
+def redrive_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The receipts for posting the rebuilt payloads that earlier runs never got accepted."""
+    destination = scripted_destination(Dataset(spark, folder), archive=False)
+    rebuilt = redrive_failed_payloads(spark, folder)
+    delivery = push_stored(rebuilt, destination, scratch_folder(spark, "push"))
+    return reported_receipts(delivery).select(
+        "payload_id", "tenant_id", "n_rows", "attempts", "last_status", "delivered"
+    )
+
+
+REDRIVE_DELIVERY_SQL = f"""
+WITH {posting_outcomes(3)}
+SELECT payload_id, tenant_id, n_rows, attempts, last_status, delivered
+FROM ({REDRIVE_FAILED_PAYLOADS_SQL}) JOIN outcomes USING (tenant_id) WHERE payload IS NOT NULL"""

@@ -46,9 +46,13 @@ class Destination:
         return Delivery(write_table(self.post(payloads), receipts_path))
 
     def post(self, payloads: DataFrame, scope: str | None = None) -> DataFrame:
-        """`post_payloads` under keys from `scope`. Without one, this export is like no other."""
-        keyed = with_payload_key(payloads, scope or uuid.uuid4().hex)
-        receipts = post_payloads(keyed, self.endpoint, self.retry)
+        """`post_payloads` under the payloads' own keys, or else under new ones from `scope`.
+
+        Without a scope, this export is like no other.
+        """
+        if "payload_key" not in payloads.columns:
+            payloads = with_payload_key(payloads, scope or uuid.uuid4().hex)
+        receipts = post_payloads(payloads, self.endpoint, self.retry)
         if self.archive:
             return receipts
         return receipts.withColumn("payload", F.when(~F.col("delivered"), F.col("payload")))

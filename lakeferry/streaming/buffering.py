@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from lakeferry.functions.json_forms import array_of, struct_object
 from lakeferry.operators.batching import BATCH_SIZE, batch_items, cut_batches, cut_for_batches
 from lakeferry.operators.timed_batching import FLUSH_INTERVAL_MS
 from lakeferry.sinks.batch_tables import AppendedTable
+from lakeferry.sinks.posting import Destination
 from lakeferry.sources.lake import LakeTable
 from lakeferry.streaming.service import ServiceHome
+from lakeferry.streaming.serving import deliver_micro_batch
 
 _BATCHES = "batches"
 _SCHEMA = (
@@ -36,8 +39,13 @@ def serve_batches(
     size: int = BATCH_SIZE,
     flush_interval_ms: int = FLUSH_INTERVAL_MS,
     clock: Callable[[], float] = time.time,
+    forward: Callable[[DataFrame, int], object] | None = None,
 ) -> StreamingQuery:
-    """Emit a tenant's buffer at `size` rows, or once its oldest row has waited the interval."""
+    """Emit a tenant's buffer at `size` rows, or once its oldest row has waited the interval.
+
+    `forward` gets each micro-batch's `emitted_batches` and its number. They are stored by then, so
+    it gets the same arrays again if the micro-batch is replayed.
+    """
     batches = home.appended(_BATCHES)
     row = F.struct(*map(column, table.columns)).alias("row")
     rows = table.owned_rows().select(table.tenant_text(), row)
@@ -53,16 +61,30 @@ def serve_batches(
             waiting = _waiting_after(batches, batch_id - 1)
             pending = waiting.unionByName(pending, allowMissingColumns=True)
         # An idle service writes nothing, except for the first batch, which creates the table.
-        if batch_id == 0 or not pending.isEmpty():
-            pending = pending.withColumn("record_id", F.col("row")[table.record_id])
-            batches.append(_cut(pending, size, now_ms - flush_interval_ms, batch_id), batch_id)
+        if batch_id > 0 and pending.isEmpty():
+            return
+        pending = pending.withColumn("record_id", F.col("row")[table.record_id])
+        stored = batches.append(_cut(pending, size, now_ms - flush_interval_ms, batch_id), batch_id)
+        if forward:
+            forward(_emitted(stored), batch_id)
 
     return home.start(rows.unionByName(beats, allowMissingColumns=True), flush)
 
 
+def serve_pushes(
+    table: LakeTable,
+    destination: Destination,
+    home: ServiceHome,
+    flush_interval_ms: int = FLUSH_INTERVAL_MS,
+) -> StreamingQuery:
+    """`serve_batches`, which also posts each array and appends its receipt to `RECEIPTS`."""
+    post = partial(deliver_micro_batch, destination, home)
+    return serve_batches(table, home, destination.batch_size, flush_interval_ms, forward=post)
+
+
 def emitted_batches(home: ServiceHome) -> DataFrame:
     """Every array emitted so far: `tenant_id`, `batch_id`, `n_rows` and `payload`."""
-    return home.appended(_BATCHES).read(_SCHEMA).where(F.col("payload").isNotNull()).drop("waiting")
+    return _emitted(home.appended(_BATCHES).read(_SCHEMA))
 
 
 def buffered_rows(home: ServiceHome) -> DataFrame:
@@ -71,6 +93,10 @@ def buffered_rows(home: ServiceHome) -> DataFrame:
     return _waiting_after(batches, batches.batch_ids()[-1])
 
 
+def _emitted(batches: DataFrame) -> DataFrame:
+    return batches.where(F.col("payload").isNotNull()).drop("waiting")
+
+
 def _waiting_after(batches: AppendedTable, batch_id: int) -> DataFrame:
     buffers = batches.read(_SCHEMA, [batch_id])
     placed = buffers.select("tenant_id", F.posexplode("waiting").alias("place", "entry"))

@@ -28,10 +28,12 @@ class _Feed:
     staged: Folder
     inbox: Folder
 
+    def waiting(self, period: int) -> Folder:
+        return self.staged.child(f"{_PERIOD}={period}")
+
     def land(self, period: int) -> None:
-        rows = self.staged.child(f"{_PERIOD}={period}")
-        if rows.exists():
-            rows.move_to(self.inbox.child(f"period-{period}"))
+        if self.waiting(period).exists():
+            self.waiting(period).move_to(self.inbox.child(f"period-{period}"))
 
 
 class Replay:
@@ -79,15 +81,19 @@ class Replay:
         self, rows: DataFrame, time: str, writer: Callable[[DataFrame], DataFrameWriter]
     ) -> str:
         """Write all periods in one pass. Returns the location at which they will land."""
-        staged, inbox = (Folder(self._spark, scratch_folder(self._spark, "feed")) for _ in range(2))
+        places = (scratch_folder(self._spark, purpose) for purpose in ("staged", "inbox"))
+        feed = _Feed(*(Folder(self._spark, path) for path in places))
         dated = rows.withColumn(_PERIOD, self._period(rows, time))
         # With a file open for every period, a task need not sort its rows.
         open_files = {"spark.sql.maxConcurrentOutputFileWriters": len(self._cuts) + 2}
         with configured(self._spark, open_files):
-            writer(dated).partitionBy(_PERIOD).mode("append").save(staged.path)
-        self._feeds.append(_Feed(staged, inbox))
+            writer(dated).partitionBy(_PERIOD).mode("append").save(feed.staged.path)
+        if not feed.waiting(0).exists():
+            # Even an input without rows starts with a file, so that the service makes its tables.
+            writer(rows.limit(0)).save(feed.waiting(0).path)
+        self._feeds.append(feed)
         self._partitions = max(self._partitions, tuning.task_count(rows))
-        return f"{inbox.path}/*"
+        return f"{feed.inbox.path}/*"
 
     def _period(self, rows: DataFrame, time: str) -> Column:
         """The number of cuts up to the row's time. A row without a time comes first."""

@@ -48,14 +48,21 @@ def serve_exports(
         current = _snapshot(table)
         outcomes = home.appended(OUTCOMES).append(request_outcomes(batch, current, sizes), batch_id)
         payloads = payloads_for(outcomes, current, destination.batch_size, parts)
-        posts = destination.post(payloads, scope=f"{home.output}#{batch_id}")
-        delivery = Delivery(home.appended(RECEIPTS).append(posts, batch_id))
-        if n_undelivered := delivery.undelivered().count():
-            _log.warning("Micro-batch %d left %d payloads undelivered.", batch_id, n_undelivered)
+        deliver_micro_batch(destination, home, payloads, batch_id)
 
     return home.start(requests, export)
 
 
+def deliver_micro_batch(
+    destination: Destination, home: ServiceHome, payloads: DataFrame, batch_id: int
+) -> None:
+    """Post the payloads and append to `RECEIPTS`, unless this micro-batch's are already there."""
+    posts = destination.post(payloads, scope=f"{home.output}#{batch_id}")
+    delivery = Delivery(home.appended(RECEIPTS).append(posts, batch_id))
+    if n_undelivered := delivery.undelivered().count():
+        _log.warning("Micro-batch %d left %d payloads undelivered.", batch_id, n_undelivered)
+
+
 def delivery_so_far(home: ServiceHome) -> Delivery:
     return Delivery(home.appended(RECEIPTS).read())
 

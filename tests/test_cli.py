@@ -4,6 +4,7 @@ import pytest
 
 from lakeferry.cli import main
 from lakeferry.plans import scheduled
+from tests.support import bag
 
 TABLE = "--table lake.businesses --table-path {data}/businesses.parquet --output {output}"
 GROWING = TABLE.replace(".parquet", ".parq*") + " --catch-up"
@@ -46,6 +47,7 @@ def run(spark, odd_folder, tmp_path):
         (f"serve-feed {GROWING} {REQUESTS} {REPLIES}", 0, "posts/*"),
         (f"serve-lookups {GROWING} {REQUESTS}", 0, "lookup_answers/*"),
         (f"serve-batches {GROWING} --batch-size 5", 0, "batches/*"),
+        (f"serve-push {GROWING} {REPLIES} --flush-ms 0", 1, "receipts/*"),
         (f"follow-table {GROWING}", 0, "owned_rows"),
         (f"follow-active {GROWING} {ACTIVATIONS}", 0, "active_rows/*"),
         (f"follow-queue {SERVICE} {REQUESTS}", 0, "raw_requests"),
@@ -65,6 +67,13 @@ def test_the_exit_status_tells_whether_all_arrived(spark, run, tmp_path, line, s
     assert not spark.read.parquet(f"{tmp_path}/out/{written}").isEmpty()
 
 
+def test_a_dump_can_be_posted_later(spark, run, tmp_path):
+    assert run(f"dump {TABLE}") == 0
+    assert run("push-stored --payloads {output}/payloads --output {output} " + REPLIES) == 1
+    stored, posted = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("payloads", "receipts"))
+    assert bag(posted, *stored.columns) == bag(stored)
+
+
 def test_headers_can_come_from_a_file_and_so_stay_off_the_command_line(run, tmp_path, monkeypatch):
     endpoints = []
     monkeypatch.setattr(scheduled, "push_rows", lambda _, endpoint, __: endpoints.append(endpoint))

@@ -59,6 +59,15 @@ def test_without_an_archive_only_undelivered_payloads_are_kept(spark, table, tmp
     assert len(endpoint.posts()) == 4
 
 
+def test_undelivered_receipts_are_posted_again_under_their_old_keys(spark, table, tmp_path):
+    failing = RecordingEndpoint(tmp_path / "before", refused_tenant="b")
+    first = scheduled.push_table(table, Destination(failing), str(tmp_path / "first"))
+    mended = RecordingEndpoint(tmp_path / "after")
+    second = scheduled.push_stored(first.receipts, Destination(mended), str(tmp_path / "second"))
+    assert tuples(second.receipts, "tenant_id", "attempts", "delivered") == [("b", 1, True)]
+    assert mended.posts() == tuples(first.undelivered(), "payload_key", "payload")
+
+
 def test_a_lost_task_posts_again_under_the_same_keys(spark, large_scale, tmp_path):
     table = items_table(spark, [(n, "a", n, at(n)) for n in range(60)])
     endpoint = RecordingEndpoint(tmp_path / "posts", task_failures=1)

@@ -14,6 +14,7 @@ from lakeferry.sources.dataset import ACTIVATION_SCHEMA, DELIVERY_LOG_SCHEMA
 from lakeferry.sources.lake import LakeTable, open_table
 from lakeferry.sources.queue import follow_requests, land_requests
 from lakeferry.streaming import activation, buffering, index, ingest, monitoring, serving, upserts
+from lakeferry.streaming.replay import Replay
 from lakeferry.streaming.service import ServiceHome
 from tests.recording import RecordingEndpoint
 from tests.support import ITEM_SCHEMA, at, bag, frame, items_table, lookup, requests_of, tuples
@@ -163,6 +164,32 @@ def test_buffers_fill_across_restarts_and_leave_by_size_or_deadline(spark, home,
     assert buffering.buffered_rows(home).isEmpty()
 
 
+def test_buffered_batches_are_posted_the_same_after_a_failure(spark, home, tmp_path):
+    lake, endpoint = Inbox(spark, tmp_path / "lake", ITEM_SCHEMA), RecordingEndpoint(tmp_path / "p")
+
+    def start(home, endpoint=endpoint):
+        destination = Destination(endpoint, batch_size=2)
+        return buffering.serve_pushes(LakeTable(lake.stream, "t"), destination, home, 10**9)
+
+    lake.add(*[(n, "a", 0, at(0)) for n in (1, 2, 3)])
+    with pytest.raises(StreamingQueryException, match="task lost on purpose"):
+        start(home, replace(endpoint, task_failures=2)).awaitTermination()
+    crash_and_restart(start, home)
+    lake.add((4, "a", 0, at(0)))
+    start(home).awaitTermination()
+    posted = [[row["record_id"] for row in json.loads(text)] for _, text in set(endpoint.posts())]
+    assert sorted(posted) == [[1, 2], [3, 4]]
+    assert tuples(serving.delivery_so_far(home).receipts, "delivered") == [(True,), (True,)]
+
+
+def test_a_replay_of_no_rows_gives_an_empty_table(spark):
+    nothing = frame(spark, [], ACTIVATION_SCHEMA)
+    replay = Replay(nothing, "activated_at")
+    control = replay.stream(nothing, "activated_at")
+    home = replay.run(lambda home: activation.serve_active_tenants(control, home))
+    assert activation.active_tenants_table(home).read().isEmpty()
+
+
 def test_a_running_service_flushes_an_idle_tenant(spark, home, tmp_path):
     lake = Inbox(spark, tmp_path / "lake", ITEM_SCHEMA)
     lake.add((1, "a", 0, at(0)))
