@@ -18,12 +18,12 @@ from lakeferry.functions.json_forms import member, object_of, value_text
 from lakeferry.operators import batching, intake
 from lakeferry.operators.asks import DAYS, ITEMS, KEYS, KIND, REQUEST, Usage, asks_of, pick
 from lakeferry.operators.filters import narrow_to_tenants
-from lakeferry.operators.groups import number_rows
+from lakeferry.operators.groups import cut_into_parts
 from lakeferry.operators.joins import broadcast_if_it_fits
 from lakeferry.operators.lanes import LANE, deal_into_lanes
 from lakeferry.operators.lookup import join_tenant_summary, tenant_summary
 from lakeferry.operators.selection import RowSelection, with_view
-from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, hand_out, views_of
+from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, NumberedViews, views_of
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
@@ -68,7 +68,7 @@ class QueryMode:
             parts.append(self._selection.of_recent_requests(asks))
         if self._usage.has_row_lookups or not parts:
             parts.append(self._selection.of_lookups(asks))
-        return _by_request(_hand_out(reduce(DataFrame.unionByName, parts), asks), *values)
+        return _by_request(_hand_out(reduce(NumberedViews.union, parts), asks), *values)
 
     def distinct_values(self) -> DataFrame:
         """The distinct requests' answers: `request_id`, `row_no`, `column_name`, `value_text`."""
@@ -118,7 +118,7 @@ class QueryMode:
         parts = batching.cut_for_batches(owned, [_QUESTION, "tenant_id"], [ROW_NO], size)
         return batching.cut_batches(parts, size, batching.batch_items(column("row_json")))
 
-    def _encoded(self, numbered: DataFrame, questions: DataFrame) -> DataFrame:
+    def _encoded(self, numbered: NumberedViews, questions: DataFrame) -> DataFrame:
         return _hand_out(numbered, questions).select(
             _QUESTION, ROW_NO, self._table.tenant_text(), self._row_json.alias("row_json")
         )
@@ -136,8 +136,8 @@ class QueryMode:
         ]
         different = table.rows.join(views, table.tenant).select(VIEW, LIMIT, TIERS, *values)
         different = reusable(different.distinct(), "values")
-        numbered = number_rows(different, [VIEW], [*names.values()] or [VIEW], F.col(LIMIT))
-        return _hand_out(numbered, asks)
+        parts = cut_into_parts(different, [VIEW], [*names.values()] or [VIEW])
+        return _hand_out(NumberedViews.of(parts, [*names.values()]), asks)
 
     @cached_property
     def _row_json(self) -> Column:
@@ -176,8 +176,8 @@ def _with_question(asks: DataFrame) -> DataFrame:
     return dealt.withColumn(_QUESTION, digest).drop(LANE)
 
 
-def _hand_out(numbered: DataFrame, asks: DataFrame) -> DataFrame:
-    return hand_out(numbered, asks.drop("tenant_id", DAYS, KEYS))
+def _hand_out(numbered: NumberedViews, asks: DataFrame) -> DataFrame:
+    return numbered.hand_out(asks.drop("tenant_id", DAYS, KEYS))
 
 
 def _by_request(answers: DataFrame, *values: Column | str) -> DataFrame:

@@ -23,10 +23,10 @@ from lakeferry.operators.groups import (
     POSITION,
     Parts,
     cut_into_parts,
-    label_parts,
     number_rows,
 )
 from lakeferry.operators.skew import find_skew
+from lakeferry.operators.sweeps import Sweep
 from lakeferry.sources.lake import LakeTable
 
 BATCH_SIZE = 100
@@ -115,10 +115,10 @@ def tenant_record_lists(table: LakeTable) -> DataFrame:
     Sorting and packing are spread over tasks, but a tenant's finished list is one value and must
     fit in memory. Where it doesn't, `tenant_batches` holds the same list in pages.
     """
-    parts, skew = label_parts(table.owned_rows(), [table.tenant], [table.record_id])
+    sweep = Sweep.along(table.owned_rows(), [table.tenant], [table.record_id])
     ids = F.sort_array(F.collect_list(column(table.record_id))).alias("record_ids")
-    lists = parts.rows.groupBy(*map(column, parts.keys)).agg(ids)
-    if skew.groups:
+    lists = sweep.parts.rows.groupBy(*map(column, sweep.parts.keys)).agg(ids)
+    if sweep.skew.groups:
         joined = F.flatten(ordered_list("record_ids", PART)).alias("record_ids")
         lists = lists.groupBy(column(table.tenant)).agg(joined)
     n_rows = F.size("record_ids").cast("long").alias("n_rows")

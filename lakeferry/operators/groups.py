@@ -11,29 +11,23 @@ Because of those passes, `rows` must be deterministic, and should be cheap to co
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import Order, column, constant, evaluated_once, sort_orders
+from lakeferry.functions.columns import Order, column, constant, sort_orders
 from lakeferry.operators.layout import Layout, lay_out
-from lakeferry.operators.skew import Skew, find_skew
-from lakeferry.storage import materialize
+from lakeferry.operators.skew import RANGE, Skew, find_cuts
 
 POSITION = "_position"
 GROUP_SIZE = "_group_size"
 PART = "_part"
 PART_START = "_part_start"
 PART_END = "_part_end"
-RUNNING = "_running"
-TOTAL = "_total"
 
-_RANGE = "_range"
 _LAP = "_ring_lap"
-_SERIAL = "_serial"
-_BEFORE = "_before"
 
 _CHANGED = "The rows changed while they were being read. Read one fixed version of the table."
 
@@ -49,6 +43,15 @@ class Parts:
     keys: Sequence[str]
     order: Order
 
+    @property
+    def window(self) -> WindowSpec:
+        return Window.partitionBy(*map(column, self.keys)).orderBy(*sort_orders(self.order))
+
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of the groups that are cut, and for any other row with their keys."""
+        return F.lit(False)
+
     def numbered(self, limit: Column | None = None) -> DataFrame:
         """The rows with their `POSITION` in the group, from 0, and its `GROUP_SIZE`.
 
@@ -68,10 +71,10 @@ class Parts:
         return replace(self, rows=rows, keys=[*self.keys, *more_keys])
 
     def _figures(self) -> dict[str, Column]:
-        window = _window(self.keys, self.order)
+        whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
-            POSITION: F.row_number().over(window) - F.expr("1L"),
-            GROUP_SIZE: F.count(F.lit(1)).over(_whole(window)),
+            POSITION: F.row_number().over(self.window) - F.expr("1L"),
+            GROUP_SIZE: F.count(F.lit(1)).over(whole),
             PART_START: F.expr("0L"),
             PART_END: F.expr("bigint(NULL)"),
         }
@@ -82,6 +85,10 @@ class _CutParts(Parts):
     skew: Skew
     layout: Layout
 
+    @property
+    def is_hot(self) -> Column:
+        return self.skew.is_hot
+
     def numbered(self, limit: Column | None = None) -> DataFrame:
         if limit is None:
             return super().numbered()
@@ -122,105 +129,24 @@ def cut_into_parts(
     With an `overlap`, each part of a hot group also gets at least that many of the rows after it,
     as far as there are any. In a `ring`, a group's first rows come again after its last.
     """
-    rows, skew = _find_cuts(rows, keys, order)
+    rows, skew = find_cuts(rows, keys, order)
     if not skew.groups:
         return Parts(rows, keys, order)
     ranges = skew.ranges(head_rows=overlap)
-    located = rows.withColumn(_RANGE, skew.locate(ranges))
-    sizes = dict(located.where(skew.is_hot).groupBy(_RANGE).count().collect())
+    located = skew.locate(rows, ranges)
+    sizes = dict(located.where(skew.is_hot).groupBy(RANGE).count().collect())
     layout = lay_out(ranges, [sizes.get(index, 0) for index in range(len(ranges))], overlap, ring)
 
     listed = [[{PART: part, _LAP: lap} for part, lap in own] for own in [*layout.homes, [(0, 0)]]]
     homes = constant(listed, f"array<array<struct<{PART}: int, {_LAP}: int>>>")
-    placed = located.select("*", F.inline(F.get(homes, F.coalesce(_RANGE, F.lit(len(ranges))))))
+    placed = located.select("*", F.inline(F.get(homes, F.coalesce(RANGE, F.lit(len(ranges))))))
     order = [_LAP, *skew.order] if ring else skew.order
     return _CutParts(placed, [*keys, PART], order, skew, layout)
 
 
-def label_parts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[Parts, Skew]:
-    """Cut like `cut_into_parts`, but count nothing: positions start anew in every part.
-
-    `PART` rises along a hot group, and exists only if there is one.
-    """
-    rows, skew = _find_cuts(rows, keys, order)
-    if not skew.groups:
-        return Parts(rows, keys, order), skew
-    ranges = skew.ranges()
-    part = evaluated_once(F.coalesce(F.col(_RANGE) + 1, F.lit(0)))
-    labeled = rows.withColumn(_RANGE, skew.locate(ranges)).withColumn(PART, part)
-    return Parts(labeled.drop(_RANGE), [*keys, PART], skew.order), skew
-
-
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: Column | None = None
 ) -> DataFrame:
     """The rows with `POSITION` and `GROUP_SIZE`, as in `Parts.numbered`."""
     numbered = cut_into_parts(rows, keys, order).numbered(limit)
     return numbered.select(*map(column, rows.columns), POSITION, GROUP_SIZE)
-
-
-def running_sum(parts: Parts, value: Column) -> DataFrame:
-    """The rows with their group's sum of a non-null `value` so far, `RUNNING`, and in all, `TOTAL`.
-
-    `parts` comes from `label_parts`.
-    """
-    window = _window(parts.keys, parts.order)
-    return _with_other_parts(parts, value, F.sum).withColumns(
-        {
-            RUNNING: F.coalesce(_BEFORE, F.lit(0)) + F.sum(value).over(_so_far(window)),
-            TOTAL: F.coalesce(TOTAL, F.sum(value).over(_whole(window))),
-        }
-    )
-
-
-def running_min(parts: Parts, value: Column) -> DataFrame:
-    """The rows with their group's least non-null `value` so far, `RUNNING`.
-
-    `parts` comes from `label_parts`.
-    """
-    own = F.min(value).over(_so_far(_window(parts.keys, parts.order)))
-    return _with_other_parts(parts, value, F.min).withColumn(RUNNING, F.least(F.col(_BEFORE), own))
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, Skew]:
-    skew = find_skew(rows, keys, order)
-    if tied := skew.groups_with_long_ties():
-        # Only a stored serial number tells copies apart in the same way in every plan.
-        is_tied = skew.selects(tied)
-        serial = F.monotonically_increasing_id()
-        stored = materialize(rows.where(is_tied).withColumn(_SERIAL, serial), "ties")
-        rows = rows.where(~is_tied).unionByName(stored, allowMissingColumns=True)
-        skew = find_skew(rows, keys, [*order, _SERIAL])
-    return rows, skew
-
-
-def _with_other_parts(parts: Parts, value: Column, fold: Callable[[Column], Column]) -> DataFrame:
-    """Add `fold(value)` over a hot group's earlier parts, `_BEFORE`, and over all, `TOTAL`."""
-    if PART not in parts.keys:
-        return parts.rows.withColumns({_BEFORE: F.lit(None), TOTAL: F.lit(None)})
-    across = _window([key for key in parts.keys if key != PART], [PART])
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    figures = (
-        parts.rows.where((F.col(PART) > 0) & value.isNotNull())
-        .groupBy(*map(column, parts.keys))
-        .agg(fold(value).alias("_value"))
-        .select(
-            PART,
-            fold(F.col("_value")).over(earlier).alias(_BEFORE),
-            fold(F.col("_value")).over(_whole(across)).alias(TOTAL),
-        )
-    )
-    # One row per part, and the size of the sample bounds the number of parts.
-    return parts.rows.join(F.broadcast(figures), PART, "left")
-
-
-def _window(keys: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*map(column, keys)).orderBy(*sort_orders(order))
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

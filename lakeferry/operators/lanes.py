@@ -1,39 +1,54 @@
-"""One-to-many joins that stay balanced when one key holds a large share of the requests.
+"""One-to-many joins that stay balanced when one key holds a large share of either side.
 
 A key with many requests multiplies its rows inside one task, and no shuffle statistic shows that.
-Such a *busy* key's requests are dealt into lanes, and its rows are copied to each lane.
+Such a *busy* key's requests are dealt into lanes, and its rows are copied to each lane. For a *hot*
+key, which has many rows, it is the other way round: they are salted, and its requests are copied.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry import tuning
 from lakeferry.functions.columns import column
+from lakeferry.operators.skew import find_skew
 
 LANE = "_lane"
 LANES = "_lanes"
 N_REQUESTS = "_n_requests"
 
+_SALT = "_salt"
+_MAX_SALTS = 1_024
 _MAX_BUSY_KEYS = 10_000
 _LANES_PER_PARTITION = 16
 
 
-def fan_out(rows: DataFrame, requests: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Give every request every row with its keys. The column `spread_by` varies within a key.
+def fan_out(
+    rows: DataFrame,
+    requests: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    is_hot: Column | None = None,
+) -> DataFrame:
+    """Give every request every row with its keys.
 
     `rows` is computed once, and may be shuffled whole. For a table, use `fan_out_of_scan`.
+
+    Args:
+        spread_by: A column of `rows` that varies within a key.
+        is_hot: A test on `keys` that tells those with very many rows.
     """
     if tuning.is_small(requests) and tuning.is_small(rows):
         return rows.join(requests, list(keys))
     if not tuning.fits_broadcast(requests):
-        return _join_in_lanes(rows, requests, keys)
+        is_hot = F.lit(False) if is_hot is None else is_hot
+        return _shuffled_join(rows, requests, keys, spread_by, is_hot)
     if _busy_keys_of(requests, keys).isEmpty():
         return rows.join(F.broadcast(requests), list(keys))
-    return _join_in_lanes(rows, requests, keys, spread_by)
+    return _broadcast_join(rows, requests, keys, spread_by)
 
 
 def fan_out_of_scan(rows: DataFrame, requests: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -44,13 +59,13 @@ def fan_out_of_scan(rows: DataFrame, requests: DataFrame, key: str, spread_by: s
     if tuning.is_small(requests) and tuning.is_small(rows):
         return rows.join(requests, key)
     if not tuning.fits_broadcast(requests):
-        return _join_in_lanes(rows, requests, [key])
+        return _shuffled_join(rows, requests, [key], spread_by, find_skew(rows, [key]).is_hot)
     busy = [value for value, _ in _busy_keys_of(requests, [key]).collect() if value is not None]
     is_busy = column(key).isin(busy)
     calm = rows.join(F.broadcast(requests.where(~is_busy)), key)
     if not busy:
         return calm
-    spread = _join_in_lanes(rows.where(is_busy), requests.where(is_busy), [key], spread_by)
+    spread = _broadcast_join(rows.where(is_busy), requests.where(is_busy), [key], spread_by)
     return calm.unionByName(spread)
 
 
@@ -93,23 +108,32 @@ def _busy_keys_of(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     return busy_keys(count_requests(requests, keys), keys, per_lane)
 
 
-def _join_in_lanes(
-    rows: DataFrame, requests: DataFrame, keys: Sequence[str], spread_by: str | None = None
+def _broadcast_join(
+    rows: DataFrame, requests: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """Shuffle both sides by lane or, given `spread_by`, only the rows, and broadcast the requests.
-
-    The copies of a row have to reach different tasks, so the kind of join is not left to Spark.
-    """
+    """The rows are shuffled all the same, so that their copies reach different tasks."""
     requests, busy = deal_into_lanes(requests, keys)
     rows, lane = in_every_lane(rows, busy, keys).drop(LANES), [*keys, LANE]
-    if spread_by is None:
-        # A partition's output is now in proportion to its size, by which Spark splits large ones.
-        return rows.join(requests.hint("merge"), lane).drop(LANE)
-    # The input partition spreads even copies of one row, and is the same after a task retry.
-    apart = [*map(column, [*lane, spread_by]), F.spark_partition_id()]
-    rows = rows.repartition(tuning.task_count(rows), *apart)
+    rows = rows.repartition(tuning.task_count(rows), *map(column, lane), _scatter(spread_by))
     return rows.join(F.broadcast(requests), lane).drop(LANE)
 
 
+def _shuffled_join(
+    rows: DataFrame, requests: DataFrame, keys: Sequence[str], spread_by: str, is_hot: Column
+) -> DataFrame:
+    requests, busy = deal_into_lanes(requests, keys)
+    most = min(_LANES_PER_PARTITION * tuning.shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    n_salts = F.when(is_hot, most).otherwise(1)
+    requests = requests.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    rows = in_every_lane(rows, busy, keys).withColumn(_SALT, F.pmod(_scatter(spread_by), n_salts))
+    # A partition's output is now in proportion to its size, by which Spark splits it further.
+    return rows.join(requests.hint("merge"), [*keys, LANE, _SALT]).drop(LANE, LANES, _SALT)
+
+
+def _scatter(name: str) -> Column:
+    """The input partition spreads even copies of one row, and is the same after a task retry."""
+    return F.hash(column(name), F.spark_partition_id())
+
+
 def _with_lane_count(rows: DataFrame, busy: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(busy, list(keys), "left").withColumn(LANES, F.expr(f"coalesce({LANES}, 1)"))

@@ -25,11 +25,11 @@ from lakeferry.functions.arithmetic import (
 from lakeferry.functions.columns import SortKey, column, constant
 from lakeferry.operators.asks import DAYS, KEYS, Usage, pick
 from lakeferry.operators.filters import changed_within, narrow_to_tenants
-from lakeferry.operators.groups import POSITION, Parts, number_rows
+from lakeferry.operators.groups import POSITION, Parts, cut_into_parts
 from lakeferry.operators.joins import broadcast_if_it_fits
 from lakeferry.operators.skew import find_skew
 from lakeferry.operators.top_rows import SHORT_LIMIT, first_rows
-from lakeferry.operators.views import LIMIT, TIERS, VIEW, views_of
+from lakeferry.operators.views import LIMIT, VIEW, NumberedViews, views_of
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
@@ -46,33 +46,33 @@ def with_view(asks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RowSelection:
-    """Numbers each view's rows as far as its greatest limit, ready for `views.hand_out`."""
+    """Numbers each view's rows as far as its greatest limit."""
 
     table: LakeTable
     usage: Usage
     now: datetime
 
-    def of_lookups(self, asks: DataFrame) -> DataFrame:
+    def of_lookups(self, asks: DataFrame) -> NumberedViews:
         """The views of the lookups among `asks`."""
         asks = asks.where(f"{DAYS} IS NULL")
         table = narrow_to_tenants(self.table, asks)
         rows = table.owned_rows()
         views = reusable(table.keyed(views_of(asks, ["tenant_id", KEYS])), "views")
         sort_values, order = self._sorting
-        keys, limit = [table.tenant, VIEW], column(LIMIT)
 
         def by_view(rows: DataFrame, views: DataFrame) -> DataFrame:
             return rows.join(broadcast_if_it_fits(views), table.tenant).withColumns(sort_values)
 
         # If this join has to shuffle, an ordinary tenant's views are sorted where it puts them.
         skew = find_skew(rows, [table.tenant])
-        ordinary = Parts(by_view(rows.where(~skew.is_hot), views), keys, order).numbered(limit)
+        whole = Parts(by_view(rows.where(~skew.is_hot), views), [table.tenant, VIEW], order)
+        ordinary = NumberedViews.of(whole, table.columns)
         if not skew.groups:
-            return self._kept(ordinary)
+            return ordinary
         hot = by_view(rows.where(skew.is_hot), reusable(views.where(skew.is_hot), "hot-views"))
-        return self._kept(ordinary).unionByName(self._kept(number_rows(hot, keys, order, limit)))
+        return ordinary.union(NumberedViews.of(cut_into_parts(hot, [VIEW], order), table.columns))
 
-    def of_recent_requests(self, asks: DataFrame) -> DataFrame:
+    def of_recent_requests(self, asks: DataFrame) -> NumberedViews:
         """The views of the recent requests among `asks`, of which there must be some."""
         scope = F.coalesce(_tenant_scope(column("tenant_id")), F.lit(_ALL_TENANTS))
         asks = asks.where(f"{DAYS} IS NOT NULL").withColumn("_scope", scope)
@@ -85,7 +85,7 @@ class RowSelection:
             candidates = candidates.unionByName(short)
         sort_values, order = self._sorting
         candidates = reusable(candidates, "candidates").withColumns(sort_values)
-        return self._kept(number_rows(candidates, [VIEW], order, column(LIMIT)))
+        return NumberedViews.of(cut_into_parts(candidates, [VIEW], order), self.table.columns)
 
     def _short_lists(self, rows: DataFrame, views: DataFrame) -> DataFrame:
         """Candidates for views with a short limit, without copying every row for every interval.
@@ -140,9 +140,6 @@ class RowSelection:
             order.append(SortKey(name, descending))
         return values, [*order, SortKey(self.table.record_id)]
 
-    def _kept(self, numbered: DataFrame) -> DataFrame:
-        return numbered.select(*map(column, self.table.columns), VIEW, TIERS, POSITION)
-
 
 def _tenant_scope(tenant_id: Column) -> Column:
     """A name for one tenant's rows that no tenant id can confuse with the name for all rows."""

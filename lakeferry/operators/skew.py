@@ -25,12 +25,17 @@ from lakeferry import tuning
 from lakeferry.functions.columns import (
     Order,
     column,
+    evaluated_once,
     first_difference,
     quoted,
     sort_columns,
     sort_orders,
 )
 from lakeferry.functions.json_forms import JSON_OPTIONS, named_object
+from lakeferry.storage import materialize
+
+RANGE = "_range"
+_SERIAL = "_serial"
 
 _SAMPLES_PER_PARTITION = 64
 _MIN_SAMPLES = 4_096
@@ -119,30 +124,33 @@ class Skew:
                 ranges.append(Range(index, part, samples[-1], ends_group=place == len(pieces)))
         return ranges
 
-    def locate(self, ranges: Sequence[Range]) -> Column:
-        """The index in `ranges` of a hot group's row, by binary search. Null for any other row."""
-        bound_type = StructType().add("at", self.sample_type).add("ends_group", BooleanType())
-        listed = ",".join(hot_range.bound_json() for hot_range in ranges)
-        bounds = F.from_json(F.lit(f"[{listed}]"), ArrayType(bound_type), JSON_OPTIONS)
-        steps = [1 << bit for bit in reversed(range(len(ranges).bit_length()))]
+    def locate(self, rows: DataFrame, ranges: Sequence[Range]) -> DataFrame:
+        """Add `RANGE`: the index in `ranges` for a hot group's row, and null for any other.
+
+        This is a binary search, which finds one bit of the index per step. A higher-order function
+        could loop over the steps, but Spark would not compile it.
+        """
         by_keys, by_order = (first_difference(own, "_bound.at") for own in (self.keys, self.order))
         follows = (
             f"CASE WHEN _bound IS NULL THEN false {by_keys} "
             f"WHEN _bound.ends_group THEN false {by_order} ELSE false END"
         )
+        rows = rows.withColumn(RANGE, F.when(self.is_hot, 0))
+        for step in (1 << bit for bit in reversed(range(len(ranges).bit_length()))):
+            midpoints = ranges[step - 1 :: 2 * step]
+            rows = self._refine(rows, midpoints, f"2 * {RANGE} + int({follows})")
+        # An ordinary group may share a hot one's fingerprint.
         same_group = " AND ".join(f"{key} <=> _bound.at.{key}" for key in map(quoted, self.keys))
+        return self._refine(rows, ranges, f"if({same_group}, {RANGE}, NULL)").drop("_bound")
 
-        def holds(test: str, index: Column) -> Column:
-            bound = F.array(F.get(bounds, index))
-            return F.call_function("exists", bound, F.expr(f"_bound -> {test}"))
-
-        found = F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda passed, step: passed + step * holds(follows, passed + step - 1).cast("int"),
-            lambda passed: F.when(holds(same_group, passed), passed),
-        )
-        return F.when(self.is_hot, found)
+    def _refine(self, rows: DataFrame, ranges: Sequence[Range], new_index: str) -> DataFrame:
+        """Replace `RANGE` by an expression in which `_bound` is the end of `ranges[RANGE]`."""
+        bound_type = StructType().add("at", self.sample_type).add("ends_group", BooleanType())
+        listed = ",".join(hot_range.bound_json() for hot_range in ranges)
+        bounds = F.from_json(F.lit(f"[{listed}]"), ArrayType(bound_type), JSON_OPTIONS)
+        # The generator also puts each step into a method that is short enough for the JIT compiler.
+        bound = evaluated_once(F.get(bounds, RANGE))
+        return rows.withColumn("_bound", bound).withColumn(RANGE, F.expr(new_index))
 
 
 def find_skew(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> Skew:
@@ -163,6 +171,19 @@ def find_skew(rows: DataFrame, keys: Sequence[str], order: Order = ()) -> Skew:
     return Skew(keys, order, sample_type, hot, rows_per_sample, hot_samples)
 
 
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, Skew]:
+    """`find_skew`, and the rows with whatever it takes to cut even a long run of ties."""
+    skew = find_skew(rows, keys, order)
+    if tied := skew.groups_with_long_ties():
+        # Only a stored serial number tells copies apart in the same way in every plan.
+        is_tied = skew.selects(tied)
+        serial = F.monotonically_increasing_id()
+        stored = materialize(rows.where(is_tied).withColumn(_SERIAL, serial), "ties")
+        rows = rows.where(~is_tied).unionByName(stored, allowMissingColumns=True)
+        skew = find_skew(rows, keys, [*order, _SERIAL])
+    return rows, skew
+
+
 def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[Row]:
     """The rows with the least random `draw`, whose greatest is so the share that was sampled."""
     size = tuning.shuffle_partitions(rows.sparkSession) * _SAMPLES_PER_PARTITION

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions import sql_text
@@ -58,6 +58,11 @@ def assign_templates(requests: DataFrame, table: LakeTable) -> DataFrame:
     )
 
 
+def is_whole_statement(view: Column) -> Column:
+    """Whether a view from `assign_templates` belongs to no tenant."""
+    return ~view.contains("|")
+
+
 def mark_repeats(asks: DataFrame) -> DataFrame:
     """Add `same_as`: the least request with the same whole statement, if that is another one."""
     whole = asks.where("statement IS NOT NULL")

@@ -18,8 +18,9 @@ from lakeferry.operators.batching import (
     cut_batches,
     cut_for_batches,
 )
-from lakeferry.operators.groups import RUNNING, TOTAL, Parts, label_parts, running_min, running_sum
+from lakeferry.operators.groups import Parts
 from lakeferry.operators.lookup import tenant_sizes, with_row_counts
+from lakeferry.operators.sweeps import RUNNING, TOTAL, Sweep
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import materialize, reusable
 
@@ -35,8 +36,8 @@ def coverage_at_arrival(lookups: DataFrame, table: LakeTable) -> DataFrame:
     timeline = landings.unionByName(_arrivals(lookups), allowMissingColumns=True)
     is_row = F.col("_request").isNull()
     # A null sorts first, so a row is seen by the lookups of its own microsecond.
-    parts, _ = label_parts(timeline, ["tenant_id"], ["_time", "_request"])
-    swept = running_sum(parts, is_row.cast("int")).where(~is_row)
+    sweep = Sweep.along(timeline, ["tenant_id"], ["_time", "_request"])
+    swept = sweep.running_sum(is_row.cast("int")).where(~is_row)
 
     seen, missed = F.col(RUNNING), F.col(TOTAL) - F.col(RUNNING)
     coverage = (
@@ -63,9 +64,9 @@ def delta_payloads(lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE)
     timeline = landings.unionByName(table.keyed(_arrivals(lookups)), allowMissingColumns=True)
     is_row = F.col("_request").isNull()
     backwards = [SortKey("_time", descending=True), SortKey("_request", descending=True)]
-    parts, skew = label_parts(timeline, [table.tenant], backwards)
+    sweep = Sweep.along(timeline, [table.tenant], backwards)
     claimed = (
-        running_min(parts, F.when(~is_row, F.struct("_time", "_request")))
+        sweep.running_min(F.when(~is_row, F.struct("_time", "_request")))
         .where(is_row & F.col(RUNNING).isNotNull())
         .withColumn("_request", F.col(RUNNING)["_request"])
     )
@@ -77,12 +78,12 @@ def delta_payloads(lookups: DataFrame, table: LakeTable, size: int = BATCH_SIZE)
 
     # An ordinary tenant's rows are batched in the task that swept them. A hot tenant's parts follow
     # time and not the record id, so its rows are cut anew.
-    ordinary = Parts(claimed.where(~skew.is_hot), [*parts.keys, "_request"], [table.record_id])
-    if not skew.groups:
+    is_hot, order = sweep.skew.is_hot, [table.record_id]
+    ordinary = Parts(claimed.where(~is_hot), [*sweep.parts.keys, "_request"], order)
+    if not sweep.skew.groups:
         return payloads_of(ordinary)
-    hot = claimed.where(skew.is_hot).select(*map(column, table.columns), "_request")
-    keys, order = [table.tenant, "_request"], [table.record_id]
-    recut = cut_for_batches(materialize(hot, "deltas"), keys, order, size)
+    hot = claimed.where(is_hot).select(*map(column, table.columns), "_request")
+    recut = cut_for_batches(materialize(hot, "deltas"), [table.tenant, "_request"], order, size)
     return payloads_of(ordinary).unionByName(payloads_of(recut))
 
 

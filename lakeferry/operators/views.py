@@ -7,11 +7,14 @@ request then takes its first rows. `asks` has one row per request, with `VIEW` a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.groups import POSITION
+from lakeferry import tuning
+from lakeferry.functions.columns import column
+from lakeferry.operators.groups import POSITION, Parts
 from lakeferry.operators.lanes import fan_out
 
 VIEW = "_view"
@@ -33,22 +36,36 @@ def views_of(asks: DataFrame, attributes: Sequence[str]) -> DataFrame:
     )
 
 
-def hand_out(numbered: DataFrame, asks: DataFrame) -> DataFrame:
-    """Give each request the rows of its view up to its limit, numbered from 1 in `ROW_NO`.
-
-    Joining on the view alone would test a request for one row against every row that any other
-    request wants. Requests meet only the rows of their tier, of which they take at least a quarter.
-    """
-    offered = (
-        numbered.withColumn("_tier", F.explode(TIERS))
-        .where(f"{POSITION} < _tier")
-        .drop(TIERS, LIMIT)
-    )
-    return (
-        fan_out(offered, asks.withColumn("_tier", _tier()), [VIEW, "_tier"], POSITION)
-        .where(f"{POSITION} < {LIMIT}")
-        .withColumn(ROW_NO, F.col(POSITION) + 1)
-    )
+@dataclass(frozen=True)
+class NumberedViews:
+    """Rows with `VIEW`, `TIERS` and `POSITION`, and a test on `VIEW` for the very long views."""
+
+    rows: DataFrame
+    is_long: Column
+
+    @classmethod
+    def of(cls, parts: Parts, columns: Sequence[str]) -> NumberedViews:
+        """Number the rows of each view as far as its `LIMIT`, and keep their `columns`."""
+        numbered = parts.numbered(F.col(LIMIT))
+        return cls(numbered.select(*map(column, columns), VIEW, TIERS, POSITION), parts.is_hot)
+
+    def union(self, other: NumberedViews) -> NumberedViews:
+        return NumberedViews(self.rows.unionByName(other.rows), self.is_long | other.is_long)
+
+    def hand_out(self, asks: DataFrame) -> DataFrame:
+        """Give each request the rows of its view up to its limit, numbered from 1 in `ROW_NO`.
+
+        Joining on the view alone would test a request for one row against every row that any other
+        request wants. A request meets only the rows of its tier, and takes at least a quarter.
+        """
+        offered = self.rows.withColumn("_tier", F.explode(TIERS)).where(f"{POSITION} < _tier")
+        asks = asks.withColumn("_tier", _tier())
+        is_hot = self.is_long & (F.col("_tier") > tuning.HOT_GROUP_MIN_ROWS.get(asks.sparkSession))
+        return (
+            fan_out(offered.drop(TIERS), asks, [VIEW, "_tier"], POSITION, is_hot)
+            .where(f"{POSITION} < {LIMIT}")
+            .withColumn(ROW_NO, F.col(POSITION) + 1)
+        )
 
 
 def _tier() -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.request_text import REFUSED
 from lakeferry.operators import intake, templates
 from lakeferry.operators.answers import QueryMode
-from lakeferry.operators.views import LIMIT, ROW_NO, VIEW, hand_out, views_of
+from lakeferry.operators.views import LIMIT, ROW_NO, VIEW, NumberedViews, views_of
 from lakeferry.plans.answers import Answers, rejects_of, store_requests
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import materialize, scratch_folder, write_table
@@ -66,11 +66,12 @@ def run_trusted_answers(
 
     failures = results.where("reason IS NOT NULL").join(asks, VIEW)
     rejects = rejects_of(stored).where(F.col("reason") != REFUSED)
-    numbered = templates.close_gaps(results.where("reason IS NULL"))
+    dense = templates.close_gaps(results.where("reason IS NULL"))
+    numbered = NumberedViews(dense, is_long=templates.is_whole_statement(F.col(VIEW)))
     ordinary = QueryMode(stored, table, now).answers()
 
     def answers_for(asks: DataFrame) -> DataFrame:
-        rows = hand_out(numbered, asks.select("request_id", VIEW, LIMIT))
+        rows = numbered.hand_out(asks.select("request_id", VIEW, LIMIT))
         return ordinary.union(rows.select("request_id", ROW_NO, "row_json"))
 
     marked = templates.mark_repeats(asks)

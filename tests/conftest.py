@@ -11,9 +11,6 @@ from lakeferry import tuning
 from lakeferry.session import build_session, configured
 from tests.odd_tables import write_odd_tables
 
-# On so few rows, the JVM's optimizing compiler costs more time than it saves.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -23,7 +20,6 @@ def spark() -> SparkSession:
             # A task may fail once, so that tests can lose one on purpose.
             "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from lakeferry import tuning
 from lakeferry.functions.columns import SortKey, sort_orders
 from lakeferry.operators import groups
-from lakeferry.operators.groups import GROUP_SIZE, POSITION, RUNNING, TOTAL
+from lakeferry.operators.groups import GROUP_SIZE, POSITION
 from lakeferry.operators.layout import lay_out
-from lakeferry.operators.skew import Range, find_skew
+from lakeferry.operators.skew import RANGE, Range, find_skew
+from lakeferry.operators.sweeps import RUNNING, TOTAL, Sweep
 from lakeferry.operators.top_rows import SHORT_LIMIT, first_rows
 from lakeferry.session import configured
 from tests.support import bag, plan_of, tuples
@@ -64,15 +65,15 @@ def test_numbering_equals_a_plain_window(skewed, limit):
 
 
 def test_running_figures_equal_a_plain_window(skewed):
-    parts, skew = groups.label_parts(skewed, ["key"], MIXED_ORDER)
+    sweep = Sweep.along(skewed, ["key"], MIXED_ORDER)
     whole = Window.partitionBy("key")
     so_far = whole.orderBy(*sort_orders(MIXED_ORDER))
     digit, rare = F.col("id") % 7, F.when(F.col("id") % 500 == 0, F.col("id"))
-    assert skew.groups
-    assert bag(groups.running_sum(parts, digit), "id", RUNNING, TOTAL) == bag(
+    assert sweep.skew.groups
+    assert bag(sweep.running_sum(digit), "id", RUNNING, TOTAL) == bag(
         skewed.select("id", F.sum(digit).over(so_far), F.sum(digit).over(whole))
     )
-    assert bag(groups.running_min(parts, rare), "id", RUNNING) == bag(
+    assert bag(sweep.running_min(rare), "id", RUNNING) == bag(
         skewed.select("id", F.min(rare).over(so_far))
     )
 
@@ -81,7 +82,7 @@ def test_ranges_are_even_under_mixed_directions_and_nulls(spark, skewed):
     rows = skewed.withColumn("all", F.lit(True))
     with configured(spark, {tuning.HOT_GROUP_MIN_ROWS.key: 8 * N_ROWS // 20}):
         skew = find_skew(rows, ["all"], MIXED_ORDER)
-    sizes = tuples(rows.select(skew.locate(skew.ranges()).alias("range")).groupBy("range").count())
+    sizes = tuples(skew.locate(rows, skew.ranges()).groupBy(RANGE).count())
     assert 19 <= len(sizes) <= 21
     assert max(count for _, count in sizes) < 2 * N_ROWS / 20
 

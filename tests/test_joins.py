@@ -20,6 +20,16 @@ def test_a_busy_key_is_joined_in_many_tasks_with_the_same_result(spark, either_j
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_a_hot_keys_rows_are_joined_in_many_tasks_with_the_same_result(spark, large_scale):
+    rows = spark.range(900).selectExpr("id", "if(id < 600, 0, id % 50) AS key")
+    requests = spark.range(100).selectExpr("id AS request", "id % 50 AS key")
+    joined = fan_out_of_scan(rows, requests, "key", "id")
+    assert bag(joined) == bag(rows.join(requests, "key"))
+    with configured(spark, {"spark.sql.adaptive.enabled": False}):
+        sizes = [n for _, n in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_few_requests_shuffle_only_the_rows_of_their_busy_keys(spark, large_scale, tmp_path):
     rows = write_table(spark.range(90).selectExpr("id", "id % 9 AS key"), str(tmp_path / "rows"))
     keys = "CASE WHEN id < 40 THEN 0 WHEN id >= 80 THEN id - 80 END AS key"
