@@ -57,11 +57,11 @@ class Encoder:
         Byte-level splitting gives a word the blank before it. Any other white space in that place
         is a token on its own.
         """
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        spaces = spaces[self._starts_word[data[spaces + 1]]]
         is_cut = np.zeros(len(data) + 1, bool)
-        for places in (text_offsets, spaces, spaces[data[spaces] != ord(" ")] + 1):
-            is_cut[places] = True
+        is_cut[text_offsets] = True
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        spaces = spaces[self._starts_word[data[spaces + 1]] & ~is_cut[spaces + 1]]
+        is_cut[spaces] = is_cut[spaces[data[spaces] != ord(" ")] + 1] = True
         return np.flatnonzero(is_cut)
 
     def _entries(self, words: pa.Array) -> np.ndarray:
