@@ -16,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import column
@@ -103,9 +103,11 @@ class JaccardJoin:
                 sets = shingle_sets(chunk["text"], width)
                 rarest = [rarity.value.rarest(s, threshold.prefix_length(len(s))) for s in sets]
                 fingerprints = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-                yield [chunk["doc_id"], list(map(len, sets)), fingerprints, arrays.lists(rarest)]
+                sizes = list(map(len, sets))
+                spare = list(map(threshold.spare, sizes))
+                yield [chunk["doc_id"], sizes, fingerprints, arrays.lists(rarest), spare]
 
-        schema = "doc_id long, n_shingles long, fingerprint binary, rarest array<long>"
+        schema = "doc_id long, n_shingles long, fingerprint binary, rarest array<long>, spare int"
         return map_texts(texts, profile, schema)
 
     def _members(self, texts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -125,11 +127,19 @@ class JaccardJoin:
 
 
 def _elect_pivots(profiles: DataFrame) -> DataFrame:
-    """Each `doc_id` that shares a rare shingle, with the pivots whose `regions` it enters."""
+    """Each `doc_id` that may have a link, with the pivots whose `regions` it enters.
+
+    A long text shares a few rare shingles with many others by chance. It passes over the pivots
+    with the fewest of its votes, as far as it has shingles to spare.
+    """
     postings = profiles.select("doc_id", F.explode("rarest").alias("shingle"))
     elected = postings.groupBy("shingle").agg(
         F.min("doc_id").alias("pivot"), F.count(F.lit(1)).alias("n_holders")
     )
     shared = store(elected.where(F.col("n_holders") > 1).drop("n_holders"), "pivots")
-    entered = postings.join(shared.hint("shuffle_hash"), "shingle")
-    return entered.groupBy("doc_id").agg(F.collect_set("pivot").alias("regions"))
+    votes = postings.join(shared.hint("shuffle_hash"), "shingle").groupBy("doc_id", "pivot").count()
+    fewest_first = Window.partitionBy("doc_id").orderBy("count", "pivot")
+    tallied = votes.withColumn("passed_over", F.sum("count").over(fewest_first))
+    allowances = profiles.groupBy("doc_id").agg(F.min("spare").alias("spare"))
+    entered = tallied.join(allowances, "doc_id").where(F.col("passed_over") > F.col("spare"))
+    return entered.groupBy("doc_id").agg(F.collect_list("pivot").alias("regions"))

@@ -9,6 +9,7 @@ form an outer region, which is never copied from.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,6 +29,7 @@ SLACK = 1e-9
 # A set that is farther than this from every pivot is in the outer region.
 _HORIZON = 0.5
 
+_SPARE_SHARE = Fraction(1, 50)
 _MATRIX_CELLS = 4_000_000
 
 
@@ -44,10 +46,15 @@ class Threshold:
     def links(self, intersections: np.ndarray, unions: np.ndarray) -> np.ndarray:
         return intersections * self.similarity.denominator >= unions * self.similarity.numerator
 
+    def spare(self, size: int) -> int:
+        """How many shingles of its prefix a set may ignore. Two sets' are less than their overlap."""
+        return math.floor(size * self.similarity * _SPARE_SHARE)
+
     def prefix_length(self, size: int) -> int:
-        """Linked sets share one of the first so many shingles of each, in any common order."""
-        needed = -(-size * self.similarity.numerator // self.similarity.denominator)
-        return min(size, size - needed + 1)
+        """In any common order, linked sets share more of their first so many than both can spare."""
+        unshared = size - math.ceil(size * self.similarity)
+        largest_partner = math.floor(size / self.similarity)
+        return min(size, unshared + self.spare(size) + self.spare(largest_partner) + 1)
 
 
 @dataclass(frozen=True)
