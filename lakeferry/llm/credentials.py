@@ -163,10 +163,12 @@ class SecretScan:
             numbers = F.sequence(F.floor(first / self.reach), F.floor(last / self.reach))
             return F.explode(numbers).alias("bin")
 
-        weak = parts.where(~F.col("is_strong")).select("*", bins(start - self.reach, end + self.reach))
+        within_reach = bins(start - self.reach, end + self.reach)
+        weak = parts.where(~F.col("is_strong")).select("*", within_reach)
         other = F.struct("start", "end", "role").alias("other")
         gap = F.greatest(F.col("other.start") - end, start - F.col("other.end"))
-        near = weak.join(parts.select("row", "scope", other, bins(start, end)), ["row", "scope", "bin"])
+        others = parts.select("row", "scope", other, bins(start, end))
+        near = weak.join(others, ["row", "scope", "bin"])
         company = near.where(gap.between(0, self.reach)).groupBy(*parts.columns)
         company = company.agg(F.collect_set("other.role").alias("roles"))
         has = {role: F.array_contains("roles", role) for role in (IDENTIFIER, SECRET, ENDPOINT)}

@@ -54,6 +54,12 @@ def document_key(id_column: str = "doc_id", text_column: str = "text") -> Column
     return F.struct(doc_id, F.xxhash64(text_of(text_column)).alias("digest"))
 
 
+def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """`ids_and_texts` with `doc`, the `document_key`, in place of the id."""
+    key = document_key(id_column, text_column)
+    return docs.select(key.alias("doc"), text_of(text_column).alias("text"))
+
+
 def free_name(frame: DataFrame, stem: str) -> str:
     """A column name that `frame` does not use."""
     taken = {name.lower() for name in frame.columns}
@@ -98,7 +104,7 @@ def map_texts(
     schema: str,
     chunk_bytes: int = 2 << 20,
 ) -> DataFrame:
-    """Pass `work` each partition's rows, in chunks with about `chunk_bytes` in the column `text`."""
+    """Pass `work` each partition's rows, in chunks with about `chunk_bytes` of `text`."""
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

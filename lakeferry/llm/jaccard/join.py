@@ -64,7 +64,7 @@ class JaccardJoin:
         return store_outcome(docs.sparkSession, "components", lambda: self._components(texts))
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
-        """One row of each component's smallest id, with all its columns, and all rows without id."""
+        """One whole row of each component's smallest id, and all rows without an id."""
         firsts = self.components(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         keepers = store(firsts.groupBy("doc_id").count(), "keepers")
         doc_id = column(self.id_column).cast("long").alias("doc_id")
@@ -85,7 +85,7 @@ class JaccardJoin:
         copies = linkable.join(store(originals, "originals"), "fingerprint")
         copies = copies.where(F.col("doc_id") != F.col("original"))
         copies = store(copies.select("doc_id", "fingerprint", "original"), "copies")
-        distinct = linkable.join(copies.hint("shuffle_hash"), ["doc_id", "fingerprint"], "left_anti")
+        distinct = linkable.join(copies.hint("shuffle_hash"), ["doc_id", "fingerprint"], "anti")
         entries = store_outcome(texts.sparkSession, "entries", lambda: _elect_pivots(distinct))
         near = RegionJoin(self.threshold, self.task_weight).links(self._members(texts, entries))
         roots = connected_components(near.union(copies.select("doc_id", "original")))

@@ -47,11 +47,11 @@ class Threshold:
         return intersections * self.similarity.denominator >= unions * self.similarity.numerator
 
     def spare(self, size: int) -> int:
-        """How many shingles of its prefix a set may ignore. Two sets' are less than their overlap."""
+        """How many shingles of its prefix a set may ignore: far fewer than a link needs."""
         return math.floor(size * self.similarity * _SPARE_SHARE)
 
     def prefix_length(self, size: int) -> int:
-        """In any common order, linked sets share more of their first so many than both can spare."""
+        """In any common order, linked sets' prefixes share more shingles than both can spare."""
         unshared = size - math.ceil(size * self.similarity)
         largest_partner = math.floor(size / self.similarity)
         return min(size, unshared + self.spare(size) + self.spare(largest_partner) + 1)
@@ -82,7 +82,9 @@ def choose_pivots(candidates: list[np.ndarray]) -> list[int]:
     return pivots
 
 
-def split_by_pivots(pivots: list[np.ndarray], sets: list[np.ndarray], threshold: Threshold) -> Split:
+def split_by_pivots(
+    pivots: list[np.ndarray], sets: list[np.ndarray], threshold: Threshold
+) -> Split:
     intersections, unions = _overlaps(pivots, sets)
     distances = 1 - intersections / unions
     nearest = distances.min(axis=0)

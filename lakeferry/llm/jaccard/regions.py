@@ -1,4 +1,4 @@
-"""Joining regions of shingle sets recursively: in Spark rounds until each fits a task, then there."""
+"""Joining regions of sets recursively: in Spark rounds until each fits a task, and then there."""
 
 from __future__ import annotations
 

@@ -35,7 +35,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     # Blank words after each text complete the shingle of a short one.
     firsts = words.offsets + (width - 1) * np.arange(len(words.offsets))
     slots = arrays.ranges(firsts[:-1], words.counts)
-    hashes, lengths = np.zeros(firsts[-1] + width, np.uint64), np.zeros(firsts[-1] + width, np.int64)
+    hashes = np.zeros(firsts[-1] + width, np.uint64)
+    lengths = np.zeros(len(hashes), np.int64)
     hashes[slots], lengths[slots] = words.hashes(), words.lengths
     shingles, shortness = np.zeros(firsts[-1], np.uint64), np.full(firsts[-1], _LONGEST)
     for place in range(width):
@@ -44,7 +45,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         shortness -= lengths[place : place + len(shingles)]
     numbers = np.maximum(shortness, 0) << 56 | (arrays.mix(shingles) >> np.uint64(8)).view(np.int64)
     counts = np.minimum(words.counts, np.maximum(words.counts - width + 1, 1))
-    return [_as_set(numbers[first : first + n]) for first, n in zip(firsts.tolist(), counts.tolist())]
+    extents = zip(firsts.tolist(), counts.tolist())
+    return [_as_set(numbers[first : first + count]) for first, count in extents]
 
 
 @dataclass(frozen=True)

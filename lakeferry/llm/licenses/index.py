@@ -66,7 +66,9 @@ class TemplateIndex:
     these phrases stand is always looked at, however many other licence words it holds.
     """
 
-    def __init__(self, templates: Sequence[Template], vocabulary: Vocabulary, idf: np.ndarray) -> None:
+    def __init__(
+        self, templates: Sequence[Template], vocabulary: Vocabulary, idf: np.ndarray
+    ) -> None:
         self._entries: list[_Entry] = []
         self._postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
         # Both have a last place for `OTHER_WORD`.

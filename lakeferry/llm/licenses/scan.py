@@ -41,7 +41,7 @@ class LicenseScan:
     text_column: str = "text"
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `n_words`, all `mentions` in order, and each label's best of `notices`.
+        """Per row: `doc_id`, `n_words`, all `mentions` in order, and each label's best `notices`.
 
         Positions count words from 0. A null text is empty. Every row is scanned and counted, also
         if its id is null or repeated. Other columns are ignored.
@@ -80,7 +80,8 @@ def _idf(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
         counts = np.zeros(size + 1, np.int64)
         for chunk in chunks:
             words, numbers = vocabulary.read(chunk["text"])
-            pairs, _ = arrays.counted((words.text_numbers() * size + numbers)[numbers != OTHER_WORD])
+            sightings = words.text_numbers() * size + numbers
+            pairs, _ = arrays.counted(sightings[numbers != OTHER_WORD])
             counts += np.append(np.bincount(pairs % size, minlength=size), len(chunk))
         yield [np.arange(size + 1), counts]
 

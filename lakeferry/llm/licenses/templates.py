@@ -43,7 +43,8 @@ def _gnu(label: str, name: str) -> list[Template]:
 
 def _creative_commons(short: str, name: str) -> list[Template]:
     versions = ("2.0", "3.0", "4.0")
-    names = (f"{stem} {v}" for stem in (f"CC {short}", f"Creative Commons {name}") for v in versions)
+    stems = (f"CC {short}", f"Creative Commons {name}")
+    names = (f"{stem} {version}" for stem in stems for version in versions)
     return _one_liners(f"cc-{short.lower()}", *names)
 
 

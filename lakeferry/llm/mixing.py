@@ -177,7 +177,7 @@ def keyword_topic(text: Column, n_topics: int = 8) -> Column:
 
     def state(word: Column, run: Column, keyword: Column, most: Column) -> Column:
         names = ("word", "run", "keyword", "most")
-        return F.struct(*(part.alias(name) for part, name in zip((word, run, keyword, most), names)))
+        return F.struct(*(part.alias(n) for part, n in zip((word, run, keyword, most), names)))
 
     def count(seen: Column, word: Column) -> Column:
         run = F.when(word == seen["word"], seen["run"] + 1).otherwise(1)

@@ -125,7 +125,8 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
         column(id_column).cast("long").alias("vec_id"),
         column(vector_column).cast("array<double>").alias("vector"),
     )
-    return named.where(F.col("vec_id").isNotNull() & ~is_flawed & F.exists(vector, lambda x: x != 0))
+    has_direction = F.exists(vector, lambda x: x != 0)
+    return named.where(F.col("vec_id").isNotNull() & ~is_flawed & has_direction)
 
 
 def _search_shard(
@@ -139,7 +140,8 @@ def _search_shard(
     n_ids = pc.list_value_length(nodes["vec_ids"]).to_numpy()
     first_ids, all_ids = arrays.offsets_of(n_ids), nodes["vec_ids"].flatten().to_numpy()
     found = []
-    for query_id, query, near in zip(block["query_id"].to_numpy(), queries, graph.search(queries, beam)):
+    beams = graph.search(queries, beam)
+    for query_id, query, near in zip(block["query_id"].to_numpy(), queries, beams):
         near = near[near != graph.n]
         ids = all_ids[arrays.ranges(first_ids[near], n_ids[near])]
         # Summing row by row gives equal vectors exactly equal scores, in whichever shard they are.

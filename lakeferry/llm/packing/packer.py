@@ -82,7 +82,7 @@ class RetrievalPacker:
             yield [
                 *(rows["doc_id"].take(owners), starts, lengths, list(map(zlib.crc32, cut))),
                 *(sizes[owners], (rows["shard"][0].as_py() << 32) + sequences, places, relevance),
-                pa.ListArray.from_arrays(arrays.offsets_of(lengths), np.concatenate(cut).view("<i4")),
+                arrays.lists(cut),
             ]
 
         return frames.map_groups(self._sharded(docs), "shard", pack, _PIECE)
@@ -99,7 +99,7 @@ class RetrievalPacker:
         )
 
     def _sharded(self, docs: DataFrame) -> DataFrame:
-        """Lay the groups end to end, scatter each one's documents over its stretch, and cut evenly."""
+        """Lay the groups end to end, scatter each over its own stretch, and cut evenly."""
         slot = F.pmod(F.xxhash64(F.lit(0), *map(column, self.group_by)), F.lit(_GROUP_SLOTS))
         texts = docs.select(
             column(self.id_column).cast("long").alias("doc_id"),

@@ -42,7 +42,7 @@ class Encoder:
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, as little-endian unsigned 32-bit numbers, and each text's offsets."""
+        """The ids of all texts, as little-endian unsigned 32-bit numbers, and their offsets."""
         data, text_offsets = arrays.flat_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         words = pc.dictionary_encode(arrays.binaries(data, cuts))
@@ -75,7 +75,8 @@ class Encoder:
         entries[entries < 0] = len(self._words) + np.arange(len(new))
         ids, counts = [self._ids], [self._counts]
         spellings = new.cast(pa.large_string())
-        for start, end in arrays.slices_by_weight(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL):
+        sizes = pc.binary_length(new).to_numpy()
+        for start, end in arrays.slices_by_weight(sizes, _BYTES_PER_CALL):
             encoding = self._tokenizer.encode(
                 spellings[start:end].to_pylist(), is_pretokenized=True, add_special_tokens=False
             )

@@ -38,7 +38,7 @@ _PRIOR_TOKENS = 20
 
 @dataclass(frozen=True)
 class TokenScores:
-    """By a token's name and zone: how many were article text on labelled pages, and how many seen."""
+    """By a token's name and zone: how many on labelled pages were article text, of how many."""
 
     counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
 
@@ -50,7 +50,10 @@ class TokenScores:
 
 
 def fit_scores(
-    pages: DataFrame, html_column: str = "html", label_column: str | None = None, max_pages: int = 5_000
+    pages: DataFrame,
+    html_column: str = "html",
+    label_column: str | None = None,
+    max_pages: int = 5_000,
 ) -> TokenScores:
     """Learn the scores from a sample, drawn by hash, of about `max_pages` different pages.
 

@@ -30,8 +30,9 @@ _FURNITURE_TAGS = frozenset(
 
 # Words in a class, id or role that mark page furniture, and names that mark the article.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|adsbygoogle|advert[a-z]*|alert|banner|breadcrumbs?"
-    r"|comments?|complementary|consent|contentinfo|cookies?|dialog|disqus|footer|gdpr|header|masthead"
+    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)"
+    r"(?:ads?|adsbygoogle|advert[a-z]*|alert|banner|breadcrumbs?|comments?|complementary|consent"
+    r"|contentinfo|cookies?|dialog|disqus|footer|gdpr|header|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo[a-z]*|recommended"
     r"|related|replies|reply|search|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe"
     r"|toolbar|widget)(?![a-z])"
@@ -173,6 +174,7 @@ def _classify(elements: list[_Element]) -> None:
         if element.is_furniture and element.holds_title:
             # The article's own heading, or a form or layout that wraps the whole page.
             is_wrapper = element.holds_article or 2 * element.n_words > page_words
-            element.is_furniture = not (parent.is_article or is_wrapper and element.name != "header")
+            is_wrapper &= element.name != "header"
+            element.is_furniture = not (parent.is_article or is_wrapper)
         element.is_furniture |= parent.is_furniture
         element.is_article = parent.is_article or element.is_article and not element.is_furniture

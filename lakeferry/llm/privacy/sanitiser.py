@@ -75,10 +75,7 @@ class Sanitiser:
         return replace_spans(docs, self._found(docs), self.id_column, self.text_column)
 
     def _found(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(
-            frames.document_key(self.id_column, self.text_column).alias("doc"),
-            frames.text_of(self.text_column).alias("text"),
-        )
+        texts = frames.keyed_texts(docs, self.id_column, self.text_column)
         scanned = map_texts(texts, self._scan, _SCANNED)
         scanned = store(scanned.withColumn("row", F.monotonically_increasing_id()), "entities")
         context = scanned.select("row", "doc.digest", F.inline("context"))
@@ -103,11 +100,13 @@ class Sanitiser:
         information = F.log(n_docs / F.col("n_entity"))
         disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
         measured = terms.join(pairs.join(entities, "entity").hint("shuffle_hash"), "term")
-        return measured.where(disclosed > self.max_disclosure * information).select("entity", "term")
+        is_revealing = disclosed > self.max_disclosure * information
+        return measured.where(is_revealing).select("entity", "term")
 
     def _term_spans(self, context: DataFrame, revealing: DataFrame) -> DataFrame:
-        """Per `row`, its revealing `terms`, each with its first form that reveals no entity near."""
-        judged = context.join(revealing.withColumn("reveals", F.lit(True)), ["entity", "term"], "left")
+        """Per `row`, its revealing `terms`, each with its first form that reveals nothing."""
+        flagged = revealing.withColumn("reveals", F.lit(True))
+        judged = context.join(flagged, ["entity", "term"], "left")
         forms = judged.repartition("row").groupBy("row", "start", "end", "level", "term")
         forms = forms.agg(F.max("reveals").isNull().alias("is_safe"))
         first_safe = F.min(F.when(F.col("is_safe"), F.struct("level", "term"))).alias("safe")
@@ -145,7 +144,7 @@ class Sanitiser:
         masked, context = {word for extent in extents for word in extent}, []
         for (start, end, entity), extent in zip(mentions, extents):
             context.append((entity, start, end, [""]))
-            near = range(max(0, extent.start - self.reach), min(len(words), extent.stop + self.reach))
+            near = range(len(words))[max(0, extent.start - self.reach) : extent.stop + self.reach]
             for word in set(near) - masked:
                 term = text[starts[word] : ends[word]].encode().lower().decode()
                 context.append((entity, *words[word], self._forms(term)))

@@ -135,19 +135,17 @@ class QualityFilter:
     text_column: str = "text"
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, its `text_statistics`, `votes`, `base_failed`, `quality` and `kept`."""
+        """Per row: `doc_id`, `text_statistics`, `votes`, `base_failed`, `quality` and `kept`."""
         return self._verdicts(docs).select("doc.doc_id", "*").drop("doc")
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The kept rows, with all their columns."""
         kept = self._verdicts(docs).where("kept").select("doc")
-        return frames.rows_with_key(docs, self._key(), kept)
-
-    def _key(self) -> Column:
-        return frames.document_key(self.id_column, self.text_column)
+        key = frames.document_key(self.id_column, self.text_column)
+        return frames.rows_with_key(docs, key, kept)
 
     def _verdicts(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(self._key().alias("doc"), frames.text_of(self.text_column).alias("text"))
+        texts = frames.keyed_texts(docs, self.id_column, self.text_column)
         statistics = frames.store(text_statistics(texts), "text-statistics")
         voted = statistics.withColumn("votes", F.array(*(rule.vote() for rule in self.rules)))
         # However large the corpus, there are at most three patterns to the power of the rules.

@@ -56,10 +56,8 @@ class RepeatRemoval:
         one text too; none crosses texts. A repeated row is a copy like any other. Null ids are
         passed on, and other columns are ignored.
         """
-        texts = docs.select(
-            frames.document_key(self.id_column, self.text_column).alias("doc"),
-            frames.text_of(self.text_column).cast("binary").alias("text"),
-        )
+        texts = frames.keyed_texts(docs, self.id_column, self.text_column)
+        texts = texts.withColumn("text", F.col("text").cast("binary"))
         spans = store_outcome(docs.sparkSession, "repeats", lambda: self._repeated_spans(texts))
         schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
         return map_texts(texts.join(spans.hint("shuffle_hash"), "doc", "left"), self._cut, schema)
@@ -193,7 +191,9 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> li
     return [whole[start : start + n] for start, n in zip(starts.tolist(), lengths.tolist())]
 
 
-def _span_rows(docs: pa.Array, starts: pa.Array | np.ndarray, ends: pa.Array | np.ndarray) -> Columns:
+def _span_rows(
+    docs: pa.Array, starts: pa.Array | np.ndarray, ends: pa.Array | np.ndarray
+) -> Columns:
     return [docs, starts, ends, *[pa.nulls(len(docs))] * 3]
 
 

@@ -36,7 +36,8 @@ def replace_spans(docs: DataFrame, found: DataFrame, id_column: str, text_column
 
     key, edits, characters = (frames.free_name(docs, stem) for stem in ("doc", "edits", "letters"))
     per_document = spans.groupBy("doc").agg(edit_list).toDF(key, edits).hint("shuffle_hash")
-    joined = docs.join(per_document, frames.document_key(id_column, text_column) == F.col(key), "left")
+    is_same_document = frames.document_key(id_column, text_column) == F.col(key)
+    joined = docs.join(per_document, is_same_document, "left")
     is_edited = F.col(edits).isNotNull()
 
     # Taking substrings would walk the text from its start for every span.

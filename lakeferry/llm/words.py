@@ -57,8 +57,8 @@ class Words:
             n_more = (self.lengths[long] - 1) // 8
             depth = 8 * arrays.ranges(1, n_more)
             left = np.minimum(np.repeat(self.lengths[long], n_more) - depth, 8)
-            more = arrays.mix(lanes[np.repeat(self.starts[long], n_more) + depth] & _LOW_BYTES[left])
-            more = arrays.mix(more + depth.view(np.uint64) * arrays.GOLDEN)
+            more = lanes[np.repeat(self.starts[long], n_more) + depth] & _LOW_BYTES[left]
+            more = arrays.mix(arrays.mix(more) + depth.view(np.uint64) * arrays.GOLDEN)
             sums[long] += np.add.reduceat(more, arrays.offsets_of(n_more)[:-1])
         return arrays.mix(sums)
 
