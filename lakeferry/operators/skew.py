@@ -191,7 +191,7 @@ def _sorted_sample(rows: DataFrame, keys: Sequence[str], order: Order) -> list[R
     names = sort_columns([*keys, *order])
     return (
         rows.select(*map(column, names), F.rand(seed=0).alias("_draw"))
-        .where(F.col("_draw") < _MARGIN * size / max(1, tuning.estimated_rows(rows)))
+        .where(F.col("_draw") < _MARGIN * size / max(1, tuning.source_rows(rows)))
         .orderBy("_draw")
         .limit(size)
         .orderBy(*sort_orders([*keys, *order]))

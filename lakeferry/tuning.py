@@ -5,8 +5,10 @@ Each is read from the Spark session, so `--conf` sets it like any other Spark op
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _KIB = 1024
@@ -47,38 +49,48 @@ _BYTES_PER_CORE = 16 * _MIB
 _TINY_BYTES = 256 * _KIB
 
 _MAX_BROADCAST_BYTES = 64 * _MIB
-_STORED_BYTES_PER_ROW = 32
+
+# However well a row is compressed, it counts as this much against a limit in bytes.
+_LEAST_BYTES_PER_ROW = 32
 
 # What Spark's statistics give for a source of unknown size.
 _UNKNOWN_BYTES = 2**63 - 1
 
 
+@dataclass(frozen=True)
+class _Source:
+    """A table that a plan reads. It is the same in every plan that reads the same files."""
+
+    identity: int
+    n_bytes: int
+    spark: SparkSession = field(compare=False)
+    plan: JavaObject = field(compare=False)
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether every source of `frame` is known to be small. This runs no job."""
-    return _largest_source_bytes(frame) <= SMALL_INPUT_BYTES.get(frame.sparkSession)
+    """Whether every source of `frame` is known to have few bytes and few rows."""
+    return _is_within(frame, SMALL_INPUT_BYTES.get(frame.sparkSession))
 
 
 def is_tiny(frame: DataFrame) -> bool:
-    """Whether `frame` comes from a few thousand rows at most. This runs no job."""
-    limit = min(_TINY_BYTES, SMALL_INPUT_BYTES.get(frame.sparkSession))
-    return _largest_source_bytes(frame) <= limit
+    """Whether `frame` comes from a few thousand rows at most."""
+    return _is_within(frame, min(_TINY_BYTES, SMALL_INPUT_BYTES.get(frame.sparkSession)))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a narrow `frame`, with no more rows than its source, may be broadcast.
-
-    A small source is within Spark's own limit. With a somewhat larger one, the rows are counted.
-    """
-    size, spark = _largest_source_bytes(frame), frame.sparkSession
-    if size <= SMALL_INPUT_BYTES.get(spark):
-        return True
-    return size <= _MAX_BROADCAST_BYTES and frame.count() <= BROADCAST_ROWS.get(spark)
+    """Whether a narrow `frame`, with no more rows than its source, may be broadcast."""
+    if _largest_source_bytes(frame) > _MAX_BROADCAST_BYTES:
+        return False
+    most = BROADCAST_ROWS.get(frame.sparkSession)
+    return source_rows(frame) <= most or frame.count() <= most
 
 
-def estimated_rows(frame: DataFrame) -> int:
-    """Roughly the rows of the largest source. Only if its size is unknown is `frame` counted."""
-    size = _largest_source_bytes(frame)
-    return frame.count() if size >= _UNKNOWN_BYTES else size // _STORED_BYTES_PER_ROW
+def source_rows(frame: DataFrame) -> int:
+    """The rows of all sources. If the size of one is unknown, those of `frame` itself."""
+    sources = _sources(frame)
+    if any(source.n_bytes >= _UNKNOWN_BYTES for source in sources):
+        return frame.count()
+    return sum(map(_count_rows, sources))
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -103,7 +115,27 @@ def task_count(frame: DataFrame) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
+def _is_within(frame: DataFrame, limit_bytes: int) -> bool:
+    sources = _sources(frame)
+    if any(source.n_bytes > limit_bytes for source in sources):
+        return False
+    return all(_count_rows(source) * _LEAST_BYTES_PER_ROW <= limit_bytes for source in sources)
+
+
 def _largest_source_bytes(frame: DataFrame) -> int:
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return max(int(str(size)) for size in sizes)
+    return max(source.n_bytes for source in _sources(frame))
+
+
+def _sources(frame: DataFrame) -> set[_Source]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return {
+        _Source(leaf.semanticHash(), int(str(leaf.stats().sizeInBytes())), frame.sparkSession, leaf)
+        for leaf in map(leaves.apply, range(leaves.size()))
+    }
+
+
+@lru_cache(maxsize=64)
+def _count_rows(source: _Source) -> int:
+    """This reads no column, so of Parquet files only the footers."""
+    datasets = source.spark._jvm.org.apache.spark.sql.classic.Dataset
+    return datasets.ofRows(source.spark._jsparkSession, source.plan).count()
