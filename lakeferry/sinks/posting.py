@@ -2,7 +2,7 @@
 
 The frames returned here post again on every action. Write them once, and read what was written.
 Even then a task that Spark runs twice posts twice, so delivery is at least once. A receiver can
-make it exactly once by the `Idempotency-Key` header, which every repeat of a batch shares.
+make it exactly once by the `Idempotency-Key` header, which every repeat of a post shares.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from lakeferry import tuning
 from lakeferry.functions.columns import column
 from lakeferry.functions.json_forms import stringified_object
 from lakeferry.operators.batching import BATCH_SIZE
+from lakeferry.operators.groups import POSITION, number_rows
 from lakeferry.sinks.endpoints import CONTEXT, EARLIER_ATTEMPTS, Endpoint
 from lakeferry.sinks.transport import RECEIPT_TYPE, RetryPolicy
 from lakeferry.sources.lake import LakeTable
@@ -106,19 +107,24 @@ def post_payloads(
     )
 
 
-def post_rows(table: LakeTable, endpoint: Endpoint) -> DataFrame:
+def post_rows(table: LakeTable, endpoint: Endpoint, scope: str | None = None) -> DataFrame:
     """Post every row on its own, once, in the stringified form. No reply causes a retry.
 
+    Within `scope`, a post has the same key whenever it is made, and each copy of a row its own.
+
     Returns one row per post: `record_id`, `tenant_id`, `payload`, `http_status` and `error`.
     """
     rows = table.rows
     if tuning.is_small(rows):
         # A small input is read by few tasks, but its posts still take long one after another.
         rows = rows.repartition(tuning.task_count(rows), column(table.record_id))
-    payloads = rows.select(
+    payloads = number_rows(rows, [table.record_id], [table.record_id]).select(
         column(table.record_id).alias("record_id"),
         table.tenant_text(),
         stringified_object(rows.schema).alias("payload"),
+        POSITION,
     )
-    receipts = post_payloads(payloads, endpoint, RetryPolicy(max_attempts=1))
-    return receipts.select(*payloads.columns, F.col("last_status").alias("http_status"), "error")
+    keyed = with_payload_key(payloads, scope or uuid.uuid4().hex)
+    receipts = post_payloads(keyed, endpoint, RetryPolicy(max_attempts=1))
+    status = F.col("last_status").alias("http_status")
+    return receipts.select("record_id", "tenant_id", "payload", status, "error")
