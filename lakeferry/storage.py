@@ -24,6 +24,8 @@ _PAYLOAD_TABLE_OPTIONS = {
     "parquet.column.statistics.enabled#payload": "false",
 }
 
+_COMMIT_MARKER = "_SUCCESS"
+
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
 
 
@@ -39,8 +41,13 @@ class Folder:
         return file_system.exists(location)
 
     def is_committed(self) -> bool:
-        """Whether a Spark write to this folder ran to its end."""
-        return self.child("_SUCCESS").exists()
+        """Whether `write_table` to this folder ran to its end."""
+        return self.child(_COMMIT_MARKER).exists()
+
+    def mark_committed(self) -> None:
+        """Leave the marker, which Spark does itself only if it is set up to."""
+        file_system, marker = self.child(_COMMIT_MARKER)._resolve()
+        file_system.createNewFile(marker)
 
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -116,14 +123,15 @@ def write_table(frame: DataFrame, path: str, replace: bool = False) -> DataFrame
         raise FileExistsError(f"{path} exists already.")
     options = _PAYLOAD_TABLE_OPTIONS if "payload" in frame.columns else {}
     frame.write.options(**options).parquet(path, mode="overwrite" if replace else "error")
+    Folder(frame.sparkSession, path).mark_committed()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute `frame` once into shared storage, where it survives the loss of any executor.
 
-    The rows are stored plain. Later steps decide by the stored size what to broadcast and what to
-    leave in one task, and any number of compressed copies would look small.
+    The rows are stored plain. Spark decides by the stored size what to broadcast, and any number
+    of compressed copies would look small to it.
     """
     path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
     frame.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
