@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.sources.lake import LakeTable
+from lakeferry.storage import materialize
 from lakeferry.streaming.dedup import first_sightings
 from lakeferry.streaming.service import ServiceHome
 
@@ -26,14 +27,20 @@ def serve_raw_requests(requests: DataFrame, home: ServiceHome) -> StreamingQuery
 
 
 def serve_first_deliveries(requests: DataFrame, home: ServiceHome) -> StreamingQuery:
-    """Append each message's first delivery to `FIRST_DELIVERIES`, and drop all later ones."""
-    kept = home.appended(FIRST_DELIVERIES)
-    return home.start_stateful(first_deliveries(requests), kept.append, kept.has, "update")
-
+    """Append each message's first delivery, by time and then request id, to `FIRST_DELIVERIES`.
 
-def first_deliveries(requests: DataFrame) -> DataFrame:
-    """A stream, for update mode, of each message's first delivery by time, then request id."""
-    first = F.min(F.struct("received_at", "request_id", "body")).alias("first")
-    return first_sightings(requests, ["message_id"], first).select(
-        "message_id", "first.request_id", "first.received_at", "first.body"
-    )
+    The state holds ids and times alone. The bodies travel beside it, and only for one micro-batch.
+    """
+    kept = home.appended(FIRST_DELIVERIES)
+    deliveries = requests.select("message_id", "request_id", "received_at", "body")
+    first = F.min(F.struct("received_at", "request_id")).alias("first")
+    firsts = first_sightings(requests, ["message_id"], first).select("first")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        both = materialize(batch, "deliveries")
+        chosen = both.where("first IS NOT NULL").select("first.request_id")
+        arrived = both.where("first IS NULL").join(chosen, "request_id", "left_semi")
+        kept.append(arrived.select(deliveries.columns), batch_id)
+
+    stream = deliveries.unionByName(firsts, allowMissingColumns=True)
+    return home.start_stateful(stream, store, kept.has, "update")
