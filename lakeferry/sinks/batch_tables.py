@@ -24,6 +24,7 @@ class AppendedTable:
     """The rows of all batches so far. Batches must come in rising order."""
 
     folder: Folder
+    _written: deque[int] = field(default_factory=deque, init=False, repr=False)
 
     def has(self, batch_id: int) -> bool:
         return self._batch(batch_id).is_committed()
@@ -32,8 +33,14 @@ class AppendedTable:
         """Store the batch unless it is there, in which case `rows` is not computed. Returns it."""
         if self.has(batch_id):
             return self.read(rows.schema, [batch_id])
+        self._written.append(batch_id)
         return write_table(rows, self._batch(batch_id).path, replace=True)
 
+    def remove_own_before(self, batch_id: int) -> None:
+        """Remove the earlier batches that this instance has written itself."""
+        while self._written and self._written[0] < batch_id:
+            OwnFolder(self.folder.spark, self._batch(self._written.popleft()).path).remove()
+
     def batch_ids(self) -> list[int]:
         names = [name for name in self.folder.child_names() if re.fullmatch(r"batch-\d+", name)]
         if names and not self.folder.child(names[-1]).is_committed():

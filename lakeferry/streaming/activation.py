@@ -6,6 +6,8 @@ would instead send all rows of a tenant through the one task that holds its key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +19,7 @@ from lakeferry.sinks.endpoints import Endpoint
 from lakeferry.sinks.posting import post_rows
 from lakeferry.sources.lake import LakeTable
 from lakeferry.streaming.service import ServiceHome
-from lakeferry.streaming.two_inputs import start_together
+from lakeferry.streaming.two_inputs import Input, start_in_step
 
 ACTIVE_ROWS = "active_rows"
 POSTS = "posts"
@@ -37,13 +39,11 @@ def serve_active_rows(
     table: LakeTable, activations: DataFrame, home: ServiceHome
 ) -> StreamingQuery:
     """Append to `ACTIVE_ROWS` the rows that land once their tenant is active, and drop the rest."""
-    active = active_tenants_table(home)
 
-    def keep(landed: LakeTable, activated: DataFrame, batch_id: int) -> None:
-        passed = _activate_and_filter(landed, _since(activated, "activated_at"), active, batch_id)
+    def keep(passed: LakeTable, batch_id: int) -> None:
         home.appended(ACTIVE_ROWS).append(passed.rows, batch_id)
 
-    return start_together(table, activations, home, keep)
+    return _serve_passing_rows(table, activations, "activated_at", lambda rows: rows, keep, home)
 
 
 def serve_tenant_feed(
@@ -53,24 +53,39 @@ def serve_tenant_feed(
 
     Every post is recorded in `POSTS`, as `post_rows` returns it. None is retried.
     """
-    active = active_tenants_table(home)
 
-    def post(landed: LakeTable, arrived: DataFrame, batch_id: int) -> None:
-        since = _since(intake.lookups(arrived, table.forms), "received_at")
-        passed = _activate_and_filter(landed, since, active, batch_id)
-        home.appended(POSTS).append(post_rows(passed, endpoint), batch_id)
+    def lookups(arrived: DataFrame) -> DataFrame:
+        return intake.lookups(arrived, table.forms)
 
-    return start_together(table, requests.select("received_at", "body"), home, post)
+    def post(passed: LakeTable, batch_id: int) -> None:
+        posts = post_rows(passed, endpoint, scope=f"{home.output}#{batch_id}")
+        home.appended(POSTS).append(posts, batch_id)
+
+    control = requests.select("received_at", "body")
+    return _serve_passing_rows(table, control, "received_at", lookups, post, home)
 
 
 def _since(activations: DataFrame, time: str) -> DataFrame:
     return activations.select("tenant_id", F.col(time).alias("active_since"))
 
 
-def _activate_and_filter(
-    landed: LakeTable, activated: DataFrame, active: MergedTable, batch_id: int
-) -> LakeTable:
-    """Store a micro-batch's activations, and only then judge its rows."""
-    active.merge(activated, batch_id)
-    passed = rows_since_activation(landed, active.read(activated.schema))
-    return landed.with_rows(passed.drop("active_since"))
+def _serve_passing_rows(
+    table: LakeTable,
+    control: DataFrame,
+    time: str,
+    name_tenants: Callable[[DataFrame], DataFrame],
+    handle: Callable[[LakeTable, int], object],
+    home: ServiceHome,
+) -> StreamingQuery:
+    """Activate the tenants that the control stream names, and pass `handle` their later rows."""
+    active = active_tenants_table(home)
+
+    def activate(arrived: DataFrame, batch_id: int) -> None:
+        active.merge(_since(name_tenants(arrived), time), batch_id)
+
+    def judge(landed: DataFrame, batch_id: int) -> None:
+        passed = rows_since_activation(table.with_rows(landed), active.read())
+        handle(table.with_rows(passed.drop("active_since")), batch_id)
+
+    rows = Input(table.owned_rows(), table.loaded_at, judge)
+    return start_in_step(Input(control, time, activate), rows, home)

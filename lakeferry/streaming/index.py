@@ -16,7 +16,7 @@ from lakeferry.operators.lookup import lookup_join, tenant_summary
 from lakeferry.sinks.batch_tables import CompactedTable
 from lakeferry.sources.lake import LakeTable
 from lakeferry.streaming.service import ServiceHome
-from lakeferry.streaming.two_inputs import start_together
+from lakeferry.streaming.two_inputs import Input, start_in_step
 
 LOOKUP_ANSWERS = "lookup_answers"
 
@@ -74,12 +74,16 @@ def serve_lookups(table: LakeTable, requests: DataFrame, home: ServiceHome) -> S
     Only requests cause output: a row that lands later is not added to an earlier answer.
     """
     index = TenantIndex(table, home)
-    asked = epoch_micros(requests, "received_at").alias("_asked")
 
-    def answer(landed: LakeTable, arrived: DataFrame, batch_id: int) -> None:
-        index.add(landed.rows, batch_id)
-        pairs = lookup_join(intake.lookups(arrived, table.forms), index.snapshot())
+    def add(landed: DataFrame, batch_id: int) -> None:
+        index.add(table.with_rows(landed).owned_rows(), batch_id)
+
+    def answer(arrived: DataFrame, batch_id: int) -> None:
+        asked = epoch_micros(arrived, "received_at").alias("_asked")
+        lookups = intake.lookups(arrived.select("request_id", "body", asked), table.forms)
+        pairs = lookup_join(lookups, index.snapshot())
         in_time = pairs.where(epoch_micros(pairs, table.loaded_at) <= F.col("_asked"))
         home.appended(LOOKUP_ANSWERS).append(in_time.drop("_asked"), batch_id)
 
-    return start_together(table, requests.select("request_id", "body", asked), home, answer)
+    asking = Input(requests.select("request_id", "body", "received_at"), "received_at", answer)
+    return start_in_step(Input(table.rows, table.loaded_at, add), asking, home)

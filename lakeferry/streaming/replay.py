@@ -14,7 +14,7 @@ from lakeferry.functions.arithmetic import epoch, epoch_micros, plus_micros
 from lakeferry.functions.columns import column
 from lakeferry.session import configured
 from lakeferry.sources.lake import LakeTable
-from lakeferry.sources.queue import follow_requests, request_writer
+from lakeferry.sources.queue import FILES_PER_PORTION, follow_requests, request_writer
 from lakeferry.storage import Folder, scratch_folder
 from lakeferry.streaming.service import ServiceHome
 
@@ -62,7 +62,9 @@ class Replay:
         """A lake table that grows as it once did."""
         return table.with_rows(self.stream(table.rows, table.loaded_at))
 
-    def requests(self, requests: DataFrame, files_per_portion: int | None = None) -> DataFrame:
+    def requests(
+        self, requests: DataFrame, files_per_portion: int = FILES_PER_PORTION
+    ) -> DataFrame:
         """Requests as a queue consumer lands them, in the order in which they were received."""
         location = self._stage(requests, "received_at", request_writer)
         return follow_requests(self._spark, location, files_per_portion=files_per_portion)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lakeferry.session import configured
@@ -89,3 +90,9 @@ class ServiceHome:
         own = {"spark.sql.shuffle.partitions": self.partitions} if self.partitions else {}
         with configured(self.spark, own):
             return writer.option("checkpointLocation", progress.path).start()
+
+
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """`stream` with a source that adds no rows, but makes micro-batches run while none come."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
+    return stream.unionByName(beats.load().where(F.lit(False)).select(), allowMissingColumns=True)

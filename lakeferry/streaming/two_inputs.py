@@ -1,33 +1,99 @@
-"""Running a stream of lake rows and a stream of control messages as one query.
+"""Judging one stream against what another has brought, whichever of them is read faster.
 
-They then share their micro-batches and their saved progress, so a restart cannot set one of them
-back without the other.
+Both run as one query, so they share their micro-batches and their saved progress. But each is
+read in portions of its own, and either may lag. So the *follower's* rows wait in a stored table
+until the *leader* has been read as far as their time:
+
+* The backlog that is there at a start may be in any order. Nothing is judged until all is read.
+* After that, the leader's portions are taken to come in order of time. A follower's row is judged
+  once it is older than all of the leader's latest portion, or the leader has nothing new.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeferry.sources.lake import LakeTable
-from lakeferry.streaming.service import ServiceHome
+from lakeferry.functions.arithmetic import epoch_micros
+from lakeferry.streaming.service import ServiceHome, with_heartbeat
+
+
+@dataclass(frozen=True)
+class Input:
+    """A stream, its column of time, and what to do with some of its rows and a batch number."""
+
+    rows: DataFrame
+    time: str
+    handle: Callable[[DataFrame, int], object]
+
+    def tagged(self, name: str) -> DataFrame:
+        time = epoch_micros(self.rows, self.time).alias("time")
+        return self.rows.select(time, F.struct("*").alias(name))
+
+
+def start_in_step(leader: Input, follower: Input, home: ServiceHome) -> StreamingQuery:
+    """Read the backlog, then start the service. One that stops by itself leaves no row waiting."""
+    leading, following = leader.tagged("leader"), follower.tagged("follower")
+    both = leading.unionByName(following, allowMissingColumns=True)
+    stream, room = with_heartbeat(both), _WaitingRoom(leader, follower, home)
+    while True:
+        replace(home, trigger_ms=None).start(stream, room.gather).awaitTermination()
+        service = home.start(stream, room.release)
+        if home.trigger_ms is not None:
+            return service
+        service.awaitTermination()
+        if room.is_empty:
+            return service
+
+
+class _WaitingRoom:
+    """The follower's unjudged rows: those left by the last release, and those gathered since.
+
+    A release first stores which rows are due. If its micro-batch is replayed, the same ones are.
+    """
+
+    def __init__(self, leader: Input, follower: Input, home: ServiceHome) -> None:
+        self._leader, self._follower = leader, follower
+        self._gathered, self._released = home.appended("gathered"), home.appended("released")
+        self.is_empty = False
+
+    def gather(self, batch: DataFrame, batch_id: int) -> None:
+        if self._released.has(batch_id):
+            self.release(batch, batch_id)
+            return
+        self._advance_leader(batch, batch_id)
+        arrived = _followers(batch)
+        if not arrived.isEmpty():
+            self._gathered.append(arrived, batch_id)
+            self.is_empty = False
 
+    def release(self, batch: DataFrame, batch_id: int) -> None:
+        is_due, waiting = self._advance_leader(batch, batch_id), _followers(batch)
+        if self.is_empty and waiting.isEmpty():
+            return
+        last = max((n for n in self._released.batch_ids() if n < batch_id), default=-1)
+        if last >= 0:
+            waiting = waiting.union(self._released.read(waiting.schema, [last]).where("NOT is_due"))
+        if since := [n for n in self._gathered.batch_ids() if last < n < batch_id]:
+            waiting = waiting.union(self._gathered.read(waiting.schema, since))
+        decided = self._released.append(waiting.withColumn("is_due", is_due), batch_id)
+        self._follower.handle(decided.where("is_due").select("follower.*"), batch_id)
+        self.is_empty = decided.where("NOT is_due").isEmpty()
+        for table in (self._gathered, self._released):
+            table.remove_own_before(last)
 
-def start_together(
-    table: LakeTable,
-    control: DataFrame,
-    home: ServiceHome,
-    handle: Callable[[LakeTable, DataFrame, int], object],
-) -> StreamingQuery:
-    """Pass `handle` each micro-batch's rows that have a tenant, its messages and its number."""
-    messages = control.select(F.struct("*").alias("_message"))
-    is_row = F.col("_message").isNull()
+    def _advance_leader(self, batch: DataFrame, batch_id: int) -> Column:
+        """Hand over the leader's rows. Returns the test for the follower's that are then due."""
+        arrived = batch.where("leader IS NOT NULL")
+        n_rows, earliest = arrived.agg(F.count(F.lit(1)), F.min("time")).first()
+        if n_rows or batch_id == 0:
+            self._leader.handle(arrived.select("leader.*"), batch_id)
+        return F.coalesce(F.col("time") < earliest, F.lit(n_rows == 0))
 
-    def split(batch: DataFrame, batch_id: int) -> None:
-        rows = table.with_rows(batch.where(is_row).drop("_message"))
-        handle(rows, batch.where(~is_row).select("_message.*"), batch_id)
 
-    return home.start(table.owned_rows().unionByName(messages, allowMissingColumns=True), split)
+def _followers(batch: DataFrame) -> DataFrame:
+    return batch.where("leader IS NULL").select("time", "follower", F.lit(False).alias("is_due"))
