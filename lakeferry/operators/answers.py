@@ -6,7 +6,7 @@ many shapes they have: the row that is being sorted or encoded picks its columns
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import cached_property, reduce
 
@@ -19,10 +19,10 @@ from lakeferry.operators import batching, intake
 from lakeferry.operators.asks import DAYS, ITEMS, KEYS, KIND, REQUEST, Usage, asks_of, pick
 from lakeferry.operators.filters import narrow_to_tenants
 from lakeferry.operators.groups import cut_into_parts
-from lakeferry.operators.joins import broadcast_if_it_fits
+from lakeferry.operators.joins import broadcast_if_it_fits, join_summary
 from lakeferry.operators.lanes import LANE, deal_into_lanes
-from lakeferry.operators.lookup import join_tenant_summary, tenant_summary
-from lakeferry.operators.selection import RowSelection, with_view
+from lakeferry.operators.lookup import TenantSizes
+from lakeferry.operators.selection import RowSelection, is_lookup_view, with_view
 from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, NumberedViews, views_of
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
@@ -30,6 +30,7 @@ from lakeferry.storage import reusable
 ANSWER_SCHEMA = "request_id long, row_no long, row_json string"
 
 _QUESTION = "_question"
+_DISTINCT = "_distinct_item"
 
 
 class QueryMode:
@@ -39,20 +40,29 @@ class QueryMode:
         requests: From `intake.validate`; those without a `kind` are passed over. They are read
             several times, so they should be stored.
         now: The value of CURRENT_TIMESTAMP in every request.
+        sizes: Those of `table`, if several sets of requests share that snapshot.
     """
 
-    def __init__(self, requests: DataFrame, table: LakeTable, now: datetime | None = None) -> None:
+    def __init__(
+        self,
+        requests: DataFrame,
+        table: LakeTable,
+        now: datetime | None = None,
+        sizes: TenantSizes | None = None,
+    ) -> None:
         self._table = table
         self._words = table.vocabulary
         self._asks = asks_of(requests)
         self._usage = Usage.of(self._asks)
-        self._selection = RowSelection(table, self._usage, now or datetime.now(timezone.utc))
+        self._now = now or datetime.now(timezone.utc)
+        self._sizes = sizes or TenantSizes(table)
 
     def answers(self) -> DataFrame:
         """One row per answer row: `request_id`, `row_no` from 1, and its items as `row_json`."""
         parts = []
         if self._usage.has_row_lookups or self._usage.intervals:
-            parts.append(self.rows(self._row_json.alias("row_json")))
+            selected = self._selected(self._item_columns)
+            parts.append(_by_request(selected, self._row_json.alias("row_json")))
         if self._usage.among(self._words.distincts):
             parts.append(self._distinct_answers())
         if self._usage.among(self._words.aggregates):
@@ -61,14 +71,9 @@ class QueryMode:
             return self._asks.sparkSession.createDataFrame([], ANSWER_SCHEMA).limit(0)
         return reduce(DataFrame.unionByName, parts)
 
-    def rows(self, *values: Column | str) -> DataFrame:
-        """The rows that the row requests select: `request_id`, `row_no`, and `values` of each."""
-        asks, parts = with_view(self._of_kind(intake.ROW)), []
-        if self._usage.intervals:
-            parts.append(self._selection.of_recent_requests(asks))
-        if self._usage.has_row_lookups or not parts:
-            parts.append(self._selection.of_lookups(asks))
-        return _by_request(_hand_out(reduce(NumberedViews.union, parts), asks), *values)
+    def rows(self, *columns: str) -> DataFrame:
+        """The rows that the row requests select: `request_id`, `row_no`, and these `columns`."""
+        return _by_request(self._selected(columns), *map(column, columns))
 
     def distinct_values(self) -> DataFrame:
         """The distinct requests' answers: `request_id`, `row_no`, `column_name`, `value_text`."""
@@ -91,53 +96,73 @@ class QueryMode:
         row without a tenant counts toward its request's limit, but has no one to be sent to.
         """
         batching.check_batch_size(size)
-        asks = reusable(_with_question(with_view(self._of_kind(intake.ROW))), "asks")
+        asks = reusable(_with_question(self._row_asks), "asks")
         questions = asks.drop(REQUEST).distinct()
-        batches = self._lookup_batches(questions, size)
+        numbered = self._numbered(list(dict.fromkeys([self._table.tenant, *self._item_columns])))
+        of_lookups = self._encoded(numbered.where(is_lookup_view()), questions)
+        batches = _lookup_batches(of_lookups, size)
         if self._usage.intervals:
-            batches = batches.unionByName(self._recent_batches(questions, size))
+            recent = questions.where(f"{DAYS} IS NOT NULL")
+            of_recents = self._encoded(numbered.where(~is_lookup_view()), recent)
+            batches = batches.unionByName(_recent_batches(of_recents, size))
         askers = broadcast_if_it_fits(asks.selectExpr(_QUESTION, f"{REQUEST} AS request_id"))
         payloads = batching.as_payloads(batches).join(askers, _QUESTION)
         return payloads.select("request_id", "tenant_id", "batch_no", "n_rows", "payload")
 
-    def _of_kind(self, kind: str) -> DataFrame:
-        return self._asks.where(f"{KIND} = '{kind}'").drop(KIND)
+    @property
+    def _row_asks(self) -> DataFrame:
+        return with_view(self._asks.where(F.col(KIND) == intake.ROW).drop(KIND))
 
-    def _lookup_batches(self, questions: DataFrame, size: int) -> DataFrame:
-        """A lookup's answer has one tenant, so a row's number already tells its batch."""
-        return (
-            self._encoded(self._selection.of_lookups(questions), questions)
-            .groupBy(_QUESTION, "tenant_id", F.expr(f"({ROW_NO} - 1) div {size} AS batch_no"))
-            .agg(F.expr("int(count(*)) AS n_rows"), ordered_list("row_json", ROW_NO).alias("items"))
-        )
+    def _numbered(self, columns: Sequence[str]) -> NumberedViews:
+        selection = RowSelection(self._table, columns, self._usage, self._now, self._sizes)
+        return selection.numbered(self._row_asks)
 
-    def _recent_batches(self, questions: DataFrame, size: int) -> DataFrame:
-        questions = questions.where(f"{DAYS} IS NOT NULL")
-        answers = self._encoded(self._selection.of_recent_requests(questions), questions)
-        owned = reusable(answers.where("tenant_id IS NOT NULL"), "answers")
-        parts = batching.cut_for_batches(owned, [_QUESTION, "tenant_id"], [ROW_NO], size)
-        return batching.cut_batches(parts, size, batching.batch_items(column("row_json")))
+    def _selected(self, columns: Sequence[str]) -> DataFrame:
+        return _hand_out(self._numbered(columns), self._row_asks)
 
     def _encoded(self, numbered: NumberedViews, questions: DataFrame) -> DataFrame:
         return _hand_out(numbered, questions).select(
             _QUESTION, ROW_NO, self._table.tenant_text(), self._row_json.alias("row_json")
         )
 
-    def _distinct_rows(self) -> DataFrame:
-        """Each distinct request's values, in the request's own column; the others are null."""
-        view = F.concat_ws("|", "tenant_id", ITEMS)
-        asks = reusable(self._of_kind(intake.DISTINCT), "asks").withColumn(VIEW, view)
-        table = narrow_to_tenants(self._table, asks)
-        views = broadcast_if_it_fits(table.keyed(views_of(asks, ["tenant_id", ITEMS])))
+    @cached_property
+    def _summary_asks(self) -> DataFrame:
+        """The other two kinds. A tenant has a view per distinct item, and one for aggregates."""
+        item = F.when(F.col(KIND) == intake.DISTINCT, F.col(ITEMS)[0])
+        asks = self._asks.where(F.col(KIND) != intake.ROW).withColumn(_DISTINCT, item)
+        return reusable(asks.withColumn(VIEW, F.concat_ws("|", "tenant_id", _DISTINCT)), "asks")
+
+    @cached_property
+    def _summaries(self) -> DataFrame:
+        """The different `_values` or else the aggregates of each such view, all from one scan."""
+        table = narrow_to_tenants(self._table, self._summary_asks)
+        views = views_of(self._summary_asks, ["tenant_id", _DISTINCT])
+        views = reusable(table.keyed(views), "views")
+        aggregates = self._usage.among(self._words.aggregates)
         names = self._usage.among(self._words.distincts)
         values = [
-            F.when(F.col(ITEMS)[0] == word, column(name)).alias(name)
+            F.when(F.col(_DISTINCT) == word, column(name)).alias(name)
             for word, name in names.items()
         ]
-        different = table.rows.join(views, table.tenant).select(VIEW, LIMIT, TIERS, *values)
-        different = reusable(different.distinct(), "values")
-        parts = cut_into_parts(different, [VIEW], [*names.values()] or [VIEW])
-        return _hand_out(NumberedViews.of(parts, [*names.values()]), asks)
+        inputs = {name: F.when(F.isnull(_DISTINCT), column(name)) for name in table.columns}
+        paired = table.rows.join(broadcast_if_it_fits(views), table.tenant)
+        paired = paired.withColumns({**inputs, "_values": F.struct(*values, VIEW, LIMIT, TIERS)})
+        figures = (aggregate.expression().alias(word) for word, aggregate in aggregates.items())
+        summaries = paired.groupBy(_DISTINCT, "_values").agg(F.lit(True).alias("_found"), *figures)
+        flat = summaries.select("_values.*", _DISTINCT, *map(column, aggregates))
+        return reusable(flat, "summaries")
+
+    def _distinct_rows(self) -> DataFrame:
+        """Each distinct request's values, in the request's own column; the others are null."""
+        names = [*self._usage.among(self._words.distincts).values()]
+        different = self._summaries.where(F.isnotnull(_DISTINCT))
+        numbered = NumberedViews.of(cut_into_parts(different, [VIEW], names or [VIEW]), names)
+        return _hand_out(numbered, self._summary_asks.where(F.isnotnull(_DISTINCT)))
+
+    @property
+    def _item_columns(self) -> list[str]:
+        listed = self._usage.among(self._words.columns).values()
+        return self._table.columns if "*" in self._usage.items else list(listed)
 
     @cached_property
     def _row_json(self) -> Column:
@@ -153,18 +178,32 @@ class QueryMode:
         return _by_request(self._distinct_rows(), _items_json(members).alias("row_json"))
 
     def _aggregate_answers(self) -> DataFrame:
-        asks = reusable(self._of_kind(intake.AGGREGATE), "asks")
+        asks = self._summary_asks.where(F.isnull(_DISTINCT))
         aggregates = self._usage.among(self._words.aggregates)
-        values = (aggregate.expression().alias(word) for word, aggregate in aggregates.items())
+        figures = self._summaries.where(F.isnull(_DISTINCT)).select(VIEW, *map(column, aggregates))
         members = {
             word: member(word, aggregate.or_empty(column(word)))
             for word, aggregate in aggregates.items()
         }
-        answered = join_tenant_summary(asks, tenant_summary(self._table, *values), "left")
+        answered = join_summary(asks, figures, [VIEW], "left")
         answered = answered.withColumn(ROW_NO, F.lit(1).cast("long"))
         return _by_request(answered, _items_json(members).alias("row_json"))
 
 
+def _lookup_batches(answers: DataFrame, size: int) -> DataFrame:
+    """A lookup's answer has one tenant, so a row's number already tells its batch."""
+    batch_no = F.expr(f"({ROW_NO} - 1) div {size} AS batch_no")
+    return answers.groupBy(_QUESTION, "tenant_id", batch_no).agg(
+        F.expr("int(count(*)) AS n_rows"), ordered_list("row_json", ROW_NO).alias("items")
+    )
+
+
+def _recent_batches(answers: DataFrame, size: int) -> DataFrame:
+    owned = reusable(answers.where("tenant_id IS NOT NULL"), "answers")
+    parts = batching.cut_for_batches(owned, [_QUESTION, "tenant_id"], [ROW_NO], size)
+    return batching.cut_batches(parts, size, batching.batch_items(column("row_json")))
+
+
 def _with_question(asks: DataFrame) -> DataFrame:
     """Name what each request asks. The payloads for one question are made only once.
 

@@ -49,7 +49,7 @@ class Usage:
         placed_keys: Each sort key with each place, from 0, that it has in some request.
         intervals: The days of the recent requests, ascending.
         has_row_lookups: Whether any lookup is a row request.
-        longest_short_limit: The greatest limit of a recent request up to `SHORT_LIMIT`, or 0.
+        longest_short_limit: The greatest limit of a row request up to `SHORT_LIMIT`, or 0.
     """
 
     items: frozenset[str]
@@ -60,7 +60,7 @@ class Usage:
 
     @classmethod
     def of(cls, asks: DataFrame) -> Usage:
-        is_short = f"{DAYS} IS NOT NULL AND {LIMIT} <= {SHORT_LIMIT}"
+        is_short = f"{KIND} = '{intake.ROW}' AND {LIMIT} <= {SHORT_LIMIT}"
         found = (
             asks.selectExpr("*", f"posexplode(concat({KEYS}, {ITEMS})) AS (place, word)")
             .selectExpr(

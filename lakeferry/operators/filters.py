@@ -22,9 +22,12 @@ def rows_of_tenant(table: LakeTable, tenant_id: str) -> DataFrame:
 
 def changed_within(table: LakeTable, days: int, now: datetime | None = None) -> DataFrame:
     """The rows of all tenants changed since `days` times 24 hours before `now`, or after `now`."""
-    since = (now or datetime.now(timezone.utc)) - timedelta(days=days)
-    cutoff = time_literal(since, table.type_of(table.updated_at))
-    return table.rows.where(column(table.updated_at) >= cutoff)
+    return table.rows.where(is_recent(table, days, now or datetime.now(timezone.utc)))
+
+
+def is_recent(table: LakeTable, days: int, now: datetime) -> Column:
+    cutoff = time_literal(now - timedelta(days=days), table.type_of(table.updated_at))
+    return column(table.updated_at) >= cutoff
 
 
 def project(table: LakeTable, items: Sequence[str | Column]) -> DataFrame:

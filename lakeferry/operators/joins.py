@@ -32,9 +32,15 @@ def push_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     if tuning.is_small(rows) or not tuning.is_tiny(wanted):
         return rows
+    values = few_keys(wanted, key)
+    return rows if values is None else rows.where(column(key).isin(values))
+
+
+def few_keys(wanted: DataFrame, key: str) -> list | None:
+    """The different keys of `wanted`, or None if they are too many to list in a filter."""
     keys = wanted.select(column(key).alias("_wanted")).dropna().distinct()
     values = [value for (value,) in keys.take(_MAX_PUSHED_KEYS + 1)]
-    return rows.where(column(key).isin(values)) if len(values) <= _MAX_PUSHED_KEYS else rows
+    return values if len(values) <= _MAX_PUSHED_KEYS else None
 
 
 def join_summary(

@@ -6,6 +6,10 @@ only figures about a tenant aggregates the table first and never pairs requests
 
 from __future__ import annotations
 
+from contextvars import Context
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +44,18 @@ def tenant_sizes(table: LakeTable) -> DataFrame:
     return tenant_summary(table, F.count(F.lit(1)).alias("n_rows"))
 
 
+@dataclass(frozen=True)
+class TenantSizes:
+    """The `tenant_sizes` of one snapshot, counted once, when they are first needed."""
+
+    table: LakeTable
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        # An empty context keeps the stored sizes beyond the micro-batch that asks first.
+        return Context().run(reusable, tenant_sizes(self.table), "tenant-sizes")
+
+
 def join_tenant_summary(lookups: DataFrame, summary: DataFrame, how: str) -> DataFrame:
     return join_summary(lookups, narrow(summary, lookups, "tenant_id"), ["tenant_id"], how)
 

@@ -2,12 +2,16 @@
 
 Requests with the same tenant, interval and sort keys share a view. Each table row is paired with
 the views that it belongs to, and picks its sort values by the view's keys.
+
+Most lookups are numbered as the table is scanned. One further scan sets aside the candidates of all
+views that may be too large for that, so the passes that cut them into parts don't read the table.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -24,103 +28,149 @@ from lakeferry.functions.arithmetic import (
 )
 from lakeferry.functions.columns import SortKey, column, constant
 from lakeferry.operators.asks import DAYS, KEYS, Usage, pick
-from lakeferry.operators.filters import changed_within, narrow_to_tenants
+from lakeferry.operators.filters import is_recent, narrow_to_tenants
 from lakeferry.operators.groups import POSITION, Parts, cut_into_parts
-from lakeferry.operators.joins import broadcast_if_it_fits
-from lakeferry.operators.skew import find_skew
-from lakeferry.operators.top_rows import SHORT_LIMIT, first_rows
-from lakeferry.operators.views import LIMIT, VIEW, NumberedViews, views_of
+from lakeferry.operators.joins import few_keys
+from lakeferry.operators.lanes import fan_out
+from lakeferry.operators.lookup import TenantSizes
+from lakeferry.operators.top_rows import SHORT_LIMIT, drop_late_rows, first_rows
+from lakeferry.operators.views import LIMIT, TIERS, VIEW, NumberedViews, views_of
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
 _ALL_TENANTS = "*"
-_IN_INTERVAL = f"_age <= {DAYS}"
+_IS_SHORT = f"{LIMIT} <= {SHORT_LIMIT}"
+_IN_INTERVAL = f"{DAYS} IS NULL OR _age <= {DAYS}"
 _CUTOFF_SAMPLE = 1 / 64
 
+# Short views that differ only in their days share a sweep, which keeps the first rows of each age.
+# A view's first rows are among those of the ages that it covers.
+_SWEEP_GROUP = ["_age", "_sweep"]
+
 
 def with_view(asks: DataFrame) -> DataFrame:
     """Add the `VIEW` of each row request."""
-    view = F.concat_ws("|", F.coalesce("tenant_id", F.lit(_ALL_TENANTS)), DAYS, KEYS)
+    days = F.coalesce(F.col(DAYS).cast("string"), F.lit(""))
+    view = F.concat_ws("|", days, F.coalesce("tenant_id", F.lit(_ALL_TENANTS)), KEYS)
     return asks.withColumn(VIEW, view)
 
 
+def is_lookup_view() -> Column:
+    return F.col(VIEW).startswith("|")
+
+
 @dataclass(frozen=True)
 class RowSelection:
-    """Numbers each view's rows as far as its greatest limit."""
+    """Numbers each view's rows as far as its greatest limit, and keeps their `columns`."""
 
     table: LakeTable
+    columns: Sequence[str]
     usage: Usage
     now: datetime
-
-    def of_lookups(self, asks: DataFrame) -> NumberedViews:
-        """The views of the lookups among `asks`."""
-        asks = asks.where(f"{DAYS} IS NULL")
-        table = narrow_to_tenants(self.table, asks)
-        rows = table.owned_rows()
-        views = reusable(table.keyed(views_of(asks, ["tenant_id", KEYS])), "views")
+    sizes: TenantSizes
+
+    def numbered(self, asks: DataFrame) -> NumberedViews:
+        views = reusable(views_of(asks, ["tenant_id", DAYS, KEYS]), "views")
+        lookups, recents = views.where(f"{DAYS} IS NULL"), views.where(f"{DAYS} IS NOT NULL")
+        if not self.usage.has_row_lookups:
+            return self._set_aside(recents, tenants=[])
+        if tuning.fits_broadcast(lookups):
+            direct = self._limited(lookups.where(_IS_SHORT))
+            rest = lookups.where(f"NOT {_IS_SHORT}")
+        else:
+            heavy = reusable(self._heavy_tenants(lookups), "heavy-tenants")
+            direct = self._sorted_where_joined(lookups.join(heavy, "tenant_id", "left_anti"))
+            rest = lookups.join(heavy, "tenant_id")
+        tenants = few_keys(self.table.keyed(rest), self.table.tenant)
+        if tenants == [] and not self.usage.intervals:
+            return direct
+        return direct.union(self._set_aside(recents.unionByName(rest), tenants))
+
+    def _limited(self, views: DataFrame) -> NumberedViews:
+        """Short views that are few enough to broadcast lose their later rows before any shuffle."""
         sort_values, order = self._sorting
+        rows = narrow_to_tenants(self.table, views).rows
+        paired = rows.join(F.broadcast(self.table.keyed(views)), self.table.tenant)
+        limit = self.usage.longest_short_limit
+        firsts = first_rows(paired.withColumns(sort_values), [VIEW], order, limit)
+        return NumberedViews.of_short(firsts if limit else firsts.limit(0), self.columns)
 
-        def by_view(rows: DataFrame, views: DataFrame) -> DataFrame:
-            return rows.join(broadcast_if_it_fits(views), table.tenant).withColumns(sort_values)
-
-        # If this join has to shuffle, an ordinary tenant's views are sorted where it puts them.
-        skew = find_skew(rows, [table.tenant])
-        whole = Parts(by_view(rows.where(~skew.is_hot), views), [table.tenant, VIEW], order)
-        ordinary = NumberedViews.of(whole, table.columns)
-        if not skew.groups:
-            return ordinary
-        hot = by_view(rows.where(skew.is_hot), reusable(views.where(skew.is_hot), "hot-views"))
-        return ordinary.union(NumberedViews.of(cut_into_parts(hot, [VIEW], order), table.columns))
-
-    def of_recent_requests(self, asks: DataFrame) -> NumberedViews:
-        """The views of the recent requests among `asks`, of which there must be some."""
-        scope = F.coalesce(_tenant_scope(column("tenant_id")), F.lit(_ALL_TENANTS))
-        asks = asks.where(f"{DAYS} IS NOT NULL").withColumn("_scope", scope)
-        views = reusable(views_of(asks, ["_scope", DAYS, KEYS]), "views")
-        rows = changed_within(self.table, self.usage.intervals[-1], self.now)
-        # A long answer is about as large as the rows that it is chosen from.
-        candidates = self._in_views(rows, views.where(f"{LIMIT} > {SHORT_LIMIT}"))
-        if self.usage.longest_short_limit:
-            short = self._short_lists(rows, views.where(f"{LIMIT} <= {SHORT_LIMIT}"))
-            candidates = candidates.unionByName(short)
+    def _sorted_where_joined(self, views: DataFrame) -> NumberedViews:
+        """Where the join has to shuffle anyway, a tenant's views are sorted where it puts them."""
         sort_values, order = self._sorting
-        candidates = reusable(candidates, "candidates").withColumns(sort_values)
-        return NumberedViews.of(cut_into_parts(candidates, [VIEW], order), self.table.columns)
-
-    def _short_lists(self, rows: DataFrame, views: DataFrame) -> DataFrame:
-        """Candidates for views with a short limit, without copying every row for every interval.
+        paired = self.table.rows.join(self.table.keyed(views), self.table.tenant)
+        whole = Parts(paired.withColumns(sort_values), [self.table.tenant, VIEW], order)
+        return NumberedViews.of(whole, self.columns)
+
+    def _heavy_tenants(self, views: DataFrame) -> DataFrame:
+        """The tenants whose rows, once for each of their views, are too many for one task."""
+        counted = views.groupBy("tenant_id").count().join(self.sizes.rows, "tenant_id")
+        most = tuning.HOT_GROUP_MIN_ROWS.get(views.sparkSession)
+        return counted.where(F.col("count") * F.col("n_rows") > most).select("tenant_id")
+
+    def _set_aside(self, views: DataFrame, tenants: list | None) -> NumberedViews:
+        """Number these views from stored candidates. `tenants` lists those looked up, if few."""
+        scope = F.coalesce(_tenant_scope(column("tenant_id")), F.lit(_ALL_TENANTS))
+        views = views.withColumn("_scope", scope).drop("tenant_id")
+        sweep = F.concat_ws("|", "_scope", F.isnull(DAYS), KEYS)
+        short = views.where(_IS_SHORT).withColumn("_sweep", sweep)
+        sweeps = short.groupBy("_sweep", "_scope", KEYS).agg(F.max(DAYS).alias(DAYS))
+        candidates = self._candidates(views.where(f"NOT {_IS_SHORT}"), sweeps, tenants)
 
-        Views that differ only in their days share one sweep, which keeps the first rows of each
-        age. A view's first rows are among those of the ages that it covers.
-        """
-        views = views.withColumn("_sweep", F.concat_ws("|", "_scope", KEYS))
-        sweeps = views.groupBy("_sweep", "_scope", KEYS).agg(F.expr(f"max({DAYS}) AS {DAYS}"))
         sort_values, order = self._sorting
-
-        def swept(rows: DataFrame) -> DataFrame:
-            return self._in_views(rows, sweeps).withColumns(sort_values)
-
-        sample = None if tuning.is_small(rows) else swept(rows.sample(_CUTOFF_SAMPLE, seed=0))
-        limit = self.usage.longest_short_limit
-        firsts = first_rows(swept(rows), ["_age", "_sweep"], order, limit, sample)
-        wanted = firsts.drop("_scope", KEYS, DAYS, *sort_values).join(views, "_sweep")
-        return wanted.where(f"{_IN_INTERVAL} AND {POSITION} < {LIMIT}").drop("_sweep", POSITION)
+        candidates = candidates.withColumns(sort_values)
+        long = cut_into_parts(candidates.where("_sweep IS NULL"), [VIEW], order)
+        swept = candidates.where("_sweep IS NOT NULL").drop(VIEW, LIMIT, TIERS, KEYS)
+        firsts = first_rows(swept, _SWEEP_GROUP, order, self.usage.longest_short_limit)
+        offered = firsts.join(short, "_sweep").where(f"({_IN_INTERVAL}) AND {POSITION} < {LIMIT}")
+        chosen = first_rows(offered, [VIEW], order, self.usage.longest_short_limit)
+        of_short = NumberedViews.of_short(chosen, self.columns)
+        return NumberedViews.of(long, self.columns).union(of_short)
+
+    def _candidates(self, long: DataFrame, sweeps: DataFrame, tenants: list | None) -> DataFrame:
+        """All rows of the long views, and those of the sweeps that a sample cannot rule out."""
+        is_wanted = F.lit(True) if tenants is None else column(self.table.tenant).isin(tenants)
+        if self.usage.intervals:
+            is_wanted |= is_recent(self.table, self.usage.intervals[-1], self.now)
+        rows = self.table.rows.where(is_wanted)
+        sort_values, order = self._sorting
+        paired = self._in_views(rows, long.unionByName(sweeps, allowMissingColumns=True))
+        if not tuning.is_small(rows) and not sweeps.isEmpty():
+            sample = self._in_views(rows.sample(_CUTOFF_SAMPLE, seed=0), sweeps)
+            paired, sample = paired.withColumns(sort_values), sample.withColumns(sort_values)
+            limit = self.usage.longest_short_limit
+            paired = drop_late_rows(paired, _SWEEP_GROUP, order, limit, sample)
+        meanings = self.table.vocabulary.sort_keys
+        sorted_by = (meanings[word].name for _, word in self.usage.placed_keys)
+        needed = dict.fromkeys([*self.columns, *sorted_by, self.table.record_id])
+        kept = paired.select(*map(column, needed), VIEW, LIMIT, TIERS, KEYS, *_SWEEP_GROUP)
+        return reusable(kept, "candidates")
 
     def _in_views(self, rows: DataFrame, views: DataFrame) -> DataFrame:
         """Pair each row with the views, of its tenant or of all, whose interval it lies in."""
+        views = reusable(views, "large-views")
         scopes = F.array(_tenant_scope(self.table.tenant_text()), F.lit(_ALL_TENANTS))
         scoped = rows.select("*", self._age.alias("_age"), F.explode(scopes).alias("_scope"))
-        return scoped.join(views, "_scope").where(_IN_INTERVAL)
+        scoped = scoped.where(F.col("_age").isNotNull() | (F.col("_scope") != _ALL_TENANTS))
+        if tuning.fits_broadcast(views):
+            paired = scoped.join(F.broadcast(views), "_scope")
+        else:
+            is_hot = F.col("_scope") == _ALL_TENANTS
+            paired = fan_out(scoped, views, ["_scope"], self.table.record_id, is_hot)
+        age = F.when(F.isnull(DAYS), 0).otherwise(F.col("_age"))
+        return paired.where(_IN_INTERVAL).withColumn("_age", age)
 
     @cached_property
     def _age(self) -> Column:
-        """The days of the shortest requested interval that holds the row."""
+        """The days of the shortest requested interval that holds the row, or null if none does."""
         changed, intervals = self.table.updated_at, self.usage.intervals
+        if not intervals:
+            return F.lit(None).cast("int")
         now = time_literal(self.now, self.table.type_of(changed))
         elapsed = F.greatest(micros_between(column(changed), now), F.lit(0))
         shortest = [intervals[bisect_left(intervals, days)] for days in range(intervals[-1] + 1)]
         days = ceiling_quotient(elapsed, MICROS_PER_DAY).cast("int")
-        return F.get(constant(shortest, "array<int>"), days)
+        return F.when(column(changed).isNotNull(), F.get(constant(shortest, "array<int>"), days))
 
     @cached_property
     def _sorting(self) -> tuple[dict[str, Column], list[SortKey]]:

@@ -17,22 +17,24 @@ SHORT_LIMIT = 1_000
 _MAX_CUTOFFS = 50_000
 
 
-def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, sample: DataFrame | None = None
-) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Each group's first rows with their `POSITION`, for a `limit` of at most `SHORT_LIMIT`.
 
     Spark applies so short a limit to every input partition before the shuffle, so a hot group needs
-    no care. It still sorts the partition, which a `sample` of the rows mostly spares it: a row that
-    sorts after `limit` sampled rows of its group cannot be among the first.
+    no care. It still sorts the partition, which `drop_late_rows` can mostly spare it.
     """
-    if sample is not None:
-        values = F.struct(*map(column, sort_columns(order))).alias("_cutoff")
-        last = first_rows(sample, keys, order, limit).where(f"{POSITION} = {limit - 1}")
-        cutoffs = last.select(*map(column, keys), values).limit(_MAX_CUTOFFS)
-        is_beyond = f"CASE {first_difference(order, '_cutoff')} ELSE false END"
-        rows = rows.join(F.broadcast(cutoffs), list(keys), "left")
-        rows = rows.where(f"_cutoff IS NULL OR NOT {is_beyond}").drop("_cutoff")
     window = Window.partitionBy(*map(column, keys)).orderBy(*sort_orders(order))
     ranked = rows.withColumn(POSITION, F.row_number().over(window))
     return ranked.where(f"{POSITION} <= {limit}").withColumn(POSITION, F.expr(f"{POSITION} - 1L"))
+
+
+def drop_late_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, sample: DataFrame
+) -> DataFrame:
+    """Drop the rows that sort after `limit` rows of their group in `sample`, a subset of them."""
+    values = F.struct(*map(column, sort_columns(order))).alias("_cutoff")
+    last = first_rows(sample, keys, order, limit).where(f"{POSITION} = {limit - 1}")
+    cutoffs = last.select(*map(column, keys), values).limit(_MAX_CUTOFFS)
+    is_beyond = f"CASE {first_difference(order, '_cutoff')} ELSE false END"
+    joined = rows.join(F.broadcast(cutoffs), list(keys), "left")
+    return joined.where(f"_cutoff IS NULL OR NOT {is_beyond}").drop("_cutoff")

@@ -46,8 +46,17 @@ class NumberedViews:
     @classmethod
     def of(cls, parts: Parts, columns: Sequence[str]) -> NumberedViews:
         """Number the rows of each view as far as its `LIMIT`, and keep their `columns`."""
-        numbered = parts.numbered(F.col(LIMIT))
-        return cls(numbered.select(*map(column, columns), VIEW, TIERS, POSITION), parts.is_hot)
+        numbered = cls.of_short(parts.numbered(F.col(LIMIT)), columns)
+        return cls(numbered.rows, parts.is_hot)
+
+    @classmethod
+    def of_short(cls, numbered: DataFrame, columns: Sequence[str]) -> NumberedViews:
+        """The same for rows that have their `POSITION`, in views none of which is very long."""
+        within = numbered.where(f"{POSITION} < {LIMIT}")
+        return cls(within.select(*map(column, columns), VIEW, TIERS, POSITION), F.lit(False))
+
+    def where(self, test_on_view: Column) -> NumberedViews:
+        return NumberedViews(self.rows.where(test_on_view), self.is_long)
 
     def union(self, other: NumberedViews) -> NumberedViews:
         return NumberedViews(self.rows.unionByName(other.rows), self.is_long | other.is_long)

@@ -20,7 +20,7 @@ from lakeferry.operators.groups import GROUP_SIZE, POSITION
 from lakeferry.operators.layout import lay_out
 from lakeferry.operators.skew import RANGE, Range, find_skew
 from lakeferry.operators.sweeps import RUNNING, TOTAL, Sweep
-from lakeferry.operators.top_rows import SHORT_LIMIT, first_rows
+from lakeferry.operators.top_rows import SHORT_LIMIT, drop_late_rows, first_rows
 from lakeferry.session import configured
 from tests.support import bag, plan_of, tuples
 
@@ -136,7 +136,8 @@ def test_a_short_limit_applies_before_the_shuffle(skewed):
 @pytest.mark.parametrize("fraction", [0.0, 0.1, 1.0])
 def test_no_sample_changes_which_rows_come_first(skewed, fraction):
     rows = skewed.union(skewed)
-    pruned = first_rows(rows, ["key"], MIXED_ORDER, 7, rows.sample(fraction, seed=1))
+    early = drop_late_rows(rows, ["key"], MIXED_ORDER, 7, rows.sample(fraction, seed=1))
+    pruned = first_rows(early, ["key"], MIXED_ORDER, 7)
     assert bag(pruned, "id", POSITION) == bag(
         first_rows(rows, ["key"], MIXED_ORDER, 7), "id", POSITION
     )

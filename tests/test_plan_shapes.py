@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from lakeferry import tuning
 from lakeferry.operators.batching import tenant_payloads
 from lakeferry.operators.groups import PART
 from lakeferry.queries.catalog import all_queries
+from lakeferry.session import configured
 from lakeferry.sources.dataset import Dataset
 from tests.support import plan_of
 
@@ -57,3 +60,48 @@ def test_hot_tenants_share_that_scan_and_that_shuffle(spark, sample_folder, larg
     above, below = plan.split("Exchange")
     assert PART in below.splitlines()[0] and plan.count("FileScan") == 1
     assert "Json" in above and "Json" not in below
+
+
+@pytest.fixture
+def large_table_plans(spark, sample_folder, monkeypatch):
+    """Runs a query as on a large table. Returns its plan, after those of the tables it stores."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def run(name):
+        settings = {
+            tuning.SMALL_INPUT_BYTES.key: 0,
+            tuning.HOT_GROUP_MIN_ROWS.key: 20,
+            "spark.sql.maxMetadataStringLength": 2_000,
+        }
+        with configured(spark, settings):
+            plans.append(plan_of(QUERIES[name].run(spark, sample_folder)))
+        return plans
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return run
+
+
+def table_scans(plans):
+    return re.findall(r"FileScan .*/businesses\.parquet.*", "".join(plans))
+
+
+@pytest.mark.parametrize("name", ["answer_requests", "answer_export"])
+def test_query_mode_scans_a_large_table_at_most_four_times(large_table_plans, name):
+    assert 1 <= len(table_scans(large_table_plans(name))) <= 4
+
+
+def test_short_lookups_are_limited_before_the_shuffle(large_table_plans):
+    lines = large_table_plans("request_top_k")[-1].splitlines()
+    scan = next(n for n, line in enumerate(lines) if table_scans(line))
+    shuffle = max(n for n, line in enumerate(lines[:scan]) if "- Exchange" in line)
+    assert any(re.search("WindowGroupLimit.*Partial", line) for line in lines[shuffle:scan])
+
+
+def test_candidates_are_projected_before_they_are_stored(large_table_plans):
+    scans = table_scans(large_table_plans("recent_request_rows"))
+    assert scans and all("GreaterThanOrEqual(updated_at," in scan for scan in scans)
+    assert not any("notes" in scan for scan in scans)

@@ -42,7 +42,9 @@ def test_on_odd_tables_with_large_scale_plans(spark, odd_folder, large_scale, na
     assert_matches_sql(spark, odd_folder, name)
 
 
-@pytest.mark.parametrize("name", ["request_top_k", "tenant_lookup_join"])
+@pytest.mark.parametrize(
+    "name", ["answer_export", "answer_requests", "request_top_k", "tenant_lookup_join"]
+)
 def test_with_large_tables_and_few_requests(spark, odd_folder, large_scale, name):
     with configured(spark, {tuning.BROADCAST_ROWS.key: 10_000}):
         assert_matches_sql(spark, odd_folder, name)
