@@ -38,10 +38,9 @@ def answer(given: Settings) -> None:
     """Answer each request with its own items, order and limit, into a table."""
     arguments = given.requests(), given.table(), given.options.output, given.options.now
     if given.options.trusted:
-        rows = run_trusted_answers(*arguments).compact
+        run_trusted_answers(*arguments)
     else:
-        rows = run_answers(*arguments).rows
-    write_table(rows, f"{given.options.output}/answers")
+        write_table(run_answers(*arguments).rows, f"{given.options.output}/answers")
 
 
 def answer_export(given: Settings) -> Delivery:

@@ -30,6 +30,11 @@ REFUSED = "refused"
 # The characters U+0000 to U+0020, which don't count at either end of a query text.
 _PADDING = "".join(map(chr, range(0x21)))
 
+_NOT_IN_CONJUNCTIONS = (
+    "OR|UNION|INTERSECT|EXCEPT|MINUS|GROUP|HAVING|WINDOW|ORDER|SORT|CLUSTER|DISTRIBUTE|LIMIT|OFFSET"
+)
+_MAX_NESTING = 4
+
 
 def query_member(body: Column) -> Column:
     """The member `query` of a strict JSON object, as a variant of whatever type it has."""
@@ -102,7 +107,9 @@ class RequestForms:
             F.regexp_replace(text, self._lookup, "${tenant};TRUE;${limit};${keys};${items}"),
         ).when(
             (request_type == RECENT_CHANGES) & text.rlike(self._confined),
-            F.regexp_replace(text, self._confined, "${tenant};${test};${limit};${keys};${items}"),
+            F.regexp_replace(
+                text, self._confined, "${tenant};${before}${after};${limit};${keys};${items}"
+            ),
         )
         return F.split(joined, ";", 5)
 
@@ -123,9 +130,13 @@ class RequestForms:
 
     @property
     def _confined(self) -> str:
-        test = rf"FROM {_literal(self.table_name)} WHERE (?<test>\([^();]*+\))"
-        tenant = rf"\s++AND\s++{_literal(self.tenant_column)}\s*+=\s*+'(?<tenant>[^';\\]*+)'"
-        return rf"{self._select}{test}{tenant}{self._order_and_limit};\z"
+        tenant = rf"\s++AND\s++{_literal(self.tenant_column)}\s*+=\s*+'"
+        # Within BETWEEN and CASE, an AND does not join two conditions on the row.
+        before = rf"(?<before>(?:(?!{tenant}){_conjunction_token('|BETWEEN|CASE')})++)"
+        after = rf"(?<after>(?:\s++AND\b(?:{_conjunction_token()})++)?)"
+        condition = rf"WHERE {before}{tenant}(?<tenant>[^';\\]*+)'{after}"
+        source = f"FROM {_literal(self.table_name)} {condition}"
+        return rf"{self._select}{source}{self._order_and_limit};\z"
 
     @property
     def _select(self) -> str:
@@ -163,6 +174,18 @@ def _comma_list(excluded: str, next_clause: str, suffix: str = "") -> str:
     return rf"{character}(?:{'|'.join(steps)})*+(?:,(?:\s*+,)*+|{suffix})"
 
 
+def _conjunction_token(also_barred: str = "") -> str:
+    """One token of a condition that has no OR outside parentheses and starts no further clause.
+
+    Rare spellings, such as comments, escapes and deep nesting, simply don't match.
+    """
+    mark = r"""'[^';\\]*+'|[^\w\s'"`();/|-]|/(?!\*)|\|(?!>)|-(?!-)"""
+    group = "(?!)"
+    for _ in range(_MAX_NESTING):
+        group = rf"\((?:[\w\s]++|{mark}|{group})*+\)"
+    return rf"\s*+(?:(?!(?:{_NOT_IN_CONJUNCTIONS}{also_barred})\b)\w++|{mark}|{group})"
+
+
 def _literal(text: str) -> str:
     return rf"\Q{text}\E"
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from lakeferry.functions.arithmetic import in_utc
-from lakeferry.functions.columns import quoted
 
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 
@@ -39,19 +38,6 @@ def sort_terms(keys: str) -> list[tuple[str, bool]]:
     return [(match[1], (match[2] or "").upper() == "DESC") for match in matches]
 
 
-def named_struct(items: str, columns: Sequence[str]) -> str:
-    """A select list as one struct expression whose fields are named by the lower-cased items."""
-    pairs = []
-    for item in split_list(items):
-        if item == "*":
-            pairs += [(quoted(name), name) for name in columns]
-        else:
-            pairs.append((item, item.lower()))
-    names = unique_names([name for _, name in pairs])
-    fields = (f"{value} AS {quoted(name)}" for (value, _), name in zip(pairs, names))
-    return f"struct({', '.join(fields)})"
-
-
 def unique_names(names: Sequence[str]) -> list[str]:
     """`names` with underscores appended to repeats, since a JSON object cannot repeat a member."""
     unique: dict[str, None] = {}

@@ -1,4 +1,4 @@
-"""Running trusted senders' own SQL for many requests at a time.
+"""Grouping trusted senders' requests, so that their own SQL runs for many of them at a time.
 
 Requests that differ only in their tenant and limit share a template, which is evaluated for all
 their tenants at once. Any other statement is a template of its own, evaluated once however many
@@ -7,34 +7,32 @@ requests repeat it.
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions import sql_text
-from lakeferry.functions.columns import SortKey, column, evaluated_once, quoted
-from lakeferry.functions.json_forms import named_object, struct_object
-from lakeferry.operators.filters import narrow_to_tenants
-from lakeferry.operators.groups import POSITION, number_rows
+from lakeferry.functions.columns import column, evaluated_once
+from lakeferry.functions.json_forms import named_object
+from lakeferry.operators.groups import POSITION
 from lakeferry.operators.joins import join_summary
 from lakeferry.operators.views import LIMIT, TIERS, VIEW, limit_or_all
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
 
 TEMPLATE = ("statement", "items", "condition", "keys")
-RESULT_SCHEMA = f"{VIEW} string, {TIERS} array<long>, {POSITION} long, row_json string"
 
-# Windows, DISTINCT and sort keys given by number mean something else once tenants are combined.
-_SEES_OTHER_ROWS = r"(?i)\A(?:DISTINCT|ALL)\b|\bOVER\b"
+# Windows and DISTINCT mean something else once tenants are combined. Comments can hide clauses.
+_SEES_OTHER_ROWS = r"(?i)\A(?:DISTINCT|ALL)\b|\bOVER\b|--|/\*"
+
+# So do sort keys that refer to an item: by its number, or by a name that the item gives itself.
 _SORTS_BY_NUMBER = r"(?i)(?:\A|,)\s*+(?:\d++|ALL)(?:[\s,]|\z)"
+_NAMES_ITSELF = r"""(?i)`|[)\]'"]\w|explode|inline|stack|json_tuple"""
 
 
 def assign_templates(requests: DataFrame, table: LakeTable) -> DataFrame:
     """Classified requests with their view, limit, `template_id` and `TEMPLATE`.
 
-    A template has either a whole `statement`, or the other three clauses.
+    A template has either a whole `statement`, or the other three clauses. A request whose limit
+    Spark would not take has that as its `fault`.
     """
     clauses = table.forms.single_tenant_clauses(column("query_text"), column("request_type"))
     tenant, condition, limit, keys, items = (F.get("clauses", index) for index in range(5))
@@ -42,16 +40,19 @@ def assign_templates(requests: DataFrame, table: LakeTable) -> DataFrame:
         F.isnull("clauses")
         | F.concat_ws(" ", items, keys).rlike(_SEES_OTHER_ROWS)
         | keys.rlike(_SORTS_BY_NUMBER)
+        | (keys != "") & items.rlike(_NAMES_ITSELF)
+        | limit.rlike(r"\A0++\z")
     )
+    is_too_large = ~stands_alone & (limit != "") & limit.try_cast("int").isNull()
     shared = {"tenant_id": tenant, "items": items, "condition": condition, "keys": keys}
     return (
         requests.withColumn("clauses", evaluated_once(clauses))
         .select(
             "request_id",
-            "body",
             F.when(stands_alone, column("query_text")).alias("statement"),
             *(F.when(~stands_alone, text).alias(name) for name, text in shared.items()),
-            limit_or_all(F.when(~stands_alone, limit.try_cast("long"))).alias(LIMIT),
+            limit_or_all(F.when(~stands_alone, limit.try_cast("int"))).alias(LIMIT),
+            F.when(is_too_large, "INVALID_LIMIT_LIKE_EXPRESSION.DATA_TYPE").alias("fault"),
         )
         .withColumn("template_id", F.sha2(named_object(TEMPLATE), 256))
         .withColumn(VIEW, F.concat_ws("|", "tenant_id", "template_id"))
@@ -63,27 +64,12 @@ def is_whole_statement(view: Column) -> Column:
     return ~view.contains("|")
 
 
-def mark_repeats(asks: DataFrame) -> DataFrame:
-    """Add `same_as`: the least request with the same whole statement, if that is another one."""
+def name_answers(asks: DataFrame) -> DataFrame:
+    """Add `answer_id`: the least request with the same whole statement, or else the request."""
     whole = asks.where("statement IS NOT NULL")
-    firsts = whole.groupBy(VIEW).agg(F.min("request_id").alias("same_as"))
-    marked = join_summary(asks, firsts, [VIEW], "left")
-    return marked.withColumn("same_as", F.nullif("same_as", "request_id"))
-
-
-def evaluate(template: Row, views: DataFrame, table: LakeTable, now: datetime) -> DataFrame:
-    """The rows of a template's `views`, in `RESULT_SCHEMA`. Positions rise, but may leave gaps."""
-    statements = _Statements(table, now)
-    if template.statement:
-        return statements.whole(template.statement, views.first())
-    keyed, rows = table.keyed(views), narrow_to_tenants(table, views).rows
-    try:
-        result = statements.ordered_rows(template, keyed, rows)
-    except AnalysisException as error:
-        if error.getCondition() != "MISSING_GROUP_BY":
-            raise
-        result = statements.aggregates(template, keyed, rows)
-    return result.select(VIEW, TIERS, POSITION, struct_object(column("_row")).alias("row_json"))
+    firsts = whole.groupBy(VIEW).agg(F.min("request_id").alias("answer_id"))
+    marked = join_summary(asks.drop(*TEMPLATE), firsts, [VIEW], "left")
+    return marked.withColumn("answer_id", F.coalesce("answer_id", "request_id"))
 
 
 def close_gaps(results: DataFrame) -> DataFrame:
@@ -102,57 +88,3 @@ def close_gaps(results: DataFrame) -> DataFrame:
     # Stored, the gaps show Spark how few they are, which spares the results a shuffle.
     joined = placed.join(reusable(gaps, "gaps"), [VIEW, "_origin"], "left")
     return joined.selectExpr(VIEW, TIERS, f"{POSITION} - nvl(_gap, 0) AS {POSITION}", "row_json")
-
-
-class _Statements:
-    """Hands text to Spark SQL, bound to one snapshot of the table and one current time."""
-
-    def __init__(self, table: LakeTable, now: datetime) -> None:
-        self._table = table
-        self._now = now
-        self._alias = quoted(table.name.rpartition(".")[2])
-
-    def whole(self, statement: str, view: Row) -> DataFrame:
-        result = self._run(self._bind(statement))
-        result = result.toDF(*sql_text.unique_names(result.columns))
-        return result.select(
-            F.lit(view[VIEW]).alias(VIEW),
-            F.lit(view[TIERS]).cast("array<long>").alias(TIERS),
-            F.monotonically_increasing_id().alias(POSITION),
-            named_object(result.columns).alias("row_json"),
-        )
-
-    def ordered_rows(self, template: Row, views: DataFrame, rows: DataFrame) -> DataFrame:
-        keys = sql_text.sort_terms(self._bind(template["keys"]))
-        keys.append((quoted(self._table.record_id), False))
-        sort_values = ", ".join(f"{text} AS _sort_{n}" for n, (text, _) in enumerate(keys))
-        selected = self._run(
-            f"SELECT {VIEW}, {LIMIT}, {TIERS}, {sort_values}, {self._selection(template)}",
-            rows=join_summary(rows, views, [self._table.tenant]),
-        )
-        order = [SortKey(f"_sort_{n}", descending) for n, (_, descending) in enumerate(keys)]
-        return number_rows(selected, [VIEW], order, column(LIMIT))
-
-    def aggregates(self, template: Row, views: DataFrame, rows: DataFrame) -> DataFrame:
-        """One row per view. Spark turns the lateral join into one grouping of all tenants."""
-        tenant = quoted(self._table.tenant)
-        return self._run(
-            f"SELECT _views.*, _row, 0L AS {POSITION} FROM {{views}} AS _views, "
-            f"LATERAL (SELECT {self._selection(template)} AND {tenant} = _views.{tenant})",
-            views=views,
-            rows=rows,
-        )
-
-    def _selection(self, template: Row) -> str:
-        row = self._bind(sql_text.named_struct(template["items"], self._table.columns))
-        condition = self._bind(template.condition)
-        return f"{row} AS _row FROM {{rows}} AS {self._alias} WHERE {condition}"
-
-    def _bind(self, text: str) -> str:
-        """A sender's text, ready for `_run`, in which braces mark the places of frames."""
-        bound = sql_text.bind(text, self._table.name, self._alias, self._now)
-        return bound.replace("{", "{{").replace("}", "}}")
-
-    def _run(self, statement: str, **frames: DataFrame) -> DataFrame:
-        text = f"WITH {self._alias} AS (SELECT * FROM {{table}}) {statement}"
-        return self._table.rows.sparkSession.sql(text, table=self._table.rows, **frames)

@@ -1,10 +1,10 @@
 """Query mode for trusted senders, whose requests may hold expressions, subqueries and further SQL.
 
-That text runs as Spark SQL with the session's rights: it can read any table and call any function.
-Use `plans.answers` for every sender who should not be able to.
+That text runs as Spark SQL. It sees no other table, but can call any function with the session's
+rights. Use `plans.answers` for every sender who should not be able to.
 
 Requests of the three ordinary kinds are still answered without executing text. The others are
-grouped into *templates*, and one Spark job answers all requests of a template.
+grouped into *templates*, and one Spark query answers all requests of a template.
 """
 
 from __future__ import annotations
@@ -16,72 +16,120 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import batched
 
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lakeferry.functions.failures import SPARK_ERRORS, statement_fault
 from lakeferry.functions.request_text import REFUSED
 from lakeferry.operators import intake, templates
 from lakeferry.operators.answers import QueryMode
+from lakeferry.operators.joins import join_summary
+from lakeferry.operators.lookup import ANSWERED, TenantSizes
+from lakeferry.operators.statements import RESULT_SCHEMA, Statements
 from lakeferry.operators.views import LIMIT, ROW_NO, VIEW, NumberedViews, views_of
-from lakeferry.plans.answers import Answers, rejects_of, store_requests
+from lakeferry.plans.answers import store_requests
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import materialize, scratch_folder, write_table
+from lakeferry.storage import materialize, scratch_folder, scratch_scope, write_table
+
+FAILED, REJECTED = "failed", "rejected"
 
 _PARALLEL_TEMPLATES = 8
 _TEMPLATES_IN_MEMORY = 256
 
-# SQLSTATE classes that blame a statement or its data, and not the cluster.
-_REQUEST_ERRORS = ("0A", "21", "22", "23", "42", "P0")
-
 
 @dataclass(frozen=True)
-class TrustedAnswers(Answers):
-    """The answers, also in a form whose size does not multiply with repeated statements.
+class TrustedAnswers:
+    """Every request's outcome, and the rows of the answers.
 
-    A statement that is not confined to a tenant may return the whole table, however often it comes.
+    A statement that is not confined to a tenant may return the whole table, so the requests that
+    repeat it share one answer.
 
     Attributes:
-        compact: `request_id`, `row_no`, `row_json` and `same_as`. Such a statement's rows stand
-            only under the least request that sent it. Each of its other requests has one row, in
-            which just `same_as` is set and names that request.
+        outcomes: `request_id` and its `outcome`. An answered one has `answer_id`, `n_rows` and
+            `n_bytes`. One that failed, or was rejected as being of neither form, has a `reason`.
+        rows: `answer_id`, which is the first request that asked, `row_no` from 1, and `row_json`.
     """
 
-    compact: DataFrame
+    outcomes: DataFrame
+    rows: DataFrame
+
+    def of_request(self, request_id: int) -> DataFrame:
+        """The whole answer of one request: `row_no` and `row_json`."""
+        found = self.outcomes.where(F.col("request_id") == request_id).select("answer_id").first()
+        return self.rows.where(F.col("answer_id") == (found and found.answer_id)).drop("answer_id")
+
+    def as_one_table(self) -> DataFrame:
+        """Each answer's rows under the request that asked first, and one row for every other."""
+        holder = F.col("answer_id").alias("request_id")
+        held = self.rows.select(holder, F.lit(ANSWERED).alias("outcome"), "*")
+        others = self.outcomes.where("NOT (answer_id <=> request_id AND n_rows > 0)")
+        return held.unionByName(others.drop("n_rows", "n_bytes"), allowMissingColumns=True)
 
 
 def run_trusted_answers(
     requests: DataFrame, table: LakeTable, output: str, now: datetime | None = None
 ) -> TrustedAnswers:
-    """Answer every lookup and recent request that Spark SQL can run.
+    """Give every lookup and recent request what its SQL yields alone.
+
+    Writes `requests`, `answers` and `outcomes` under `output`.
+    """
+    mode = TrustedMode(store_requests(intake.validate(requests, table), output), table, now)
+    rows = write_table(mode.answers(), f"{output}/answers")
+    return TrustedAnswers(write_table(mode.outcomes(rows), f"{output}/outcomes"), rows)
 
-    Writes `requests` and `rejects` under `output`. A request that fails, whether in analysis or on
-    its tenant's data, is rejected with Spark's name for the error and affects no other request.
+
+class TrustedMode:
+    """`QueryMode`, which on its creation also runs the statements that it would refuse.
+
+    A statement that fails, even midway through its rows, leaves none and affects no other request.
+    Only a failure of the cluster or of storage is raised.
     """
-    now = now or datetime.now(timezone.utc)
-    stored = store_requests(intake.validate(requests, table), output)
-    unusual = stored.where(F.col("query_reason") == REFUSED)
-    asks = materialize(templates.assign_templates(unusual, table), "asks")
-    results = _Runner(asks, table, now, scratch_folder(asks.sparkSession, "results")).run_all()
-
-    failures = results.where("reason IS NOT NULL").join(asks, VIEW)
-    rejects = rejects_of(stored).where(F.col("reason") != REFUSED)
-    dense = templates.close_gaps(results.where("reason IS NULL"))
-    numbered = NumberedViews(dense, is_long=templates.is_whole_statement(F.col(VIEW)))
-    ordinary = QueryMode(stored, table, now).answers()
-
-    def answers_for(asks: DataFrame) -> DataFrame:
-        rows = numbered.hand_out(asks.select("request_id", VIEW, LIMIT))
-        return ordinary.union(rows.select("request_id", ROW_NO, "row_json"))
-
-    marked = templates.mark_repeats(asks)
-    repeats = marked.where("same_as IS NOT NULL").select("request_id", "same_as")
-    originals = answers_for(marked.where("same_as IS NULL"))
-    return TrustedAnswers(
-        rows=answers_for(asks),
-        rejects=write_table(rejects.union(failures.select(rejects.columns)), f"{output}/rejects"),
-        compact=originals.unionByName(repeats, allowMissingColumns=True),
-    )
+
+    def __init__(
+        self,
+        requests: DataFrame,
+        table: LakeTable,
+        now: datetime | None = None,
+        sizes: TenantSizes | None = None,
+    ) -> None:
+        now = now or datetime.now(timezone.utc)
+        self._requests, self._ordinary = requests, QueryMode(requests, table, now, sizes)
+        unusual = requests.where(F.col("query_reason") == REFUSED)
+        asks = materialize(templates.assign_templates(unusual, table), "asks")
+        folder = scratch_folder(asks.sparkSession, "results")
+        results = _Runner(asks.where("fault IS NULL"), Statements(table, now), folder).run_all()
+        failures = results.where("reason IS NOT NULL").select(VIEW, "reason")
+        reason = F.coalesce("fault", "reason")
+        judged = asks.join(failures, VIEW, "left").withColumn("reason", reason)
+        self._asks = materialize(templates.name_answers(judged), "judged-asks")
+        self._results = results.where("reason IS NULL")
+
+    def answers(self) -> DataFrame:
+        """The `rows` of `TrustedAnswers`."""
+        is_long = templates.is_whole_statement(F.col(VIEW))
+        firsts = self._asks.where("answer_id = request_id").select("answer_id", VIEW, LIMIT)
+        rows = NumberedViews(templates.close_gaps(self._results), is_long).hand_out(firsts)
+        ordinary = self._ordinary.answers().withColumnRenamed("request_id", "answer_id")
+        return ordinary.union(rows.select("answer_id", ROW_NO, "row_json"))
+
+    def outcomes(self, answers: DataFrame) -> DataFrame:
+        """The `outcomes` of `TrustedAnswers`, given the stored `answers`."""
+        sizes = answers.groupBy("answer_id").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum(F.octet_length("row_json")).alias("n_bytes")
+        )
+
+        def judged(requests: DataFrame, otherwise: str) -> DataFrame:
+            is_answered = F.col("reason").isNull()
+            outcome = F.when(is_answered, ANSWERED).otherwise(otherwise).alias("outcome")
+            answer_id = F.when(is_answered, F.col("answer_id")).alias("answer_id")
+            return requests.select("request_id", outcome, "reason", answer_id)
+
+        usual = self._requests.where(~F.col("query_reason").eqNullSafe(REFUSED))
+        usual = usual.selectExpr("request_id", "query_reason AS reason", "request_id AS answer_id")
+        every = judged(usual, REJECTED).union(judged(self._asks, FAILED))
+        answered = join_summary(every.where("reason IS NULL"), sizes, ["answer_id"], "left")
+        answered = answered.fillna({"n_rows": 0, "n_bytes": 0})
+        return every.where("reason IS NOT NULL").unionByName(answered, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -89,8 +137,7 @@ class _Runner:
     """Stores each view's rows, or else the `reason` for which it has none, in `folder`."""
 
     asks: DataFrame
-    table: LakeTable
-    now: datetime
+    statements: Statements
     folder: str
 
     def run_all(self) -> DataFrame:
@@ -103,27 +150,25 @@ class _Runner:
                         invalid[reason].append(template.template_id)
                 for reason, template_ids in invalid.items():
                     self._store_failure(self._views(template_ids), reason)
-        reader = self.asks.sparkSession.read.schema(f"{templates.RESULT_SCHEMA}, reason string")
+        reader = self.asks.sparkSession.read.schema(f"{RESULT_SCHEMA}, reason string")
         return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def _run(self, template: Row) -> str | None:
         """Store the template's results, or return why Spark cannot run it for anyone."""
-        try:
-            self._run_for(template, self._views([template.template_id]))
-        except AnalysisException as error:
-            return _reason(error)
-        return None
+        reason = self.statements.objection(template)
+        if not reason:
+            with scratch_scope():
+                self._run_for(template, self._views([template.template_id]))
+        return reason
 
     def _run_for(self, template: Row, views: DataFrame, depth: int = 0) -> None:
         try:
-            self._store(templates.evaluate(template, views, self.table, self.now))
-        except AnalysisException:
-            raise
-        except PySparkException as error:
-            if not (error.getSqlState() or "").startswith(_REQUEST_ERRORS):
+            self._store(self.statements.evaluate(template, views))
+        except SPARK_ERRORS as error:
+            if not (reason := statement_fault(error)):
                 raise
             if views.count() <= 1:
-                self._store_failure(views, _reason(error))
+                self._store_failure(views, reason)
                 return
             # Some tenants' data broke an expression. Halve the tenants until those stand alone.
             for half in (0, 1):
@@ -138,7 +183,3 @@ class _Runner:
 
     def _store(self, result: DataFrame) -> None:
         result.write.parquet(f"{self.folder}/{uuid.uuid4().hex}")
-
-
-def _reason(error: PySparkException) -> str:
-    return error.getCondition() or type(error).__name__

@@ -81,12 +81,12 @@ ANSWER_REQUESTS_SQL = f"WITH {ANSWER_ROWS} SELECT * FROM answers"
 def answer_expression_requests(spark: SparkSession, folder: str) -> DataFrame:
     """`answer_requests` for trusted senders: expressions, subqueries and further SQL run too.
 
-    A request that repeats a statement over all tenants gets no second copy of the rows. Its one row
-    names, in `same_as`, the request under which they stand.
+    Every request has an `outcome`, with an `answer_id` or a `reason`. An answer's rows stand once,
+    under the request that its id names. Any other request has one row, without `row_no`.
     """
     data = Dataset(spark, folder)
     output = scratch_folder(spark, "answers")
-    return run_trusted_answers(data.requests(), data.table(), output, NOW).compact
+    return run_trusted_answers(data.requests(), data.table(), output, NOW).as_one_table()
 
 
 def answer_export(spark: SparkSession, folder: str) -> DataFrame:

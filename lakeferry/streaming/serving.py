@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeferry.operators import intake
 from lakeferry.operators.answers import QueryMode
 from lakeferry.operators.export_payloads import ring_parts
-from lakeferry.operators.lookup import ANSWERED, tenant_sizes
+from lakeferry.operators.lookup import ANSWERED, TenantSizes
+from lakeferry.plans.answers import store_requests
 from lakeferry.plans.export import payloads_for, request_outcomes
+from lakeferry.plans.trusted import TrustedAnswers, TrustedMode
 from lakeferry.sinks.posting import Delivery, Destination
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import materialize, reusable
+from lakeferry.storage import scratch_folder
 from lakeferry.streaming.service import ServiceHome
 
 OUTCOMES = "outcomes"
@@ -41,7 +43,7 @@ def serve_exports(
     """
     sizes = parts = None
     if isinstance(table, LakeTable):
-        sizes = reusable(tenant_sizes(table), "tenant-sizes")
+        sizes = TenantSizes(table).rows
         parts = ring_parts(table, destination.batch_size)
 
     def export(batch: DataFrame, batch_id: int) -> None:
@@ -75,15 +77,50 @@ def serve_answers(
     Without `now`, CURRENT_TIMESTAMP is the time at which a request's micro-batch runs.
     """
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
-        current = _snapshot(table)
-        validated = intake.validate(batch.select("request_id", "body"), current)
-        validated = materialize(validated.drop("body", "query_text"), "requests")
-        answers = QueryMode(validated, current, now).answers()
-        stored = home.appended(ANSWERS).append(answers, batch_id)
-        home.appended(OUTCOMES).append(_answer_outcomes(validated, stored), batch_id)
+    def answer(validated: DataFrame, sizes: TenantSizes, batch_id: int) -> DataFrame:
+        answers = QueryMode(validated, sizes.table, now, sizes).answers()
+        return _answer_outcomes(validated, home.appended(ANSWERS).append(answers, batch_id))
+
+    return _serve_validated(requests, table, home, answer)
+
+
+def serve_trusted_answers(
+    requests: DataFrame, table: Snapshots, home: ServiceHome, now: datetime | None = None
+) -> StreamingQuery:
+    """`serve_answers` for a source whose senders' own SQL may run, as `run_trusted_answers` does.
+
+    No failing statement stops it. `trusted_answers_so_far` reads what it has stored.
+    """
+
+    def answer(validated: DataFrame, sizes: TenantSizes, batch_id: int) -> DataFrame:
+        mode = TrustedMode(validated, sizes.table, now, sizes)
+        return mode.outcomes(home.appended(ANSWERS).append(mode.answers(), batch_id))
+
+    return _serve_validated(requests, table, home, answer)
+
 
-    return home.start(requests, answer)
+def trusted_answers_so_far(home: ServiceHome) -> TrustedAnswers:
+    return TrustedAnswers(home.appended(OUTCOMES).read(), home.appended(ANSWERS).read())
+
+
+def _serve_validated(
+    requests: DataFrame,
+    table: Snapshots,
+    home: ServiceHome,
+    answer: Callable[[DataFrame, TenantSizes, int], DataFrame],
+) -> StreamingQuery:
+    """Let `answer` store each micro-batch's answers, and append what it returns to `OUTCOMES`."""
+    lasting = TenantSizes(table) if isinstance(table, LakeTable) else None
+
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        if home.appended(OUTCOMES).has(batch_id):
+            return
+        sizes = lasting or TenantSizes(table())
+        validated = intake.validate(batch.select("request_id", "body"), sizes.table)
+        stored = store_requests(validated, scratch_folder(home.spark, "requests"))
+        home.appended(OUTCOMES).append(answer(stored, sizes, batch_id), batch_id)
+
+    return home.start(requests, serve)
 
 
 def _snapshot(table: Snapshots) -> LakeTable:

@@ -5,9 +5,15 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
+import pytest
+
 from lakeferry.functions import sql_text
+from lakeferry.functions.failures import SPARK_ERRORS
+from lakeferry.functions.json_forms import named_object
+from lakeferry.operators import intake, templates
 from lakeferry.plans.trusted import run_trusted_answers
 from lakeferry.session import configured
+from lakeferry.sources.lake import LakeTable
 from tests.support import at, bag, body, items_table, lookup, requests_of, tuples
 
 SCHEMA = "record_id long, tenant_id string, price int, updated_at timestamp_ntz"
@@ -15,18 +21,25 @@ RECENT = "FROM shop.items WHERE (updated_at >= CURRENT_TIMESTAMP - INTERVAL '1'
 DAY = 86_400
 
 
-def outcomes(spark, rows, bodies, folder):
-    """For each request, the values of its answer rows in order, or why it was rejected."""
-    table = items_table(spark, rows, SCHEMA)
+def answer_texts(spark, table, bodies, folder):
+    """For each request, the JSON texts of its answer in order, or why it has none."""
     answers = run_trusted_answers(requests_of(spark, bodies), table, str(folder), at(0))
     found = defaultdict(list)
-    for request_id, row_no, text in sorted(tuples(answers.rows)):
-        found[request_id].append(list(json.loads(text).values()))
-        assert row_no == len(found[request_id])
-    for request_id, reason, _ in tuples(answers.rejects):
-        assert request_id not in found
-        found[request_id] = reason.split(".")[0]
-    return [found[request_id] for request_id in range(len(bodies))]
+    for answer_id, row_no, text in sorted(tuples(answers.rows)):
+        found[answer_id].append(text)
+        assert row_no == len(found[answer_id])
+    judged = answers.outcomes.orderBy("request_id").collect()
+    assert set(found) <= {row.answer_id for row in judged}
+    assert all(row.n_rows == (None if row.reason else len(found[row.answer_id])) for row in judged)
+    return [row.reason.split(".")[0] if row.reason else found[row.answer_id] for row in judged]
+
+
+def outcomes(spark, rows, bodies, folder):
+    """`answer_texts` with just the values of each row."""
+    return [
+        texts if isinstance(texts, str) else [list(json.loads(text).values()) for text in texts]
+        for texts in answer_texts(spark, items_table(spark, rows, SCHEMA), bodies, folder)
+    ]
 
 
 def test_expressions_subqueries_and_further_sql_are_answered(spark, tmp_path):
@@ -41,7 +54,15 @@ def test_expressions_subqueries_and_further_sql_are_answered(spark, tmp_path):
         lookup("a", "price"): [[4], [8]],
         lookup("a", "pow(price,2),'x,{y}'", "ORDER BY -price LIMIT 1"): [[64, "x,{y}"]],
         lookup("d", "pow(price,2),'x,{y}'", "ORDER BY -price"): [[1, "x,{y}"]],
-        lookup("b", "price,price", f"LIMIT {'9' * 25}"): [[0, 0]],
+        lookup("b", "price,price", "LIMIT 2147483647"): [[0, 0]],
+        lookup("b", "price,price", "LIMIT 2147483648"): "INVALID_LIMIT_LIKE_EXPRESSION",
+        lookup("a", "sequence(1,price,-1)"): "IllegalArgumentException",
+        lookup("b", "sequence(1,price,-1)"): [[[1, 0]]],
+        lookup("a", "format_string('%d',tenant_id)"): "IllegalFormatConversionException",
+        lookup("a", "8/(8-price)"): "DIVIDE_BY_ZERO",
+        lookup("a", "raise_error('java.io.IOException')"): "USER_RAISED_EXCEPTION",
+        lookup("a", "8/count(*)"): [[4]],
+        lookup("gone", "8/count(*)"): "DIVIDE_BY_ZERO",
         lookup("a", "sum(price)*2,count(*)+1"): [[24, 3]],
         lookup("gone", "sum(price)*2,count(*)+1"): [[None, 1]],
         lookup("b", "(SELECT(MAX(price))FROM(shop.items))"): [[8]],
@@ -70,20 +91,70 @@ def test_an_answer_that_spans_partitions_is_numbered_in_order(spark, tmp_path):
     assert answers == [[[price] for price in reversed(range(200))]] * 2
 
 
-def test_the_compact_form_holds_a_repeated_statements_rows_once(spark, tmp_path):
+def test_answers_equal_the_statement_run_alone_by_name_and_order(spark, tmp_path):
+    table = items_table(spark, [(1, "a", 4, at(0)), (2, "a", 8, at(0)), (3, "b", 6, at(0))], SCHEMA)
+    listed = ("struct(*)", "items.*", "explode(array(2,1)),price", "*,price+1")
+    statements = [
+        *(
+            f"SELECT {items} FROM shop.items WHERE tenant_id = '{tenant}' LIMIT {limit}"
+            for items in listed
+            for tenant, limit in (("a", 3), ("a", 1), ("b", 77))
+        ),
+        "SELECT (-price)price FROM shop.items WHERE tenant_id = 'a' ORDER BY price",
+        f"SELECT price {RECENT} ) AND price > 1 AND tenant_id = 'a' AND price BETWEEN 5 AND 9;",
+        f"SELECT price {RECENT} ) AND tenant_id = 'a' AND price = 4 OR price = 6 ORDER BY price;",
+        f"SELECT count(*) {RECENT} ) AND tenant_id = 'a' AND true GROUP BY price;",
+    ]
+    expected = []
+    for statement in statements:
+        bound = sql_text.bind(statement, "shop.items", "{rows} AS items", at(0))
+        alone = spark.sql(bound, rows=table.rows)
+        expected.append([text for (text,) in alone.select(named_object(alone.columns)).collect()])
+    assert answer_texts(spark, table, map(body, statements), tmp_path) == expected
+
+
+def test_requests_that_differ_only_in_their_tenant_share_a_template(spark):
+    table = items_table(spark, [], SCHEMA)
+    bodies = [
+        body(f"SELECT price {RECENT} ) AND tenant_id = 't{n}' AND lower(tenant_id) != 'or';")
+        for n in range(40)
+    ]
+    asks = templates.assign_templates(intake.validate(requests_of(spark, bodies), table), table)
+    assert asks.select("template_id").distinct().count() == 1
+
+
+def test_a_repeated_statement_has_one_answer_and_every_request_an_outcome(spark, tmp_path):
     table = items_table(spark, [(1, "a", 4, at(0)), (2, "b", 8, None)], SCHEMA)
-    everything = body(f"SELECT price {RECENT} OR 1=1) ORDER BY price;")
-    requests = requests_of(spark, [lookup("a", "-price"), everything] * 2)
+    everything, broken = (body(f"SELECT {c} {RECENT} OR 1=1) ORDER BY 1;") for c in ("price", "x"))
+    requests = requests_of(spark, [everything, broken, everything, broken, lookup("c"), None])
     answers = run_trusted_answers(requests, table, str(tmp_path), at(0))
-    assert bag(answers.compact) == bag(
+    assert bag(answers.as_one_table(), "request_id", "outcome", "answer_id", "row_json") == bag(
         [
-            (0, 1, '{"-price":-4}', None),
-            (1, 1, '{"price":4}', None),
-            (1, 2, '{"price":8}', None),
-            (2, 1, '{"-price":-4}', None),
-            (3, None, None, 1),
+            (0, "answered", 0, '{"price":4}'),
+            (0, "answered", 0, '{"price":8}'),
+            (1, "failed", None, None),
+            (2, "answered", 0, None),
+            (3, "failed", None, None),
+            (4, "answered", 4, None),
+            (5, "rejected", None, None),
         ]
     )
+    assert sorted(tuples(answers.of_request(2))) == [(1, '{"price":4}'), (2, '{"price":8}')]
+
+
+def test_a_statement_sees_no_other_table(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/other")
+    request = lookup("a", f"(SELECT(max(id))FROM(parquet.`{tmp_path}/other`))")
+    found = outcomes(spark, [(1, "a", 4, None)], [request], tmp_path / "out")
+    assert found == ["TABLE_OR_VIEW_NOT_FOUND"]
+
+
+def test_a_storage_failure_is_not_blamed_on_the_request(spark, tmp_path):
+    # The file is corrupt on purpose.
+    (tmp_path / "items.parquet").write_text("no Parquet")
+    table = LakeTable(spark.read.schema(SCHEMA).parquet(f"{tmp_path}/items.parquet"), "shop.items")
+    with pytest.raises(SPARK_ERRORS, match="FAILED_READ_FILE"):
+        answer_texts(spark, table, [lookup("a", "-price")], tmp_path / "out")
 
 
 def test_binding_leaves_quoted_text_alone():
