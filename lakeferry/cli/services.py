@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql.streaming import StreamingQuery
+
 from lakeferry.cli import options
 from lakeferry.cli.settings import Settings
 from lakeferry.sinks.posting import Delivery
@@ -21,7 +26,8 @@ def serve_export(given: Settings) -> Delivery | None:
 def serve_answers(given: Settings) -> None:
     """Run answer on a stream of requests."""
     requests, table = given.request_stream(), given.table_snapshots()
-    serving.serve_answers(requests, table, given.service(), given.options.now).awaitTermination()
+    serve = serving.serve_trusted_answers if given.options.trusted else serving.serve_answers
+    serve(requests, table, given.service(), given.options.now).awaitTermination()
 
 
 def serve_feed(given: Settings) -> None:
@@ -38,15 +44,14 @@ def serve_lookups(given: Settings) -> None:
 
 def serve_batches(given: Settings) -> None:
     """Buffer new rows per tenant, and store a JSON array when it is full or has waited."""
-    size, wait_ms = given.options.batch_size, given.options.flush_ms
-    buffering.serve_batches(given.table_stream(), given.service(), size, wait_ms).awaitTermination()
+    start = partial(buffering.serve_batches, given.table_stream(), size=given.options.batch_size)
+    _run_buffered(start, given)
 
 
 def serve_push(given: Settings) -> Delivery | None:
     """Like serve-batches, but also post each array, with retries."""
-    table, home, wait_ms = given.table_stream(), given.service(), given.options.flush_ms
-    buffering.serve_pushes(table, given.destination(), home, wait_ms).awaitTermination()
-    return _delivery(home)
+    _run_buffered(partial(buffering.serve_pushes, given.table_stream(), given.destination()), given)
+    return _delivery(given.service())
 
 
 def follow_table(given: Settings) -> None:
@@ -106,6 +111,12 @@ def watch_endpoint(given: Settings) -> None:
     monitoring.serve_endpoint_health(log, given.service()).awaitTermination()
 
 
+def _run_buffered(serve: Callable[..., StreamingQuery], given: Settings) -> None:
+    start = partial(serve, flush_interval_ms=given.options.flush_ms)
+    start(given.service()).awaitTermination()
+    buffering.drain(start, given.service(), given.options.flush_ms)
+
+
 def _delivery(home: ServiceHome) -> Delivery | None:
     return serving.delivery_so_far(home) if home.appended(serving.RECEIPTS).batch_ids() else None
 
@@ -116,7 +127,7 @@ _ON_BOTH = (*_ON_QUEUE, options.table)
 
 COMMANDS = {
     serve_export: (*_ON_BOTH, options.refresh, options.destination),
-    serve_answers: (*_ON_BOTH, options.refresh, options.clock),
+    serve_answers: (*_ON_BOTH, options.refresh, options.clock, options.trust),
     serve_feed: (*_ON_BOTH, options.endpoint),
     serve_lookups: _ON_BOTH,
     serve_batches: (*_ON_TABLE, options.batch_size, options.flush),

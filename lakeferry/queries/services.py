@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators.timed_batching import FLUSH_INTERVAL_MS
 from lakeferry.queries.dry_run import NOW, reported_receipts, scripted_destination
 from lakeferry.queries.shared_sql import (
     ANSWER_ROWS,
@@ -30,7 +29,7 @@ def _replay_table(data: Dataset) -> tuple[Replay, LakeTable]:
     return replay, replay.table(table)
 
 
-def _replay_requests(data: Dataset, portion: int | None = None) -> tuple[Replay, DataFrame]:
+def _replay_requests(data: Dataset, portion: int = FILES_PER_PORTION) -> tuple[Replay, DataFrame]:
     replay = Replay(data.requests(), "received_at")
     return replay, replay.requests(data.requests(), portion)
 
@@ -77,10 +76,9 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, request
 def stream_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed row with the array in which it left its tenant's buffer, by size or timer."""
     replay, table = _replay_table(Dataset(spark, folder))
-    home = replay.run(lambda home: buffering.serve_batches(table, home))
-    while not buffering.buffered_rows(home).isEmpty():
-        time.sleep(FLUSH_INTERVAL_MS / 10_000)
-        buffering.serve_batches(table, home).awaitTermination()
+    start = partial(buffering.serve_batches, table)
+    home = replay.run(start)
+    buffering.drain(start, home)
     objects = F.from_json("payload", "array<struct<record_id: long, tenant_id: string>>")
     return buffering.emitted_batches(home).select(F.inline(objects), "batch_id", "n_rows")
 
@@ -172,6 +170,16 @@ SELECT request_id, coalesce(query_reason, 'answered') AS outcome,
 FROM validated LEFT JOIN answers USING (request_id) GROUP BY request_id, query_reason"""
 
 
+def answer_expression_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request's outcome and the size of its answer, from the service for trusted senders."""
+    data = Dataset(spark, folder)
+    replay, requests = _replay_requests(data)
+    table = data.table()
+    home = replay.run(lambda home: serving.serve_trusted_answers(requests, table, home, NOW))
+    outcomes = serving.trusted_answers_so_far(home).outcomes
+    return outcomes.select("request_id", "outcome", "n_rows", "n_bytes")
+
+
 def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of answered, unmatched and rejected requests, and of the rows they export."""
     data = Dataset(spark, folder)

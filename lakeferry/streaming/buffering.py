@@ -23,7 +23,7 @@ from lakeferry.operators.timed_batching import FLUSH_INTERVAL_MS
 from lakeferry.sinks.batch_tables import AppendedTable
 from lakeferry.sinks.posting import Destination
 from lakeferry.sources.lake import LakeTable
-from lakeferry.streaming.service import ServiceHome
+from lakeferry.streaming.service import ServiceHome, with_heartbeat
 from lakeferry.streaming.serving import deliver_micro_batch
 
 _BATCHES = "batches"
@@ -49,9 +49,6 @@ def serve_batches(
     batches = home.appended(_BATCHES)
     row = F.struct(*map(column, table.columns)).alias("row")
     rows = table.owned_rows().select(table.tenant_text(), row)
-    # A source whose offsets always advance makes micro-batches run while no rows come.
-    heartbeat = home.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    beats = heartbeat.where(F.lit(False)).select(F.lit(None).cast("string").alias("tenant_id"))
 
     def flush(batch: DataFrame, batch_id: int) -> None:
         now_ms = int(clock() * 1_000)
@@ -68,7 +65,7 @@ def serve_batches(
         if forward:
             forward(_emitted(stored), batch_id)
 
-    return home.start(rows.unionByName(beats, allowMissingColumns=True), flush)
+    return home.start(with_heartbeat(rows), flush)
 
 
 def serve_pushes(
@@ -82,6 +79,17 @@ def serve_pushes(
     return serve_batches(table, home, destination.batch_size, flush_interval_ms, forward=post)
 
 
+def drain(
+    start: Callable[[ServiceHome], StreamingQuery],
+    home: ServiceHome,
+    flush_interval_ms: int = FLUSH_INTERVAL_MS,
+) -> None:
+    """Once the service has caught up and stopped, run it again until its last buffer has left."""
+    while latest_ms := buffered_rows(home).agg(F.max("arrived_ms")).first()[0]:
+        time.sleep(max(0.0, (latest_ms + flush_interval_ms) / 1_000 - time.time()))
+        start(home).awaitTermination()
+
+
 def emitted_batches(home: ServiceHome) -> DataFrame:
     """Every array emitted so far: `tenant_id`, `batch_id`, `n_rows` and `payload`."""
     return _emitted(home.appended(_BATCHES).read(_SCHEMA))

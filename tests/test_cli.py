@@ -4,6 +4,8 @@ import pytest
 
 from lakeferry.cli import main
 from lakeferry.plans import scheduled
+from lakeferry.session import configured
+from lakeferry.sources.dataset import Dataset
 from tests.support import bag
 
 TABLE = "--table lake.businesses --table-path {data}/businesses.parquet --output {output}"
@@ -40,6 +42,7 @@ def run(spark, odd_folder, tmp_path):
             0,
             "resend",
         ),
+        (f"serve-answers {TABLE} {REQUESTS} --trusted --catch-up", 0, "answers/*"),
         (f"export-delta {TABLE} {REQUESTS} {REPLIES} --max-attempts 1", 1, "receipts"),
         (f"push-rows {TABLE} {REPLIES}", 0, "posts"),
         (f"dump {TABLE} --batch-size 5", 0, "payloads"),
@@ -67,6 +70,14 @@ def test_the_exit_status_tells_whether_all_arrived(spark, run, tmp_path, line, s
     assert not spark.read.parquet(f"{tmp_path}/out/{written}").isEmpty()
 
 
+@pytest.mark.parametrize("markers", ["true", "false"])
+def test_catching_up_leaves_no_row_in_a_buffer(spark, run, odd_folder, tmp_path, markers):
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": markers}):
+        run(f"serve-push {GROWING} {REPLIES} --max-attempts 1")
+    posted = spark.read.parquet(f"{tmp_path}/out/receipts/*").groupBy().sum("n_rows").first()[0]
+    assert posted == Dataset(spark, odd_folder).table().owned_rows().count()
+
+
 def test_a_dump_can_be_posted_later(spark, run, tmp_path):
     assert run(f"dump {TABLE}") == 0
     assert run("push-stored --payloads {output}/payloads --output {output} " + REPLIES) == 1

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,32 +99,48 @@ def test_any_schema_export_equals_a_brute_force_join(spark, folder):
         assert (n_rows, record_ids) == (len(objects), [row["record_id"] for row in objects])
 
 
-def test_expression_requests_get_what_their_own_sql_gives(spark, sample_folder):
-    given = defaultdict(list)
-    result = tuples(answers.answer_expression_requests(spark, sample_folder))
-    for request_id, row_no, text, _ in result:
-        given[request_id].append((row_no, text))
-    for request_id, _, _, same_as in result:
-        if same_as is not None:
-            assert given[request_id] == [(None, None)]
-            given[request_id] = list(given[same_as])
-    for request_id, row_no, text in tuples(run_sql(sample_folder, answers.ANSWER_REQUESTS_SQL)):
-        given[request_id].remove((row_no, text))
-
-    refused = f"""WITH {VALIDATED} SELECT request_id, query_text FROM validated
-        WHERE query_reason = 'refused'
-            AND NOT regexp_matches(query_text, 'turnover|changed_at|payroll|few', 'i')"""
-    statements = tuples(run_sql(sample_folder, refused))
-    assert statements
-    for request_id, statement in statements:
-        runnable = statement.replace("lake.", "").replace("CURRENT_TIMESTAMP", NOW_SQL)
-        expected = run_sql(sample_folder, runnable.replace("9" * 20, "9" * 9)).to_pylist()
-        rows = sorted(given.pop(request_id, []))
-        assert [row_no for row_no, _ in rows] == list(range(1, len(expected) + 1))
-        parsed = (json.loads(text, parse_float=Decimal).values() for _, text in rows)
+@pytest.fixture(scope="module")
+def expression_answers(spark, sample_folder):
+    """For each request, its outcome and the JSON texts of its answer in order."""
+    result = answers.answer_expression_requests(spark, sample_folder).collect()
+    rows = defaultdict(list)
+    for row in sorted((row for row in result if row.row_no), key=lambda row: row.row_no):
+        rows[row.answer_id].append(row.row_json)
+        assert row.row_no == len(rows[row.answer_id])
+    return {row.request_id: (row.outcome, rows[row.answer_id]) for row in result}
+
+
+def test_expression_requests_get_what_their_own_sql_gives(sample_folder, expression_answers):
+    ordinary = defaultdict(list)
+    for request_id, _, text in sorted(tuples(run_sql(sample_folder, answers.ANSWER_REQUESTS_SQL))):
+        ordinary[request_id].append(text)
+    judged = f"WITH {VALIDATED} SELECT request_id, query_reason, query_text FROM validated"
+    requests = tuples(run_sql(sample_folder, judged))
+    assert len(expression_answers) == len(requests)
+    for request_id, reason, statement in requests:
+        outcome, texts = expression_answers[request_id]
+        if reason != "refused":
+            assert (outcome, texts) == ("rejected" if reason else "answered", ordinary[request_id])
+            continue
+        try:
+            runnable = statement.replace("lake.", "").replace("CURRENT_TIMESTAMP", NOW_SQL)
+            expected = run_sql(sample_folder, f"FROM ({runnable.rstrip(';')})").to_pylist()
+        except duckdb.Error:
+            assert (outcome, texts) == ("failed", [])
+            continue
+        parsed = (json.loads(text, parse_float=Decimal).values() for text in texts)
         values = (wire_form(row).values() for row in expected)
-        assert Counter(map(frozenset, parsed)) == Counter(map(frozenset, values))
-    assert not any(given.values())
+        assert (outcome, Counter(map(tuple, parsed))) == ("answered", Counter(map(tuple, values)))
+
+
+def test_the_trusted_service_gives_the_same_answers(spark, sample_folder, expression_answers):
+    expected = [
+        (request_id, outcome, len(texts), len("".join(texts).encode()))
+        if outcome == "answered"
+        else (request_id, outcome, None, None)
+        for request_id, (outcome, texts) in expression_answers.items()
+    ]
+    assert bag(services.answer_expression_requests_stream(spark, sample_folder)) == bag(expected)
 
 
 def test_hot_tenants_of_a_small_table_are_exact(spark, odd_folder):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import time
 from dataclasses import replace
 
@@ -23,13 +24,13 @@ from tests.support import ITEM_SCHEMA, at, bag, frame, items_table, lookup, requ
 class Inbox:
     """A folder of Parquet files that a test adds to."""
 
-    def __init__(self, spark, folder, schema):
+    def __init__(self, spark, folder, schema, **options):
         folder.mkdir()
         self.spark, self.path, self.schema = spark, str(folder), schema
-        self.stream = spark.readStream.schema(schema).parquet(self.path)
+        self.stream = spark.readStream.schema(schema).options(**options).parquet(self.path)
 
     def add(self, *rows):
-        frame(self.spark, rows, self.schema).write.parquet(self.path, "append")
+        frame(self.spark, rows, self.schema).coalesce(1).write.parquet(self.path, "append")
 
 
 class CrashingHome(ServiceHome):
@@ -132,6 +133,89 @@ def test_seen_messages_survive_a_crash(spark, home, queue):
     assert sorted(tuples(kept, "message_id", "body")) == [("m0", "first"), ("m1", "other")]
 
 
+def test_the_state_of_seen_messages_does_not_grow_with_their_bodies(spark, home, queue):
+    long_body = random.Random(0).randbytes(500_000).hex()
+    land_requests(requests_of(spark, [long_body]), queue)
+    ingest.serve_first_deliveries(follow_requests(spark, queue), home).awaitTermination()
+    assert tuples(home.appended(ingest.FIRST_DELIVERIES).read(), "body") == [(long_body,)]
+    assert home.folder("progress").size_in_bytes() < 100_000
+
+
+def test_trusted_answers_survive_a_failing_statement_and_a_crash(spark, home, queue):
+    table = items_table(spark, [(1, "a", 4, at(0)), (2, "b", 0, at(0))])
+
+    def start(home):
+        return serving.serve_trusted_answers(follow_requests(spark, queue), table, home)
+
+    land_requests(requests_of(spark, [lookup("a", "8/price"), lookup("b", "8/price"), "?"]), queue)
+    crash_and_restart(start, home)
+    stored = serving.trusted_answers_so_far(home)
+    outcomes = sorted(tuples(stored.outcomes, "request_id", "outcome", "n_rows"))
+    assert outcomes == [(0, "answered", 1), (1, "failed", None), (2, "rejected", None)]
+    assert tuples(stored.rows) == [(0, 1, '{"(8 / price)":2.0}')]
+
+
+def test_a_feed_waits_for_a_backlog_of_requests_and_repeats_its_keys(spark, home, queue, tmp_path):
+    lake, endpoint = Inbox(spark, tmp_path / "lake", ITEM_SCHEMA), RecordingEndpoint(tmp_path / "p")
+    lake.add((1, "a", 0, at(1)), (1, "a", 0, at(1)), (2, "b", 0, at(4)), (3, "b", 0, at(5)))
+    for bodies, second in (([lookup("b")], 5), ([], 0), ([lookup("a")], 0)):
+        land_requests(requests_of(spark, bodies, second).coalesce(1), queue)
+
+    def start(home, endpoint=endpoint):
+        requests = follow_requests(spark, queue, files_per_portion=1)
+        table = LakeTable(lake.stream, "shop.items")
+        return activation.serve_tenant_feed(table, requests, endpoint, home)
+
+    with pytest.raises(StreamingQueryException, match="task lost on purpose"):
+        start(home, replace(endpoint, task_failures=2)).awaitTermination()
+    crash_and_restart(start, home)
+    assert sorted(tuples(home.appended(activation.POSTS).read(), "record_id")) == [(1,), (1,), (3,)]
+    keys = [key for key, _ in endpoint.posts()]
+    assert len(keys) > len(set(keys)) == 3
+
+
+def test_lookups_wait_for_a_backlog_of_rows_across_a_crash(spark, home, queue, tmp_path):
+    lake = Inbox(spark, tmp_path / "lake", ITEM_SCHEMA, maxFilesPerTrigger=1)
+    for second in (9, 2, 5, 1):
+        lake.add((second, "a", 0, at(second)))
+    land_requests(requests_of(spark, [lookup("a")], 5), queue)
+
+    def start(home):
+        table = LakeTable(lake.stream, "shop.items")
+        return index.serve_lookups(table, follow_requests(spark, queue), home)
+
+    crash_and_restart(start, home)
+    answers = home.appended(index.LOOKUP_ANSWERS).read()
+    assert sorted(tuples(answers, "request_id", "record_id")) == [(5, 1), (5, 2), (5, 5)]
+
+
+def test_a_running_filter_holds_rows_until_the_control_stream_reaches_them(spark, home, tmp_path):
+    def follow(name, schema):
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+        return reader.parquet(f"{tmp_path}/landed-*/{name}")
+
+    # Both inputs appear at once, while the service runs.
+    (tmp_path / "staged").mkdir()
+    lake = Inbox(spark, tmp_path / "staged/lake", ITEM_SCHEMA)
+    lake.add((1, "a", 0, at(2)), (2, "c", 0, at(4)), (3, "c", 0, at(5)), (4, "c", 0, at(10)))
+    control = Inbox(spark, tmp_path / "staged/control", ACTIVATION_SCHEMA)
+    for tenant, second in (("a", 1), ("b", 5), ("c", 5)):
+        control.add((tenant, at(second)))
+    table, running = LakeTable(follow("lake", ITEM_SCHEMA), "t"), replace(home, trigger_ms=100)
+    service = activation.serve_active_rows(table, follow("control", ACTIVATION_SCHEMA), running)
+    passed, deadline = home.appended(activation.ACTIVE_ROWS), time.monotonic() + 120
+    try:
+        while not passed.batch_ids():
+            assert service.isActive and time.monotonic() < deadline
+        (tmp_path / "staged").rename(tmp_path / "landed-1")
+        while (4,) not in tuples(passed.read(), "record_id"):
+            assert service.isActive and time.monotonic() < deadline
+            time.sleep(0.2)
+    finally:
+        service.stop()
+    assert sorted(tuples(passed.read(), "record_id")) == [(1,), (3,), (4,)]
+
+
 def test_a_post_counts_once_across_a_crash_however_late_it_is_repeated(spark, home, tmp_path):
     log = Inbox(spark, tmp_path / "log", DELIVERY_LOG_SCHEMA)
 
