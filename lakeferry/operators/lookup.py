@@ -6,7 +6,6 @@ only figures about a tenant aggregates the table first and never pairs requests
 
 from __future__ import annotations
 
-from contextvars import Context
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -20,7 +19,7 @@ from lakeferry.operators.filters import narrow_to_tenants
 from lakeferry.operators.joins import join_summary, narrow
 from lakeferry.operators.lanes import fan_out_of_scan
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import reusable
+from lakeferry.storage import lasting, reusable
 
 ANSWERED = "answered"
 UNMATCHED = "unmatched"
@@ -52,8 +51,7 @@ class TenantSizes:
 
     @cached_property
     def rows(self) -> DataFrame:
-        # An empty context keeps the stored sizes beyond the micro-batch that asks first.
-        return Context().run(reusable, tenant_sizes(self.table), "tenant-sizes")
+        return lasting(lambda: reusable(tenant_sizes(self.table), "tenant-sizes"))
 
 
 def join_tenant_summary(lookups: DataFrame, summary: DataFrame, how: str) -> DataFrame:

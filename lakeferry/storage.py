@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from contextvars import Context, ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +46,15 @@ class Folder:
 
     def mark_committed(self) -> None:
         """Leave the marker, which Spark does itself only if it is set up to."""
-        file_system, marker = self.child(_COMMIT_MARKER)._resolve()
-        file_system.createNewFile(marker)
+        if not self.is_committed():
+            self.add_file(_COMMIT_MARKER, b"")
+
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small file that does not exist yet. Returns its path."""
+        file_system, location = self.child(name)._resolve()
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(content)
+        return self.child(name).path
 
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -113,6 +120,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def lasting[T](make: Callable[[], T]) -> T:
+    """Call `make` outside any `scratch_scope`, so that its folders last for the application."""
+    return Context().run(make)
+
+
 def write_table(frame: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Store `frame` as the table at `path`, and return the stored rows.
 

@@ -187,6 +187,7 @@ def test_lookups_wait_for_a_backlog_of_rows_across_a_crash(spark, home, queue, t
     crash_and_restart(start, home)
     answers = home.appended(index.LOOKUP_ANSWERS).read()
     assert sorted(tuples(answers, "request_id", "record_id")) == [(5, 1), (5, 2), (5, 5)]
+    assert len(home.folder("tenant_index").child_names()) == 4
 
 
 def test_a_running_filter_holds_rows_until_the_control_stream_reaches_them(spark, home, tmp_path):
