@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -22,7 +22,7 @@ from lakeferry import tuning
 from lakeferry.functions.columns import column
 from lakeferry.llm.arrays import run_starts, slices_by_weight
 from lakeferry.session import configured
-from lakeferry.storage import scratch_folder, scratch_scope
+from lakeferry.storage import Folder, lasting, scratch_folder, scratch_scope
 
 # The type of `document_key`.
 DOCUMENT_KEY = "struct<doc_id: long, digest: long>"
@@ -152,7 +152,7 @@ def map_batches(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain lists of columns."""
-    _ship_library(frame.sparkSession.sparkContext)
+    _ship_library(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -168,17 +168,16 @@ def _as_array(values: pa.Array | np.ndarray | list, data_type: pa.DataType) -> p
     return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
 
 
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package even where it is not installed."""
     package = Path(lakeferry.__file__).parent
     # A package that is no folder was imported from an archive, which Spark has shipped itself.
-    if context in _shipped_to or not package.is_dir():
+    if spark.sparkContext in _shipped_to or not package.is_dir():
         return
-    # Spark serves this file to every executor, including later ones. No task reads the path.
-    archive = tempfile.NamedTemporaryFile(prefix="lakeferry-", suffix=".zip")
-    with zipfile.ZipFile(archive.name, "w") as sources:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as sources:
         for source in package.rglob("*.py"):
             sources.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    context.addPyFile(str(Path(archive.name).resolve()))
-    weakref.finalize(context, archive.close)
-    _shipped_to.add(context)
+    folder = Folder(spark, lasting(lambda: scratch_folder(spark, "library")))
+    spark.sparkContext.addPyFile(folder.add_file("lakeferry-sources.zip", archive.getvalue()))
+    _shipped_to.add(spark.sparkContext)
