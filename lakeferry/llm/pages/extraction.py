@@ -29,7 +29,7 @@ _TEXT_TAGS = markup.HEADINGS | frozenset(
     "abbr b blockquote br cite code em i mark p pre q s small span strong sub sup time u".split()
 )
 _LIST_TAGS = frozenset("dd dl dt li ol td th tr ul".split())
-_WORD_NAMES = (markup.WORDS, markup.LINKED_WORDS)
+_WORD_NAMES = (markup.WORDS, markup.LINKED_WORDS, markup.TITLE_WORDS)
 _SCORED_NAMES = _TEXT_TAGS | markup.BLOCKS | {"a", "img", markup.FURNITURE, *_WORD_NAMES}
 
 # The prior belief counts as so many tokens. It decides for tokens that no labelled page has.
@@ -72,7 +72,7 @@ def fit_scores(
         seen, in_article = Counter(), Counter()
         for chunk in chunks:
             for page, main_text in zip(chunk["text"].to_pylist(), chunk["label"].to_pylist()):
-                for token, is_article in _labelled_tokens(read_page(page), main_text):
+                for token, is_article in _labelled_tokens(page, main_text):
                     feature = (_scored_name(token.name), token.zone)
                     seen[feature] += _multiplicity(token)
                     in_article[feature] += _multiplicity(token) * is_article
@@ -137,8 +137,12 @@ def _blocks(tokens: list[Token], start: int, end: int) -> Iterator[tuple[str, ra
                 yield " ".join(words), range(before + 1, after)
 
 
-def _labelled_tokens(tokens: list[Token], main_text: str | None) -> Iterator[tuple[Token, bool]]:
-    """Words are article text if their block is. Tags are if they lie between such words."""
+def _labelled_tokens(page: str, main_text: str | None) -> Iterator[tuple[Token, bool]]:
+    """Words are article text if their block is. Tags are if they lie between such words.
+
+    A page that marks its article is also read as if it did not, to learn about those that don't.
+    """
+    tokens, unmarked = read_page(page), read_page(page, heed_marks=False)
     if main_text is None:
         chosen = {n for n, token in enumerate(tokens) if token.zone == markup.INSIDE}
     else:
@@ -148,8 +152,9 @@ def _labelled_tokens(tokens: list[Token], main_text: str | None) -> Iterator[tup
     words = {n for n in chosen if tokens[n].n_words}
     if words:
         first, last = min(words), max(words)
-        for n, token in enumerate(tokens):
-            yield token, n in words if token.n_words else first < n < last
+        for reading in [tokens] if tokens == unmarked else [tokens, unmarked]:
+            for n, token in enumerate(reading):
+                yield token, n in words if token.n_words else first < n < last
 
 
 def _multiplicity(token: Token) -> int:
@@ -162,10 +167,15 @@ def _scored_name(name: str) -> str:
 
 def _prior(name: str, zone: str) -> float:
     """How likely such a token is to be within the article, before any page is seen."""
-    if zone != markup.UNMARKED:
-        return 0.98 if zone == markup.INSIDE else 0.02
+    if name == markup.TITLE_WORDS or zone == markup.INSIDE:
+        return 0.98
+    if zone == markup.OUTSIDE:
+        return 0.02
+    is_core = zone == markup.CORE
     if name in _WORD_NAMES:
-        return 0.9 if name == markup.WORDS else 0.1
+        return (0.9 if is_core else 0.06) * (1 if name == markup.WORDS else 0.1)
     if name in _TEXT_TAGS:
         return 0.9
-    return 0.6 if name in _LIST_TAGS or name in ("a", "img") else 0.1
+    if name in _LIST_TAGS or name in ("a", "img", markup.FURNITURE):
+        return 0.6 if is_core else 0.3
+    return 0.1

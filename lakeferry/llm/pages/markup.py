@@ -8,11 +8,12 @@ from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Where a token stands: in what the page marks as its article, outside it, or on an unmarked page.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
+# Where a token stands: in or outside what the page marks as its article. On a page that marks none,
+# in or outside its core, the element whose own paragraphs hold the most words.
+INSIDE, OUTSIDE, CORE, FRINGE = "inside", "outside", "core", "fringe"
 
-# The names of tokens that are not a tag's own: words, linked words, and a whole menu or the like.
-WORDS, LINKED_WORDS, FURNITURE = "#words", "#linked", "#furniture"
+# The names of tokens that are not a tag's own: three sorts of words, and a whole menu or the like.
+WORDS, LINKED_WORDS, TITLE_WORDS, FURNITURE = "#words", "#linked", "#title", "#furniture"
 
 # Elements by the part that the HTML standard gives them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -21,6 +22,7 @@ BLOCKS = HEADINGS | frozenset(
     "figcaption figure footer form header hr html li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+_CONTAINERS = frozenset(["", "body", "center", "div", "form", "td"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset(
@@ -66,35 +68,61 @@ class Token(NamedTuple):
     n_words: int
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
     name: str
     parent: _Element | None
     is_furniture: bool = False
     is_article: bool = False
     is_link: bool = False
+    is_title: bool = False
+    has_breaks: bool = False
     n_words: int = 0
     holds_title: bool = False
     holds_article: bool = False
 
 
-def read_page(page: str) -> list[Token]:
+def read_page(page: str, heed_marks: bool = True) -> list[Token]:
     """The page's tokens. Scripts and comments vanish, and furniture shrinks to a single token."""
     events, elements = _parse(page)
     _classify(elements)
-    has_article = any(e.is_article and e.n_words and not e.is_furniture for e in elements)
-    elsewhere = OUTSIDE if has_article else UNMARKED
+    if heed_marks and any(e.is_article and e.n_words and not e.is_furniture for e in elements):
+        zones = {element: INSIDE if element.is_article else OUTSIDE for element in elements}
+    else:
+        zones = _core_and_fringe(events, elements)
     tokens: list[Token] = []
     for name, element, text, n_words in events:
-        zone = INSIDE if element.is_article else elsewhere
         if not element.is_furniture:
-            is_linked = name == WORDS and element.is_link
-            tokens.append(Token(LINKED_WORDS if is_linked else name, zone, text, n_words))
+            name = _sort_of_words(element) if name == WORDS else name
+            tokens.append(Token(name, zones[element], text, n_words))
         elif not tokens or tokens[-1].name != FURNITURE:
-            tokens.append(Token(FURNITURE, zone, None if name in BLOCKS else "", 0))
+            tokens.append(Token(FURNITURE, zones[element], None if name in BLOCKS else "", 0))
     return tokens
 
 
+def _sort_of_words(element: _Element) -> str:
+    if element.is_title:
+        return TITLE_WORDS
+    return LINKED_WORDS if element.is_link else WORDS
+
+
+def _core_and_fringe(events: list[tuple], elements: list[_Element]) -> dict[_Element, str]:
+    """Words count for the container of their paragraph, and twice if it also holds the title."""
+    containers = {elements[0]: elements[0]}
+    for element in elements[1:]:
+        is_held = element.name in BLOCKS and element.parent.name in _CONTAINERS
+        containers[element] = element.parent if is_held else containers[element.parent]
+    prose = Counter()
+    for _, element, _, n_words in events:
+        if not (element.is_furniture or element.is_link):
+            container = element if element.has_breaks else containers[element]
+            prose[container] += n_words * (1 + container.holds_title)
+    core, zones = max(prose, key=prose.get, default=None), {}
+    for element in elements:
+        zones[element] = CORE if element is core else zones.get(element.parent, FRINGE)
+    return zones
+
+
 def _parse(page: str) -> tuple[list[tuple], list[_Element]]:
     """Each tag and text with the element that it belongs to, and all elements, parents first."""
     current = _Element("", None)
@@ -134,12 +162,22 @@ def _parse(page: str) -> tuple[list[tuple], list[_Element]]:
                 element = current = _open(name, attributes, current)
                 elements.append(element)
                 n_open[name] += 1
-        events.append((name, element, None if name in BLOCKS else " " * (name == "br"), 0))
+        if name == "br" and _ends_in_line_break(events):
+            # A blank line parts paragraphs that have no tags of their own.
+            current.has_breaks |= current.name in _CONTAINERS
+            events.append((name, element, None, 0))
+        else:
+            events.append((name, element, None if name in BLOCKS else " " * (name == "br"), 0))
     if position < len(page):
         add_text(page[position:])
     return events, elements
 
 
+def _ends_in_line_break(events: list[tuple]) -> bool:
+    visible = (name for name, _, _, n_words in events[:-3:-1] if name != WORDS or n_words)
+    return next(visible, None) == "br"
+
+
 def _decode(text: str) -> str:
     try:
         return html.unescape(text)
@@ -151,6 +189,8 @@ def _decode(text: str) -> str:
 def _open(name: str, attributes: str, parent: _Element) -> _Element:
     element = _Element(name, parent, name in _FURNITURE_TAGS, name in ("article", "main"))
     element.is_link = name == "a" or parent.is_link
+    element.holds_title = name == "h1"
+    element.is_title = element.holds_title or parent.is_title and name not in BLOCKS
     if name not in ("html", "body") and attributes:
         names = " ".join("".join(value) for value in _NAMING_ATTRIBUTE.findall(attributes))
         names = _CAMEL_HUMP.sub("-", names).lower()
@@ -163,7 +203,6 @@ def _classify(elements: list[_Element]) -> None:
     """Clear what only looks like furniture, and hand both marks down to all descendants."""
     for element in reversed(elements[1:]):
         parent = element.parent
-        element.holds_title |= element.name == "h1"
         element.holds_article |= element.is_article
         parent.n_words += element.n_words
         parent.holds_title |= element.holds_title

@@ -25,6 +25,12 @@ MENU = "<ul>" + "<li><a href='/a?b>c'>Some page</a>" * 6 + "</ul>"
 FIRST, SECOND, ASIDE = (prose(seed, 35) for seed in range(3))
 
 
+@pytest.fixture(scope="module", params=["prior", "learned"])
+def scores(request, spark, sample_folder):
+    pages = queries.read_table(spark, sample_folder, "pages")
+    return fit_scores(pages) if request.param == "learned" else TokenScores()
+
+
 def extracted(spark, pages, scores=TokenScores()):
     rows = frame(spark, enumerate(pages), "page_id long, html string")
     result = extract_main_text(rows.withColumn("text", F.lit("clash")), scores, keep=["page_id"])
@@ -40,7 +46,7 @@ def test_the_query_returns_the_article_of_every_sample_page(spark, sample_folder
     assert bag(queries.main_text(spark, sample_folder)) == bag(expected)
 
 
-def test_furniture_goes_wherever_it_stands(spark):
+def test_furniture_goes_wherever_it_stands(spark, scores):
     article = f"<h1>Title</h1><p>{FIRST}<div class='ad-slot'>{ASIDE}</div><p>{SECOND}</p><p>End."
     comments = f"<section id=comments><article><p>{ASIDE * 5}</article></section>"
     pages = [
@@ -51,7 +57,17 @@ def test_furniture_goes_wherever_it_stands(spark):
         f"<nav>{MENU}<main>{article}<form>Mail <input></form><p hidden>{ASIDE}</main>",
         f"<article><header>{article.replace('</h1>', '</h1></header>')}</article><div>{ASIDE}",
     ]
-    assert extracted(spark, pages) == [f"Title\n\n{FIRST}\n\n{SECOND}\n\nEnd."] * len(pages)
+    assert set(extracted(spark, pages, scores)) == {f"Title\n\n{FIRST}\n\n{SECOND}\n\nEnd."}
+
+
+def test_the_article_is_found_without_any_telling_names(spark, scores):
+    title, remarks = "A title of some length", f"<div class=k><b>Kim</b><p>{ASIDE}</p></div>" * 4
+    pages = [
+        f"<div>{ASIDE}</div><div><h1>{title}</h1><p>{FIRST}<p>{SECOND}</div><div>{remarks}</div>",
+        f"{MENU}<div><h1>{title}</h1><div><p>{FIRST}<p>{SECOND}</div>{remarks}</div>",
+        f"<table><td>{MENU}<td><h1>{title}</h1>{FIRST}<br>\n<br>{SECOND}<td>{remarks}</table>",
+    ]
+    assert set(extracted(spark, pages, scores)) == {f"{title}\n\n{FIRST}\n\n{SECOND}"}
 
 
 def test_text_is_decoded_and_odd_pages_are_defined(spark):
