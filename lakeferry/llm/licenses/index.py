@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -56,7 +56,7 @@ class _Entry:
     words: np.ndarray
     weights: np.ndarray
     key_phrases: list[np.ndarray]
-    min_hits: int
+    keys: list[int]
 
 
 class TemplateIndex:
@@ -86,35 +86,58 @@ class TemplateIndex:
             for position in np.flatnonzero(np.isin(words, indexed)).tolist():
                 self._postings[int(words[position])].append((number, position))
             weights = idf[words] / idf[words].sum()
-            self._entries.append(_Entry(template.label, words, weights, phrases, len(keys)))
+            self._entries.append(_Entry(template.label, words, weights, phrases, keys))
 
     def notices(self, words: np.ndarray, min_score: float) -> list[Notice]:
         """The best notice of each label in a text, the first of equally good ones."""
-        origins = defaultdict(list)
-        for position in np.flatnonzero(self._is_indexed[words]).tolist():
-            for template, place in self._postings[int(words[position])]:
-                origins[template].append(position - place)
-        found = [
-            notice
-            for template, implied in origins.items()
-            for notice in self._verified(self._entries[template], words, np.sort(implied))
-            if notice.score >= min_score
-        ]
-        best = {n.label: n for n in sorted(found, key=lambda notice: (notice.score, -notice.start))}
+        probes = np.flatnonzero(self._is_indexed[words])
+        # For each template and rare word, the starts of the template that the word's places imply.
+        implied: dict[int, dict[int, list[np.ndarray]]] = defaultdict(lambda: defaultdict(list))
+        for word in np.unique(words[probes]).tolist():
+            positions = probes[words[probes] == word]
+            for template, place in self._postings[word]:
+                implied[template][word].append(positions - place)
+        found = []
+        for template, starts in implied.items():
+            entry = self._entries[template]
+            if all(key in starts for key in entry.keys):
+                found.append(_best_notice(entry, words, _agreed_starts(entry, starts)))
+        accepted = (notice for notice in found if notice and notice.score >= min_score)
+        best = {n.label: n for n in sorted(accepted, key=lambda n: (n.score, -n.start))}
         return sorted(best.values())
 
-    def _verified(self, entry: _Entry, words: np.ndarray, origins: np.ndarray) -> Iterator[Notice]:
-        """Try each start on which enough postings agree."""
-        agreeing = np.searchsorted(origins, origins + _DRIFT, "right") - np.arange(len(origins))
-        for origin in np.unique(origins[agreeing >= entry.min_hits]).tolist():
-            places = np.arange(origin - _DRIFT, origin + len(entry.words) + _DRIFT)
-            is_in_text = (places >= 0) & (places < len(words))
-            window = np.where(is_in_text, words.take(places, mode="clip"), OTHER_WORD)
-            if all(len(phrase_starts(window, phrase)) for phrase in entry.key_phrases):
-                nearby = np.lib.stride_tricks.sliding_window_view(window, 2 * _DRIFT + 1)
-                is_in_place = (nearby == entry.words[:, None]).any(axis=1)
-                score = round(float(entry.weights[is_in_place].sum()), 9)
-                yield Notice(entry.label, max(origin, 0), score)
+
+def _agreed_starts(entry: _Entry, implied: dict[int, list[np.ndarray]]) -> np.ndarray:
+    """Intersect the postings: the rarest key word's starts, where the other key word agrees.
+
+    Those on which most of the rare words agree come first.
+    """
+    starts = {word: np.unique(np.concatenate(lists)) for word, lists in implied.items()}
+    own = starts[entry.keys[0]]
+    agrees = {
+        word: np.searchsorted(others, own - _DRIFT) < np.searchsorted(others, own + _DRIFT + 1)
+        for word, others in starts.items()
+    }
+    order = np.argsort(-np.sum(list(agrees.values()), axis=0), kind="stable")
+    return own[order[agrees[entry.keys[-1]][order]]]
+
+
+def _best_notice(entry: _Entry, words: np.ndarray, starts: np.ndarray) -> Notice | None:
+    """Of the starts at which all key phrases stand, the one with the most words in place."""
+    best = None
+    for start in starts.tolist():
+        places = np.arange(start - _DRIFT, start + len(entry.words) + _DRIFT)
+        is_in_text = (places >= 0) & (places < len(words))
+        window = np.where(is_in_text, words.take(places, mode="clip"), OTHER_WORD)
+        if all(len(phrase_starts(window, phrase)) for phrase in entry.key_phrases):
+            nearby = np.lib.stride_tricks.sliding_window_view(window, 2 * _DRIFT + 1)
+            is_in_place = (nearby == entry.words[:, None]).any(axis=1)
+            score = round(float(entry.weights[is_in_place].sum()), 9)
+            if best is None or score > best.score:
+                best = Notice(entry.label, max(start, 0), score)
+            if score == 1:
+                break
+    return best
 
 
 def phrase_starts(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
