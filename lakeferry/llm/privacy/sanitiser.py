@@ -96,10 +96,13 @@ class Sanitiser:
         pairs = store(pairs.where(F.col("n_texts") >= self.min_texts), "co-occurrences")
         entities = pairs.where("term = ''").select("entity", F.col("n_both").alias("n_entity"))
         counts = map_texts(texts.select("text"), self._count, "term string, n long", 8 << 20)
-        terms = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
+        totals = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
+        # Stored, the counts let Spark split the pairs of a term that stands near every entity.
+        wanted = pairs.select("term").distinct().hint("shuffle_hash")
+        terms = store(totals.join(wanted, "term"), "term-counts")
         information = F.log(n_docs / F.col("n_entity"))
         disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
-        measured = terms.join(pairs.join(entities, "entity").hint("shuffle_hash"), "term")
+        measured = pairs.join(entities, "entity").join(terms, "term")
         is_revealing = disclosed > self.max_disclosure * information
         return measured.where(is_revealing).select("entity", "term")
 
