@@ -1 +1,6 @@
-"""Preparing a text corpus for training language models: filter, deduplicate, mix and pack it."""
+"""Preparing a text corpus for training language models: filter, deduplicate, mix and pack it.
+
+Every operator reads texts of any length whole, and gives an empty result for an empty table. It
+ignores the columns that it was not told about, or passes them on unchanged, whatever their names.
+Each states its own result for nulls, ties and repeated rows.
+"""

@@ -93,7 +93,8 @@ class SecretScan:
 
     An identifier needs a secret, a secret needs an identifier or an endpoint, and an endpoint
     needs both of the others. Parts that overlap do not complete each other. A null text is empty.
-    Every row is scanned on its own, also if its id is null or repeated.
+    Every row is scanned whole and on its own, also if its id is null or repeated. No other column
+    matters, and an empty table stays empty.
 
     Attributes:
         reach: The most code points between two parts of one credential.

@@ -43,8 +43,8 @@ class LicenseScan:
     def find(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_words`, all `mentions` in order, and each label's best `notices`.
 
-        Positions count words from 0. A null text is empty. Every row is scanned and counted, also
-        if its id is null or repeated. Other columns are ignored.
+        Positions count words from 0. A null text is empty. Every row is scanned whole and counted,
+        also if its id is null or repeated. No other column matters, and an empty table stays empty.
         """
         texts = ids_and_texts(docs, self.id_column, self.text_column)
         wording = (text for t in self.templates for text in (t.text, *t.key_phrases))

@@ -57,6 +57,7 @@ class Mixture:
     A category too small for its target is taken whole, and the others make up for it. A document
     without tokens has the probability of its categories. The draw depends only on the seed, id and
     text, so it is the same on every run, and repeated rows share their fate. Null ids are allowed.
+    Texts are counted whole, no other column matters, and an empty table stays empty.
 
     Attributes:
         tokens: A document's number of tokens, if not that of its words.

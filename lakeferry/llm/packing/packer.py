@@ -65,7 +65,8 @@ class RetrievalPacker:
 
         A null or empty text is the end id alone. Every row is packed, also if its id is null or
         repeated. Of equally relevant documents the smaller id comes first, and the result does not
-        depend on the order or partitions of the rows. Other columns are ignored.
+        depend on the order or partitions of the rows. A long text spans several sequences. No other
+        column matters, and an empty table has no pieces.
         """
         definition = Path(self.tokenizer_path or default_tokenizer_path()).read_text("utf-8")
         tokenizer = docs.sparkSession.sparkContext.broadcast(definition)

@@ -95,7 +95,8 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one blank, and blocks are
     joined by a blank line. Null or wordless HTML gives empty text. Of equally good stretches the
-    first wins. Every row is read on its own, so nulls and repeats in other columns don't matter.
+    first wins. Every row is read whole and on its own, so nulls and repeats in other columns don't
+    matter, and an empty table stays empty.
     """
     kept = F.struct(*map(column, keep)).alias("kept")
     rows = pages.select(kept, text_of(html_column).alias("text"))

@@ -48,7 +48,8 @@ class Sanitiser:
     """Marks protected entities, and the terms near them that disclose them.
 
     A document without a protected entity is left alone, and a null text is empty. Every row is
-    scanned and counted, also if its id is null or repeated.
+    scanned whole and counted, also if its id is null or repeated. No other column matters, and an
+    empty table stays empty.
 
     Attributes:
         max_disclosure: A term is marked if it gives away more than this share of an entity's

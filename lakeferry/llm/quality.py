@@ -127,6 +127,7 @@ class QualityFilter:
     A text with under ten words, or with over a fifth of its words in repeated five-word windows,
     has `base_failed` and is never kept. That covers null and empty texts. A probability of exactly
     `min_probability` keeps. Every row is judged and counted, also if its id is null or repeated.
+    Texts are read whole, no other column matters, and an empty table stays empty.
     """
 
     rules: Sequence[Rule] = RULES
