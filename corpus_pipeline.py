@@ -4,9 +4,9 @@ Each stage takes a Spark session, the documents that its predecessor kept, and t
 tables. All but the last return rows with the columns of `documents`.
 
 Every stage takes empty tables, texts of any length, nulls in any column and further columns, which
-all but the last pass on. A null text counts as empty: the first stage drops it, the next three treat
-it as a clean document like no other, and the last packs just its end id. A repeated row is reduced
-to one by the second stage, and otherwise treated like its twin.
+all but the last pass on. A null text counts as empty: the first stage drops it, the next three see
+a clean document like no other, and the last packs just its end id. A repeated row is reduced to one
+by the second stage, and otherwise treated like its twin.
 """
 
 from __future__ import annotations
