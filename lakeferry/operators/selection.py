@@ -74,17 +74,22 @@ class RowSelection:
         lookups, recents = views.where(f"{DAYS} IS NULL"), views.where(f"{DAYS} IS NOT NULL")
         if not self.usage.has_row_lookups:
             return self._set_aside(recents, tenants=[])
-        if tuning.fits_broadcast(lookups):
-            direct = self._limited(lookups.where(_IS_SHORT))
-            rest = lookups.where(f"NOT {_IS_SHORT}")
-        else:
-            heavy = reusable(self._heavy_tenants(lookups), "heavy-tenants")
-            direct = self._sorted_where_joined(lookups.join(heavy, "tenant_id", "left_anti"))
-            rest = lookups.join(heavy, "tenant_id")
-        tenants = few_keys(self.table.keyed(rest), self.table.tenant)
-        if tenants == [] and not self.usage.intervals:
-            return direct
-        return direct.union(self._set_aside(recents.unionByName(rest), tenants))
+        direct, rest = self._number_directly(lookups)
+        tenants = [] if rest is None else few_keys(self.table.keyed(rest), self.table.tenant)
+        if tenants != []:
+            return direct.union(self._set_aside(recents.unionByName(rest), tenants))
+        return direct.union(self._set_aside(recents, [])) if self.usage.intervals else direct
+
+    def _number_directly(self, views: DataFrame) -> tuple[NumberedViews, DataFrame | None]:
+        """The lookups' views that cannot overload a task, and the others, if there can be any."""
+        if not tuning.fits_broadcast(views):
+            heavy = reusable(self._heavy_tenants(views), "heavy-tenants")
+            ordinary = views.join(heavy, "tenant_id", "left_anti")
+            return self._sorted_where_joined(ordinary), views.join(heavy, "tenant_id")
+        short, long = self._limited(views.where(_IS_SHORT)), views.where(f"NOT {_IS_SHORT}")
+        if tuning.is_small(self.table.rows):
+            return short.union(self._sorted_where_joined(F.broadcast(long))), None
+        return short, long
 
     def _limited(self, views: DataFrame) -> NumberedViews:
         """Short views that are few enough to broadcast lose their later rows before any shuffle."""
@@ -115,27 +120,35 @@ class RowSelection:
         sweep = F.concat_ws("|", "_scope", F.isnull(DAYS), KEYS)
         short = views.where(_IS_SHORT).withColumn("_sweep", sweep)
         sweeps = short.groupBy("_sweep", "_scope", KEYS).agg(F.max(DAYS).alias(DAYS))
-        candidates = self._candidates(views.where(f"NOT {_IS_SHORT}"), sweeps, tenants)
-
+        if not self.usage.longest_short_limit or not self.usage.intervals and short.isEmpty():
+            sweeps = None
         sort_values, order = self._sorting
+        candidates = self._candidates(views.where(f"NOT {_IS_SHORT}"), sweeps, tenants)
         candidates = candidates.withColumns(sort_values)
-        long = cut_into_parts(candidates.where("_sweep IS NULL"), [VIEW], order)
+        parts = cut_into_parts(candidates.where("_sweep IS NULL"), [VIEW], order)
+        long = NumberedViews.of(parts, self.columns)
+        if sweeps is None:
+            return long
         swept = candidates.where("_sweep IS NOT NULL").drop(VIEW, LIMIT, TIERS, KEYS)
         firsts = first_rows(swept, _SWEEP_GROUP, order, self.usage.longest_short_limit)
         offered = firsts.join(short, "_sweep").where(f"({_IN_INTERVAL}) AND {POSITION} < {LIMIT}")
         chosen = first_rows(offered, [VIEW], order, self.usage.longest_short_limit)
-        of_short = NumberedViews.of_short(chosen, self.columns)
-        return NumberedViews.of(long, self.columns).union(of_short)
+        return long.union(NumberedViews.of_short(chosen, self.columns))
 
-    def _candidates(self, long: DataFrame, sweeps: DataFrame, tenants: list | None) -> DataFrame:
+    def _candidates(
+        self, long: DataFrame, sweeps: DataFrame | None, tenants: list | None
+    ) -> DataFrame:
         """All rows of the long views, and those of the sweeps that a sample cannot rule out."""
         is_wanted = F.lit(True) if tenants is None else column(self.table.tenant).isin(tenants)
         if self.usage.intervals:
             is_wanted |= is_recent(self.table, self.usage.intervals[-1], self.now)
         rows = self.table.rows.where(is_wanted)
-        sort_values, order = self._sorting
-        paired = self._in_views(rows, long.unionByName(sweeps, allowMissingColumns=True))
-        if not tuning.is_small(rows) and not sweeps.isEmpty():
+        views = long.withColumn("_sweep", F.lit(None).cast("string"))
+        if sweeps is not None:
+            views = views.unionByName(sweeps, allowMissingColumns=True)
+        paired = self._in_views(rows, views)
+        if sweeps is not None and not tuning.is_small(rows):
+            sort_values, order = self._sorting
             sample = self._in_views(rows.sample(_CUTOFF_SAMPLE, seed=0), sweeps)
             paired, sample = paired.withColumns(sort_values), sample.withColumns(sort_values)
             limit = self.usage.longest_short_limit

@@ -136,6 +136,7 @@ def _sources(frame: DataFrame) -> set[_Source]:
 
 @lru_cache(maxsize=64)
 def _count_rows(source: _Source) -> int:
-    """This reads no column, so of Parquet files only the footers."""
+    """This shuffles nothing and reads no column, so of Parquet files only the footers."""
     datasets = source.spark._jvm.org.apache.spark.sql.classic.Dataset
-    return datasets.ofRows(source.spark._jsparkSession, source.plan).count()
+    rows = DataFrame(datasets.ofRows(source.spark._jsparkSession, source.plan), source.spark)
+    return rows.select()._jdf.queryExecution().toRdd().count()
