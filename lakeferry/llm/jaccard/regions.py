@@ -21,7 +21,7 @@ _LEAST_WEIGHT = 1_000
 
 _PLACED = (
     "region long, doc_id long, shingles array<long>, children array<long>, "
-    "distance double, is_core boolean"
+    "pivot long, distance double, is_core boolean"
 )
 
 
@@ -50,6 +50,7 @@ class RegionJoin:
             tiles = self._tiles(placed.join(divisible, "region", "left_anti"))
             small = members.join(large, "region", "left_anti")
             found.append(self._join_in_tasks(small.unionByName(tiles)))
+            found.append(placed.where("is_core").select("doc_id", "pivot"))
             if divisible.isEmpty():
                 return reduce(DataFrame.union, found)
             divided = placed.join(divisible, "region", "left_semi")
@@ -73,15 +74,15 @@ class RegionJoin:
     def _place(self, members: DataFrame) -> DataFrame:
         """Draw pivots for each large region, and find the child regions of each of its members.
 
-        `distance` and `is_core`, whether the two link, refer to the region's most central pivot.
+        `distance` and `is_core`, whether the two link, refer to the region's most central `pivot`.
         """
         n_parts = self._parts_for(F.col("weight"))
         lot = F.xxhash64("region", "doc_id", "shingles")
         drawn = members.groupBy("region", "weight", F.pmod(lot, metric.PIVOT_CANDIDATES)).agg(
-            F.min_by("shingles", lot).alias("shingles"), F.min(lot).alias("lot")
+            F.min_by(F.struct("doc_id", "shingles", lot.alias("lot")), lot).alias("member")
         )
         every_part = F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part")
-        candidates = drawn.select("region", "shingles", "lot", every_part)
+        candidates = drawn.select("region", "member.*", every_part)
         parts = members.select("region", "shingles", "doc_id", F.pmod(lot, n_parts).alias("part"))
         rows = parts.unionByName(candidates, allowMissingColumns=True)
         dealt = rows.withColumn("task", F.xxhash64("region", "part")).repartition("task")
@@ -90,21 +91,22 @@ class RegionJoin:
             own = rows.filter(pc.is_null(rows["lot"]))
             if not len(own):
                 return
-            drawn = arrays.rows_of(rows.filter(pc.is_valid(rows["lot"])).sort_by("lot")["shingles"])
-            pivots = [drawn[pivot] for pivot in metric.choose_pivots(drawn)]
-            split = metric.split_by_pivots(pivots, arrays.rows_of(own["shingles"]), self.threshold)
+            drawn = rows.filter(pc.is_valid(rows["lot"])).sort_by("lot")
+            pivots = drawn.take(metric.choose_pivots(arrays.rows_of(drawn["shingles"])))
+            sets = (arrays.rows_of(side["shingles"]) for side in (pivots, own))
+            split = metric.split_by_pivots(*sets, self.threshold)
             children = arrays.lists([np.flatnonzero(is_inside) for is_inside in split.regions.T])
             kept = [own[name] for name in ("region", "doc_id", "shingles")]
-            yield [*kept, children, split.distances[0], split.linked[0]]
+            central = pa.repeat(pivots["doc_id"][0], len(own))
+            yield [*kept, children, central, split.distances[0], split.linked[0]]
 
         return map_groups(dealt, "task", place, _PLACED)
 
     def _tiles(self, placed: DataFrame) -> DataFrame:
         """Cover regions that pivots cannot divide, such as a mass of near copies, by small ones.
 
-        The core, which links with the pivot, is connected already, and its parts need only meet
-        the pivot again. Each part of the fringe meets every other, and every part of the core that
-        the triangle inequality leaves within its reach.
+        The core, which links with the pivot, is connected already. Each part of the fringe meets
+        every other, and those members of the core that the triangle inequality leaves in reach.
         """
         is_core = F.col("is_core")
         shapes = placed.groupBy("region").agg(
@@ -115,21 +117,15 @@ class RegionJoin:
         n_fringe, n_core = F.col("n_fringe"), F.col("n_core")
         lot = F.xxhash64("doc_id", "shingles")
         part = F.when(is_core, n_fringe + F.pmod(lot, n_core)).otherwise(F.pmod(lot, n_fringe))
-        rows = placed.join(store(shapes, "tile-shapes"), "region").withColumn("part", part)
-
-        def tile(one: Column, other: Column) -> Column:
-            return F.array(F.least(one, other), F.greatest(one, other))
-
-        def meeting(count: Column) -> Column:
-            return F.transform(F.sequence(F.lit(0), count - 1), lambda n: tile(F.col("part"), n))
-
         reach = F.col("distance") + self.threshold.radius + metric.SLACK
-        with_fringe = F.when(reach >= F.col("fringe_distance"), meeting(n_fringe))
-        core_parts = F.when(F.col("distance") == 0, F.sequence(n_fringe, n_fringe + n_core - 1))
-        with_pivot = F.transform(core_parts.otherwise(F.array("part")), lambda n: tile(n, n))
-        of_core = F.concat(with_pivot, with_fringe.otherwise(F.array()))
-        tiles = F.when(is_core, of_core).otherwise(meeting(n_fringe + n_core))
-        return _as_members(rows.withColumn("tile", F.explode(tiles)), "tile")
+        last_partner = F.when(is_core, n_fringe).otherwise(n_fringe + n_core) - 1
+        rows = (
+            placed.join(store(shapes, "tile-shapes"), "region")
+            .where(reach >= F.col("fringe_distance"))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
+            .withColumn("tile", F.sort_array(F.array(part, "partner")))
+        )
+        return _as_members(rows, "tile")
 
     def _parts_for(self, weight: Column) -> Column:
         """Into how many parts to deal this weight so that two of them fit a task."""
