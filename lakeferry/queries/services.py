@@ -30,8 +30,8 @@ def _replay_table(data: Dataset) -> tuple[Replay, LakeTable]:
 
 
 def _replay_requests(data: Dataset, portion: int = FILES_PER_PORTION) -> tuple[Replay, DataFrame]:
-    replay = Replay(data.requests(), "received_at")
-    return replay, replay.requests(data.requests(), portion)
+    replay = Replay(data.requests(), "received_at", portion=portion)
+    return replay, replay.requests(data.requests())
 
 
 def _replay_log(data: Dataset) -> tuple[Replay, DataFrame]:

@@ -43,10 +43,13 @@ class Replay:
 
     Args:
         pace, time: The periods hold about equal numbers of the rows of `pace`, by this column.
+        portion: The most files of each input in one micro-batch.
     """
 
-    def __init__(self, pace: DataFrame, time: str, periods: int = 3) -> None:
-        self._spark = pace.sparkSession
+    def __init__(
+        self, pace: DataFrame, time: str, periods: int = 3, portion: int = FILES_PER_PORTION
+    ) -> None:
+        self._spark, self._portion = pace.sparkSession, portion
         self._feeds: list[_Feed] = []
         self._partitions = 1
         fractions = [period / periods for period in range(periods)]
@@ -56,18 +59,17 @@ class Replay:
     def stream(self, rows: DataFrame, time: str) -> DataFrame:
         """`rows` as a stream in which each arrives in the period of its column `time`."""
         location = self._stage(rows, time, lambda dated: dated.write.format("parquet"))
-        return self._spark.readStream.schema(rows.schema).parquet(location)
+        reader = self._spark.readStream.option("maxFilesPerTrigger", self._portion)
+        return reader.schema(rows.schema).parquet(location)
 
     def table(self, table: LakeTable) -> LakeTable:
         """A lake table that grows as it once did."""
         return table.with_rows(self.stream(table.rows, table.loaded_at))
 
-    def requests(
-        self, requests: DataFrame, files_per_portion: int = FILES_PER_PORTION
-    ) -> DataFrame:
+    def requests(self, requests: DataFrame) -> DataFrame:
         """Requests as a queue consumer lands them, in the order in which they were received."""
         location = self._stage(requests, "received_at", request_writer)
-        return follow_requests(self._spark, location, files_per_portion=files_per_portion)
+        return follow_requests(self._spark, location, files_per_portion=self._portion)
 
     def run(self, start: Callable[[ServiceHome], StreamingQuery]) -> ServiceHome:
         """Play all periods through the service that `start` starts. Returns its home."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from lakeferry import tuning
+from lakeferry.queries import services
 from lakeferry.queries.catalog import all_queries
 from lakeferry.session import configured
+from lakeferry.streaming.replay import Replay
 from tests.support import bag, run_sql
 
 QUERIES = {name: query for name, query in all_queries().items() if query.sql}
@@ -53,3 +57,17 @@ def test_with_large_tables_and_few_requests(spark, odd_folder, large_scale, name
 @pytest.mark.parametrize("name", ["tenant_export", "answer_requests", "request_rejects"])
 def test_on_sample_tables(spark, sample_folder, name):
     assert_matches_sql(spark, sample_folder, name)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_active_filter", "active_tenant_feed", "stream_lookup_join"]
+)
+def test_two_inputs_that_come_one_file_at_a_time(spark, sample_folder, monkeypatch, name):
+    monkeypatch.setattr(services, "Replay", partial(Replay, periods=1, portion=1))
+    stage = Replay._stage
+
+    def stage_in_three_files(replay, rows, *arguments):
+        return stage(replay, rows.repartition(3), *arguments)
+
+    monkeypatch.setattr(Replay, "_stage", stage_in_three_files)
+    assert_matches_sql(spark, sample_folder, name)
