@@ -84,7 +84,7 @@ class _WaitingRoom:
         self._follower.handle(decided.where("is_due").select("follower.*"), batch_id)
         self.is_empty = decided.where("NOT is_due").isEmpty()
         for table in (self._gathered, self._released):
-            table.remove_own_before(last)
+            table.remove_own_before(batch_id)
 
     def _advance_leader(self, batch: DataFrame, batch_id: int) -> Column:
         """Hand over the leader's rows. Returns the test for the follower's that are then due."""
