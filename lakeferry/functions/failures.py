@@ -26,12 +26,17 @@ def statement_fault(error: PySparkException | Py4JJavaError) -> str | None:
             return None
         if is_named and (cause.getSqlState() or "").startswith(_STATEMENT_STATES):
             return cause.getCondition()
-    # The scheduler reports lost executors and cancelled jobs without a cause of their own.
-    if not causes or _is(causes[-1], "org.apache.spark.SparkException"):
+    if not causes or _is_from_scheduler(causes[-1]):
         return None
     return causes[-1].getClass().getSimpleName()
 
 
+def _is_from_scheduler(root_cause: JavaObject) -> bool:
+    """Lost executors and cancelled jobs are reported without a cause of their own."""
+    is_plain = root_cause.getClass().getName() == "org.apache.spark.SparkException"
+    return is_plain and root_cause.getCondition() in (None, "SPARK_JOB_CANCELLED")
+
+
 def _causes(error: Exception) -> list[JavaObject]:
     causes = [getattr(error, "java_exception", None) or getattr(error, "_origin", None)]
     while causes[-1] is not None:
