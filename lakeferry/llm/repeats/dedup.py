@@ -27,6 +27,7 @@ from lakeferry.llm.repeats.suffixes import bucket_runs, equal_groups
 
 # A piece holds the bytes of a run of windows. A row without bytes is a repeated span.
 _PIECE = f"doc {DOCUMENT_KEY}, start int, end int, bucket long, n_parts int, bytes binary"
+_PIECE_COLUMNS = ["doc", "start", "end", "bucket", "n_parts", "bytes"]
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ class RepeatRemoval:
         while True:
             slack //= 8
             part = F.pmod(F.xxhash64("doc", "start", F.lit(len(found))), F.col("n_parts"))
-            dealt = pieces.withColumn("task", F.xxhash64("bucket", part)).repartition("task")
+            task = F.xxhash64("bucket", part, F.when(F.isnull("bucket"), F.col("doc")))
+            dealt = pieces.withColumn("task", task).repartition("task")
             sort = partial(self._sort, anchor_bytes=self.min_bytes - slack)
             outcome = store(map_groups(dealt, "task", sort, _PIECE, min_rows=1_000), "sorted")
             found.append(outcome.where(F.col("bucket").isNull()).select("doc", "start", "end"))
@@ -110,27 +112,26 @@ class RepeatRemoval:
         return F.ceil(F.count(F.lit(1)) / self.task_pieces).cast("int").alias("n_parts")
 
     def _fetch(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Cut out the pieces. Of those that are equal within a chunk, only one is shuffled."""
         for chunk in chunks:
             data, offsets = arrays.flat_bytes(chunk["text"])
             runs = chunk["runs"].flatten()
             rows = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["runs"]))
             starts = runs.field("start").to_numpy()
             lengths = runs.field("n_windows").to_numpy() + self.min_bytes - 1
-            yield [
-                *(chunk["doc"].take(rows), starts, starts + lengths),
-                *(runs.field("bucket"), runs.field("n_parts")),
-                _substrings(data, offsets[rows] + starts, lengths),
-            ]
+            columns = {"doc": chunk["doc"].take(rows), "start": starts, "end": starts + lengths}
+            columns |= {name: runs.field(name) for name in ("bucket", "n_parts")}
+            columns["bytes"] = _substrings(data, offsets[rows] + starts, lengths)
+            copies, distinct = _set_copies_aside(pa.record_batch(columns))
+            yield from (copies, distinct.columns)
 
     def _sort(self, pieces: pa.RecordBatch, anchor_bytes: int) -> Iterator[Columns]:
         """Report the repeated spans of whole buckets or parts, and what parts must pass on."""
-        # Equal pieces are repeated as a whole, and only one of them need be sorted.
-        codes = pc.dictionary_encode(pieces["bytes"]).indices.to_numpy()
-        _, firsts, n_copies = np.unique(codes, return_index=True, return_counts=True)
-        copies = pieces.filter(n_copies[codes] > 1)
-        yield _span_rows(copies["doc"], copies["start"], copies["end"])
+        is_span = pc.is_null(pieces["bucket"])
+        yield pieces.filter(is_span).select(_PIECE_COLUMNS).columns
+        copies, pieces = _set_copies_aside(pieces.filter(pc.invert(is_span)))
+        yield copies
 
-        pieces = pieces.take(firsts)
         data, offsets = arrays.flat_bytes(pieces["bytes"])
         shifts = pieces["start"].to_numpy() - offsets[:-1]
         n_windows = np.diff(offsets) - self.min_bytes + 1
@@ -186,6 +187,14 @@ class RepeatRemoval:
         return [(start, end) for start, end in narrowed if start < end]
 
 
+def _set_copies_aside(pieces: pa.RecordBatch) -> tuple[Columns, pa.RecordBatch]:
+    """The spans of equal pieces, which are repeated as a whole, and one of every piece."""
+    codes = pc.dictionary_encode(pieces["bytes"]).indices.to_numpy()
+    _, firsts, n_copies = np.unique(codes, return_index=True, return_counts=True)
+    copies = pieces.filter(n_copies[codes] > 1)
+    return _span_rows(copies["doc"], copies["start"], copies["end"]), pieces.take(firsts)
+
+
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
     whole = data.tobytes()
     return [whole[start : start + n] for start, n in zip(starts.tolist(), lengths.tolist())]
