@@ -27,6 +27,9 @@ class Threshold:
 # Inputs up to this size are not sampled for skew: the sample would cost more than it can save.
 SMALL_INPUT_BYTES = Threshold("spark.lakeferry.smallInputBytes", 8 * _MIB)
 
+# Nor may they have more rows than this, since any number of copies can be compressed into it.
+SMALL_INPUT_ROWS = Threshold("spark.lakeferry.smallInputRows", 250_000)
+
 # A group with fewer rows than about this stays in one task, whatever its share of the input.
 HOT_GROUP_MIN_ROWS = Threshold("spark.lakeferry.hotGroupMinRows", 50_000)
 
@@ -47,12 +50,10 @@ _BYTES_PER_CORE = 16 * _MIB
 
 # Below this, one task is quick enough.
 _TINY_BYTES = 256 * _KIB
+_TINY_ROWS = 8_000
 
 _MAX_BROADCAST_BYTES = 64 * _MIB
 
-# However well a row is compressed, it counts as this much against a limit in bytes.
-_LEAST_BYTES_PER_ROW = 32
-
 # What Spark's statistics give for a source of unknown size.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -69,12 +70,14 @@ class _Source:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether every source of `frame` is known to have few bytes and few rows."""
-    return _is_within(frame, SMALL_INPUT_BYTES.get(frame.sparkSession))
+    spark = frame.sparkSession
+    return _is_within(frame, SMALL_INPUT_BYTES.get(spark), SMALL_INPUT_ROWS.get(spark))
 
 
 def is_tiny(frame: DataFrame) -> bool:
     """Whether `frame` comes from a few thousand rows at most."""
-    return _is_within(frame, min(_TINY_BYTES, SMALL_INPUT_BYTES.get(frame.sparkSession)))
+    max_bytes = min(_TINY_BYTES, SMALL_INPUT_BYTES.get(frame.sparkSession))
+    return _is_within(frame, max_bytes, _TINY_ROWS)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -115,11 +118,11 @@ def task_count(frame: DataFrame) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
-def _is_within(frame: DataFrame, limit_bytes: int) -> bool:
+def _is_within(frame: DataFrame, max_bytes: int, max_rows: int) -> bool:
     sources = _sources(frame)
-    if any(source.n_bytes > limit_bytes for source in sources):
+    if any(source.n_bytes > max_bytes for source in sources):
         return False
-    return all(_count_rows(source) * _LEAST_BYTES_PER_ROW <= limit_bytes for source in sources)
+    return all(_count_rows(source) <= max_rows for source in sources)
 
 
 def _largest_source_bytes(frame: DataFrame) -> int:
