@@ -89,9 +89,11 @@ def table_scans(plans):
     return re.findall(r"FileScan .*/businesses\.parquet.*", "".join(plans))
 
 
-@pytest.mark.parametrize("name", ["answer_requests", "answer_export"])
-def test_query_mode_scans_a_large_table_at_most_four_times(large_table_plans, name):
-    assert 1 <= len(table_scans(large_table_plans(name))) <= 4
+@pytest.mark.parametrize(
+    ("name", "most"), [("answer_requests", 4), ("answer_export", 4), ("request_top_k", 2)]
+)
+def test_query_mode_scans_a_large_table_only_a_few_times(large_table_plans, name, most):
+    assert 1 <= len(table_scans(large_table_plans(name))) <= most
 
 
 def test_short_lookups_are_limited_before_the_shuffle(large_table_plans):
