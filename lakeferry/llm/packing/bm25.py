@@ -1,44 +1,112 @@
-"""The BM25 inverted index of one shard, which is queried with the shard's own documents."""
+"""BM25: the statistics of the whole corpus, and the inverted index of one shard.
+
+Every shard weighs its terms by the same statistics. Its own would mislead, since a shard of related
+documents is full of the very terms that set them apart from the rest.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.llm import arrays
+from lakeferry.llm.frames import Columns, map_texts
 from lakeferry.llm.words import NOT_ALPHANUMERIC, split_words
 
 # The usual constants of BM25: how soon a term's frequency saturates, and how much length counts.
 _K1, _B = 1.2, 0.75
 
+# Terms are counted by the first bits of their hash, which bounds the statistics at 16 MB.
+_COUNTER_BITS = 21
+_N_COUNTERS = 1 << _COUNTER_BITS
+
+
+@dataclass(frozen=True)
+class CorpusStatistics:
+    """The numbers of all texts and words, and in `holders` of the texts with a counter's terms."""
+
+    n_texts: int
+    n_words: int
+    holders: np.ndarray
+
+
+class Postings:
+    """For each term of some texts, the list of the `docs` that hold it, with its `frequencies`."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        words = split_words(texts, NOT_ALPHANUMERIC)
+        # With the document in the low bits of each word's hash, one sort gives all posting lists.
+        doc_mask = np.uint64((1 << len(texts).bit_length()) - 1)
+        keys = words.hashes() & ~doc_mask | words.text_numbers().view(np.uint64)
+        keys, self.frequencies = arrays.counted(keys)
+        self.docs, self.doc_words = (keys & doc_mask).view(np.int64), words.counts
+        self.list_starts = arrays.run_starts(keys & ~doc_mask)
+        self.list_lengths = arrays.run_lengths(self.list_starts, len(keys))
+        self.counters = (keys[self.list_starts] >> np.uint64(64 - _COUNTER_BITS)).view(np.int64)
+
+    def weights(self, corpus: CorpusStatistics) -> np.ndarray:
+        """What each posting adds to the score of its document."""
+        holders = np.minimum(corpus.holders[self.counters], corpus.n_texts)
+        idf = np.log1p((corpus.n_texts - holders + 0.5) / (holders + 0.5))
+        damping = _K1 * (1 - _B + _B * self.doc_words * (corpus.n_texts / max(corpus.n_words, 1)))
+        saturation = self.frequencies / (self.frequencies + damping[self.docs])
+        return np.repeat(idf * (_K1 + 1), self.list_lengths) * saturation
+
+
+def measure_corpus(texts: DataFrame) -> CorpusStatistics:
+    """Count the terms in the column `text` of all rows."""
+
+    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # The last two counts are those of texts and of words.
+        counts = np.zeros(_N_COUNTERS + 2, np.int64)
+        for chunk in chunks:
+            postings = Postings(chunk["text"])
+            np.add.at(counts, postings.counters, postings.list_lengths)
+            counts[-2:] += len(chunk), postings.doc_words.sum()
+        yield [np.flatnonzero(counts), counts[counts > 0]]
+
+    partial = map_texts(texts.select("text"), count, "counter int, n long")
+    totals = partial.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_N_COUNTERS + 2, np.int64)
+    counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
+    return CorpusStatistics(*counts[-2:].tolist(), counts[:-2])
+
+
+def key_terms(texts: pa.Array, corpus: CorpusStatistics) -> np.ndarray:
+    """The counter of each text's heaviest term that another text has too, or else 0."""
+    postings = Postings(texts)
+    is_shared = np.repeat(corpus.holders[postings.counters] > 1, postings.list_lengths)
+    weights, heaviest = postings.weights(corpus) * is_shared, np.zeros(len(texts))
+    np.maximum.at(heaviest, postings.docs, weights)
+    best = np.flatnonzero(is_shared & (weights == heaviest[postings.docs]))
+    terms = np.searchsorted(postings.list_starts, best, "right") - 1
+    keys = np.zeros(len(texts), np.int64)
+    np.maximum.at(keys, postings.docs[best], postings.counters[terms])
+    return keys
+
 
 class Bm25Index:
     """A document's query is the `query_terms` heaviest of its terms that another one has too."""
 
-    def __init__(self, texts: pa.Array, query_terms: int) -> None:
-        words = split_words(texts, NOT_ALPHANUMERIC)
+    def __init__(self, texts: pa.Array, corpus: CorpusStatistics, query_terms: int) -> None:
+        postings = self._postings = Postings(texts)
         self._n_docs, self._query_terms = len(texts), query_terms
-        # With the document in the low bits of each word's hash, one sort gives all posting lists.
-        doc_bits = np.uint64(len(texts).bit_length())
-        keys = words.hashes() << doc_bits | words.text_numbers().view(np.uint64)
-        postings, frequencies = arrays.counted(keys)
-        self._docs = (postings & (np.uint64(1) << doc_bits) - np.uint64(1)).view(np.int64)
-        self._list_starts = arrays.run_starts(postings >> doc_bits)
-        self._list_lengths = arrays.run_lengths(self._list_starts, len(postings))
-
-        terms = np.repeat(np.arange(len(self._list_starts)), self._list_lengths)
-        idf = np.log1p((len(texts) - self._list_lengths + 0.5) / (self._list_lengths + 0.5))
-        damping = _K1 * (1 - _B + _B * words.counts / max(words.counts.mean(), 1e-9))
-        self._weights = idf[terms] * frequencies * (_K1 + 1) / (frequencies + damping[self._docs])
-
-        shared = np.flatnonzero(self._list_lengths[terms] > 1)
-        heaviest_first = self._docs[shared] + 1 / (2 + self._weights[shared])
+        self._weights = postings.weights(corpus)
+        terms = np.repeat(np.arange(len(postings.list_starts)), postings.list_lengths)
+        shared = np.flatnonzero(postings.list_lengths[terms] > 1)
+        owners = postings.docs[shared]
+        heaviest_first = owners + 1 / (2 + self._weights[shared])
         self._terms_by_doc = terms[shared[np.argsort(heaviest_first)]]
-        self._doc_offsets = arrays.offsets_of(np.bincount(self._docs[shared], minlength=len(texts)))
+        self._doc_offsets = arrays.offsets_of(np.bincount(owners, minlength=len(texts)))
 
     def scores(self, doc: int) -> np.ndarray:
         """The score of every document for the query of `doc`."""
         own = self._terms_by_doc[self._doc_offsets[doc] : self._doc_offsets[doc + 1]]
-        query = own[: self._query_terms]
-        hits = arrays.ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._docs[hits], self._weights[hits], self._n_docs).astype(float)
+        query, postings = own[: self._query_terms], self._postings
+        hits = arrays.ranges(postings.list_starts[query], postings.list_lengths[query])
+        return np.bincount(postings.docs[hits], self._weights[hits], self._n_docs).astype(float)

@@ -1,8 +1,9 @@
 """Lexical retrieval packing.
 
-Documents are dealt into shards of bounded size, and each shard gets a BM25 index. A seed document
-opens a sequence, and its best unused neighbours fill it. The neighbour that does not fit is cut,
-and its rest seeds the next sequence. So only the last sequence of a shard needs padding.
+Documents are routed into shards of bounded size by their heaviest term, so that related ones meet
+however large the corpus is, and each shard gets a BM25 index. A seed document opens a sequence, and
+its best unused neighbours fill it. The neighbour that does not fit is cut, and its rest seeds the
+next sequence. So only the last sequence of a shard needs padding.
 """
 
 from __future__ import annotations
@@ -10,22 +11,23 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.columns import column, constant
+from lakeferry.functions.columns import column
 from lakeferry.llm import arrays, frames
 from lakeferry.llm.frames import Columns
-from lakeferry.llm.packing.bm25 import Bm25Index
+from lakeferry.llm.packing.bm25 import Bm25Index, CorpusStatistics, key_terms, measure_corpus
 from lakeferry.llm.packing.tokens import default_tokenizer_path, encoder_for
 
-# Groups are hashed into so many slots, which bounds the sizes that are collected.
-_GROUP_SLOTS = 256
+# Groups and key terms are hashed into so many slots. A cell is one of each, so the table of cells,
+# which is collected and broadcast, has at most a million short rows.
+_GROUP_SLOTS, _TERM_SLOTS = 256, 4_096
 
 # What a document weighs besides its bytes, which bounds the documents of a shard.
 _DOCUMENT_BYTES = 256
@@ -69,13 +71,20 @@ class RetrievalPacker:
         column matters, and an empty table has no pieces.
         """
         definition = Path(self.tokenizer_path or default_tokenizer_path()).read_text("utf-8")
-        tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
+        group = F.pmod(F.xxhash64(F.lit(0), *map(column, self.group_by)), F.lit(_GROUP_SLOTS))
+        texts = docs.select(
+            column(self.id_column).cast("long").alias("doc_id"),
+            frames.text_of(self.text_column).alias("text"),
+            group.alias("group"),
+        )
+        context = docs.sparkSession.sparkContext
+        tokenizer, corpus = context.broadcast(definition), context.broadcast(measure_corpus(texts))
 
         def pack(rows: pa.RecordBatch) -> Iterator[Columns]:
             rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, offsets = encoder_for(tokenizer.value).encode(rows["text"])
             ids, sizes = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
-            index = Bm25Index(rows["text"], self.query_terms)
+            index = Bm25Index(rows["text"], corpus.value, self.query_terms)
             *layout, relevance = zip(*_fill(index, sizes.tolist(), self.sequence_tokens))
             owners, starts, lengths, sequences, places = map(np.array, layout)
             firsts = arrays.offsets_of(sizes)[owners] + starts
@@ -86,7 +95,8 @@ class RetrievalPacker:
                 arrays.lists(cut),
             ]
 
-        return frames.map_groups(self._sharded(docs), "shard", pack, _PIECE)
+        routed = frames.store(_routed(texts, corpus), "routed-texts")
+        return frames.map_groups(self._sharded(routed), "shard", pack, _PIECE)
 
     def sequences(self, docs: DataFrame) -> DataFrame:
         """Per `sequence_id`: its `ids`, unpadded, and the `doc_ids` and `offsets` of its pieces."""
@@ -99,23 +109,29 @@ class RetrievalPacker:
             F.col("pieces.offset").alias("offsets"),
         )
 
-    def _sharded(self, docs: DataFrame) -> DataFrame:
-        """Lay the groups end to end, scatter each over its own stretch, and cut evenly."""
-        slot = F.pmod(F.xxhash64(F.lit(0), *map(column, self.group_by)), F.lit(_GROUP_SLOTS))
-        texts = docs.select(
-            column(self.id_column).cast("long").alias("doc_id"),
-            frames.text_of(self.text_column).alias("text"),
-            slot.cast("int").alias("slot"),
-        )
-        weight = F.sum(F.octet_length("text") + _DOCUMENT_BYTES)
-        weights = dict(texts.groupBy("slot").agg(weight).collect())
-        sizes = [weights.get(slot, 0) for slot in range(_GROUP_SLOTS)]
-        total = max(1, sum(sizes))
+    def _sharded(self, routed: DataFrame) -> DataFrame:
+        """Lay the cells end to end, scatter each over its own stretch, and cut evenly."""
+        cells = routed.groupBy("cell").agg(F.sum("weight").alias("size")).toArrow().sort_by("cell")
+        bounds = arrays.offsets_of(cells["size"].to_numpy())
+        stretches = routed.sparkSession.createDataFrame(cells.append_column("first", [bounds[:-1]]))
+        total = max(1, int(bounds[-1]))
         n_shards = -(-total // self.shard_bytes)
-        before = constant([0, *accumulate(sizes)], "array<long>")[F.col("slot")]
-        within = F.pmod(F.xxhash64("doc_id", "text"), constant(sizes, "array<long>")[F.col("slot")])
-        shard = F.floor((before + within) / total * n_shards).cast("int").alias("shard")
-        return frames.deal_in_turn(texts.select("doc_id", "text", shard), "shard", n_shards)
+        place = F.col("first") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
+        shard = F.floor(place / total * n_shards).cast("int").alias("shard")
+        placed = routed.join(F.broadcast(stretches), "cell").select("doc_id", "text", shard)
+        return frames.deal_in_turn(placed, "shard", n_shards)
+
+
+def _routed(texts: DataFrame, corpus: Broadcast[CorpusStatistics]) -> DataFrame:
+    """Each `doc_id` and `text` with its `weight`, and the `cell` of its group and key term."""
+
+    def route(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            slots = key_terms(chunk["text"], corpus.value) % _TERM_SLOTS
+            yield [chunk["doc_id"], chunk["text"], chunk["group"].to_numpy() * _TERM_SLOTS + slots]
+
+    routed = frames.map_texts(texts, route, "doc_id long, text string, cell long")
+    return routed.withColumn("weight", F.octet_length("text").cast("long") + _DOCUMENT_BYTES)
 
 
 def _fill(index: Bm25Index, sizes: list[int], capacity: int) -> Iterator[tuple]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lakeferry.llm import queries
+from lakeferry.llm.packing.bm25 import Bm25Index, measure_corpus
 from lakeferry.llm.packing.packer import RetrievalPacker
 from lakeferry.llm.packing.tokens import Encoder, default_tokenizer_path
 from tests.llm.corpus import documents, folder_of, numbered, odd_docs, prose, stored_docs
@@ -83,6 +85,39 @@ def test_a_seed_is_followed_by_its_subject_and_then_by_ties_in_id_order(spark):
     assert tuples(pieces, "doc_id") == [(n,) for n in (0, 3, 6, 9, 1, 2, 4, 5, 7, 8, 10, 11)]
 
 
+def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
+    shard = ["comet comet tail dust", "comet orbit", "tail dust dust cat", "bread"]
+    texts = [*shard, *["dust cat"] * 5, "", "orbit of a planet"]
+    corpus = measure_corpus(documents(spark, numbered(texts)))
+    words = [text.split() for text in texts]
+    mean_length = sum(map(len, words)) / len(words)
+
+    def weight(term, own):
+        holders, frequency = sum(term in other for other in words), own.count(term)
+        idf = math.log(1 + (len(words) - holders + 0.5) / (holders + 0.5))
+        return idf * frequency * 2.2 / (frequency + 1.2 * (0.25 + 0.75 * len(own) / mean_length))
+
+    expected = [sum(weight(term, own) for term in set(words[0])) for own in words[: len(shard)]]
+    assert Bm25Index(pa.array(shard), corpus, 32).scores(0) == pytest.approx(expected)
+
+
+def test_documents_on_one_subject_meet_among_many_shards(spark):
+    docs = numbered(f"subject{n % 50} " * 4 + "and some common words" for n in range(200))
+    pieces = RetrievalPacker(shard_bytes=6_000).pieces(documents(spark, docs))
+    homes = {(piece.doc_id % 50, piece.sequence_id >> 32) for piece in pieces.collect()}
+    n_shards = len({shard for _, shard in homes})
+    # Only a cut between two shards can part a subject.
+    assert n_shards >= 10 and len(homes) < 50 + n_shards
+
+
+def test_copies_of_one_text_are_spread_over_shards_of_even_size(spark):
+    docs = numbered([prose(0, 20)] * 2_000 + [prose(seed, 20) for seed in range(1, 1_000)])
+    pieces = RetrievalPacker(shard_bytes=100_000).pieces(documents(spark, docs)).where("start = 0")
+    sizes = Counter(sequence_id >> 32 for (sequence_id,) in tuples(pieces, "sequence_id"))
+    assert sizes.total() == len(docs) and len(sizes) >= 10
+    assert max(sizes.values()) < 1.3 * len(docs) / len(sizes)
+
+
 def test_tables_without_rows_or_words(spark):
     assert RetrievalPacker().pieces(documents(spark, [])).isEmpty()
     blank = RetrievalPacker().sequences(documents(spark, numbered([None, ""])))
