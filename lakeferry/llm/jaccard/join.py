@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, exactly.
+"""Pairs and groups of near-duplicate documents, exactly.
 
 Random pivots say nothing about a whole corpus, since unrelated texts are all equally far apart. So
 the first pivots are elected: each shingle among a document's rarest names the first document that
@@ -28,6 +28,19 @@ from lakeferry.llm.jaccard.regions import RegionJoin
 from lakeferry.llm.jaccard.shingles import measure_rarity, shingle_sets
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """All links of a corpus. Documents with equal sets are represented by their smallest id.
+
+    Attributes:
+        links: `doc_id`, a greater `other_id` and their `similarity`, once for two representatives.
+        copies: Each other `doc_id` with its `original`, with which it shares all links.
+    """
+
+    links: DataFrame
+    copies: DataFrame
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of word shingles have at least the given Jaccard similarity.
@@ -63,6 +76,18 @@ class JaccardJoin:
         texts = frames.ids_and_texts(docs, self.id_column, self.text_column)
         return store_outcome(docs.sparkSession, "components", lambda: self._components(texts))
 
+    def pairs(self, docs: DataFrame) -> SimilarPairs:
+        """Every link between different sets. Odd rows are treated as by `components`.
+
+        Of rows that share an id, the most similar texts count. The links of a group of near copies
+        grow with the square of its size, so prefer `components` where the groups are enough.
+        """
+        texts = frames.ids_and_texts(docs, self.id_column, self.text_column)
+        copies, near = self._join(texts, store(self._profiles(texts), "profiles"), lists_all=True)
+        near = near.toDF("doc_id", "other_id", "similarity").where("doc_id < other_id")
+        links = near.groupBy("doc_id", "other_id").agg(F.max("similarity").alias("similarity"))
+        return SimilarPairs(store(links, "pairs"), copies.distinct())
+
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """One whole row of each component's smallest id, and all rows without an id."""
         firsts = self.components(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -80,6 +105,16 @@ class JaccardJoin:
 
     def _components(self, texts: DataFrame) -> DataFrame:
         profiles = store(self._profiles(texts), "profiles")
+        copies, near = self._join(texts, profiles, lists_all=False)
+        roots = connected_components(near.union(copies))
+        return profiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+            "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
+        )
+
+    def _join(
+        self, texts: DataFrame, profiles: DataFrame, lists_all: bool
+    ) -> tuple[DataFrame, DataFrame]:
+        """The copies with their originals, and the `RegionJoin.links` among the originals."""
         linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"))
         copies = linkable.join(store(originals, "originals"), "fingerprint")
@@ -87,11 +122,8 @@ class JaccardJoin:
         copies = store(copies.select("doc_id", "fingerprint", "original"), "copies")
         distinct = linkable.join(copies.hint("shuffle_hash"), ["doc_id", "fingerprint"], "anti")
         entries = store_outcome(texts.sparkSession, "entries", lambda: _elect_pivots(distinct))
-        near = RegionJoin(self.threshold, self.task_weight).links(self._members(texts, entries))
-        roots = connected_components(near.union(copies.select("doc_id", "original")))
-        return profiles.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
-        )
+        regions = RegionJoin(self.threshold, self.task_weight, lists_all)
+        return copies.select("doc_id", "original"), regions.links(self._members(texts, entries))
 
     def _profiles(self, texts: DataFrame) -> DataFrame:
         """Each row's set in brief: its size, a 128-bit `fingerprint` and its `rarest` shingles."""

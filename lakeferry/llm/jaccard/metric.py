@@ -10,6 +10,7 @@ form an outer region, which is never copied from.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -70,6 +71,11 @@ class Split:
     linked: np.ndarray
     regions: np.ndarray
 
+    @property
+    def is_worthwhile(self) -> bool:
+        n_sets = self.regions.shape[1]
+        return (self.regions.sum(axis=1) ** 2).sum() <= WORTHWHILE_SHARE * n_sets**2
+
 
 def choose_pivots(candidates: list[np.ndarray]) -> list[int]:
     """The most central candidate, and then those beyond the horizon of all earlier pivots."""
@@ -105,19 +111,39 @@ def join_sets(sets: list[np.ndarray], threshold: Threshold) -> np.ndarray:
             continue
         inside = [sets[member] for member in members]
         if len(members) > PIVOT_CANDIDATES:
-            drawn = members[:: len(members) // PIVOT_CANDIDATES][:PIVOT_CANDIDATES]
-            pivots = drawn[choose_pivots([sets[member] for member in drawn])]
-            split = split_by_pivots([sets[pivot] for pivot in pivots], inside, threshold)
-            _unite(roots, pivots, members, split.linked)
+            pivots, split = _draw_and_split(inside, threshold)
+            _unite(roots, members[pivots], members, split.linked)
             if _is_connected(roots[members]):
                 continue
-            if (split.regions.sum(axis=1) ** 2).sum() <= WORTHWHILE_SHARE * len(members) ** 2:
+            if split.is_worthwhile:
                 regions += [members[is_inside] for is_inside in split.regions]
                 continue
-        _unite(roots, members, members, np.triu(_link_matrix(inside, threshold), 1))
+        _unite(roots, members, members, np.triu(threshold.links(*_mutual_overlaps(inside)), 1))
     return roots
 
 
+def list_links(sets: list[np.ndarray], threshold: Threshold) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every link's earlier set, later set and similarity. One in a window may come twice."""
+    regions = [np.arange(len(sets))]
+    while regions:
+        members = regions.pop()
+        inside = [sets[member] for member in members]
+        if len(members) > PIVOT_CANDIDATES:
+            _, split = _draw_and_split(inside, threshold)
+            if split.is_worthwhile:
+                regions += [members[is_inside] for is_inside in split.regions if is_inside.any()]
+                continue
+        intersections, unions = _mutual_overlaps(inside)
+        one, other = np.nonzero(np.triu(threshold.links(intersections, unions), 1))
+        yield members[one], members[other], intersections[one, other] / unions[one, other]
+
+
+def _draw_and_split(sets: list[np.ndarray], threshold: Threshold) -> tuple[np.ndarray, Split]:
+    drawn = np.arange(PIVOT_CANDIDATES) * (len(sets) // PIVOT_CANDIDATES)
+    pivots = drawn[choose_pivots([sets[candidate] for candidate in drawn])]
+    return pivots, split_by_pivots([sets[pivot] for pivot in pivots], sets, threshold)
+
+
 def _overlaps(pivots: list[np.ndarray], sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union of each pivot with each set."""
     sizes = np.array([len(shingles) for shingles in sets])
@@ -129,8 +155,8 @@ def _overlaps(pivots: list[np.ndarray], sets: list[np.ndarray]) -> tuple[np.ndar
     return intersections, np.array([[len(pivot)] for pivot in pivots]) + sizes - intersections
 
 
-def _link_matrix(sets: list[np.ndarray], threshold: Threshold) -> np.ndarray:
-    """Which sets link, where pivots cannot part them: a product of their incidence matrix."""
+def _mutual_overlaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The `_overlaps` of sets that pivots cannot part: a product of their incidence matrix."""
     sizes = np.array([len(shingles) for shingles in sets])
     flat = np.concatenate(sets)
     order = np.argsort(flat, kind="stable")
@@ -146,7 +172,7 @@ def _link_matrix(sets: list[np.ndarray], threshold: Threshold) -> np.ndarray:
         holders = owners[arrays.ranges(starts[block], counts[block])]
         incidence[np.repeat(np.arange(len(block)), counts[block]), holders] = 1
         intersections += (incidence.T @ incidence).astype(np.int64)
-    return threshold.links(intersections, sizes[:, None] + sizes - intersections)
+    return intersections, sizes[:, None] + sizes - intersections
 
 
 def _is_connected(roots: np.ndarray) -> bool:

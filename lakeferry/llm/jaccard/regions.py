@@ -31,13 +31,15 @@ class RegionJoin:
 
     Attributes:
         task_weight: About the most weight that one task joins at a time.
+        lists_all: Whether every link is wanted, and not just enough to connect the same documents.
     """
 
     threshold: metric.Threshold
     task_weight: int
+    lists_all: bool = False
 
     def links(self, members: DataFrame) -> DataFrame:
-        """Pairs of ids that connect exactly the documents that links within regions connect."""
+        """Pairs of ids, some repeated. With `lists_all`, each is a link with its `similarity`."""
         found = []
         while True:
             members = store(members, "regions")
@@ -50,7 +52,8 @@ class RegionJoin:
             tiles = self._tiles(placed.join(divisible, "region", "left_anti"))
             small = members.join(large, "region", "left_anti")
             found.append(self._join_in_tasks(small.unionByName(tiles)))
-            found.append(placed.where("is_core").select("doc_id", "pivot"))
+            if not self.lists_all:
+                found.append(placed.where("is_core").select("doc_id", "pivot"))
             if divisible.isEmpty():
                 return reduce(DataFrame.union, found)
             divided = placed.join(divisible, "region", "left_semi")
@@ -58,23 +61,29 @@ class RegionJoin:
 
     def _join_in_tasks(self, members: DataFrame) -> DataFrame:
         def join(rows: pa.RecordBatch) -> Iterator[Columns]:
-            ones, others = [], []
+            found = []
             ids, sets = rows["doc_id"].to_numpy(), arrays.rows_of(rows["shingles"])
             starts = arrays.run_starts(rows["region"].to_numpy())
             for region in np.split(np.arange(len(ids)), starts[1:]):
                 region = region[np.argsort(ids[region])]
-                ones.append(ids[region])
-                others.append(ones[-1][metric.join_sets([sets[n] for n in region], self.threshold)])
-            one, other = np.concatenate(ones), np.concatenate(others)
-            yield [one[one != other], other[one != other]]
+                found += self._join_region(ids[region], [sets[n] for n in region])
+            yield [np.concatenate(values) for values in zip(*found)]
 
-        dealt = members.repartition("region")
-        return map_groups(dealt, "region", join, "one long, other long", min_rows=500)
+        schema = "one long, other long" + (", similarity double" if self.lists_all else "")
+        return map_groups(members.repartition("region"), "region", join, schema, min_rows=500)
+
+    def _join_region(self, ids: np.ndarray, sets: list[np.ndarray]) -> list[Columns]:
+        if not self.lists_all:
+            roots = ids[metric.join_sets(sets, self.threshold)]
+            return [[ids[ids != roots], roots[ids != roots]]]
+        links = metric.list_links(sets, self.threshold)
+        return [[ids[one], ids[other], similarity] for one, other, similarity in links]
 
     def _place(self, members: DataFrame) -> DataFrame:
         """Draw pivots for each large region, and find the child regions of each of its members.
 
         `distance` and `is_core`, whether the two link, refer to the region's most central `pivot`.
+        Members of the core are not compared with each other, so with `lists_all` there is none.
         """
         n_parts = self._parts_for(F.col("weight"))
         lot = F.xxhash64("region", "doc_id", "shingles")
@@ -98,7 +107,8 @@ class RegionJoin:
             children = arrays.lists([np.flatnonzero(is_inside) for is_inside in split.regions.T])
             kept = [own[name] for name in ("region", "doc_id", "shingles")]
             central = pa.repeat(pivots["doc_id"][0], len(own))
-            yield [*kept, children, central, split.distances[0], split.linked[0]]
+            is_core = split.linked[0] & (not self.lists_all)
+            yield [*kept, children, central, split.distances[0], is_core]
 
         return map_groups(dealt, "task", place, _PLACED)
 
@@ -111,7 +121,7 @@ class RegionJoin:
         is_core = F.col("is_core")
         shapes = placed.groupBy("region").agg(
             self._parts_for(F.sum(F.when(~is_core, _weight()).otherwise(0))).alias("n_fringe"),
-            self._parts_for(F.sum(F.when(is_core, _weight()))).alias("n_core"),
+            self._parts_for(F.sum(F.when(is_core, _weight()).otherwise(0))).alias("n_core"),
             F.min(F.when(~is_core, F.col("distance"))).alias("fringe_distance"),
         )
         n_fringe, n_core = F.col("n_fringe"), F.col("n_core")

@@ -1,4 +1,4 @@
-"""The Jaccard join finds exactly the components that comparing all pairs finds."""
+"""The Jaccard join finds exactly the links and components that comparing all pairs finds."""
 
 from __future__ import annotations
 
@@ -35,12 +35,16 @@ def smallest_reachable(nodes, links):
     return roots
 
 
-def roots_by_all_pairs(sets, similarity):
-    links = (
-        (one, other)
+def links_by_all_pairs(sets, similarity):
+    return {
+        (one, other, len(first & second) / len(first | second))
         for (one, first), (other, second) in combinations(sets, 2)
         if first and len(first & second) >= similarity * len(first | second)
-    )
+    }
+
+
+def roots_by_all_pairs(sets, similarity):
+    links = ((one, other) for one, other, _ in links_by_all_pairs(sets, similarity))
     return smallest_reachable([node for node, _ in sets], links)
 
 
@@ -85,6 +89,28 @@ def test_the_recursion_within_a_task_loses_no_link(seed, n_families, similarity)
     assert dict(enumerate(roots.tolist())) == expected
 
 
+@settings(deadline=None, max_examples=25)
+@given(st.integers(0, 10**6), st.integers(1, 6), st.sampled_from(["1/2", "4/5", "9/10", "1"]))
+def test_the_recursion_within_a_task_lists_every_link(seed, n_families, similarity):
+    sets = drifting_sets(seed, 120, n_families)
+    threshold = metric.Threshold(Fraction(similarity))
+    listed = metric.list_links([np.array(sorted(own)) for own in sets], threshold)
+    found = {link for links in listed for link in zip(*links)}
+    assert found == links_by_all_pairs(list(enumerate(sets)), threshold.similarity)
+
+
+def test_pairs_are_listed_once_between_originals_also_across_tiles(spark):
+    text = prose(3, 150)
+    originals = numbered([text, *(edited(text, seed, 1 + seed % 4) for seed in range(40))])
+    docs = documents(spark, [*originals, (100, text), (100, text), (101, text + " "), *odd_docs()])
+    found = JaccardJoin(task_weight=20_000).pairs(docs)
+    sets = [(doc_id, shingles(text, 5)) for doc_id, text in originals]
+    expected = links_by_all_pairs(sets, Fraction(4, 5))
+    assert len(expected) > len(originals) and bag(found.links) == bag(list(expected))
+    # Two of the odd texts differ only in case.
+    assert sorted(tuples(found.copies)) == [(100, 0), (101, 0), (1_004, 1_003)]
+
+
 def test_far_sets_are_not_copied_into_windows():
     sets = [np.arange(10) + 100 * n for n in range(20)]
     split = metric.split_by_pivots(sets[:3], sets, metric.Threshold(Fraction(9, 10)))
@@ -121,8 +147,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept) == bag(documents(spark, stay))
 
 
-def test_an_empty_table_has_no_components(spark):
+def test_an_empty_table_has_no_components_or_pairs(spark):
     assert JaccardJoin().components(documents(spark, [])).isEmpty()
+    assert JaccardJoin().pairs(documents(spark, [])).links.isEmpty()
 
 
 def test_a_similarity_of_zero_is_refused():
