@@ -1,6 +1,6 @@
 """Information-theoretic sanitisation.
 
-Hiding an address is of little use if a rare name beside it still points to the same person. An
+Hiding an address is of little use if a rare name in its text still points to the same person. An
 entity c carries the information IC(c) = -log p(c), and a term t discloses PMI(c; t) =
 log p(c, t) / (p(c) p(t)) of it. The corpus itself gives these probabilities, as shares of its
 documents. A term that discloses too much is replaced by its nearest generalisation that does not,
@@ -37,15 +37,16 @@ _TERM = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _SHORT_NUMBER = r"[0-9]{3,6}"
 
 _SPAN = "struct<start: int, detector: int, end: int, kind: string, replacement: string>"
-_SCANNED = (
-    f"doc {DOCUMENT_KEY}, entities array<{_SPAN}>, "
-    "context array<struct<entity: string, start: int, end: int, forms: array<string>>>"
+_SCANNED = f"doc {DOCUMENT_KEY}, entities array<{_SPAN}>, identities array<string>, text string"
+_LISTED = (
+    "digest long, copies long, circles array<struct<circle: long, n_entity: long>>, "
+    "terms array<string>"
 )
 
 
 @dataclass(frozen=True)
 class Sanitiser:
-    """Marks protected entities, and the terms near them that disclose them.
+    """Marks protected entities, and the terms that disclose them anywhere in their documents.
 
     A document without a protected entity is left alone, and a null text is empty. Every row is
     scanned whole and counted, also if its id is null or repeated. No other column matters, and an
@@ -54,14 +55,12 @@ class Sanitiser:
     Attributes:
         max_disclosure: A term is marked if it gives away more than this share of an entity's
             information.
-        reach: A term and an entity co-occur when the term is within so many words of it.
-        min_texts: They must do so in this many different texts. Once is chance, and so are copies.
+        min_texts: The two must share this many different texts. Once is chance, and so are copies.
         broader: For terms in lower case, the next more general one, as in {"lyon": "france"}.
     """
 
     patterns: Sequence[EntityPattern] = PERSONAL_DATA
     max_disclosure: float = 0.8
-    reach: int = 8
     min_texts: int = 2
     broader: Mapping[str, str] = field(default_factory=dict)
     id_column: str = "doc_id"
@@ -77,82 +76,105 @@ class Sanitiser:
 
     def _found(self, docs: DataFrame) -> DataFrame:
         texts = frames.keyed_texts(docs, self.id_column, self.text_column)
-        scanned = map_texts(texts, self._scan, _SCANNED)
-        scanned = store(scanned.withColumn("row", F.monotonically_increasing_id()), "entities")
-        context = scanned.select("row", "doc.digest", F.inline("context"))
-        context = context.select("*", F.posexplode("forms").alias("level", "term")).drop("forms")
-        revealing = store(self._revealing(context, texts, scanned.count()), "revealing-terms")
-        terms = self._term_spans(context, revealing)
+        scanned = store(map_texts(texts, self._scan, _SCANNED), "entities")
+        scanned = scanned.withColumn("digest", F.col("doc.digest"))
+        exposed = store(self._exposed(scanned), "exposed-texts")
+        listed = map_texts(exposed.drop("entities"), self._list_terms, _LISTED)
+        sightings = listed.select("digest", "copies", "circles", F.explode("terms").alias("term"))
+        sightings = sightings.select("digest", "copies", "term", F.inline("circles"))
+        revealing = store(self._revealing(sightings, texts, scanned.count()), "revealing-terms")
+        per_text = sightings.join(revealing, ["circle", "term"], "left_semi").groupBy("digest")
+        judged = exposed.join(per_text.agg(F.collect_set("term").alias("revealing")), "digest")
+        terms = map_texts(judged, self._mark, f"digest long, terms array<{_SPAN}>")
         spans = F.sort_array(F.concat("entities", F.coalesce("terms", F.array()))).alias("spans")
-        return scanned.join(terms, "row", "left").select("doc", spans)
-
-    def _revealing(self, context: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
-        """The pairs of `entity` and `term` in which the term discloses too much."""
-        # An entity's own place is listed under the empty term, so that counts its documents.
-        sightings = context.select("entity", "term", "row", "digest").distinct()
-        per_text = sightings.groupBy("entity", "term", "digest").count()
-        pairs = per_text.groupBy("entity", "term").agg(
-            F.sum("count").alias("n_both"), F.count(F.lit(1)).alias("n_texts")
+        return scanned.join(store(terms, "term-spans"), "digest", "left").select("doc", spans)
+
+    def _exposed(self, scanned: DataFrame) -> DataFrame:
+        """Each different text that holds a recurring entity, with its `copies` and `circles`.
+
+        A circle is the set of texts that hold an entity. Entities with the same circle are
+        disclosed by the same terms, so a repeated list of addresses costs no more than one.
+        """
+        held = scanned.select("digest", F.explode("identities").alias("entity"))
+        held = held.groupBy("digest", "entity").agg(F.count(F.lit(1)).alias("copies"))
+        held = store(held, "held-entities")
+        entities = held.groupBy("entity").agg(
+            F.bit_xor("digest").alias("circle"),
+            F.sum("copies").alias("n_entity"),
+            F.count(F.lit(1)).alias("n_texts"),
+        )
+        # Stored, both sides let Spark split the texts of an entity that stands in most of them.
+        recurring = store(entities.where(F.col("n_texts") >= self.min_texts), "recurring-entities")
+        circles = F.collect_set(F.struct("circle", "n_entity")).alias("circles")
+        per_text = held.join(recurring, "entity").groupBy("digest", "copies").agg(circles)
+        holders = scanned.where(F.col("text").isNotNull()).select("digest", "entities", "text")
+        return holders.dropDuplicates(["digest"]).join(per_text, "digest")
+
+    def _revealing(self, sightings: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
+        """The pairs of `circle` and `term` in which the term discloses too much."""
+        # Each task sums its own pairs first, and the terms spread a frequent entity over all tasks.
+        pairs = sightings.groupBy("circle", "n_entity", "term").agg(
+            F.sum("copies").alias("n_both"), F.count(F.lit(1)).alias("n_texts")
         )
         pairs = store(pairs.where(F.col("n_texts") >= self.min_texts), "co-occurrences")
-        entities = pairs.where("term = ''").select("entity", F.col("n_both").alias("n_entity"))
         counts = map_texts(texts.select("text"), self._count, "term string, n long", 8 << 20)
         totals = counts.groupBy("term").agg(F.sum("n").alias("n_term"))
-        # Stored, the counts let Spark split the pairs of a term that stands near every entity.
+        # Stored, the counts let Spark split the pairs of a term that stands with every entity.
         wanted = pairs.select("term").distinct().hint("shuffle_hash")
         terms = store(totals.join(wanted, "term"), "term-counts")
         information = F.log(n_docs / F.col("n_entity"))
         disclosed = information + F.log(F.col("n_both") / F.col("n_term"))
-        measured = pairs.join(entities, "entity").join(terms, "term")
         is_revealing = disclosed > self.max_disclosure * information
-        return measured.where(is_revealing).select("entity", "term")
-
-    def _term_spans(self, context: DataFrame, revealing: DataFrame) -> DataFrame:
-        """Per `row`, its revealing `terms`, each with its first form that reveals nothing."""
-        flagged = revealing.withColumn("reveals", F.lit(True))
-        judged = context.join(flagged, ["entity", "term"], "left")
-        forms = judged.repartition("row").groupBy("row", "start", "end", "level", "term")
-        forms = forms.agg(F.max("reveals").isNull().alias("is_safe"))
-        first_safe = F.min(F.when(F.col("is_safe"), F.struct("level", "term"))).alias("safe")
-        places = forms.groupBy("row", "start", "end").agg(first_safe)
-        span = F.struct(
-            "start",
-            F.lit(len(self.patterns)).alias("detector"),
-            "end",
-            F.lit(TERM).alias("kind"),
-            F.coalesce("safe.term", F.lit(REMOVED)).alias("replacement"),
-        )
-        marked = places.where(~F.col("safe.level").eqNullSafe(0))
-        return marked.groupBy("row").agg(F.collect_list(span).alias("terms"))
+        return pairs.join(terms, "term").where(is_revealing).select("circle", "term")
 
     def _scan(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Each row's entities, and its text if it has any."""
         for chunk in chunks:
             texts = chunk["text"]
             hints = np.array([pc.match_substring_regex(texts, p.hint) for p in self.patterns])
-            entities, context = [[]] * len(chunk), [[]] * len(chunk)
+            entities, identities, kept = [[]] * len(chunk), [[]] * len(chunk), [None] * len(chunk)
             for row in np.flatnonzero(hints.any(axis=0)).tolist():
-                detectors = np.flatnonzero(hints[:, row]).tolist()
-                entities[row], context[row] = self._scan_text(texts[row].as_py(), detectors)
-            yield [chunk["doc"], entities, context]
+                text, detectors = texts[row].as_py(), np.flatnonzero(hints[:, row]).tolist()
+                entities[row], identities[row] = self._scan_text(text, detectors)
+                kept[row] = text if entities[row] else None
+            yield [chunk["doc"], entities, identities, kept]
 
-    def _scan_text(self, text: str, detectors: list[int]) -> tuple[list[tuple], list[tuple]]:
-        spans, mentions = [], []
+    def _scan_text(self, text: str, detectors: list[int]) -> tuple[list[tuple], list[str]]:
+        spans, identities = [], set()
         for detector in detectors:
             pattern = self.patterns[detector]
             for start, end, entity in pattern.find(text):
                 spans.append((start, detector, end, pattern.kind, f"[{pattern.kind.upper()}]"))
-                mentions.append((start, end, entity))
-        words = [match.span() for match in _TERM.finditer(text)] if mentions else []
-        starts, ends = [start for start, _ in words], [end for _, end in words]
-        extents = [range(bisect_right(ends, s), bisect_left(starts, e)) for s, e, _ in mentions]
-        masked, context = {word for extent in extents for word in extent}, []
-        for (start, end, entity), extent in zip(mentions, extents):
-            context.append((entity, start, end, [""]))
-            near = range(len(words))[max(0, extent.start - self.reach) : extent.stop + self.reach]
-            for word in set(near) - masked:
-                term = text[starts[word] : ends[word]].encode().lower().decode()
-                context.append((entity, *words[word], self._forms(term)))
-        return spans, context
+                identities.add(entity)
+        return spans, sorted(identities)
+
+    def _list_terms(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The different terms of each whole text, as `_count` counts them."""
+        for chunk in chunks:
+            words = [set(_TERM.findall(_folded(text))) for text in chunk["text"].to_pylist()]
+            forms = {word: self._forms(word) for word in set().union(*words)}
+            terms = [sorted({form for word in own for form in forms[word]}) for own in words]
+            yield [chunk["digest"], chunk["copies"], chunk["circles"], terms]
+
+    def _mark(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks:
+            rows = zip(*(chunk[name].to_pylist() for name in ("text", "entities", "revealing")))
+            spans = [self._term_spans(text, entities, set(terms)) for text, entities, terms in rows]
+            yield [chunk["digest"], spans]
+
+    def _term_spans(self, text: str, entities: list[dict], revealing: set[str]) -> list[tuple]:
+        """Every revealing word outside the entities, with its first form that reveals nothing."""
+        words = [word for word in _TERM.finditer(_folded(text)) if word[0] in revealing]
+        starts, ends = [word.start() for word in words], [word.end() for word in words]
+        masked, spans = set(), []
+        for entity in entities:
+            first, stop = bisect_right(ends, entity["start"]), bisect_left(starts, entity["end"])
+            masked.update(range(first, stop))
+        for n, word in enumerate(words):
+            if n not in masked:
+                safe = (form for form in self._forms(word[0]) if form not in revealing)
+                spans.append((starts[n], len(self.patterns), ends[n], TERM, next(safe, REMOVED)))
+        return spans
 
     def _count(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The documents of each term. A general term has those of all its special ones too."""
@@ -181,3 +203,8 @@ class Sanitiser:
         while (general := self.broader.get(forms[-1])) and general not in forms:
             forms.append(general)
         return forms
+
+
+def _folded(text: str) -> str:
+    """The text with A to Z in lower case, which moves no offset."""
+    return text.encode().lower().decode()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
@@ -79,6 +80,56 @@ def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     ]
 
 
+def test_a_revealing_term_is_removed_wherever_it_stands_in_the_document(spark):
+    # Long enough that a task takes its letters in several chunks.
+    body = "write to us in france " * 20_000
+    letters = [
+        f"NAME {body} FIRST",
+        f"FIRST {body} 😀 NAME {body} NAME",
+        f"OTHER SECOND {body} OTHER",
+        f"SECOND OTHER {body}",
+        *(f"SECOND {body * n} OTHER" for n in range(1, 7)),
+    ]
+
+    def filled(**words):
+        return [re.sub("|".join(words), lambda match: words[match[0]], text) for text in letters]
+
+    texts = filled(NAME="Zorblat", OTHER="Quenby", FIRST="zb@mail.example", SECOND="q@mail.example")
+    expected = filled(NAME="[REMOVED]", OTHER="[REMOVED]", FIRST="[EMAIL]", SECOND="[EMAIL]")
+    assert sanitised(spark, Sanitiser(), texts) == expected
+
+
+def test_disclosure_is_that_of_plain_counting_over_whole_documents(spark, large_scale):
+    draw, docs = random.Random(0), []
+    for _ in range(150):
+        people = draw.sample(range(25), draw.randint(0, 2))
+        words = [f"word{int(draw.paretovariate(0.5))}" for _ in range(40)]
+        words += [f"name{n}@{host}.example" for n in people for host in ("home", "work")]
+        words += [f"name{n}" for n in [*people, draw.randrange(50)] if draw.random() < 0.4]
+        words += ["desk@work.example"] * (draw.random() < 0.4)
+        docs += [draw.sample(words, len(words))] * draw.choice([1, 1, 3])
+    holders = {}
+    for n, words in enumerate(docs):
+        for term in {*words, *re.findall(r"\w+", " ".join(words))}:
+            holders.setdefault(term, set()).add(n)
+
+    def reveals(term, entity):
+        both = holders[term] & holders[entity]
+        information = math.log(len(docs) / len(holders[entity]))
+        disclosed = information + math.log(len(both) / len(holders[term]))
+        return len({tuple(docs[n]) for n in both}) >= 2 and disclosed > 0.8 * information
+
+    def cleaned(word, words):
+        if "@" in word:
+            return "[EMAIL]"
+        return "[REMOVED]" if any("@" in own and reveals(word, own) for own in words) else word
+
+    expected = [" ".join(cleaned(word, words) for word in words) for words in docs]
+    result = Sanitiser().sanitise(documents(spark, numbered(map(" ".join, docs))))
+    assert sorted(tuples(result, "doc_id", "text")) == numbered(expected)
+    assert any("[REMOVED]" in text for text in expected)
+
+
 def test_listed_terms_can_be_protected(spark):
     texts = ["Blue fever needs zorbanol", "note: zorbanol, for blue fever"]
     assert sanitised(spark, Sanitiser([protected_terms(["blue fever"])]), texts) == [
