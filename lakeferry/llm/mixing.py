@@ -7,8 +7,6 @@ of being drawn, meets all margins together. All work on documents is done by Spa
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,21 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import column, constant
 from lakeferry.llm import frames
-
-# Unnamed categories below this share of the tokens are raked as one, which bounds their number.
-POOLED_BELOW = 0.001
-
-# The bound of the table of token counts that is collected for raking.
-MAX_CELLS = 250_000
-
-_MAX_ROUNDS = 500
-_TOLERANCE = 1e-6
-_MAX_FACTOR = 1e12
-
-# The category numbers of one cell, margin by margin. Number 0 is the pool.
-Cell = tuple[int, ...]
-
-_log = logging.getLogger(__name__)
+from lakeferry.llm.raking import rake, with_probability
 
 
 @dataclass(frozen=True)
@@ -54,6 +38,7 @@ class Margin:
 class Mixture:
     """Draws about `token_share` of all tokens, each document at most once.
 
+    Every category has its own target and factor, however small it is and however many there are.
     A category too small for its target is taken whole, and the others make up for it. A document
     without tokens has the probability of its categories. The draw depends only on the seed, id and
     text, so it is the same on every run, and repeated rows share their fate. Null ids are allowed.
@@ -86,21 +71,10 @@ class Mixture:
 
     def _draw(self, docs: DataFrame) -> DataFrame:
         profiles = frames.store(self._profiles(docs), "mixture")
-        names = self._category_names(profiles)
-        numbers = (
-            F.array_position(constant(listed, "array<string>"), F.col("categories")[n])
-            for n, listed in enumerate(names)
-        )
-        profiles = profiles.withColumn("cell", F.array(*numbers).cast("array<int>"))
-        counts = profiles.groupBy("cell").sum("n_tokens").limit(MAX_CELLS + 1).collect()
-        if len(counts) > MAX_CELLS:
-            raise ValueError(f"The margins make over {MAX_CELLS} cells. Use coarser categories.")
-        cells = {tuple(cell): n_tokens for cell, n_tokens in sorted(counts)}
-        product = F.lit(1.0)
-        for n, factors in enumerate(rake(cells, self._targets(cells, names))):
-            product *= constant(factors, "array<double>")[F.col("cell")[n]]
+        cells = profiles.groupBy("categories").agg(F.sum("n_tokens").alias("n_tokens"))
+        cells = frames.store(cells, "cells")
+        weighted = with_probability(profiles, rake(cells, self._targets(cells)))
         lot = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc"), 11) / 2.0**53
-        weighted = profiles.withColumn("probability", F.least(product, F.lit(1.0)))
         return weighted.withColumn("sampled", lot < F.col("probability"))
 
     def _profiles(self, docs: DataFrame) -> DataFrame:
@@ -114,29 +88,19 @@ class Mixture:
             tokens.cast("long").alias("n_tokens"),
         )
 
-    def _category_names(self, profiles: DataFrame) -> list[list[str]]:
-        """For each margin, the categories that have a factor of their own."""
-        total = profiles.agg(F.sum("n_tokens")).first()[0] or 1
-        each = profiles.select("n_tokens", F.posexplode("categories").alias("margin", "name"))
-        sizes = each.groupBy("margin", "name").agg(F.sum("n_tokens").alias("size"))
-        large = sizes.where(F.col("size") >= POOLED_BELOW * total).collect()
+    def _targets(self, cells: DataFrame) -> list[DataFrame]:
+        """For each margin, every category's `name` and the `target` tokens that it should give."""
+        each = cells.select("n_tokens", F.posexplode("categories").alias("margin", "name"))
+        supplies = each.groupBy("margin", "name").agg(F.sum("n_tokens").alias("supply"))
+        weight = F.array(*map(_weight, self.margins))[F.col("margin")]
+        categories = frames.store(supplies.withColumn("weight", weight), "categories")
+        wanted = F.when(F.col("weight") > 0, F.col("supply")).otherwise(0)
+        totals = categories.groupBy("margin").agg(F.sum("supply"), F.sum(wanted)).collect()
+        limits = [min(self.token_share * total, usable) for _, total, usable in totals]
         return [
-            sorted(margin.weights or (row["name"] for row in large if row["margin"] == n))
-            for n, margin in enumerate(self.margins)
-        ]
-
-    def _targets(self, cells: Mapping[Cell, int], names: list[list[str]]) -> list[list[float]]:
-        """The tokens that each category of each margin should give to the sample."""
-        supplies = [_totals(cells, n, 1 + len(listed)) for n, listed in enumerate(names)]
-        weights = [
-            [0.0, *(margin.weights[name] for name in listed)]
-            if margin.weights
-            else [tokens**margin.exponent if tokens else 0.0 for tokens in supply]
-            for margin, listed, supply in zip(self.margins, names, supplies)
+            _apportion(min(limits, default=0), categories.where(F.col("margin") == n))
+            for n in range(len(self.margins))
         ]
-        usable = (sum(s for s, w in zip(*margin) if w > 0) for margin in zip(supplies, weights))
-        budget = min(self.token_share * sum(cells.values()), *usable)
-        return [_apportion(budget, *margin) for margin in zip(supplies, weights)]
 
 
 def balanced_mixture(token_share: float = 0.5) -> Mixture:
@@ -145,30 +109,6 @@ def balanced_mixture(token_share: float = 0.5) -> Mixture:
     return Mixture([topic, Margin("lang"), Margin("source")], token_share)
 
 
-def rake(cells: Mapping[Cell, int], targets: list[list[float]]) -> list[list[float]]:
-    """Factors by margin and category whose products, capped at one, draw the target tokens.
-
-    Where the margins contradict each other, the later ones are met more closely.
-    """
-    factors = [[1.0] * len(margin) for margin in targets]
-    allowed_miss = _TOLERANCE * sum(targets[0])
-    for _ in range(_MAX_ROUNDS):
-        miss = 0.0
-        for n, wanted in enumerate(targets):
-            expected = {
-                cell: tokens * min(1.0, math.prod(map(list.__getitem__, factors, cell)))
-                for cell, tokens in cells.items()
-            }
-            for category, drawn in enumerate(_totals(expected, n, len(wanted))):
-                miss = max(miss, abs(drawn - wanted[category]))
-                scale = wanted[category] / drawn if drawn else 0.0
-                factors[n][category] = min(factors[n][category] * scale, _MAX_FACTOR)
-        if miss <= allowed_miss:
-            return factors
-    _log.warning("The margins cannot all be met: one category is off by %.0f tokens.", miss)
-    return factors
-
-
 def keyword_topic(text: Column, n_topics: int = 8) -> Column:
     """A stand-in for a topic label: a bucket of the text's keyword, its most frequent long word.
 
@@ -191,19 +131,27 @@ def keyword_topic(text: Column, n_topics: int = 8) -> Column:
     return F.concat(F.lit("topic-"), F.pmod(F.xxhash64(keyword), F.lit(n_topics)))
 
 
-def _totals(cells: Mapping[Cell, float], margin: int, n_categories: int) -> list[float]:
-    totals = [0.0] * n_categories
-    for cell, tokens in cells.items():
-        totals[cell[margin]] += tokens
-    return totals
+def _weight(margin: Margin) -> Column:
+    """The relative target of the category with this `name` and `supply` of tokens."""
+    if not margin.weights:
+        return F.when(F.col("supply") > 0, F.pow("supply", float(margin.exponent))).otherwise(0.0)
+    place = F.array_position(constant(list(margin.weights), "array<string>"), F.col("name"))
+    return constant([0.0, *margin.weights.values()], "array<double>")[place.cast("int")]
+
 
+def _apportion(budget: float, categories: DataFrame) -> DataFrame:
+    """Divide the budget by weight, giving no category more than its supply.
 
-def _apportion(budget: float, supplies: list[float], weights: list[float]) -> list[float]:
-    """Divide the budget by weight, giving no category more than its supply."""
-    shares = [0.0] * len(weights)
-    waiting = [n for n, weight in enumerate(weights) if weight > 0]
-    waiting.sort(key=lambda n: supplies[n] / weights[n])
-    for place, n in enumerate(waiting):
-        shares[n] = min(supplies[n], budget * weights[n] / sum(weights[m] for m in waiting[place:]))
-        budget -= shares[n]
-    return shares
+    What the categories taken whole leave over raises the others' level, until no more run out.
+    """
+    supply, weight = F.col("supply"), F.col("weight")
+    level, settled = 0.0, -1
+    while True:
+        is_whole = supply <= level * weight
+        sums = F.sum(F.when(is_whole, supply).otherwise(0)), F.sum(F.when(~is_whole, weight))
+        taken, open_weight = categories.where(weight > 0).agg(*sums).first()
+        if not open_weight or taken <= settled:
+            break
+        level, settled = (budget - taken) / open_weight, taken
+    target = F.when(weight > 0, F.least(supply, level * weight)).otherwise(0.0)
+    return categories.select("name", target.alias("target"))

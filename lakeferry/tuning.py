@@ -45,6 +45,9 @@ LOOKUPS_PER_LANE = Threshold("spark.lakeferry.lookupsPerLane", 32)
 # A merged table below this size is rewritten whole, which leaves nothing to merge on reading.
 REWRITE_BYTES = Threshold("spark.lakeferry.rewriteBytes", 16 * _MIB)
 
+# A table of token counts with at most so many cells is raked in memory, a larger one by Spark.
+LOCAL_RAKING_CELLS = Threshold("spark.lakeferry.localRakingCells", 250_000)
+
 # A row group is read by one task, so an input with less than this per core may leave cores idle.
 _BYTES_PER_CORE = 16 * _MIB
 

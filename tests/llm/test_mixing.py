@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from lakeferry import tuning
 from lakeferry.llm import queries
 from lakeferry.llm.mixing import Margin, Mixture, keyword_topic
+from lakeferry.session import configured
 from tests.llm.corpus import documents, folder_of, numbered, odd_docs, stored_docs
 from tests.support import bag, frame, tuples
 
@@ -64,6 +66,29 @@ def test_a_category_too_small_for_its_target_is_taken_whole(spark):
     assert probabilities == pytest.approx({"rare": 1, "web": 45 / 95})
 
 
+@pytest.mark.parametrize("n_small", [2_000, 300_000])
+def test_each_of_many_small_sources_beside_a_hot_one_meets_its_own_target(spark, n_small):
+    sizes = [10 * n_small, *(10 + 10 * (n % 3) for n in range(1, n_small + 1))]
+    size = F.when(F.col("id") == 0, sizes[0]).otherwise(10 + 10 * (F.col("id") % 3))
+    docs = spark.range(len(sizes)).withColumns({"source": F.col("id"), "text": F.lit("")})
+    mixture = Mixture([Margin("source")], tokens=size, id_column="id")
+    # The sources of 10 tokens are too small for their target, and are taken whole.
+    level = (0.5 * sum(sizes) - 10 * sizes.count(10)) / sum(n**0.5 for n in sizes if n > 10)
+    expected = F.least(level / F.sqrt("n_tokens"), F.lit(1.0))
+    is_met = F.abs(F.col("probability") / expected - 1) < 1e-6
+    assert mixture.calibrate(docs).where(is_met).count() == len(sizes)
+
+
+def test_raking_by_spark_gives_the_probabilities_of_raking_in_memory(spark):
+    docs = frame(spark, correlated_rows(), SCHEMA)
+    margins = [Margin("source", weights=TARGETS["source"]), Margin("lang"), Margin("topic")]
+    mixture = Mixture(margins, token_share=0.2)
+    in_memory = dict(tuples(mixture.calibrate(docs), "doc_id", "probability"))
+    with configured(spark, {tuning.LOCAL_RAKING_CELLS.key: 0}):
+        by_spark = dict(tuples(mixture.calibrate(docs), "doc_id", "probability"))
+    assert by_spark == pytest.approx(in_memory, rel=1e-9)
+
+
 def test_the_query_evens_out_all_three_margins(spark, sample_folder):
     rows = queries.raked_mixture(spark, sample_folder).collect()
     words = [(doc_id, len(text.encode().split())) for doc_id, text in stored_docs(sample_folder)]
