@@ -11,102 +11,145 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm import arrays
-from lakeferry.llm.frames import Columns, map_texts
+from lakeferry.llm import arrays, frames
+from lakeferry.llm.frames import Columns
 from lakeferry.llm.words import NOT_ALPHANUMERIC, split_words
 
 # The usual constants of BM25: how soon a term's frequency saturates, and how much length counts.
 _K1, _B = 1.2, 0.75
 
-# Terms are counted by the first bits of their hash, which bounds the statistics at 16 MB.
-_COUNTER_BITS = 21
-_N_COUNTERS = 1 << _COUNTER_BITS
+# A term in more than this share of a shard's texts is quicker to add up as a full row of weights.
+_DENSE_SHARE = 1 / 8
+
+_LOW_HALF = (1 << 32) - 1
 
 
 @dataclass(frozen=True)
-class CorpusStatistics:
-    """The numbers of all texts and words, and in `holders` of the texts with a counter's terms."""
+class CorpusSize:
+    """The numbers of all texts and words."""
 
     n_texts: int
     n_words: int
-    holders: np.ndarray
 
 
 class Postings:
-    """For each term of some texts, the list of the `docs` that hold it, with its `frequencies`."""
+    """For each term of some texts, the list of the `docs` that hold it, with its `frequencies`.
+
+    The `terms` are 64-bit hashes, which ascend if read as unsigned.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         words = split_words(texts, NOT_ALPHANUMERIC)
-        # With the document in the low bits of each word's hash, one sort gives all posting lists.
-        doc_mask = np.uint64((1 << len(texts).bit_length()) - 1)
-        keys = words.hashes() & ~doc_mask | words.text_numbers().view(np.uint64)
+        coded = pc.dictionary_encode(pa.array(words.hashes()))
+        hashes, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        self.terms = hashes.view(np.int64)
+        # With the document in the low bits of each word's key, one sort gives all posting lists.
+        keys = ranks[coded.indices.to_numpy()] << 32 | words.text_numbers()
         keys, self.frequencies = arrays.counted(keys)
-        self.docs, self.doc_words = (keys & doc_mask).view(np.int64), words.counts
-        self.list_starts = arrays.run_starts(keys & ~doc_mask)
+        self.term_numbers, self.docs, self.doc_words = keys >> 32, keys & _LOW_HALF, words.counts
+        self.list_starts = arrays.run_starts(self.term_numbers)
         self.list_lengths = arrays.run_lengths(self.list_starts, len(keys))
-        self.counters = (keys[self.list_starts] >> np.uint64(64 - _COUNTER_BITS)).view(np.int64)
 
-    def weights(self, corpus: CorpusStatistics) -> np.ndarray:
-        """What each posting adds to the score of its document."""
-        holders = np.minimum(corpus.holders[self.counters], corpus.n_texts)
+    def terms_by_doc(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of each text's terms in ascending order, and the offsets of the texts."""
+        offsets = arrays.offsets_of(np.bincount(self.docs, minlength=len(self.doc_words)))
+        return np.sort(self.docs << 32 | self.term_numbers) & _LOW_HALF, offsets
+
+    def weights(self, holders: np.ndarray, corpus: CorpusSize) -> np.ndarray:
+        """What each posting adds to its document's score, if so many texts hold each term."""
         idf = np.log1p((corpus.n_texts - holders + 0.5) / (holders + 0.5))
         damping = _K1 * (1 - _B + _B * self.doc_words * (corpus.n_texts / max(corpus.n_words, 1)))
         saturation = self.frequencies / (self.frequencies + damping[self.docs])
         return np.repeat(idf * (_K1 + 1), self.list_lengths) * saturation
 
-
-def measure_corpus(texts: DataFrame) -> CorpusStatistics:
-    """Count the terms in the column `text` of all rows."""
-
-    def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # The last two counts are those of texts and of words.
-        counts = np.zeros(_N_COUNTERS + 2, np.int64)
-        for chunk in chunks:
-            postings = Postings(chunk["text"])
-            np.add.at(counts, postings.counters, postings.list_lengths)
-            counts[-2:] += len(chunk), postings.doc_words.sum()
-        yield [np.flatnonzero(counts), counts[counts > 0]]
-
-    partial = map_texts(texts.select("text"), count, "counter int, n long")
-    totals = partial.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(_N_COUNTERS + 2, np.int64)
-    counts[totals["counter"].to_numpy()] = totals["n"].to_numpy()
-    return CorpusStatistics(*counts[-2:].tolist(), counts[:-2])
-
-
-def key_terms(texts: pa.Array, corpus: CorpusStatistics) -> np.ndarray:
-    """The counter of each text's heaviest term that another text has too, or else 0."""
-    postings = Postings(texts)
-    is_shared = np.repeat(corpus.holders[postings.counters] > 1, postings.list_lengths)
-    weights, heaviest = postings.weights(corpus) * is_shared, np.zeros(len(texts))
-    np.maximum.at(heaviest, postings.docs, weights)
-    best = np.flatnonzero(is_shared & (weights == heaviest[postings.docs]))
-    terms = np.searchsorted(postings.list_starts, best, "right") - 1
-    keys = np.zeros(len(texts), np.int64)
-    np.maximum.at(keys, postings.docs[best], postings.counters[terms])
-    return keys
+    def key_terms(self, holders: np.ndarray, corpus: CorpusSize) -> np.ndarray:
+        """Each text's heaviest term that another text has too, or else 0."""
+        is_shared = np.repeat(holders > 1, self.list_lengths)
+        weights, heaviest = self.weights(holders, corpus) * is_shared, np.zeros(len(self.doc_words))
+        np.maximum.at(heaviest, self.docs, weights)
+        best = np.flatnonzero(is_shared & (weights == heaviest[self.docs]))
+        keys = np.full(len(self.doc_words), -1)
+        np.maximum.at(keys, self.docs[best], self.term_numbers[best])
+        return np.append(self.terms, 0)[keys]
+
+
+def measure_corpus(texts: DataFrame, n_blocks: int) -> tuple[CorpusSize, DataFrame]:
+    """The size of the corpus, and each `doc_id`, `text` and `group` with `key_term` and `holders`.
+
+    `holders` has, for each of the text's terms in ascending order, the number of texts in the
+    corpus that hold it. Texts are hashed into blocks, each of which must fit a task, so that a term
+    is shuffled once for a block and not once for every text.
+    """
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = texts.select("doc_id", "text", "group", block.alias("block"))
+    counts = frames.store_outcome(texts.sparkSession, "holders", lambda: _counts(blocks, n_blocks))
+    totals = counts.agg(F.sum("n_texts"), F.sum("n_words")).first()
+    corpus = CorpusSize(*(total or 0 for total in totals))
+
+    def hand_out(rows: pa.RecordBatch) -> Iterator[Columns]:
+        holders, rows = rows["holders"].flatten().to_numpy(), rows.filter(rows["text"].is_valid())
+        postings = Postings(rows["text"])
+        terms, offsets = postings.terms_by_doc()
+        own = pa.ListArray.from_arrays(offsets, holders[terms])
+        keys = postings.key_terms(holders, corpus)
+        yield [rows["doc_id"], rows["text"], rows["group"], keys, own]
+
+    both = blocks.unionByName(counts.select("block", "holders"), allowMissingColumns=True)
+    schema = "doc_id long, text string, group long, key_term long, holders array<long>"
+    dealt = frames.deal_in_turn(both, "block", n_blocks)
+    return corpus, frames.map_groups(dealt, "block", hand_out, schema)
+
+
+def _counts(blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Per `block`: `n_texts`, `n_words`, and the corpus's `holders` of each of its terms."""
+
+    def count(rows: pa.RecordBatch) -> Iterator[Columns]:
+        postings = Postings(rows["text"])
+        sizes = [len(rows)], [postings.doc_words.sum()]
+        terms, lengths = arrays.lists([postings.terms]), arrays.lists([postings.list_lengths])
+        yield [rows["block"][:1], *sizes, terms, lengths]
+
+    def gather(rows: pa.RecordBatch) -> Iterator[Columns]:
+        holders = rows["holders"].to_numpy()[np.argsort(rows["term"].to_numpy().view(np.uint64))]
+        yield [rows["block"][:1], arrays.lists([holders])]
+
+    schema = "block int, n_texts long, n_words long, term array<long>, n array<long>"
+    dealt = frames.deal_in_turn(blocks.select("block", "text"), "block", n_blocks)
+    counted = frames.store(frames.map_groups(dealt, "block", count, schema), "vocabularies")
+    terms = counted.select("block", F.inline(F.arrays_zip("term", "n")))
+    # Even the commonest term has only one row for each block.
+    holders = F.sum("n").over(Window.partitionBy("term")).alias("holders")
+    dealt = frames.deal_in_turn(terms.select("block", "term", holders), "block", n_blocks)
+    gathered = frames.map_groups(dealt, "block", gather, "block int, holders array<long>")
+    return gathered.join(F.broadcast(counted.select("block", "n_texts", "n_words")), "block")
 
 
 class Bm25Index:
-    """A document's query is the `query_terms` heaviest of its terms that another one has too."""
+    """A document's query is all of its terms. `holders` is the column of `measure_corpus`."""
 
-    def __init__(self, texts: pa.Array, corpus: CorpusStatistics, query_terms: int) -> None:
+    def __init__(self, texts: pa.Array, holders: pa.Array, corpus: CorpusSize) -> None:
         postings = self._postings = Postings(texts)
-        self._n_docs, self._query_terms = len(texts), query_terms
-        self._weights = postings.weights(corpus)
-        terms = np.repeat(np.arange(len(postings.list_starts)), postings.list_lengths)
-        shared = np.flatnonzero(postings.list_lengths[terms] > 1)
-        owners = postings.docs[shared]
-        heaviest_first = owners + 1 / (2 + self._weights[shared])
-        self._terms_by_doc = terms[shared[np.argsort(heaviest_first)]]
-        self._doc_offsets = arrays.offsets_of(np.bincount(owners, minlength=len(texts)))
+        self._n_docs = len(texts)
+        self._terms_by_doc, self._doc_offsets = postings.terms_by_doc()
+        per_term = np.zeros(len(postings.terms), np.int64)
+        per_term[self._terms_by_doc] = holders.flatten().to_numpy()
+        self._weights = postings.weights(per_term, corpus)
+        self._is_dense = postings.list_lengths > _DENSE_SHARE * len(texts)
+        self._dense_rows = np.cumsum(self._is_dense) - 1
+        self._dense = np.zeros((self._is_dense.sum(), len(texts)))
+        hits = np.flatnonzero(self._is_dense[postings.term_numbers])
+        rows = self._dense_rows[postings.term_numbers[hits]]
+        self._dense[rows, postings.docs[hits]] = self._weights[hits]
 
     def scores(self, doc: int) -> np.ndarray:
         """The score of every document for the query of `doc`."""
-        own = self._terms_by_doc[self._doc_offsets[doc] : self._doc_offsets[doc + 1]]
-        query, postings = own[: self._query_terms], self._postings
-        hits = arrays.ranges(postings.list_starts[query], postings.list_lengths[query])
-        return np.bincount(postings.docs[hits], self._weights[hits], self._n_docs).astype(float)
+        query = self._terms_by_doc[self._doc_offsets[doc] : self._doc_offsets[doc + 1]]
+        is_dense, postings = self._is_dense[query], self._postings
+        common, rare = query[is_dense], query[~is_dense]
+        hits = arrays.ranges(postings.list_starts[rare], postings.list_lengths[rare])
+        scores = np.bincount(postings.docs[hits], self._weights[hits], self._n_docs)
+        return scores + self._dense[self._dense_rows[common]].sum(axis=0)

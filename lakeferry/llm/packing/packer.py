@@ -15,20 +15,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.columns import column
 from lakeferry.llm import arrays, frames
 from lakeferry.llm.frames import Columns
-from lakeferry.llm.packing.bm25 import Bm25Index, CorpusStatistics, key_terms, measure_corpus
+from lakeferry.llm.packing.bm25 import Bm25Index, measure_corpus
 from lakeferry.llm.packing.tokens import default_tokenizer_path, encoder_for
 
 # Groups and key terms are hashed into so many slots. A cell is one of each, so the table of cells,
 # which is collected and broadcast, has at most a million short rows.
 _GROUP_SLOTS, _TERM_SLOTS = 256, 4_096
 
+# Where in a key term's hash the bits of its slot start.
+_SLOT_SHIFT = 43
+
 # What a document weighs besides its bytes, which bounds the documents of a shard.
 _DOCUMENT_BYTES = 256
 
@@ -54,7 +56,6 @@ class RetrievalPacker:
     end_id: int = 1
     group_by: Sequence[str] = ()
     shard_bytes: int = 6 << 20
-    query_terms: int = 32
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -77,14 +78,15 @@ class RetrievalPacker:
             frames.text_of(self.text_column).alias("text"),
             group.alias("group"),
         )
-        context = docs.sparkSession.sparkContext
-        tokenizer, corpus = context.broadcast(definition), context.broadcast(measure_corpus(texts))
+        tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
+        total = texts.agg(F.sum(_weight())).first()[0] or 1
+        corpus, measured = measure_corpus(texts, -(-total // self.shard_bytes))
 
         def pack(rows: pa.RecordBatch) -> Iterator[Columns]:
             rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids, offsets = encoder_for(tokenizer.value).encode(rows["text"])
             ids, sizes = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
-            index = Bm25Index(rows["text"], corpus.value, self.query_terms)
+            index = Bm25Index(rows["text"], rows["holders"], corpus)
             *layout, relevance = zip(*_fill(index, sizes.tolist(), self.sequence_tokens))
             owners, starts, lengths, sequences, places = map(np.array, layout)
             firsts = arrays.offsets_of(sizes)[owners] + starts
@@ -95,7 +97,7 @@ class RetrievalPacker:
                 arrays.lists(cut),
             ]
 
-        routed = frames.store(_routed(texts, corpus), "routed-texts")
+        routed = frames.store(_routed(measured), "routed-texts")
         return frames.map_groups(self._sharded(routed), "shard", pack, _PIECE)
 
     def sequences(self, docs: DataFrame) -> DataFrame:
@@ -118,20 +120,20 @@ class RetrievalPacker:
         n_shards = -(-total // self.shard_bytes)
         place = F.col("first") + F.pmod(F.xxhash64("doc_id", "text"), F.col("size"))
         shard = F.floor(place / total * n_shards).cast("int").alias("shard")
-        placed = routed.join(F.broadcast(stretches), "cell").select("doc_id", "text", shard)
+        placed = routed.join(F.broadcast(stretches), "cell")
+        placed = placed.select("doc_id", "text", "holders", shard)
         return frames.deal_in_turn(placed, "shard", n_shards)
 
 
-def _routed(texts: DataFrame, corpus: Broadcast[CorpusStatistics]) -> DataFrame:
-    """Each `doc_id` and `text` with its `weight`, and the `cell` of its group and key term."""
+def _routed(measured: DataFrame) -> DataFrame:
+    """Each text with its `weight`, and the `cell` of its group and key term."""
+    slot = F.shiftrightunsigned("key_term", _SLOT_SHIFT) % _TERM_SLOTS
+    cell = (F.col("group") * _TERM_SLOTS + slot).alias("cell")
+    return measured.select("doc_id", "text", "holders", cell, _weight().alias("weight"))
 
-    def route(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks:
-            slots = key_terms(chunk["text"], corpus.value) % _TERM_SLOTS
-            yield [chunk["doc_id"], chunk["text"], chunk["group"].to_numpy() * _TERM_SLOTS + slots]
 
-    routed = frames.map_texts(texts, route, "doc_id long, text string, cell long")
-    return routed.withColumn("weight", F.octet_length("text").cast("long") + _DOCUMENT_BYTES)
+def _weight() -> Column:
+    return F.octet_length("text").cast("long") + _DOCUMENT_BYTES
 
 
 def _fill(index: Bm25Index, sizes: list[int], capacity: int) -> Iterator[tuple]:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeferry.llm import queries
@@ -88,7 +89,9 @@ def test_a_seed_is_followed_by_its_subject_and_then_by_ties_in_id_order(spark):
 def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     shard = ["comet comet tail dust", "comet orbit", "tail dust dust cat", "bread"]
     texts = [*shard, *["dust cat"] * 5, "", "orbit of a planet"]
-    corpus = measure_corpus(documents(spark, numbered(texts)))
+    docs = documents(spark, numbered(texts)).withColumn("group", F.lit(0))
+    corpus, measured = measure_corpus(docs, n_blocks=3)
+    counts = pa.array([row.holders for row in measured.orderBy("doc_id").take(len(shard))])
     words = [text.split() for text in texts]
     mean_length = sum(map(len, words)) / len(words)
 
@@ -98,7 +101,17 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
         return idf * frequency * 2.2 / (frequency + 1.2 * (0.25 + 0.75 * len(own) / mean_length))
 
     expected = [sum(weight(term, own) for term in set(words[0])) for own in words[: len(shard)]]
-    assert Bm25Index(pa.array(shard), corpus, 32).scores(0) == pytest.approx(expected)
+    assert Bm25Index(pa.array(shard), counts, corpus).scores(0) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("n_shared", [30, 200])
+def test_every_shared_term_counts_with_its_own_frequency_in_a_large_vocabulary(spark, n_shared):
+    twin = " ".join(f"shared{n}" for n in range(n_shared))
+    others = [" ".join(f"t{doc}x{n}" for n in range(10_000)) for doc in range(40)]
+    pieces = RetrievalPacker().pieces(documents(spark, numbered([twin, twin, *others])))
+    mean_length = (2 * n_shared + 400_000) / 42
+    weight = math.log(1 + 40.5 / 2.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * n_shared / mean_length))
+    assert pieces.where("doc_id = 1").first().relevance == pytest.approx(n_shared * weight)
 
 
 def test_documents_on_one_subject_meet_among_many_shards(spark):
