@@ -1,8 +1,8 @@
 """Finding secrets, including credentials whose parts only give each other away.
 
 A user name, a short key or a host is harmless alone and far too common to report. It is reported
-when the parts that complete a credential stand close by, in the same section of the text. All work
-is done by Spark's own functions.
+when the parts that complete a credential stand in the same section of the text, however long that
+is. All work is done by Spark's own functions.
 """
 
 from __future__ import annotations
@@ -89,19 +89,15 @@ _SCOPE_BREAK = Detector("break", "break", r"\n[\x20\t\r]*+(?=\n|\[[^\]\n]{1,80}\
 
 @dataclass(frozen=True)
 class SecretScan:
-    """Reports strong matches, and weak ones that have their complement within reach.
+    """Reports strong matches, and weak ones that have their complement in the same scope.
 
     An identifier needs a secret, a secret needs an identifier or an endpoint, and an endpoint
     needs both of the others. Parts that overlap do not complete each other. A null text is empty.
     Every row is scanned whole and on its own, also if its id is null or repeated. No other column
     matters, and an empty table stays empty.
-
-    Attributes:
-        reach: The most code points between two parts of one credential.
     """
 
     detectors: Sequence[Detector] = DETECTORS
-    reach: int = 256
     id_column: str = "doc_id"
     text_column: str = "text"
 
@@ -154,31 +150,26 @@ class SecretScan:
         )
 
     def _linked(self, parts: DataFrame) -> DataFrame:
-        """The weak parts that others complete: an interval join, on bins as wide as the reach.
+        """The weak parts that others in their scope complete.
 
-        Matches of one kind do not overlap, so a bin holds few parts however many the text does.
+        A role stands clear of a part if its first match ends before it or its last starts after it.
+        So no pairs of parts are formed, however many a scope holds.
         """
-        start, end = F.col("start"), F.col("end")
-
-        def bins(first: Column, last: Column) -> Column:
-            numbers = F.sequence(F.floor(first / self.reach), F.floor(last / self.reach))
-            return F.explode(numbers).alias("bin")
-
-        within_reach = bins(start - self.reach, end + self.reach)
-        weak = parts.where(~F.col("is_strong")).select("*", within_reach)
-        other = F.struct("start", "end", "role").alias("other")
-        gap = F.greatest(F.col("other.start") - end, start - F.col("other.end"))
-        others = parts.select("row", "scope", other, bins(start, end))
-        near = weak.join(others, ["row", "scope", "bin"])
-        company = near.where(gap.between(0, self.reach)).groupBy(*parts.columns)
-        company = company.agg(F.collect_set("other.role").alias("roles"))
-        has = {role: F.array_contains("roles", role) for role in (IDENTIFIER, SECRET, ENDPOINT)}
+        start, end, in_scope = F.col("start"), F.col("end"), Window.partitionBy("row", "scope")
+
+        def stands_clear(role: str) -> Column:
+            first_end = F.min(F.when(F.col("role") == role, end)).over(in_scope)
+            last_start = F.max(F.when(F.col("role") == role, start)).over(in_scope)
+            return (first_end <= start) | (last_start >= end)
+
+        has = {role: stands_clear(role) for role in (IDENTIFIER, SECRET, ENDPOINT)}
         is_complete = (
             F.when(F.col("role") == IDENTIFIER, has[SECRET])
             .when(F.col("role") == SECRET, has[IDENTIFIER] | has[ENDPOINT])
             .otherwise(has[IDENTIFIER] & has[SECRET])
         )
-        return company.where(is_complete).drop("roles")
+        judged = parts.withColumn("is_complete", is_complete)
+        return judged.where(F.col("is_complete") & ~F.col("is_strong")).drop("is_complete")
 
 
 def _matches(text: Column, number: int, detector: Detector) -> Column:

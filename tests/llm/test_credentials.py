@@ -49,7 +49,7 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
         "see https://docs.example/start, user: alice": [],
         f"{ACCESS} {RANDOM}": ["access", "random"],
         f"{ACCESS}{' ' * 256}{RANDOM}": ["access", "random"],
-        f"{ACCESS}{' ' * 257}{RANDOM}": ["access"],
+        f"{ACCESS}{' ' * 257}{RANDOM}": ["access", "random"],
         f"{RANDOM}{' ' * 256}{ACCESS}": ["random", "access"],
         f"{ACCESS}\n\n{RANDOM}": ["access"],
         "user=alice\n[other]\npwd=abcd": [],
@@ -63,6 +63,20 @@ def test_weak_parts_are_reported_only_with_their_complement(spark):
     assert {text: [s["kind"] for s in spans] for text, (_, spans) in zip(cases, found)} == cases
 
 
+def test_parts_are_linked_over_their_whole_scope_and_no_further(spark):
+    # These settings, the account and its password are made up for the test.
+    settings = "RETRIES=3\n" * 2_000
+    cases = {
+        f"DB_USER=alice\n{settings}DB_PASS=ab!d": f"DB_[IDENTIFIER]\n{settings}DB_[SECRET]",
+        f"pwd=abcd\n{settings}host=db.example\n{settings}user=alice": (
+            f"[SECRET]\n{settings}[ENDPOINT]\n{settings}[IDENTIFIER]"
+        ),
+    }
+    apart = f"DB_USER=alice\n{settings}[other]\nDB_PASS=ab!d"
+    redacted = SecretScan().redact(documents(spark, numbered([*cases, apart])))
+    assert sorted(tuples(redacted, "doc_id", "text")) == numbered([*cases.values(), apart])
+
+
 def test_redaction_replaces_spans_and_nothing_else(spark):
     cases = {
         f'😀 token = "{"ab12" * 8}" é\n{ACCESS}': '😀 [SECRET]" é\n[IDENTIFIER]',
