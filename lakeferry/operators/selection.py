@@ -131,6 +131,7 @@ class RowSelection:
             return long
         swept = candidates.where("_sweep IS NOT NULL").drop(VIEW, LIMIT, TIERS, KEYS)
         firsts = first_rows(swept, _SWEEP_GROUP, order, self.usage.longest_short_limit)
+        short = F.broadcast(short) if tuning.fits_broadcast(short) else short.hint("merge")
         offered = firsts.join(short, "_sweep").where(f"({_IN_INTERVAL}) AND {POSITION} < {LIMIT}")
         chosen = first_rows(offered, [VIEW], order, self.usage.longest_short_limit)
         return long.union(NumberedViews.of_short(chosen, self.columns))
@@ -157,7 +158,7 @@ class RowSelection:
         sorted_by = (meanings[word].name for _, word in self.usage.placed_keys)
         needed = dict.fromkeys([*self.columns, *sorted_by, self.table.record_id])
         kept = paired.select(*map(column, needed), VIEW, LIMIT, TIERS, KEYS, *_SWEEP_GROUP)
-        return reusable(kept, "candidates")
+        return reusable(kept, "candidates", compressed=True)
 
     def _in_views(self, rows: DataFrame, views: DataFrame) -> DataFrame:
         """Pair each row with the views, of its tenant or of all, whose interval it lies in."""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,6 +26,14 @@ RESULT_SCHEMA = f"{VIEW} string, {TIERS} array<long>, {POSITION} long, row_json
 _OWN_SOURCES = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "UnionLoopRef"}
 
 
+@dataclass(frozen=True)
+class Meaning:
+    """Equal for statements that Spark reduces to the same plan, with the same column names."""
+
+    schema: str
+    plan: JavaObject
+
+
 class Statements:
     """Evaluates templates. A sender's text only ever sees the table's own columns."""
 
@@ -43,6 +53,19 @@ class Statements:
             raise
         return "TABLE_OR_VIEW_NOT_FOUND" if _sources(alone) - _sources(self._table.rows) else None
 
+    def meaning(self, template: Row) -> Meaning | None:
+        """That of a whole statement without an `objection`, if it always yields the same rows."""
+        if not template.statement:
+            return None
+        try:
+            alone = self._run(self._bind(template.statement))
+            plan = alone._jdf.queryExecution().optimizedPlan()
+        except SPARK_ERRORS as error:
+            if statement_fault(error):
+                return None
+            raise
+        return Meaning(alone.schema.json(), plan.canonicalized()) if plan.deterministic() else None
+
     def evaluate(self, template: Row, views: DataFrame) -> DataFrame:
         """The rows of a template's `views`, in `RESULT_SCHEMA`. Positions may leave gaps."""
         if template.statement:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeferry.functions.columns import column, evaluated_once
 from lakeferry.functions.json_forms import named_object
 from lakeferry.operators.groups import POSITION
-from lakeferry.operators.joins import join_summary
+from lakeferry.operators.joins import broadcast_if_it_fits, join_summary
 from lakeferry.operators.views import LIMIT, TIERS, VIEW, limit_or_all
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
@@ -85,6 +85,5 @@ def close_gaps(results: DataFrame) -> DataFrame:
         .select(VIEW, "_origin", (column("_origin") - before).alias("_gap"))
         .where("_gap > 0")
     )
-    # Stored, the gaps show Spark how few they are, which spares the results a shuffle.
-    joined = placed.join(reusable(gaps, "gaps"), [VIEW, "_origin"], "left")
+    joined = placed.join(broadcast_if_it_fits(reusable(gaps, "gaps")), [VIEW, "_origin"], "left")
     return joined.selectExpr(VIEW, TIERS, f"{POSITION} - nvl(_gap, 0) AS {POSITION}", "row_json")

@@ -24,6 +24,9 @@ _PAYLOAD_TABLE_OPTIONS = {
     "parquet.column.statistics.enabled#payload": "false",
 }
 
+# Every JSON row repeats its members' names, of which Snappy leaves far more.
+JSON_ROW_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary#row_json": "false"}
+
 _COMMIT_MARKER = "_SUCCESS"
 
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
@@ -133,26 +136,34 @@ def write_table(frame: DataFrame, path: str, replace: bool = False) -> DataFrame
     """
     if not replace and Folder(frame.sparkSession, path).exists():
         raise FileExistsError(f"{path} exists already.")
-    options = _PAYLOAD_TABLE_OPTIONS if "payload" in frame.columns else {}
-    frame.write.options(**options).parquet(path, mode="overwrite" if replace else "error")
+    writer = frame.write.options(**_table_options(frame.columns))
+    writer.parquet(path, mode="overwrite" if replace else "error")
     Folder(frame.sparkSession, path).mark_committed()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, compressed: bool = False) -> DataFrame:
     """Compute `frame` once into shared storage, where it survives the loss of any executor.
 
     The rows are stored plain. Spark decides by the stored size what to broadcast, and any number
-    of compressed copies would look small to it.
+    of compressed copies would look small to it. So `compressed` is only for rows whose joins do not
+    leave that choice to Spark.
     """
     path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
-    frame.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    writer = frame.write.option("parquet.enable.dictionary", compressed)
+    writer.parquet(path, compression="zstd" if compressed else "none")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def reusable(frame: DataFrame, purpose: str) -> DataFrame:
+def reusable(frame: DataFrame, purpose: str, compressed: bool = False) -> DataFrame:
     """`frame` for reading several times: stored, unless computing it again is cheaper."""
-    return frame if tuning.is_small(frame) else materialize(frame, purpose)
+    return frame if tuning.is_small(frame) else materialize(frame, purpose, compressed)
+
+
+def _table_options(columns: list[str]) -> dict[str, str]:
+    if "payload" in columns:
+        return _PAYLOAD_TABLE_OPTIONS
+    return JSON_ROW_OPTIONS if {"row_no", "row_json"} <= set(columns) else {}
 
 
 def _shared_root(spark: SparkSession) -> str:

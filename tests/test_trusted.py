@@ -11,6 +11,7 @@ from lakeferry.functions import sql_text
 from lakeferry.functions.failures import SPARK_ERRORS
 from lakeferry.functions.json_forms import named_object
 from lakeferry.operators import intake, templates
+from lakeferry.operators.statements import Statements
 from lakeferry.plans.trusted import run_trusted_answers
 from lakeferry.session import configured
 from lakeferry.sources.lake import LakeTable
@@ -142,6 +143,30 @@ def test_a_repeated_statement_has_one_answer_and_every_request_an_outcome(spark,
     assert sorted(tuples(answers.of_request(2))) == [(1, '{"price":4}'), (2, '{"price":8}')]
 
 
+def test_statements_with_one_plan_run_once_and_keep_their_own_answers(spark, tmp_path, monkeypatch):
+    evaluate, evaluated = Statements.evaluate, []
+
+    def recorded(self, template, views):
+        evaluated.append(template.statement)
+        return evaluate(self, template, views)
+
+    monkeypatch.setattr(Statements, "evaluate", recorded)
+    table = items_table(spark, [(1, "a", 4, at(0)), (2, "b", 8, None)], SCHEMA)
+    table.rows.write.parquet(f"{tmp_path}/items")
+    table = table.with_rows(spark.read.parquet(f"{tmp_path}/items"))
+    cases = {
+        ("price", "1=1"): ['{"price":4}', '{"price":8}'],
+        ("price", "2=2"): ['{"price":4}', '{"price":8}'],
+        ("price", "1=2"): ['{"price":4}'],
+        ("(price)cost", "1=1"): ['{"cost":4}', '{"cost":8}'],
+        ("8/(8-price)", "1=1"): "DIVIDE_BY_ZERO",
+        ("8/(8-price)", "2=2"): "DIVIDE_BY_ZERO",
+    }
+    bodies = [body(f"SELECT {item} {RECENT} OR {test}) ORDER BY 1;") for item, test in cases]
+    assert answer_texts(spark, table, bodies, tmp_path / "out") == list(cases.values())
+    assert sum(statement.startswith("SELECT price") for statement in evaluated) == 2
+
+
 def test_a_statement_sees_no_other_table(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/other")
     request = lookup("a", f"(SELECT(max(id))FROM(parquet.`{tmp_path}/other`))")
