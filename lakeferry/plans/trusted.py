@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -92,6 +93,10 @@ class TrustedMode:
 
     A statement that fails, even midway through its rows, leaves none and affects no other request.
     Only a failure of the cluster or of storage is raised.
+
+    Args:
+        recall: Given the views of the whole statements, returns what `own_statements` said earlier
+            of any of them. These do not run again, and their requests share the earlier answer.
     """
 
     def __init__(
@@ -100,11 +105,17 @@ class TrustedMode:
         table: LakeTable,
         now: datetime | None = None,
         sizes: TenantSizes | None = None,
+        recall: Callable[[DataFrame], DataFrame | None] | None = None,
     ) -> None:
         now = now or datetime.now(timezone.utc)
         self._requests, self._ordinary = requests, QueryMode(requests, table, now, sizes)
         unusual = requests.where(F.col("query_reason") == REFUSED)
         asks = materialize(templates.assign_templates(unusual, table), "asks")
+        whole = asks.where("statement IS NOT NULL").select("request_id", VIEW)
+        self._recalled = None
+        if recall and (earlier := recall(whole.select(VIEW))) is not None:
+            self._recalled = whole.join(earlier, VIEW).withColumn("outcome", F.lit(ANSWERED))
+            asks = materialize(asks.join(earlier, VIEW, "left_anti"), "new-asks")
         runner = _Runner(asks.where("fault IS NULL"), Statements(table, now))
         self._of_tenants, self._of_statements, remarks = runner.run_all()
         reason = F.coalesce("fault", "reason")
@@ -142,8 +153,16 @@ class TrustedMode:
         every = judged(usual, REJECTED).union(judged(self._asks, FAILED))
         answered = join_summary(every.where("reason IS NULL"), sizes, ["answer_id"], "left")
         answered = answered.fillna({"n_rows": 0, "n_bytes": 0})
+        if self._recalled is not None:
+            answered = answered.unionByName(self._recalled.drop(VIEW), allowMissingColumns=True)
         return every.where("reason IS NOT NULL").unionByName(answered, allowMissingColumns=True)
 
+    def own_statements(self, outcomes: DataFrame) -> DataFrame:
+        """`VIEW`, `answer_id`, `n_rows` and `n_bytes` of each whole statement answered here."""
+        firsts = self._asks.where("answer_id = request_id AND reason IS NULL")
+        whole = firsts.where(templates.is_whole_statement(F.col(VIEW))).select("request_id", VIEW)
+        return outcomes.join(whole, "request_id").select(VIEW, "answer_id", "n_rows", "n_bytes")
+
 
 class _Runner:
     """Stores each view's rows, or else a remark on why it has none of its own."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from lakeferry.plans.export import payloads_for, request_outcomes
 from lakeferry.plans.trusted import TrustedAnswers, TrustedMode
 from lakeferry.sinks.posting import Delivery, Destination
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import scratch_folder
+from lakeferry.storage import materialize, scratch_folder
+from lakeferry.streaming.recall import EarlierAnswers
 from lakeferry.streaming.service import ServiceHome
 
 OUTCOMES = "outcomes"
@@ -89,12 +91,21 @@ def serve_trusted_answers(
 ) -> StreamingQuery:
     """`serve_answers` for a source whose senders' own SQL may run, as `run_trusted_answers` does.
 
-    No failing statement stops it. `trusted_answers_so_far` reads what it has stored.
+    No failing statement stops it. `trusted_answers_so_far` reads what it has stored. With `now`, a
+    statement over all tenants is answered once for as long as the table holds the same rows.
     """
+    lasting = EarlierAnswers(home, table, now) if isinstance(table, LakeTable) else None
 
     def answer(validated: DataFrame, sizes: TenantSizes, batch_id: int) -> DataFrame:
-        mode = TrustedMode(validated, sizes.table, now, sizes)
-        return mode.outcomes(home.appended(ANSWERS).append(mode.answers(), batch_id))
+        earlier, answers = lasting or EarlierAnswers(home, sizes.table, now), home.appended(ANSWERS)
+        # Rows that were stored before a crash may be those of another snapshot.
+        is_replayed = answers.has(batch_id)
+        recall = partial(earlier.recall, batch_id=batch_id)
+        mode = TrustedMode(validated, sizes.table, now, sizes, recall)
+        outcomes = materialize(mode.outcomes(answers.append(mode.answers(), batch_id)), "outcomes")
+        if not is_replayed:
+            earlier.remember(mode.own_statements(outcomes), batch_id)
+        return outcomes
 
     return _serve_validated(requests, table, home, answer)
 

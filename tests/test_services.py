@@ -18,7 +18,17 @@ from lakeferry.streaming import activation, buffering, index, ingest, monitoring
 from lakeferry.streaming.replay import Replay
 from lakeferry.streaming.service import ServiceHome
 from tests.recording import RecordingEndpoint
-from tests.support import ITEM_SCHEMA, at, bag, frame, items_table, lookup, requests_of, tuples
+from tests.support import (
+    ITEM_SCHEMA,
+    at,
+    bag,
+    body,
+    frame,
+    items_table,
+    lookup,
+    requests_of,
+    tuples,
+)
 
 
 class Inbox:
@@ -155,6 +165,26 @@ def test_trusted_answers_survive_a_failing_statement_and_a_crash(spark, home, qu
     assert tuples(stored.rows) == [(0, 1, '{"(8 / price)":2.0}')]
 
 
+def test_a_whole_statement_is_stored_once_until_the_table_changes(spark, home, queue):
+    schema = "record_id long, tenant_id string, price int, updated_at timestamp_ntz"
+    recent = "updated_at >= CURRENT_TIMESTAMP - INTERVAL '1' DAY"
+    everything = body(f"SELECT price FROM shop.items WHERE ({recent} OR price > 0) ;")
+    for request_id, price in enumerate([4, 4, 55]):
+        land_requests(requests_of(spark, [everything], request_id), queue)
+        table = items_table(spark, [(1, "a", price, None)], schema)
+        requests = follow_requests(spark, queue)
+        serving.serve_trusted_answers(requests, table, home, at(0)).awaitTermination()
+    stored = serving.trusted_answers_so_far(home)
+    outcomes = tuples(stored.outcomes, "request_id", "outcome", "answer_id", "n_rows", "n_bytes")
+    assert sorted(outcomes) == [
+        (0, "answered", 0, 1, 11),
+        (1, "answered", 0, 1, 11),
+        (2, "answered", 2, 1, 12),
+    ]
+    assert sorted(tuples(stored.rows)) == [(0, 1, '{"price":4}'), (2, 1, '{"price":55}')]
+    assert tuples(stored.of_request(1)) == [(1, '{"price":4}')]
+
+
 def test_a_feed_waits_for_a_backlog_of_requests_and_repeats_its_keys(spark, home, queue, tmp_path):
     lake, endpoint = Inbox(spark, tmp_path / "lake", ITEM_SCHEMA), RecordingEndpoint(tmp_path / "p")
     lake.add((1, "a", 0, at(1)), (1, "a", 0, at(1)), (2, "b", 0, at(4)), (3, "b", 0, at(5)))
