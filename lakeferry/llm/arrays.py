@@ -83,6 +83,36 @@ def binaries(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def packed_counts(counts: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Rows of counts as binaries. A byte holds seven bits, and its top bit says that more follow.
+
+    Spark moves a binary in one piece, but an array number by number, and eight bytes for each.
+    """
+    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 7))
+    digits, is_used = np.empty((len(counts), width), np.uint8), np.ones((len(counts), width), bool)
+    for place in range(width):
+        rest = counts >> 7 * place
+        has_more = rest > 127
+        digits[:, place] = rest.astype(np.uint8) | has_more.view(np.uint8) << 7
+        is_used[:, place + 1 : place + 2] = has_more[:, None]
+    data = digits.ravel().compress(is_used.ravel())
+    return binaries(data, np.append(0, np.flatnonzero(data < 128) + 1)[offsets])
+
+
+def unpacked_counts(column: pa.Array) -> np.ndarray:
+    """The counts in all rows of `packed_counts`."""
+    data, _ = flat_bytes(column)
+    starts = np.append(0, np.flatnonzero(data < 128) + 1)[:-1]
+    digits, place = data[starts], 0
+    counts, longer = (digits & 127).astype(np.int64), np.flatnonzero(digits > 127)
+    while len(longer):
+        place += 1
+        digits = data[starts[longer] + place]
+        counts[longer] |= (digits & 127).astype(np.int64) << 7 * place
+        longer = longer.compress(digits > 127)
+    return counts
+
+
 def lists(rows: list[np.ndarray]) -> pa.Array:
     """Rows of 64-bit integers as one Arrow column."""
     values = np.concatenate([np.empty(0, np.int64), *rows])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm import arrays, frames
@@ -25,6 +25,9 @@ _K1, _B = 1.2, 0.75
 # A term in more than this share of a shard's texts is quicker to add up as a full row of weights.
 _DENSE_SHARE = 1 / 8
 
+# A task that adds up the counts of a band holds about as many terms as so many blocks have.
+_BLOCKS_PER_BAND = 3
+
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -81,8 +84,8 @@ def measure_corpus(texts: DataFrame, n_blocks: int) -> tuple[CorpusSize, DataFra
     """The size of the corpus, and each `doc_id`, `text` and `group` with `key_term` and `holders`.
 
     `holders` has, for each of the text's terms in ascending order, the number of texts in the
-    corpus that hold it. Texts are hashed into blocks, each of which must fit a task, so that a term
-    is shuffled once for a block and not once for every text.
+    corpus that hold it, as `arrays.packed_counts`. Texts are hashed into blocks, each of which must
+    fit a task, so that a term is shuffled once for a block and not once for every text.
     """
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = texts.select("doc_id", "text", "group", block.alias("block"))
@@ -91,65 +94,90 @@ def measure_corpus(texts: DataFrame, n_blocks: int) -> tuple[CorpusSize, DataFra
     corpus = CorpusSize(*(total or 0 for total in totals))
 
     def hand_out(rows: pa.RecordBatch) -> Iterator[Columns]:
-        holders, rows = rows["holders"].flatten().to_numpy(), rows.filter(rows["text"].is_valid())
-        postings = Postings(rows["text"])
+        bands = rows.select(["band", "holders"]).drop_null().sort_by("band")
+        rows = rows.filter(rows["text"].is_valid())
+        holders, postings = arrays.unpacked_counts(bands["holders"]), Postings(rows["text"])
         terms, offsets = postings.terms_by_doc()
-        own = pa.ListArray.from_arrays(offsets, holders[terms])
+        own = arrays.packed_counts(holders[terms], offsets)
         keys = postings.key_terms(holders, corpus)
         yield [rows["doc_id"], rows["text"], rows["group"], keys, own]
 
-    both = blocks.unionByName(counts.select("block", "holders"), allowMissingColumns=True)
-    schema = "doc_id long, text string, group long, key_term long, holders array<long>"
+    both = blocks.unionByName(counts.select("block", "band", "holders"), allowMissingColumns=True)
+    schema = "doc_id long, text string, group long, key_term long, holders binary"
     dealt = frames.deal_in_turn(both, "block", n_blocks)
     return corpus, frames.map_groups(dealt, "block", hand_out, schema)
 
 
 def _counts(blocks: DataFrame, n_blocks: int) -> DataFrame:
-    """Per `block`: `n_texts`, `n_words`, and the corpus's `holders` of each of its terms."""
-
-    def count(rows: pa.RecordBatch) -> Iterator[Columns]:
-        postings = Postings(rows["text"])
-        sizes = [len(rows)], [postings.doc_words.sum()]
-        terms, lengths = arrays.lists([postings.terms]), arrays.lists([postings.list_lengths])
-        yield [rows["block"][:1], *sizes, terms, lengths]
+    """Per `block` and `band`, the corpus's `holders` of its terms; and its `n_texts` and `n_words`.
 
-    def gather(rows: pa.RecordBatch) -> Iterator[Columns]:
-        holders = rows["holders"].to_numpy()[np.argsort(rows["term"].to_numpy().view(np.uint64))]
-        yield [rows["block"][:1], arrays.lists([holders])]
+    A band is a range of the terms' hashes. Even the commonest term stands in it only once for each
+    block, so all bands are about equally large, and no larger in a larger corpus.
+    """
+    n_bands = -(-n_blocks // _BLOCKS_PER_BAND)
 
-    schema = "block int, n_texts long, n_words long, term array<long>, n array<long>"
+    def count(rows: pa.RecordBatch) -> Iterator[Columns]:
+        postings, block = Postings(rows["text"]), rows["block"][0].as_py()
+        yield [[block], [len(rows)], [postings.doc_words.sum()], *[pa.nulls(1)] * 3]
+        bands = (postings.terms >> 32 & _LOW_HALF) * n_bands >> 32
+        starts = arrays.run_starts(bands)
+        offsets = np.append(starts, len(bands))
+        yield [
+            *(np.full(len(starts), block), *[pa.nulls(len(starts))] * 2, bands[starts]),
+            arrays.binaries(postings.terms.tobytes(), postings.terms.itemsize * offsets),
+            arrays.packed_counts(postings.list_lengths, offsets),
+        ]
+
+    def add_up(rows: pa.RecordBatch) -> Iterator[Columns]:
+        data, offsets = arrays.flat_bytes(rows["terms"])
+        terms = data.view(np.int64)
+        codes = pc.dictionary_encode(pa.array(terms)).indices.to_numpy()
+        sums = np.bincount(codes, arrays.unpacked_counts(rows["n"])).astype(np.int64)
+        holders = arrays.packed_counts(sums[codes], offsets // terms.itemsize)
+        yield [rows["block"], rows["band"], holders]
+
+    schema = "block int, n_texts long, n_words long, band int, terms binary, n binary"
     dealt = frames.deal_in_turn(blocks.select("block", "text"), "block", n_blocks)
     counted = frames.store(frames.map_groups(dealt, "block", count, schema), "vocabularies")
-    terms = counted.select("block", F.inline(F.arrays_zip("term", "n")))
-    # Even the commonest term has only one row for each block.
-    holders = F.sum("n").over(Window.partitionBy("term")).alias("holders")
-    dealt = frames.deal_in_turn(terms.select("block", "term", holders), "block", n_blocks)
-    gathered = frames.map_groups(dealt, "block", gather, "block int, holders array<long>")
-    return gathered.join(F.broadcast(counted.select("block", "n_texts", "n_words")), "block")
+    banded = counted.where("band IS NOT NULL").select("block", "band", "terms", "n")
+    dealt = frames.deal_in_turn(banded, "band", n_bands)
+    summed = frames.map_groups(dealt, "band", add_up, "block int, band int, holders binary")
+    sizes = counted.where("band IS NULL").select("block", "n_texts", "n_words")
+    return summed.unionByName(sizes, allowMissingColumns=True)
 
 
 class Bm25Index:
     """A document's query is all of its terms. `holders` is the column of `measure_corpus`."""
 
     def __init__(self, texts: pa.Array, holders: pa.Array, corpus: CorpusSize) -> None:
-        postings = self._postings = Postings(texts)
-        self._n_docs = len(texts)
+        postings = Postings(texts)
         self._terms_by_doc, self._doc_offsets = postings.terms_by_doc()
         per_term = np.zeros(len(postings.terms), np.int64)
-        per_term[self._terms_by_doc] = holders.flatten().to_numpy()
-        self._weights = postings.weights(per_term, corpus)
+        per_term[self._terms_by_doc] = arrays.unpacked_counts(holders)
+        weights = postings.weights(per_term, corpus)
         self._is_dense = postings.list_lengths > _DENSE_SHARE * len(texts)
         self._dense_rows = np.cumsum(self._is_dense) - 1
         self._dense = np.zeros((self._is_dense.sum(), len(texts)))
-        hits = np.flatnonzero(self._is_dense[postings.term_numbers])
-        rows = self._dense_rows[postings.term_numbers[hits]]
-        self._dense[rows, postings.docs[hits]] = self._weights[hits]
+        in_dense = self._is_dense[postings.term_numbers]
+        rows = self._dense_rows[postings.term_numbers[in_dense]]
+        self._dense[rows, postings.docs[in_dense]] = weights[in_dense]
+        self._docs, self._weights = postings.docs[~in_dense], weights[~in_dense]
+        self._list_offsets = arrays.offsets_of(postings.list_lengths * ~self._is_dense)
 
     def scores(self, doc: int) -> np.ndarray:
-        """The score of every document for the query of `doc`."""
+        """The score of every candidate for the query of `doc`. At first, all documents are."""
         query = self._terms_by_doc[self._doc_offsets[doc] : self._doc_offsets[doc + 1]]
-        is_dense, postings = self._is_dense[query], self._postings
+        is_dense = self._is_dense[query]
         common, rare = query[is_dense], query[~is_dense]
-        hits = arrays.ranges(postings.list_starts[rare], postings.list_lengths[rare])
-        scores = np.bincount(postings.docs[hits], self._weights[hits], self._n_docs)
+        starts = self._list_offsets[rare]
+        hits = arrays.ranges(starts, self._list_offsets[rare + 1] - starts)
+        scores = np.bincount(self._docs.take(hits), self._weights.take(hits), self._dense.shape[1])
         return scores + self._dense[self._dense_rows[common]].sum(axis=0)
+
+    def keep_candidates(self, is_kept: np.ndarray) -> None:
+        """Score only these of the candidates from now on. Any document can still be the query."""
+        stays = is_kept.take(self._docs)
+        hits = np.flatnonzero(stays)
+        self._docs, self._weights = (np.cumsum(is_kept) - 1)[self._docs[hits]], self._weights[hits]
+        self._list_offsets = arrays.offsets_of(stays)[self._list_offsets]
+        self._dense = self._dense.compress(is_kept, axis=1)

@@ -34,6 +34,9 @@ _SLOT_SHIFT = 43
 # What a document weighs besides its bytes, which bounds the documents of a shard.
 _DOCUMENT_BYTES = 256
 
+# Packed documents leave the index once they are this share of its candidates, unless those are few.
+_PACKED_SHARE, _FEW_CANDIDATES = 1 / 8, 64
+
 _PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, relevance double, ids array<int>"
@@ -138,16 +141,20 @@ def _weight() -> Column:
 
 def _fill(index: Bm25Index, sizes: list[int], capacity: int) -> Iterator[tuple]:
     """Each piece's document, start, length, sequence, offset and relevance."""
-    barred = np.zeros(len(sizes))
+    candidates, barred = np.arange(len(sizes)), np.zeros(len(sizes))
     scores, sequence, offset = np.zeros(len(sizes)), 0, 0
-    for _ in sizes:
-        doc, start = int(scores.argmax()), 0
-        relevance = float(scores[doc])
-        barred[doc] = scores[doc] = -np.inf
+    for n_left in reversed(range(len(sizes))):
+        best = scores.argmax()
+        doc, start, relevance = int(candidates[best]), 0, float(scores[best])
+        barred[best] = scores[best] = -np.inf
         while start < sizes[doc]:
             length, is_seed = min(sizes[doc] - start, capacity - offset), offset == 0
             yield doc, start, length, sequence, offset, None if is_seed else relevance
             start, offset = start + length, (offset + length) % capacity
             sequence += offset == 0
         if is_seed:
+            if _FEW_CANDIDATES < n_left < (1 - _PACKED_SHARE) * len(candidates):
+                is_left = barred == 0
+                index.keep_candidates(is_left)
+                candidates, barred = candidates[is_left], barred[is_left]
             scores = index.scores(doc) + barred

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._starts_word = _word_starts(tokenizer)
+        self._parts_between = _part_edges(tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,10 +49,20 @@ class Encoder:
         data, text_offsets = arrays.flat_bytes(texts)
         cuts = self._cuts(data, text_offsets)
         words = pc.dictionary_encode(arrays.binaries(data, cuts))
-        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        counts = self._counts[entries]
-        ids = self._ids[arrays.ranges(arrays.offsets_of(self._counts)[entries], counts)]
-        return ids, arrays.offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+        ids, offsets = _gathered(*self._encode_words(words.dictionary), words.indices.to_numpy())
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """`encode` by parts. Most new words are known ones with other punctuation or digits."""
+        data, word_offsets = arrays.flat_bytes(words)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._parts_between.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[word_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = pc.dictionary_encode(arrays.binaries(data, cuts))
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()]
+        ids, offsets = _gathered(self._ids, arrays.offsets_of(self._counts), entries)
+        return ids, offsets[np.searchsorted(cuts, word_offsets)]
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Places that no token spans, and on whose other side no token depends.
@@ -92,18 +105,45 @@ class Encoder:
         self._ids, self._counts = np.empty(0, "<u4"), np.empty(0, np.int32)
 
 
-def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
-    """Which bytes, after white space, surely start a word. None do if texts must stay whole."""
-    starts_word = np.zeros(256, bool)
+def _gathered(
+    ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of these rows, one row after another, and their new offsets."""
+    counts = np.diff(offsets).take(rows)
+    return ids.take(arrays.ranges(offsets.take(rows), counts)), arrays.offsets_of(counts)
+
+
+def _splits_plainly(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_plain = (
+    return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(t.content.split() == [t.content] and not (t.lstrip or t.rstrip) for t in added)
     )
-    if is_plain:
+
+
+def _word_starts(tokenizer: Tokenizer) -> np.ndarray:
+    """Which bytes, after white space, surely start a word. None do if texts must stay whole."""
+    starts_word, added = np.zeros(256, bool), tokenizer.get_added_tokens_decoder().values()
+    if _splits_plainly(tokenizer):
         starts_word[ord("!") :] = True
         starts_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
     return starts_word
+
+
+def _part_edges(tokenizer: Tokenizer) -> np.ndarray:
+    """Between which two bytes of a word the tokenizer surely splits it.
+
+    It parts letters, digits and punctuation, except in a contraction or an added token.
+    """
+    is_edge, added = np.zeros((256, 256), bool), tokenizer.get_added_tokens_decoder().values()
+    if _splits_plainly(tokenizer) and not any(token.single_word for token in added):
+        for kinds in permutations((string.ascii_letters, string.digits, string.punctuation), 2):
+            is_edge[np.ix_(*(list(kind.encode()) for kind in kinds))] = True
+        is_edge[ord("'")] = False
+        for token in added:
+            for pair in pairwise(token.content.encode()):
+                is_edge[pair] = False
+    return is_edge

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -15,8 +16,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeferry.llm import queries
-from lakeferry.llm.packing.bm25 import Bm25Index, measure_corpus
+from lakeferry.llm import arrays, queries
+from lakeferry.llm.packing.bm25 import Bm25Index, Postings, measure_corpus
 from lakeferry.llm.packing.packer import RetrievalPacker
 from lakeferry.llm.packing.tokens import Encoder, default_tokenizer_path
 from tests.llm.corpus import documents, folder_of, numbered, odd_docs, prose, stored_docs
@@ -49,6 +50,34 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(tokenizer_and_encoder, t
     assert found == [ids_of(tokenizer, text) for text in texts]
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *"|>_-,7Tt", "ll", "re"]), max_size=16).map("".join))
+def test_encoding_part_by_part_gives_the_tokenizers_ids(tokenizer_and_encoder, text):
+    tokenizer, encoder = tokenizer_and_encoder
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(tokenizer, text)
+
+
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1))))
+def test_packed_counts_come_back_row_by_row(rows):
+    counts = np.array([count for row in rows for count in row], np.int64)
+    packed = arrays.packed_counts(counts, arrays.offsets_of([*map(len, rows)]))
+    assert [arrays.unpacked_counts(packed[n : n + 1]).tolist() for n in range(len(rows))] == rows
+
+
+def test_counts_over_many_blocks_are_exact_and_small_ones_take_a_byte(spark):
+    texts = [prose(seed, 60) for seed in range(100)]
+    docs = documents(spark, numbered(texts)).withColumn("group", F.lit(0))
+    corpus, measured = measure_corpus(docs, n_blocks=20)
+    holders = [row.holders for row in measured.orderBy("doc_id").collect()]
+    whole = Postings(pa.array(texts))
+    assert list(b"".join(holders)) == whole.list_lengths[whole.terms_by_doc()[0]].tolist()
+
+    index, is_kept = Bm25Index(pa.array(texts), pa.array(holders), corpus), np.arange(100) % 3 > 0
+    expected = index.scores(0)[is_kept]
+    index.keep_candidates(is_kept)
+    assert index.scores(0).tolist() == expected.tolist()
+
+
 def test_the_query_covers_every_id_once_and_fills_its_sequences(
     spark, sample_folder, tmp_path, tokenizer
 ):
