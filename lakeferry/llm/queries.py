@@ -48,13 +48,20 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Remove all repeated strings of 400 bytes or more, and report what each document keeps."""
-    return RepeatRemoval(min_bytes=400).apply(read_table(spark, folder)).select(
+    """Remove all repeated strings of 400 bytes or more, and report what each document keeps.
+
+    A repeated passage of over 50 words can be shorter than that and stay. The last two columns
+    count all such passages, whether they stay or go.
+    """
+    passage_bytes = F.aggregate("passages", F.lit(0), lambda n, span: n + (span.end - span.start))
+    return RepeatRemoval(min_bytes=400, passage_words=51).apply(read_table(spark, folder)).select(
         "doc_id",
         "n_bytes",
         _long(F.col("n_bytes") - F.length("kept"), "n_removed"),
         _long(F.size("spans"), "n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _long(passage_bytes, "n_passage_bytes"),
+        _long(F.size("passages"), "n_passages"),
     )
 
 

@@ -7,12 +7,14 @@ and the groups that stay equal are exactly the repeated windows.
 The first digit is a bucket that equal windows share, and Spark's shuffle sorts by it. It first
 moves only positions. The bytes follow for buckets that hold more than one place of their anchor,
 and tasks sort these by the bytes themselves, so no hash decides that two windows are equal.
+
+Passages that are measured in words come from the same sort, over a 48-bit hash of each word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm import arrays, frames
 from lakeferry.llm.frames import DOCUMENT_KEY, Columns, map_groups, map_texts, store, store_outcome
+from lakeferry.llm.repeats import word_codes
 from lakeferry.llm.repeats.suffixes import bucket_runs, equal_groups
 
 # A piece holds the bytes of a run of windows. A row without bytes is a repeated span.
 _PIECE = f"doc {DOCUMENT_KEY}, start int, end int, bucket long, n_parts int, bytes binary"
 _PIECE_COLUMNS = ["doc", "start", "end", "bucket", "n_parts", "bytes"]
 
+_SPANS = "array<struct<start: int, end: int>>"
+
 
 @dataclass(frozen=True)
 class RepeatRemoval:
@@ -38,6 +43,8 @@ class RepeatRemoval:
         whole_characters: Keep the bytes of a character that a span covers only in part, so that
             what is left is valid UTF-8.
         task_pieces: About the most pieces of one bucket in a task. It changes no result.
+        passage_words: Also locate the repeated passages of at least so many words, which can be
+            shorter than `min_bytes`. That takes a second sort, and removes nothing more.
     """
 
     min_bytes: int = 400
@@ -45,10 +52,13 @@ class RepeatRemoval:
     id_column: str = "doc_id"
     text_column: str = "text"
     task_pieces: int = 1_000
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.min_bytes < 1 or self.task_pieces < 2:
             raise ValueError("A window needs a byte, and a task two pieces.")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("A passage needs a word.")
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_bytes`, the maximal removed `spans`, and the `kept` bytes.
@@ -56,12 +66,32 @@ class RepeatRemoval:
         Texts are UTF-8, and null is empty. All occurrences go, overlapping ones and those within
         one text too; none crosses texts. A repeated row is a copy like any other. Null ids are
         passed on, and other columns are ignored.
+
+        With `passage_words`, `passages` follows: the byte spans in the input of the maximal runs
+        of words that such passages cover, whether removed or not. Words are split at ASCII white
+        space and compared with A to Z in lower case.
         """
         texts = frames.keyed_texts(docs, self.id_column, self.text_column)
         texts = texts.withColumn("text", F.col("text").cast("binary"))
         spans = store_outcome(docs.sparkSession, "repeats", lambda: self._repeated_spans(texts))
-        schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-        return map_texts(texts.join(spans.hint("shuffle_hash"), "doc", "left"), self._cut, schema)
+        marked = texts.join(spans.hint("shuffle_hash"), "doc", "left")
+        schema = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
+        if self.passage_words:
+            codes = store_outcome(docs.sparkSession, "passages", lambda: self._code_spans(texts))
+            marked = marked.join(codes.hint("shuffle_hash"), "doc", "left")
+            schema += f", passages {_SPANS}"
+        return map_texts(marked, self._cut, schema)
+
+    def _code_spans(self, texts: DataFrame) -> DataFrame:
+        """Each `doc` that has repeated passages, with `code_spans` that cover their word codes."""
+
+        def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for chunk in chunks:
+                yield [chunk["doc"], word_codes.encode(chunk["text"])]
+
+        coded = map_texts(texts, encode, f"doc {DOCUMENT_KEY}, text binary")
+        by_words = replace(self, min_bytes=self.passage_words * word_codes.CODE_BYTES)
+        return by_words._repeated_spans(coded).withColumnRenamed("spans", "code_spans")
 
     def _repeated_spans(self, texts: DataFrame) -> DataFrame:
         """Each `doc` that has repeated windows, with `spans` that cover them.
@@ -172,21 +202,32 @@ class RepeatRemoval:
                     edges = [0, *(edge for span in removed[row] for edge in span), sizes[row]]
                     gaps = zip(edges[::2], edges[1::2])
                     texts[row] = b"".join(texts[row][start:end] for start, end in gaps)
-            yield [chunk["doc"].field("doc_id"), sizes, removed, texts]
+            passages = [self._passages(chunk)] if self.passage_words else []
+            yield [chunk["doc"].field("doc_id"), sizes, removed, texts, *passages]
+
+    def _passages(self, chunk: pa.RecordBatch) -> list[list[tuple[int, int]]]:
+        found = chunk["code_spans"].to_pylist()
+        runs = [_merged(word_codes.word_spans(spans or [], self.passage_words)) for spans in found]
+        return word_codes.byte_spans(chunk["text"], runs)
 
     def _maximal(self, text: bytes, spans: list[dict]) -> list[tuple[int, int]]:
-        merged: list[tuple[int, int]] = []
-        for start, end in sorted((span["start"], span["end"]) for span in spans):
-            if merged and start <= merged[-1][1]:
-                merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-            else:
-                merged.append((start, end))
+        merged = _merged((span["start"], span["end"]) for span in spans)
         if not self.whole_characters:
             return merged
         narrowed = ((_boundary(text, start, 1), _boundary(text, end, -1)) for start, end in merged)
         return [(start, end) for start, end in narrowed if start < end]
 
 
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
 def _set_copies_aside(pieces: pa.RecordBatch) -> tuple[Columns, pa.RecordBatch]:
     """The spans of equal pieces, which are repeated as a whole, and one of every piece."""
     codes = pc.dictionary_encode(pieces["bytes"]).indices.to_numpy()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import Counter
 from itertools import compress, groupby
 
@@ -32,6 +33,21 @@ def by_counting(docs, width):
         yield doc_id, len(text), n_runs, bytes(compress(text, is_kept))
 
 
+def passages_by_counting(docs, width):
+    """Per document: the byte spans of the maximal runs of words that repeated windows cover."""
+    texts = [list(re.finditer(rb"\S+", (text or "").encode().lower())) for _, text in docs]
+    spellings = [[word[0] for word in words] for words in texts]
+    windows = [list(zip(*(words[n:] for n in range(width)))) for words in spellings]
+    counts = Counter(window for own in windows for window in own)
+    for words, own in zip(texts, windows):
+        is_covered = bytearray(len(words))
+        for n, window in enumerate(own):
+            if counts[window] > 1:
+                is_covered[n : n + width] = b"\1" * width
+        runs = re.finditer(b"\1+", is_covered)
+        yield [(words[run.start()].start(), words[run.end() - 1].end()) for run in runs]
+
+
 def test_the_query_matches_counting_on_sample_and_odd_rows(spark, sample_folder, tmp_path):
     passage = "".join(filter(str.isascii, prose(1, 200)))
     edges = [f"<{passage[:400]}>", f"({passage[:400]})", passage[500:899], passage[500:899]]
@@ -41,9 +57,40 @@ def test_the_query_matches_counting_on_sample_and_odd_rows(spark, sample_folder,
         (doc_id, n_bytes, n_bytes - len(kept), n_runs, hashlib.sha256(kept).hexdigest())
         for doc_id, n_bytes, n_runs, kept in by_counting(docs, 400)
     ]
+    expected = [
+        (*row, sum(end - start for start, end in spans), len(spans))
+        for row, spans in zip(expected, passages_by_counting(docs, 51))
+    ]
     assert bag(queries.repeated_passages(spark, folder_of(spark, docs, tmp_path))) == bag(expected)
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over = " ".join(f"a{n}" for n in range(51))
+    fifty = " ".join(f"b{n}" for n in range(50))
+    docs = numbered([f"one {over} two", f"three {over}", f"four {fifty} five", f"six {fifty}"])
+    result = queries.repeated_passages(spark, folder_of(spark, docs, tmp_path))
+    expected = [(0, 0, len(over), 1), (1, 0, len(over), 1), (2, 0, 0, 0), (3, 0, 0, 0)]
+    assert bag(result, "doc_id", "n_removed", "n_passage_bytes", "n_passages") == bag(expected)
+
+
+def test_passages_are_located_exactly_in_buckets_too_full_for_a_task(spark):
+    head, tail = prose(3, 8), prose(4, 8)
+    forms = [f"{head} näme{n} {tail}" for n in range(300)]
+    restyled = ["é ONE\ttwo  3 4 5 6 7\n8 ", "one two 3 4 5 6 7 8", "one two 3 4", "5 6 7 8"]
+    docs = numbered([*forms, *restyled, "la " * 9, "lo " * 8, " ", None])
+    result = RepeatRemoval(task_pieces=40, passage_words=8).apply(documents(spark, docs))
+    expected = [
+        (doc_id, [{"start": start, "end": end} for start, end in spans])
+        for (doc_id, _), spans in zip(docs, passages_by_counting(docs, 8))
+    ]
+    assert bag(result, "doc_id", "passages") == bag(expected)
+
+
+def test_texts_without_words_have_no_passages(spark):
+    result = RepeatRemoval(passage_words=1).apply(documents(spark, numbered([None, "", " ", " "])))
+    assert tuples(result, "passages") == [([],)] * 4
+
+
 def test_buckets_too_full_for_a_task_give_the_same_result(spark):
     text = prose(2, 60)
     docs = numbered([text] * 25 + [edited(text, seed // 2 * (seed % 3), 3) for seed in range(40)])
