answer_expression_requests_stream: share one scan among templates

Symptom: Every micro-batch scanned the lake table once per shape of trusted SQL, and again for each half of the tenants while isolating one whose data fails it.
Evidence: On 1,000,000 table rows and 200,000 requests, Spark's event log puts 29 of the 45 table scans, and 19.8 of the 57.8 million rows read, in evaluating templates.
Fix: Extract the named tenants' rows once, with only the columns in use, and run the templates and their retries on that. Subqueries and non-deterministic templates still read the table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3538 -> 3813 s, shuffle 4.43 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 21.73 -> 15.41 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 10888 -> 8808 s, shuffle 32.74 -> 32.75 GB, spill 1.24 -> 1.18 GB, read 177.72 -> 93.40 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 3109 -> 2591 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 15.00 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,11 +36,18 @@ class Meaning:
 
 
 class Statements:
-    """Evaluates templates. A sender's text only ever sees the table's own columns."""
+    """Evaluates templates. A sender's text only ever sees the table's own columns.
 
-    def __init__(self, table: LakeTable, now: datetime) -> None:
+    Args:
+        extracts: By `template_id`, stored rows in which a template finds those of its tenants.
+    """
+
+    def __init__(
+        self, table: LakeTable, now: datetime, extracts: Mapping[str, DataFrame] | None = None
+    ) -> None:
         self._table = table
         self._now = now
+        self._extracts = extracts or {}
         self._alias = quoted(table.name.rpartition(".")[2])
 
     def objection(self, template: Row) -> str | None:
@@ -66,13 +74,33 @@ class Statements:
             raise
         return Meaning(alone.schema.json(), plan.canonicalized()) if plan.deterministic() else None
 
+    def with_extract(self, templates: Sequence[Row], views: DataFrame) -> Statements:
+        """Scan the table once for all that these templates read of the tenants of their `views`.
+
+        The result evaluates them from that extract. Their subqueries still see the whole table.
+        """
+        new = [template for template in templates if template.template_id not in self._extracts]
+        plans = {template.template_id: self._analyzed(template) for template in new}
+        # A function such as `input_file_name` could tell the extract from the table.
+        plans = {template_id: plan for template_id, plan in plans.items() if plan.deterministic()}
+        if not plans:
+            return self
+        try:
+            extract = self._extract(views, set().union(*map(_names_used, plans.values())))
+        except SPARK_ERRORS as error:
+            # The table may be a view that fails on some rows, which concerns only their readers.
+            if statement_fault(error):
+                return self
+            raise
+        return Statements(self._table, self._now, dict.fromkeys(plans, extract))
+
     def evaluate(self, template: Row, views: DataFrame) -> DataFrame:
         """The rows of a template's `views`, in `RESULT_SCHEMA`. Positions may leave gaps."""
         if template.statement:
             result = self._whole(template.statement, views.first())
         else:
-            views = self._table.keyed(views).withColumnRenamed(self._table.tenant, "_tenant")
-            rows = self._rows_of(views)
+            views = self._keyed(views)
+            rows = self._rows_of(views, self._extracts.get(template.template_id, self._table.rows))
             try:
                 result = self._ordered_rows(template, views, rows)
             except AnalysisException as error:
@@ -86,13 +114,33 @@ class Statements:
         rows = _encoded(self._run(self._bind(statement)), 0)
         return rows.withColumnRenamed("_sequence", POSITION).withColumns(described)
 
-    def _rows_of(self, views: DataFrame) -> DataFrame:
+    def _analyzed(self, template: Row) -> JavaObject:
+        """The template's own plan, without the definition of the table that `_run` puts first."""
+        alone = self._run(self._bind(_for_all_tenants(template, self._table)))
+        return alone._jdf.queryExecution().analyzed().children().last()
+
+    def _extract(self, views: DataFrame, used: set[str]) -> DataFrame:
+        """Columns that are not `used` come back as nulls, so that a text resolves as before."""
+        table = self._table
+        roles = (table.tenant, table.record_id)
+        kept = [name for name in table.columns if name in roles or name.lower() in used]
+        rows = self._rows_of(self._keyed(views), table.rows).select(*map(column, kept))
+        values = (
+            column(name) if name in kept else F.lit(None).cast(table.type_of(name)).alias(name)
+            for name in table.columns
+        )
+        return materialize(rows, "extract", compressed=True).select(*values)
+
+    def _keyed(self, views: DataFrame) -> DataFrame:
+        return self._table.keyed(views).withColumnRenamed(self._table.tenant, "_tenant")
+
+    def _rows_of(self, views: DataFrame, source: DataFrame) -> DataFrame:
         """Few tenants are listed, so that a condition is tested on no other tenant's rows."""
         tenant, few = self._table.tenant, few_keys(views, "_tenant")
         if few is not None:
-            return self._table.rows.where(column(tenant).isin(few))
+            return source.where(column(tenant).isin(few))
         named = views.select(F.col("_tenant").alias(tenant))
-        rows = join_summary(self._table.rows, named, [tenant], "left_semi")
+        rows = join_summary(source, named, [tenant], "left_semi")
         return rows.select(*map(column, self._table.columns))
 
     def _ordered_rows(self, template: Row, views: DataFrame, rows: DataFrame) -> DataFrame:
@@ -156,6 +204,13 @@ def _numbered(rows: DataFrame, views: DataFrame, order: list[SortKey]) -> DataFr
     return join_summary(numbered, views, ["_tenant"]).where(F.col(POSITION) < F.col(LIMIT))
 
 
+def _names_used(plan: JavaObject) -> set[str]:
+    """In lower case, the columns that `plan` refers to, also from within its subqueries."""
+    used, children = plan.references().toSeq(), plan.children()
+    names = {attribute.name().lower() for attribute in map(used.apply, range(used.size()))}
+    return names.union(*map(_names_used, map(children.apply, range(children.size()))))
+
+
 def _sources(frame: DataFrame) -> set[int]:
     """An identity for each table that `frame` reads, in subqueries too."""
     plan = frame._jdf.queryExecution().analyzed()

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row
@@ -188,7 +189,9 @@ class _Runner:
                 valid, by_meaning = by_objection.pop(None, []), defaultdict(list)
                 for template, meaning in zip(valid, pool.map(self.statements.meaning, valid)):
                     by_meaning[meaning or template.template_id].append(template)
-                list(pool.map(self._run, by_meaning.values()))
+                with scratch_scope():
+                    run = partial(self._run, self._sharing_one_scan(valid))
+                    list(pool.map(run, by_meaning.values()))
                 for reason, invalid in by_objection.items():
                     self._store_failure(self._views(invalid), reason)
         return (
@@ -197,23 +200,31 @@ class _Runner:
             self._read(self._remarks, _REMARK_SCHEMA),
         )
 
-    def _run(self, alike: list[Row]) -> None:
+    def _sharing_one_scan(self, valid: list[Row]) -> Statements:
+        of_tenants = [template for template in valid if not template.statement]
+        if len(of_tenants) < 2:
+            return self.statements
+        return self.statements.with_extract(of_tenants, self._views(of_tenants))
+
+    def _run(self, statements: Statements, alike: list[Row]) -> None:
         """Store the results of the first template, which are also those of the others."""
         first, *others = alike
         with scratch_scope():
-            is_stored = self._run_for(first, self._views([first]))
+            is_stored = self._run_for(statements, first, self._views([first]))
         if is_stored and others:
             same_as = F.lit(first.template_id).alias("same_as")
             self._store(self._views(others).select(VIEW, same_as), self._remarks)
             return
         for other in others:
-            self._run([other])
+            self._run(statements, [other])
 
-    def _run_for(self, template: Row, views: DataFrame, depth: int = 0) -> bool:
+    def _run_for(
+        self, statements: Statements, template: Row, views: DataFrame, depth: int = 0
+    ) -> bool:
         """Whether the template ran for all these views at the first attempt."""
         folder = self._of_statements if template.statement else self._of_tenants
         try:
-            self._store(self.statements.evaluate(template, views), folder)
+            self._store(statements.evaluate(template, views), folder)
             return True
         except SPARK_ERRORS as error:
             if not (reason := statement_fault(error)):
@@ -222,9 +233,11 @@ class _Runner:
             self._store_failure(views, reason)
             return False
         # Some tenants' data broke an expression. Halve the tenants until those stand alone.
+        if depth == 0:
+            statements = statements.with_extract([template], views)
         for half in (0, 1):
             in_half = F.pmod(F.xxhash64(VIEW, F.lit(depth)), 2) == half
-            self._run_for(template, views.where(in_half), depth + 1)
+            self._run_for(statements, template, views.where(in_half), depth + 1)
         return False
 
     def _views(self, some: list[Row]) -> DataFrame:

@@ -5,11 +5,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from lakeferry import tuning
 from lakeferry.session import build_session, configured
 from tests.odd_tables import write_odd_tables
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +69,17 @@ def summer_time(spark: SparkSession) -> Iterator[None]:
     """A session time zone in which some zone-less times don't exist and others come twice."""
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         yield
+
+
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[str]]:
+    """The plans of the tables that the test has written so far."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 2_000}):
+        yield plans

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 
 import pytest
@@ -43,6 +44,12 @@ def outcomes(spark, rows, bodies, folder):
     ]
 
 
+def stored_table(spark, rows, folder):
+    table = items_table(spark, rows, SCHEMA)
+    table.rows.write.parquet(f"{folder}/lake")
+    return table.with_rows(spark.read.parquet(f"{folder}/lake"))
+
+
 def test_expressions_subqueries_and_further_sql_are_answered(spark, tmp_path):
     rows = [
         (1, "a", 4, at(-DAY)),
@@ -167,6 +174,43 @@ def test_statements_with_one_plan_run_once_and_keep_their_own_answers(spark, tmp
     assert sum(statement.startswith("SELECT price") for statement in evaluated) == 2
 
 
+@pytest.mark.parametrize("items", [["8/price"], ["8/price", "-price", "sum(price)+1"]])
+def test_templates_and_their_retries_share_one_scan(spark, tmp_path, written_plans, items):
+    table = stored_table(spark, [(n, f"t{n}", n, None) for n in range(3)], tmp_path)
+    bodies = [lookup(f"t{n}", item) for item in items for n in range(3)]
+    answers = answer_texts(spark, table, bodies, tmp_path / "out")
+    assert answers[:3] == ["DIVIDE_BY_ZERO", ['{"(8 / price)":8.0}'], ['{"(8 / price)":4.0}']]
+    scans = re.findall(r"FileScan .*/lake\].*", "".join(written_plans))
+    # A template on its own is tried on the table first.
+    assert len(scans) == (2 if len(items) == 1 else 1)
+    assert not any("updated_at" in scan for scan in scans)
+
+
+def test_a_shared_scan_keeps_order_nulls_copies_and_what_subqueries_see(spark, tmp_path):
+    rows = [(2, "a", None, None), (1, "a", 4, at(0)), (1, "a", 4, at(0)), (3, None, 9, at(0))]
+    table = stored_table(spark, [*rows, (4, "", 1, None)], tmp_path)
+    same_time = "(SELECT(count(*))FROM(shop.items)WHERE(updated_at=TIMESTAMP_NTZ'2025-06-01'))"
+    cases = {
+        lookup("a", "*EXCEPT(record_id,price,updated_at)"): [["a"], ["a"], ["a"]],
+        lookup("gone", "(SELECT(PRICE))"): [],
+        lookup("a", "(SELECT(PRICE))"): [[4], [4], [None]],
+        lookup("a", same_time, "LIMIT 1"): [[3]],
+        lookup("a", "contains(input_file_name(),'/lake/')", "LIMIT 1"): [[True]],
+        lookup("gone", "count(*)+1"): [[1]],
+    }
+    answers = answer_texts(spark, table, list(cases), tmp_path / "out")
+    values = [[list(json.loads(text).values()) for text in texts] for texts in answers]
+    assert dict(zip(cases, values)) == cases
+
+
+def test_a_failing_column_of_a_view_fails_only_its_readers(spark, tmp_path):
+    table = stored_table(spark, [(1, "a", 4, None), (2, "b", 0, None)], tmp_path)
+    table = table.with_rows(table.rows.selectExpr("*", "8 div price AS share"))
+    bodies = [lookup("a", "(share)x"), lookup("b", "(share)x"), lookup("b", "(price)x")]
+    answers = answer_texts(spark, table, bodies, tmp_path / "out")
+    assert answers == [['{"x":2}'], "DIVIDE_BY_ZERO", ['{"x":0}']]
+
+
 def test_a_statement_sees_no_other_table(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/other")
     request = lookup("a", f"(SELECT(max(id))FROM(parquet.`{tmp_path}/other`))")
