@@ -5,6 +5,7 @@ the views that it belongs to, and picks its sort values by the view's keys.
 
 Most lookups are numbered as the table is scanned. One further scan sets aside the candidates of all
 views that may be too large for that, so the passes that cut them into parts don't read the table.
+Candidates that need no cutting are stored apart, and are read only once.
 """
 
 from __future__ import annotations
@@ -35,8 +36,9 @@ from lakeferry.operators.lanes import fan_out
 from lakeferry.operators.lookup import TenantSizes
 from lakeferry.operators.top_rows import SHORT_LIMIT, drop_late_rows, first_rows
 from lakeferry.operators.views import LIMIT, TIERS, VIEW, NumberedViews, views_of
+from lakeferry.session import configured
 from lakeferry.sources.lake import LakeTable
-from lakeferry.storage import reusable
+from lakeferry.storage import materialize, reusable, reusable_apart
 
 _ALL_TENANTS = "*"
 _IS_SHORT = f"{LIMIT} <= {SHORT_LIMIT}"
@@ -47,6 +49,10 @@ _CUTOFF_SAMPLE = 1 / 64
 # A view's first rows are among those of the ages that it covers.
 _SWEEP_GROUP = ["_age", "_sweep"]
 
+# The piles of candidates: of sweeps, of long views that fit one task, and of those that may not.
+_PILE = "_pile"
+_SWEPT, _ORDINARY, _LARGE = "swept", "ordinary", "large"
+
 
 def with_view(asks: DataFrame) -> DataFrame:
     """Add the `VIEW` of each row request."""
@@ -70,7 +76,8 @@ class RowSelection:
     sizes: TenantSizes
 
     def numbered(self, asks: DataFrame) -> NumberedViews:
-        views = reusable(views_of(asks, ["tenant_id", DAYS, KEYS]), "views")
+        views = views_of(asks, ["tenant_id", DAYS, KEYS])
+        views = views if tuning.is_tiny(views) else materialize(views, "views")
         lookups, recents = views.where(f"{DAYS} IS NULL"), views.where(f"{DAYS} IS NOT NULL")
         if not self.usage.has_row_lookups:
             return self._set_aside(recents, tenants=[])
@@ -124,41 +131,73 @@ class RowSelection:
             sweeps = None
         sort_values, order = self._sorting
         candidates = self._candidates(views.where(f"NOT {_IS_SHORT}"), sweeps, tenants)
-        candidates = candidates.withColumns(sort_values)
-        parts = cut_into_parts(candidates.where("_sweep IS NULL"), [VIEW], order)
-        long = NumberedViews.of(parts, self.columns)
+        piles = {pile: rows.withColumns(sort_values) for pile, rows in candidates.items()}
+        long = NumberedViews.of(self._cut(piles[_LARGE], order), self.columns)
+        if _ORDINARY in piles:
+            whole = Parts(piles[_ORDINARY], [VIEW], order)
+            long = long.union(NumberedViews.of(whole, self.columns))
         if sweeps is None:
             return long
-        swept = candidates.where("_sweep IS NOT NULL").drop(VIEW, LIMIT, TIERS, KEYS)
+        swept = piles[_SWEPT].drop(VIEW, LIMIT, TIERS, KEYS)
         firsts = first_rows(swept, _SWEEP_GROUP, order, self.usage.longest_short_limit)
         short = F.broadcast(short) if tuning.fits_broadcast(short) else short.hint("merge")
         offered = firsts.join(short, "_sweep").where(f"({_IN_INTERVAL}) AND {POSITION} < {LIMIT}")
         chosen = first_rows(offered, [VIEW], order, self.usage.longest_short_limit)
         return long.union(NumberedViews.of_short(chosen, self.columns))
 
+    def _cut(self, large: DataFrame, order: list[SortKey]) -> Parts:
+        """Without the other piles, a large table's hot views must not pass for a small input."""
+        spark, settings = large.sparkSession, {}
+        if not tuning.is_small(self.table.rows):
+            most = min(tuning.SMALL_INPUT_ROWS.get(spark), tuning.HOT_GROUP_MIN_ROWS.get(spark))
+            settings[tuning.SMALL_INPUT_ROWS.key] = most
+        with configured(spark, settings):
+            return cut_into_parts(large, [VIEW], order)
+
     def _candidates(
         self, long: DataFrame, sweeps: DataFrame | None, tenants: list | None
-    ) -> DataFrame:
-        """All rows of the long views, and those of the sweeps that a sample cannot rule out."""
+    ) -> dict[str, DataFrame]:
+        """By pile, all rows of the long views and the sweeps' rows that a sample can't rule out."""
         is_wanted = F.lit(True) if tenants is None else column(self.table.tenant).isin(tenants)
         if self.usage.intervals:
             is_wanted |= is_recent(self.table, self.usage.intervals[-1], self.now)
         rows = self.table.rows.where(is_wanted)
-        views = long.withColumn("_sweep", F.lit(None).cast("string"))
+        views, tests = long.withColumn("_sweep", F.lit(None).cast("string")), {}
         if sweeps is not None:
             views = views.unionByName(sweeps, allowMissingColumns=True)
+            tests[_SWEPT] = F.isnotnull("_sweep")
         paired = self._in_views(rows, views)
         if sweeps is not None and not tuning.is_small(rows):
+            sample = rows.sample(_CUTOFF_SAMPLE, seed=0)
+            if tenants is None:
+                sample = self._stored_sample(sample)
+                if (frequent := self._frequent_tenants(sample)) is not None:
+                    tests[_ORDINARY] = is_lookup_view() & ~column(self.table.tenant).isin(frequent)
             sort_values, order = self._sorting
-            sample = self._in_views(rows.sample(_CUTOFF_SAMPLE, seed=0), sweeps)
+            sample = self._in_views(sample, sweeps)
             paired, sample = paired.withColumns(sort_values), sample.withColumns(sort_values)
             limit = self.usage.longest_short_limit
             paired = drop_late_rows(paired, _SWEEP_GROUP, order, limit, sample)
+        pile = F.coalesce(*(F.when(test, name) for name, test in tests.items()), F.lit(_LARGE))
+        needed = self._with_sort_inputs(self.columns)
+        kept = paired.select(*needed, VIEW, LIMIT, TIERS, KEYS, *_SWEEP_GROUP, pile.alias(_PILE))
+        return reusable_apart(kept, "candidates", _PILE, [*tests, _LARGE])
+
+    def _stored_sample(self, sample: DataFrame) -> DataFrame:
+        changed = [self.table.updated_at] if self.usage.intervals else []
+        needed = self._with_sort_inputs([self.table.tenant, *changed])
+        return materialize(sample.select(*needed), "sample")
+
+    def _frequent_tenants(self, sample: DataFrame) -> list | None:
+        """Those that by `sample` have over half the rows of a hot group, if they are few."""
+        least = tuning.HOT_GROUP_MIN_ROWS.get(sample.sparkSession) * _CUTOFF_SAMPLE / 2
+        counted = sample.groupBy(column(self.table.tenant)).agg(F.expr("count(*) AS _n_sampled"))
+        return few_keys(counted.where(F.col("_n_sampled") > least), self.table.tenant)
+
+    def _with_sort_inputs(self, names: Sequence[str]) -> list[Column]:
         meanings = self.table.vocabulary.sort_keys
         sorted_by = (meanings[word].name for _, word in self.usage.placed_keys)
-        needed = dict.fromkeys([*self.columns, *sorted_by, self.table.record_id])
-        kept = paired.select(*map(column, needed), VIEW, LIMIT, TIERS, KEYS, *_SWEEP_GROUP)
-        return reusable(kept, "candidates", compressed=True)
+        return [*map(column, dict.fromkeys([*names, *sorted_by, self.table.record_id]))]
 
     def _in_views(self, rows: DataFrame, views: DataFrame) -> DataFrame:
         """Pair each row with the views, of its tenant or of all, whose interval it lies in."""

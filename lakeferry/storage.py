@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from contextvars import Context, ContextVar
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry import tuning
+from lakeferry.session import configured
 
 # Payloads run to megabytes each, and neither a dictionary nor statistics pay off for them. Small
 # pages and row groups keep a reader's column batches small. That needs Snappy: row groups are cut
@@ -27,6 +28,9 @@ _PAYLOAD_TABLE_OPTIONS = {
 # Every JSON row repeats its members' names, of which Snappy leaves far more.
 JSON_ROW_OPTIONS = {"compression": "zstd", "parquet.enable.dictionary#row_json": "false"}
 
+# Parquet's default, and so the most that a task buffers for the file that it writes.
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 _COMMIT_MARKER = "_SUCCESS"
 
 _scoped_folders: ContextVar[list[OwnFolder]] = ContextVar("scoped_folders")
@@ -160,6 +164,32 @@ def reusable(frame: DataFrame, purpose: str, compressed: bool = False) -> DataFr
     return frame if tuning.is_small(frame) else materialize(frame, purpose, compressed)
 
 
+def reusable_apart(
+    frame: DataFrame, purpose: str, label: str, words: Sequence[str]
+) -> dict[str, DataFrame]:
+    """`reusable` and compressed, as one frame for each of the `words` in the column `label`.
+
+    All are stored in one pass, and reading one of them reads no row of the others.
+    """
+    if tuning.is_small(frame):
+        return {word: frame.where(frame[label] == word).drop(label) for word in words}
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    writer = frame.write.option("parquet.block.size", _ROW_GROUP_BYTES // len(words))
+    # With a file open for every word, a task need not sort its rows.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(words) + 1}):
+        writer.parquet(path, partitionBy=label, compression="zstd")
+
+    def read(word: str) -> DataFrame:
+        # Spark makes no folder for a word without rows.
+        folder = Folder(spark, f"{path}/{label}={word}")
+        file_system, location = folder._resolve()
+        file_system.mkdirs(location)
+        return spark.read.schema(frame.drop(label).schema).parquet(folder.path)
+
+    return {word: read(word) for word in words}
+
+
 def _table_options(columns: list[str]) -> dict[str, str]:
     if "payload" in columns:
         return _PAYLOAD_TABLE_OPTIONS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeferry import tuning
 from lakeferry.sinks.batch_tables import AppendedTable, CompactedTable, MergedTable
-from lakeferry.storage import Folder, materialize, scratch_folder, scratch_scope
+from lakeferry.storage import Folder, materialize, reusable_apart, scratch_folder, scratch_scope
 from tests.support import bag, tuples
 
 
@@ -99,3 +99,10 @@ def test_a_compacted_table_keeps_all_rows_in_few_segments(spark, tmp_path):
         counts.append(len({Path(file).parent for file in table.read().inputFiles()}))
     assert counts == [1, 2, 3, 1, 2]
     assert bag(table.read()) == bag([(0, 1), (1, 1)] * 5)
+
+
+def test_rows_stored_apart_are_read_apart(spark, large_scale):
+    rows = spark.range(5).selectExpr("nullif(id div 2, 2) AS n", "if(id < 2, 'a', 'b') AS pile")
+    piles = reusable_apart(rows, "piles", "pile", ["a", "b", "c"]).values()
+    assert list(map(bag, piles)) == [bag([(0,), (0,)]), bag([(1,), (1,), (None,)]), bag([])]
+    assert list(map(tuning.source_rows, piles)) == [2, 3, 0]
