@@ -22,7 +22,7 @@ from lakeferry.operators.groups import cut_into_parts
 from lakeferry.operators.joins import broadcast_if_it_fits, join_summary
 from lakeferry.operators.lanes import LANE, deal_into_lanes
 from lakeferry.operators.lookup import TenantSizes
-from lakeferry.operators.selection import RowSelection, is_lookup_view, with_view
+from lakeferry.operators.selection import RowSelection, with_view, working_on_candidates_of
 from lakeferry.operators.views import LIMIT, ROW_NO, TIERS, VIEW, NumberedViews, views_of
 from lakeferry.sources.lake import LakeTable
 from lakeferry.storage import reusable
@@ -98,13 +98,13 @@ class QueryMode:
         batching.check_batch_size(size)
         asks = reusable(_with_question(self._row_asks), "asks")
         questions = asks.drop(REQUEST).distinct()
-        numbered = self._numbered(list(dict.fromkeys([self._table.tenant, *self._item_columns])))
-        of_lookups = self._encoded(numbered.where(is_lookup_view()), questions)
-        batches = _lookup_batches(of_lookups, size)
-        if self._usage.intervals:
-            recent = questions.where(f"{DAYS} IS NOT NULL")
-            of_recents = self._encoded(numbered.where(~is_lookup_view()), recent)
-            batches = batches.unionByName(_recent_batches(of_recents, size))
+        selection = self._selection(list(dict.fromkeys([self._table.tenant, *self._item_columns])))
+        lookups, recents = selection.numbered_apart(self._row_asks)
+        batches = _lookup_batches(self._encoded(lookups, questions), size)
+        if recents is not None:
+            with working_on_candidates_of(self._table):
+                of_recents = self._encoded(recents, questions.where(f"{DAYS} IS NOT NULL"))
+                batches = batches.unionByName(_recent_batches(of_recents, size))
         askers = broadcast_if_it_fits(asks.selectExpr(_QUESTION, f"{REQUEST} AS request_id"))
         payloads = batching.as_payloads(batches).join(askers, _QUESTION)
         return payloads.select("request_id", "tenant_id", "batch_no", "n_rows", "payload")
@@ -113,12 +113,11 @@ class QueryMode:
     def _row_asks(self) -> DataFrame:
         return with_view(self._asks.where(F.col(KIND) == intake.ROW).drop(KIND))
 
-    def _numbered(self, columns: Sequence[str]) -> NumberedViews:
-        selection = RowSelection(self._table, columns, self._usage, self._now, self._sizes)
-        return selection.numbered(self._row_asks)
+    def _selection(self, columns: Sequence[str]) -> RowSelection:
+        return RowSelection(self._table, columns, self._usage, self._now, self._sizes)
 
     def _selected(self, columns: Sequence[str]) -> DataFrame:
-        return _hand_out(self._numbered(columns), self._row_asks)
+        return _hand_out(self._selection(columns).numbered(self._row_asks), self._row_asks)
 
     def _encoded(self, numbered: NumberedViews, questions: DataFrame) -> DataFrame:
         return _hand_out(numbered, questions).select(

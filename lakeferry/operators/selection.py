@@ -13,9 +13,10 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, field
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,24 @@ def is_lookup_view() -> Column:
     return F.col(VIEW).startswith("|")
 
 
+def working_on_candidates_of(table: LakeTable) -> AbstractContextManager:
+    """Within the block, rows from a large table pass for small only if no group can be hot."""
+    if tuning.is_small(table.rows):
+        return nullcontext()
+    spark = table.rows.sparkSession
+    most = min(tuning.SMALL_INPUT_ROWS.get(spark), tuning.HOT_GROUP_MIN_ROWS.get(spark))
+    return configured(spark, {tuning.SMALL_INPUT_ROWS.key: most})
+
+
+@dataclass
+class _Branches:
+    """The branches of the plan, by the form of request whose views they can hold."""
+
+    lookups: list[NumberedViews] = field(default_factory=list)
+    either: list[NumberedViews] = field(default_factory=list)
+    recents: list[NumberedViews] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class RowSelection:
     """Numbers each view's rows as far as its greatest limit, and keeps their `columns`."""
@@ -76,20 +95,43 @@ class RowSelection:
     sizes: TenantSizes
 
     def numbered(self, asks: DataFrame) -> NumberedViews:
+        branches = self._branches(asks)
+        return reduce(NumberedViews.union, branches.lookups + branches.either + branches.recents)
+
+    def numbered_apart(self, asks: DataFrame) -> tuple[NumberedViews, NumberedViews | None]:
+        """`numbered` for the lookups and for the recent requests, if there are any.
+
+        A mere filter on `numbered` would still scan and shuffle the rows of the other form.
+        """
+        branches = self._branches(asks)
+        lookups = reduce(NumberedViews.union, branches.lookups + branches.either)
+        if not self.usage.intervals:
+            return lookups, None
+        recents = reduce(NumberedViews.union, branches.either + branches.recents)
+        return lookups.where(is_lookup_view()), recents.where(~is_lookup_view())
+
+    def _branches(self, asks: DataFrame) -> _Branches:
         views = views_of(asks, ["tenant_id", DAYS, KEYS])
         views = views if tuning.is_tiny(views) else materialize(views, "views")
         lookups, recents = views.where(f"{DAYS} IS NULL"), views.where(f"{DAYS} IS NOT NULL")
         if not self.usage.has_row_lookups:
             return self._set_aside(recents, tenants=[])
-        direct, rest = self._number_directly(lookups)
+        are_few = tuning.fits_broadcast(lookups)
+        direct, rest = self._number_directly(lookups, are_few)
         tenants = [] if rest is None else few_keys(self.table.keyed(rest), self.table.tenant)
         if tenants != []:
-            return direct.union(self._set_aside(recents.unionByName(rest), tenants))
-        return direct.union(self._set_aside(recents, [])) if self.usage.intervals else direct
+            others = recents.unionByName(rest)
+            branches = self._set_aside(others, tenants, short_lookups=not are_few)
+        else:
+            branches = self._set_aside(recents, []) if self.usage.intervals else _Branches()
+        branches.lookups.append(direct)
+        return branches
 
-    def _number_directly(self, views: DataFrame) -> tuple[NumberedViews, DataFrame | None]:
+    def _number_directly(
+        self, views: DataFrame, are_few: bool
+    ) -> tuple[NumberedViews, DataFrame | None]:
         """The lookups' views that cannot overload a task, and the others, if there can be any."""
-        if not tuning.fits_broadcast(views):
+        if not are_few:
             heavy = reusable(self._heavy_tenants(views), "heavy-tenants")
             ordinary = views.join(heavy, "tenant_id", "left_anti")
             return self._sorted_where_joined(ordinary), views.join(heavy, "tenant_id")
@@ -120,8 +162,13 @@ class RowSelection:
         most = tuning.HOT_GROUP_MIN_ROWS.get(views.sparkSession)
         return counted.where(F.col("count") * F.col("n_rows") > most).select("tenant_id")
 
-    def _set_aside(self, views: DataFrame, tenants: list | None) -> NumberedViews:
-        """Number these views from stored candidates. `tenants` lists those looked up, if few."""
+    def _set_aside(
+        self, views: DataFrame, tenants: list | None, short_lookups: bool = False
+    ) -> _Branches:
+        """Number these views from stored candidates.
+
+        `tenants` lists those looked up, if few. Without `short_lookups`, all lookups are long.
+        """
         scope = F.coalesce(_tenant_scope(column("tenant_id")), F.lit(_ALL_TENANTS))
         views = views.withColumn("_scope", scope).drop("tenant_id")
         sweep = F.concat_ws("|", "_scope", F.isnull(DAYS), KEYS)
@@ -132,27 +179,22 @@ class RowSelection:
         sort_values, order = self._sorting
         candidates = self._candidates(views.where(f"NOT {_IS_SHORT}"), sweeps, tenants)
         piles = {pile: rows.withColumns(sort_values) for pile, rows in candidates.items()}
-        long = NumberedViews.of(self._cut(piles[_LARGE], order), self.columns)
+        with working_on_candidates_of(self.table):
+            parts = cut_into_parts(piles[_LARGE], [VIEW], order)
+        branches = _Branches(either=[NumberedViews.of(parts, self.columns)])
         if _ORDINARY in piles:
             whole = Parts(piles[_ORDINARY], [VIEW], order)
-            long = long.union(NumberedViews.of(whole, self.columns))
+            branches.lookups.append(NumberedViews.of(whole, self.columns))
         if sweeps is None:
-            return long
+            return branches
         swept = piles[_SWEPT].drop(VIEW, LIMIT, TIERS, KEYS)
         firsts = first_rows(swept, _SWEEP_GROUP, order, self.usage.longest_short_limit)
         short = F.broadcast(short) if tuning.fits_broadcast(short) else short.hint("merge")
         offered = firsts.join(short, "_sweep").where(f"({_IN_INTERVAL}) AND {POSITION} < {LIMIT}")
         chosen = first_rows(offered, [VIEW], order, self.usage.longest_short_limit)
-        return long.union(NumberedViews.of_short(chosen, self.columns))
-
-    def _cut(self, large: DataFrame, order: list[SortKey]) -> Parts:
-        """Without the other piles, a large table's hot views must not pass for a small input."""
-        spark, settings = large.sparkSession, {}
-        if not tuning.is_small(self.table.rows):
-            most = min(tuning.SMALL_INPUT_ROWS.get(spark), tuning.HOT_GROUP_MIN_ROWS.get(spark))
-            settings[tuning.SMALL_INPUT_ROWS.key] = most
-        with configured(spark, settings):
-            return cut_into_parts(large, [VIEW], order)
+        of_sweeps = branches.either if short_lookups else branches.recents
+        of_sweeps.append(NumberedViews.of_short(chosen, self.columns))
+        return branches
 
     def _candidates(
         self, long: DataFrame, sweeps: DataFrame | None, tenants: list | None

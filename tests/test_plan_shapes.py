@@ -90,7 +90,7 @@ def table_scans(plans):
 
 
 @pytest.mark.parametrize(
-    ("name", "most"), [("answer_requests", 4), ("answer_export", 4), ("request_top_k", 2)]
+    ("name", "most"), [("answer_requests", 4), ("answer_export", 3), ("request_top_k", 2)]
 )
 def test_query_mode_scans_a_large_table_only_a_few_times(large_table_plans, name, most):
     assert 1 <= len(table_scans(large_table_plans(name))) <= most

@@ -58,3 +58,24 @@ def test_many_requests_are_grouped_into_views_once(spark, tmp_path, written_plan
     plans = "".join([*written_plans, plan_of(answers)])
     assert len(re.findall(r"keys=\[_view.*partial_collect_set", plans)) == 1
     assert tuples(answers) == [(1, 1, '{"price":4}')]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_payloads_of_one_form_read_no_rows_of_the_other(
+    spark, tmp_path, large_scale, written_plans, broadcast_rows
+):
+    rows = [(n, "hot", n, None) for n in range(10, 40)]
+    rows += [(1, None, 1, at(0)), (2, "a", None, at(0)), (2, "a", None, at(0)), (3, "", 3, at(0))]
+    bodies = [lookup("a", "price"), lookup("hot", "price", "LIMIT 1"), lookup("gone"), None]
+    bodies += [body(f"SELECT price {RECENT} LIMIT 3;"), body(f"SELECT price {RECENT} ;")]
+    with configured(spark, {tuning.BROADCAST_ROWS.key: broadcast_rows}):
+        payloads = query_mode(spark, rows, bodies, tmp_path).payloads()
+
+    of_recents, of_lookups = written_plans[-1], plan_of(payloads)
+    assert "=swept" in of_recents and "/lake]" not in of_recents
+    # A hot tenant's short lookup is swept only if the lookups are too many to broadcast.
+    assert ("=swept" in of_lookups) == (broadcast_rows == 0)
+    copies = '[{"price":null},{"price":null}]'
+    expected = [(0, "a", copies), (1, "hot", '[{"price":10}]'), (4, "a", copies), (5, "a", copies)]
+    expected += [(5, "", '[{"price":3}]')]
+    assert bag(payloads, "request_id", "tenant_id", "payload") == bag(expected)
