answer_expression_requests_stream: don't extract in-memory tables

Symptom: On a table held in memory, a failing trusted statement could get another reason once templates shared a scan.
Evidence: An invalid sequence() was reported as SparkIllegalArgumentException from the stored extract, and as IllegalArgumentException from the rows in memory.
Fix: Evaluate templates directly on such a table, which has no scan to save.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3538 -> 3813 s, shuffle 4.43 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 21.73 -> 15.41 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 10888 -> 8808 s, shuffle 32.74 -> 32.75 GB, spill 1.24 -> 1.18 GB, read 177.72 -> 93.40 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 1078 -> 1078 MB; with hot keys, at 1 GB of input CPU 3109 -> 2591 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 15.00 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -78,7 +78,10 @@ class Statements:
         """Scan the table once for all that these templates read of the tenants of their `views`.
 
         The result evaluates them from that extract. Their subqueries still see the whole table.
+        Rows that are held in memory have no scan to save, and stay where they are.
         """
+        if not _sources(self._table.rows):
+            return self
         new = [template for template in templates if template.template_id not in self._extracts]
         plans = {template.template_id: self._analyzed(template) for template in new}
         # A function such as `input_file_name` could tell the extract from the table.
